@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,9 @@ class Files:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        if is_instance_of(self._gateway, self._system, self._hadoop.ChecksumFileSystem):
+            # On a local disk, hidden checksum files must not follow output to its final place.
+            self._system = self._system.getRawFileSystem()
 
     @property
     def scheme(self) -> str:

@@ -20,8 +20,8 @@ def snapshot_address(language: Column | str, tag: Column | str, root: str = ADDR
 def utc_stamp(instant: Column | str) -> Column:
     """`instant` like `2025-03-16T02:00:00Z`, whatever the session's time zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    clock = epoch + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
+    return F.concat(F.translate(clock.cast("string"), " ", "T"), F.lit("Z"))
 
 
 def utc_hour(instant: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Text cleaning."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +54,11 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}))."), 1))
 
 
-def text_array(texts: Sequence[str]) -> Column:
+def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings, built in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def text_map(texts: Mapping[str, str]) -> Column:
+    """A constant map of strings, built in one call however long it is."""
+    return F.map_from_arrays(text_array(texts), text_array(texts.values()))

@@ -1,7 +1,7 @@
 """Doubting fetched values before a merge lets them overwrite good ones.
 
 Nobody labels bad values, but the runs do: a real change stays, and a glitch is gone a week later.
-So the model learns, for each kind of change, how often the next run still had the new value.
+So the model learns, for each kind of change, how often the next run did not take it back.
 """
 
 import logging
@@ -18,7 +18,10 @@ from placebook.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_KIND = ["field", "magnitude", "is_return"]
+_KIND = ["field", "magnitude", "background"]
+
+# Each kind of change starts with this many imagined glitches, so rare kinds stay in doubt.
+_DOUBTING_WITNESSES = 1
 
 
 def score_updates(fetched: DataFrame, snapshot: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -28,11 +31,13 @@ def score_updates(fetched: DataFrame, snapshot: DataFrame, threshold: float = 0.
     to last scores 1. The score's error on the held-out cities is logged.
     """
     changes = materialize(_changes(fetched, snapshot))
-    lasted = F.col("lasted")
+    # A glitch usually hits all languages of a city at once, so each city counts as one witness.
     model = (
-        changes.where(~is_held_out("city_id"))
+        changes.where(~is_held_out("city_id") & F.col("lasted").isNotNull())
+        .groupBy(*_KIND, "city_id")
+        .agg(F.avg(F.col("lasted").cast("double")).alias("lasted"))
         .groupBy(*_KIND)
-        .agg((1 - F.count_if(lasted) / (F.count(lasted) + 1)).alias("score"))
+        .agg((1 - F.sum("lasted") / (F.count("*") + _DOUBTING_WITNESSES)).alias("score"))
     )
     scored = join_skewed(changes, model, _KIND, "left").fillna({"score": 1.0})
     _report_error(scored.where(is_held_out("city_id")))
@@ -43,8 +48,15 @@ def score_updates(fetched: DataFrame, snapshot: DataFrame, threshold: float = 0.
 def _changes(fetched: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each known value that differs from the one before it, where the snapshot's comes first."""
     values = (known(field).cast("string").alias(field) for field in VALUE_FIELDS)
-    new, old = F.col("new_value"), F.col("old_value")
     history = Window.partitionBy(*KEY, "field").orderBy(F.asc_nulls_first("run_id"))
+    new = F.col("new_value")
+    old, older = F.lag(new).over(history), F.lag(new, 2).over(history)
+    # Leaving a value that only one run has vouched for is as likely a repair as a glitch.
+    background = (
+        F.when(older == new, "returns")
+        .when(older.isNull() & F.lag("run_id").over(history).isNotNull(), "leaves_first_sighting")
+        .otherwise("leaves_established")
+    )
     return (
         fetched.select("run_id", *FIELDS)
         .distinct()
@@ -54,28 +66,25 @@ def _changes(fetched: DataFrame, snapshot: DataFrame) -> DataFrame:
         .unpivot([*KEY, "run_id"], VALUE_FIELDS, "field", "new_value")
         .where(new.isNotNull())
         .withColumns(
-            {
-                "old_value": F.lag(new).over(history),
-                "is_return": F.lag(new, 2).over(history).eqNullSafe(new),
-                "lasted": F.lead(new).over(history) != F.lag(new).over(history),
-            }
+            {"old_value": old, "background": background, "lasted": F.lead(new).over(history) != old}
         )
-        .where(new != old)
-        .withColumn("magnitude", _magnitude(old, new))
+        .where(new != F.col("old_value"))
+        .withColumn("magnitude", _magnitude(F.col("old_value"), new))
     )
 
 
 def _magnitude(old: Column, new: Column) -> Column:
-    """The size of a change on a coarse scale that suits its field."""
+    """The size of a change on a coarse scale that suits its field. Going back has none."""
     field = F.col("field")
     before, after = old.try_cast("double"), new.try_cast("double")
-    doublings = F.round(F.log2(F.try_divide(after, before)))
+    doublings = F.round(F.abs(F.log2(F.try_divide(after, before))))
     decimal_places = F.floor(F.log10(F.least(F.abs(after - before), F.lit(360.0))))
     shared = F.size(F.array_intersect(trigrams(old), trigrams(new)))
     quarters_kept = F.round(4 * F.try_divide(shared, F.size(F.array_union(trigrams(old), trigrams(new)))))
     coordinates = [name for name, kind in FIELD_TYPES.items() if kind == "double"]
     magnitude = (
-        F.when(field == "population", doublings)
+        F.when(F.col("background") == "returns", 0)
+        .when(field == "population", doublings)
         .when(field.isin(coordinates), decimal_places)
         .otherwise(quarters_kept)
     )

@@ -5,7 +5,7 @@
 The log grows with runs and languages but not with cities, so windows over it stay small.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook.functions.naming import document_name
@@ -16,22 +16,22 @@ from placebook.schemas import FIELDS, KEY, LOOKUP_FIELDS, VALUE_FIELDS
 LATEST = "latest"
 PREVIOUS = "previous"
 
-_SNAPSHOT = ["language", "version"]
+SNAPSHOT = ["language", "version"]
 
 
-def logged_versions(log: DataFrame) -> DataFrame:
+def logged_versions(log: DataFrame, *details: Column) -> DataFrame:
     """Each logged language and version, when it was first published, and its tag if it has one."""
     age = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("version")))
     return (
-        log.groupBy(*_SNAPSHOT)
-        .agg(F.min("published_at").alias("published_at"))
+        log.groupBy(*SNAPSHOT)
+        .agg(F.min("published_at").alias("published_at"), *details)
         .withColumn("tag", F.when(age == 1, LATEST).when(age == 2, PREVIOUS))
     )
 
 
-def tagged_versions(log: DataFrame) -> DataFrame:
-    """The latest and the previous version of each language."""
-    return logged_versions(log).where(F.col("tag").isNotNull())
+def tagged_versions(log: DataFrame, *details: Column) -> DataFrame:
+    """The latest and the previous version of each language, with further aggregates if given."""
+    return logged_versions(log, *details).where(F.col("tag").isNotNull())
 
 
 def latest_versions(log: DataFrame) -> DataFrame:
@@ -40,13 +40,13 @@ def latest_versions(log: DataFrame) -> DataFrame:
 
 def latest_records(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The records of each language's latest snapshot."""
-    return stored.join(latest_versions(log), _SNAPSHOT, "left_semi").select(*FIELDS)
+    return stored.join(latest_versions(log), SNAPSHOT, "left_semi").select(*FIELDS)
 
 
 def tagged_records(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The records of each language's latest and previous snapshot, with tag, version and time."""
     tags = tagged_versions(log)
-    return stored.join(tags, _SNAPSHOT).select("tag", "version", "published_at", *FIELDS)
+    return stored.join(tags, SNAPSHOT).select("tag", "version", "published_at", *FIELDS)
 
 
 def field_changes(stored: DataFrame, log: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def field_changes(stored: DataFrame, log: DataFrame) -> DataFrame:
     previous = versions.where(F.col("tag") == PREVIOUS)
     latest = versions.where(F.col("tag") == LATEST).join(previous, "language", "left_semi")
     pairs = pair_records(
-        stored.join(previous, _SNAPSHOT, "left_semi").select(*FIELDS),
-        stored.join(latest, _SNAPSHOT, "left_semi").select(*FIELDS),
+        stored.join(previous, SNAPSHOT, "left_semi").select(*FIELDS),
+        stored.join(latest, SNAPSHOT, "left_semi").select(*FIELDS),
     )
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
@@ -81,7 +81,7 @@ def record_history(stored: DataFrame, log: DataFrame) -> DataFrame:
     """
     by_language = Window.partitionBy("language").orderBy("version")
     steps = logged_versions(log).select(
-        *_SNAPSHOT,
+        *SNAPSHOT,
         "published_at",
         F.lead("version").over(by_language).alias("to_version"),
         F.lead("published_at").over(by_language).alias("valid_to"),
@@ -92,7 +92,7 @@ def record_history(stored: DataFrame, log: DataFrame) -> DataFrame:
     carried_on = F.struct(F.col("to_version").alias("version"), *VALUE_FIELDS)
     start = F.when(F.col("starts"), F.struct("version", "published_at"))
     return (
-        stored.join(steps, _SNAPSHOT)
+        stored.join(steps, SNAPSHOT)
         .withColumns(
             {
                 "starts": ~F.lag(carried_on).over(by_city).eqNullSafe(state),
@@ -112,22 +112,22 @@ def record_history(stored: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def version_sizes(stored: DataFrame, name: str = "record_count") -> DataFrame:
-    return stored.groupBy(*_SNAPSHOT).agg(F.count("*").alias(name))
+    return stored.groupBy(*SNAPSHOT).agg(F.count("*").alias(name))
 
 
 def tag_summaries(stored: DataFrame, log: DataFrame) -> DataFrame:
     """For each language and tag: its version, and how many records and known values that has."""
-    counts = stored.groupBy(*_SNAPSHOT).agg(
+    counts = stored.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("record_count"), *known_counts(LOOKUP_FIELDS)
     )
-    return tagged_versions(log).join(counts, _SNAPSHOT, "left").fillna(0)
+    return tagged_versions(log).join(counts, SNAPSHOT, "left").fillna(0)
 
 
 def version_summaries(stored: DataFrame, log: DataFrame) -> DataFrame:
     """Each stored version like a manifest: files, counts, totals and what was really published."""
-    entries = log.select(*_SNAPSHOT, F.lit(True).alias("is_logged")).distinct()
+    entries = log.select(*SNAPSHOT, F.lit(True).alias("is_logged")).distinct()
     version = Window.partitionBy("version")
-    return version_sizes(stored).join(entries, _SNAPSHOT, "left").select(
+    return version_sizes(stored).join(entries, SNAPSHOT, "left").select(
         "version",
         "language",
         document_name("language").alias("file"),
@@ -142,16 +142,16 @@ def version_summaries(stored: DataFrame, log: DataFrame) -> DataFrame:
 def retained(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows and the log entries of each language's latest and previous version."""
     kept = tagged_versions(log)
-    return stored.join(kept, _SNAPSHOT, "left_semi"), log.join(kept, _SNAPSHOT, "left_semi")
+    return stored.join(kept, SNAPSHOT, "left_semi"), log.join(kept, SNAPSHOT, "left_semi")
 
 
 def retention_report(stored: DataFrame, log: DataFrame, kept: DataFrame) -> DataFrame:
     """The fate of each stored or logged version, with its rows in `stored` and in `kept`."""
     fates = logged_versions(log).select(
-        *_SNAPSHOT, F.coalesce("tag", F.lit("expired")).alias("fate")
+        *SNAPSHOT, F.coalesce("tag", F.lit("expired")).alias("fate")
     )
     return (
-        fates.join(version_sizes(stored, "rows_before"), _SNAPSHOT, "full")
-        .join(version_sizes(kept, "rows_after"), _SNAPSHOT, "left")
+        fates.join(version_sizes(stored, "rows_before"), SNAPSHOT, "full")
+        .join(version_sizes(kept, "rows_after"), SNAPSHOT, "left")
         .fillna({"fate": "unlogged", "rows_before": 0, "rows_after": 0})
     )

@@ -19,6 +19,7 @@ FLAT_FORMATS = ("parquet", "jsonl", "csv")
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -5,7 +5,7 @@ CSV file reader offers neither, so bodies are cut into rows and cells with regul
 The functions here work on batches and streams alike.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placebook.functions.text import normalize_newlines
@@ -23,6 +23,26 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
 _ROW = rf"{_CELL}(?:,{_CELL})*+"
 
 
+def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers saved as `<language>/<pass>/<number>.csv`, in the shape of the responses table.
+
+    The numbers order the answers of a language and pass, and each is a batch of its own.
+    """
+    files = spark.read.format("binaryFile").load(
+        folder, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
+    place = F.split("path", "/")
+    number = F.substring_index(F.element_at(place, -1), ".", 1).cast("bigint")
+    return files.select(
+        number.alias("response_id"),
+        number.alias("batch_id"),
+        F.element_at(place, -3).alias("language"),
+        F.element_at(place, -2).alias("pass_name"),
+        F.lit(200).alias("status"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def is_success() -> Column:
     """Whether a response has a status from 200 to 299; null for a timeout."""
     return F.col("status").between(200, 299)

@@ -1,4 +1,4 @@
-"""The input tables of a data folder, read with their declared schemas."""
+"""The input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,9 +6,25 @@ from placebook.files import Files
 from placebook.schemas import TABLES
 from placebook.summaries import collect_summary
 
+# A stream works off a backlog in micro-batches of at most this much input.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.schema(TABLES[table]).parquet(path)
+
+
+def stream_table(
+    spark: SparkSession, path: str, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """The table as a stream that picks up files as they are added to its directory."""
+    if Files(spark, path).is_file(path):
+        # Spark's file stream takes a directory or a pattern, but not the name of one file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(TABLES[table])
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+
+
 class Tables:
     """A folder in which each table is a Parquet file or directory named `<table>.parquet`."""
 
@@ -17,21 +33,12 @@ class Tables:
         self._folder = folder
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.read.schema(TABLES[table]).parquet(self._path(table))
+        return read_table(self._spark, f"{self._folder}/{table}.parquet", table)
 
-    def stream(self, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-        """The table as a stream that picks up files as they are added to its directory."""
-        path = self._path(table)
-        if Files(self._spark, path).is_file(path):
-            # Spark's file stream takes a directory or a pattern, but not the name of one file.
-            path = f"{self._folder}/{{{table}}}.parquet"
-        reader = self._spark.readStream.schema(TABLES[table])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+    def stream(self, table: str) -> DataFrame:
+        return stream_table(self._spark, f"{self._folder}/{table}.parquet", table)
 
     def languages(self) -> list[str]:
         """The target languages in list order."""
         rows = collect_summary(self.read("languages").select("position", "language"))
         return [language for _, language in sorted(rows)]
-
-    def _path(self, table: str) -> str:
-        return f"{self._folder}/{table}.parquet"

@@ -8,15 +8,25 @@ halfway leaves nothing that anyone reads, and never costs a language its backup.
 ever added. One run at a time may write to a store; any number may read.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Iterable, Sequence
+from datetime import UTC, datetime
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placebook.errors import PlacebookError
 from placebook.files import Files
-from placebook.operators.snapshots import LATEST, PREVIOUS, logged_versions, retained, version_sizes
+from placebook.functions.text import text_map
+from placebook.operators.snapshots import (
+    LATEST,
+    PREVIOUS,
+    SNAPSHOT,
+    retained,
+    tagged_versions,
+    version_sizes,
+)
 from placebook.schemas import FIELDS, TABLES
 from placebook.sinks.tables import split_writer
 from placebook.summaries import collect_summary, languages_of, summary_table
@@ -27,7 +37,9 @@ LOG_SCHEMA = (
     "run_key string, withdrawn boolean"
 )
 
-_SNAPSHOT = ["language", "version"]
+# How partition folders spell a value: these characters percent-encoded, and a name for no text.
+_ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
+_EMPTY_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SnapshotStore:
@@ -36,51 +48,48 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._files = Files(spark, root)
-        self._root = root
         self._cities = f"{root}/cities"
         self._log = f"{root}/log"
 
     @classmethod
-    def from_tables(cls, stored: DataFrame, log: DataFrame, root: str) -> "SnapshotStore":
+    def from_tables(cls, stored: DataFrame, log: DataFrame, root: str) -> Self:
         """Create a store from a table of versioned records and its publish log."""
         store = cls(stored.sparkSession, root)
         if store._files.names(root):
             raise PlacebookError(f"{root} is not empty")
-        split_writer(stored, ["version", "language"], ["city_id"]).parquet(store._cities)
-        counted = log.drop("record_count").join(version_sizes(stored), _SNAPSHOT, "left")
+        store._append_rows(stored)
+        counted = log.drop("record_count").join(version_sizes(stored), SNAPSHOT, "left")
         store._append_log(counted.fillna({"record_count": 0}))
         return store
 
     def log(self) -> DataFrame:
         """The entries that stand: those of versions that were published and not withdrawn."""
-        entries = self._whole_log()
-        return entries.join(entries.where("withdrawn"), _SNAPSHOT, "left_anti").drop("withdrawn")
+        withdrawals = F.count_if("withdrawn").over(Window.partitionBy(*SNAPSHOT))
+        entries = self._whole_log().withColumn("withdrawn", withdrawals > 0)
+        return entries.where(~F.col("withdrawn")).drop("withdrawn")
 
     def stored(self) -> DataFrame:
         """The rows of all versions, logged or not."""
-        return self._rows(self._files.numbers(self._cities, "version"))
+        return self._rows([self._cities] if self._files.exists(self._cities) else [])
 
     def latest(self) -> DataFrame:
         """The records of each language's latest snapshot."""
         return self.tagged([LATEST]).select(*FIELDS)
 
-    def tagged(self, tags: Sequence[str] = (LATEST, PREVIOUS), log: DataFrame | None = None) -> DataFrame:
-        """The records that have these tags now, with `tag` and `version`; only their files are read.
+    def tagged(
+        self, tags: Sequence[str] = (LATEST, PREVIOUS), log: DataFrame | None = None
+    ) -> DataFrame:
+        """The records that have one of `tags` now, with their `tag` and `version`.
 
-        Later publishing does not change the result. Given part of the log, tags go by that part.
+        Only their files are listed, and later publishing does not change the result. Given a part
+        of the store's `log`, the tags go by that part alone.
         """
-        versions = logged_versions(self.log() if log is None else log)
-        languages = defaultdict(list)
-        for row in collect_summary(versions.where(F.col("tag").isin(list(tags)))):
-            languages[row.version, row.tag].append(row.language)
-
-        tag = F.when(F.lit(False), "")
-        for (version, name), holders in languages.items():
-            tag = tag.when((F.col("version") == version) & F.col("language").isin(holders), name)
-        filled = collect_summary(self.log().where("record_count > 0").select("version").distinct())
-        wanted = {version for version, _ in languages} & {row.version for row in filled}
-        rows = self._rows(sorted(wanted)).select(tag.alias("tag"), "version", *FIELDS)
-        return rows.where(F.col("tag").isNotNull())
+        versions = tagged_versions(self.log() if log is None else log, F.max("record_count").alias("size"))
+        wanted = collect_summary(versions.where(F.col("tag").isin(*tags) & (F.col("size") > 0)))
+        tag_of = text_map({f"{row.version}/{row.language}": row.tag for row in wanted})
+        tag = tag_of[F.concat_ws("/", "version", "language")]
+        rows = self._rows([self._folder(row.version, row.language) for row in wanted])
+        return rows.select(tag.alias("tag"), "version", *FIELDS)
 
     def published_by(self, run_key: str) -> list[str]:
         """The languages that a run has published, even if that was undone later."""
@@ -98,59 +107,67 @@ class SnapshotStore:
         """Write `records` as a new version that nobody reads yet, and return its number."""
         highest_logged = self._whole_log().agg(F.max("version")).first()[0] or 0
         version = 1 + max([highest_logged, *self._files.numbers(self._cities, "version")])
-        rows = records.select(F.lit(version).alias("version"), *FIELDS)
-        split_writer(rows, ["version", "language"], ["city_id"]).parquet(self._cities, "append")
+        self._append_rows(records.withColumn("version", F.lit(version)))
         return version
 
     def commit(
         self, version: int, run_key: str, languages: Collection[str] | None = None
     ) -> list[str]:
         """Log a staged version for all of its languages, or for some, and return them."""
-        staged = self._rows([version] if self._files.exists(self._folder(version)) else [])
-        if languages is not None:
-            staged = staged.where(F.col("language").isin(list(languages)))
-        sizes = collect_summary(version_sizes(staged))
-        if sizes:
-            entries = ({**size.asDict(), "run_key": run_key} for size in sizes)
-            table = summary_table(self._spark, entries, LOG_SCHEMA)
-            self._append_log(table.withColumn("published_at", F.current_timestamp()))
+        folder = self._folder(version)
+        staged = self._rows([folder] if self._files.exists(folder) else [])
+        sizes = [
+            size
+            for size in collect_summary(version_sizes(staged))
+            if languages is None or size.language in languages
+        ]
+        self._log_now(size.asDict() | {"run_key": run_key} for size in sizes)
         return sorted(size.language for size in sizes)
 
     def roll_back(self, version: int) -> list[str]:
-        """Withdraw `version` from each language that has an older one to fall back on."""
-        oldest = self.log().groupBy("language").agg(F.min("version").alias("oldest"))
-        undone = self.log().join(oldest, "language").where(F.col("version") == version)
-        languages = languages_of(undone.where(F.col("oldest") < version))
-        if languages:
-            entries = ({"language": name, "version": version, "withdrawn": True} for name in languages)
-            table = summary_table(self._spark, entries, LOG_SCHEMA)
-            self._append_log(table.withColumn("published_at", F.current_timestamp()))
+        """Withdraw `version` from each language that has an older one, and return these."""
+        oldest = F.min("version").over(Window.partitionBy("language"))
+        entries = self.log().withColumn("has_backup", oldest < version)
+        languages = languages_of(entries.where((F.col("version") == version) & F.col("has_backup")))
+        self._log_now({"language": name, "version": version, "withdrawn": True} for name in languages)
         return languages
 
-    def compact_into(self, root: str) -> "SnapshotStore":
+    def compact_into(self, root: str) -> Self:
         """A new store with only each language's latest and previous snapshot and their entries.
 
         This store stays whole, so readers can move over before its owner removes it.
         """
-        return self.from_tables(*retained(self.tagged().drop("tag"), self.log()), root)
+        return self.from_tables(*retained(self.tagged(), self.log()), root)
 
-    def _folder(self, version: int) -> str:
-        return f"{self._cities}/version={version}"
+    def _folder(self, version: int, language: str | None = None) -> str:
+        folder = f"{self._cities}/version={version}"
+        if language is None:
+            return folder
+        name = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", language)
+        return f"{folder}/language={name or _EMPTY_IN_FOLDERS}"
 
-    def _rows(self, versions: Sequence[int]) -> DataFrame:
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
         schema = TABLES["snapshot_cities"]
-        if not versions:
+        if not folders:
             return summary_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._cities)
-        return reader.parquet(*map(self._folder, versions)).fillna({"language": ""})
+        return reader.parquet(*folders).fillna({"language": ""})
+
+    def _append_rows(self, rows: DataFrame) -> None:
+        writer = split_writer(rows.select("version", *FIELDS), ["version", "language"], ["city_id"])
+        writer.parquet(self._cities, "append")
 
     def _whole_log(self) -> DataFrame:
+        """All entries. There is one per run and language, so questions to them need no shuffle."""
         if not self._files.exists(self._log):
             return summary_table(self._spark, [], LOG_SCHEMA)
-        return self._spark.read.schema(LOG_SCHEMA).parquet(self._log)
+        return self._spark.read.schema(LOG_SCHEMA).parquet(self._log).coalesce(1)
+
+    def _log_now(self, entries: Iterable[dict[str, Any]]) -> None:
+        now = {"published_at": datetime.now(UTC)}
+        if stamped := [entry | now for entry in entries]:
+            self._append_log(summary_table(self._spark, stamped, LOG_SCHEMA))
 
     def _append_log(self, entries: DataFrame) -> None:
         """Add entries as one file, so that they appear all at once."""
-        blank = summary_table(self._spark, [], LOG_SCHEMA)
-        complete = blank.unionByName(entries, allowMissingColumns=True)
-        complete.repartition(1).write.parquet(self._log, "append")
+        entries.coalesce(1).write.parquet(self._log, "append")
