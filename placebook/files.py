@@ -28,7 +28,11 @@ class Files:
         return self._system.getUri().getScheme()
 
     def qualify(self, path: str) -> str:
-        """`path` as a full address that means the same on every machine."""
+        """`path` in a form that means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """Like `qualify`, but percent-encoded for libraries other than Hadoop's."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:

@@ -8,23 +8,26 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placebook.functions.numbers import NUMBER_PATTERN, is_finite
-from placebook.functions.text import strip
+from placebook.functions.numbers import NUMBER_PATTERN, finite
+from placebook.functions.text import match_group
 
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 # A point in well-known text: longitude, then latitude.
-_POINT_PATTERN = rf"\A(?i:point)\s*+\(\s*+({NUMBER_PATTERN})\s++({NUMBER_PATTERN})\s*+\)\z"
+_POINT_PATTERN = rf"(?i:point)\s*+\(\s*+({NUMBER_PATTERN}\s++{NUMBER_PATTERN})\s*+\)"
 
 
 def parse_point(text: Column | str) -> Column:
     """`Point(lon lat)` as a struct of latitude and longitude, or null. Ranges are not checked."""
-    stripped = strip(text)
-    longitude = F.regexp_extract(stripped, _POINT_PATTERN, 1).try_cast("double")
-    latitude = F.regexp_extract(stripped, _POINT_PATTERN, 2).try_cast("double")
-    point = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
-    return F.when(is_finite(latitude) & is_finite(longitude), point)
+
+    def as_point(numbers: Column) -> Column:
+        longitude, latitude = finite(numbers[0]), finite(numbers[1])
+        point = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+        return F.when(latitude.isNotNull() & longitude.isNotNull(), point)
+
+    numbers = F.split(match_group(text, _POINT_PATTERN), r"\s+").cast("array<double>")
+    return F.transform(F.array(numbers), as_point)[0]
 
 
 def is_on_globe(point: Column) -> Column:

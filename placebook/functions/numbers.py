@@ -1,35 +1,34 @@
-"""Strict number parsing. Bad text gives null, never an error."""
+"""Strict number parsing. Bad text gives null, never an error.
+
+Inside a `when` or an aggregate, Spark evaluates an expression again wherever it is mentioned. So
+each function here mentions its costly argument only once.
+"""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placebook.functions.text import strip
+from placebook.functions.text import match_group
 
 # Spark's cast also accepts NaN, inf, 1d and 0x1p3, so text is checked against this first.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-_INT64_END = 2.0**63
-
-
-def is_finite(value: Column) -> Column:
-    return F.abs(value) < float("inf")
-
 
-def _as_double(text: Column | str) -> Column:
-    stripped = strip(text)
-    return F.when(stripped.rlike(rf"\A{NUMBER_PATTERN}\z"), stripped.try_cast("double"))
+def finite(value: Column) -> Column:
+    """`value` unless it is infinite or NaN. Modulo infinity leaves all other doubles as they are."""
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_double(text: Column | str) -> Column:
     """`text` as a finite double."""
-    value = _as_double(text)
-    return F.when(is_finite(value), value)
+    return finite(match_group(text, f"({NUMBER_PATTERN})").cast("double"))
 
 
 def parse_population(text: Column | str) -> Column:
     """`text` as a number cut toward zero (12.9 is 12, 1e3 is 1000), if that fits 64 bits."""
-    value = _as_double(text)
-    return F.when(value < _INT64_END, value.try_cast("bigint"))
+    # The cast lets 2**63 through as the greatest bigint, which is the only one that 1 overflows.
+    return F.try_add(parse_double(text).try_cast("bigint"), F.lit(1)) - 1
 
 
 def positive(number: Column) -> Column:

@@ -13,6 +13,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same characters as a regular expression that matches any number of them.
+PADDING = r"(?U:[\s\x1c-\x1f]*+)"
+
 
 def strip(text: Column | str) -> Column:
     """`text` without white space at either end. Spark's plain `trim` removes only spaces."""
@@ -31,7 +34,12 @@ def non_blank(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether `text` is null or only white space."""
-    return non_blank(text).isNull()
+    return F.coalesce(strip(text) == "", F.lit(True))
+
+
+def match_group(text: Column | str, pattern: str) -> Column:
+    """The first group of `pattern` if it matches all of the stripped `text`, else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{PADDING}{pattern}{PADDING}\z"), 1), 0)
 
 
 def local_name(uri: Column | str) -> Column:
@@ -62,3 +70,9 @@ def text_array(texts: Iterable[str]) -> Column:
 def text_map(texts: Mapping[str, str]) -> Column:
     """A constant map of strings, built in one call however long it is."""
     return F.map_from_arrays(text_array(texts), text_array(texts.values()))
+
+
+def is_among(column: str, texts: Iterable[str]) -> Column:
+    """What `isin` gives, built in one call rather than in several for each of dozens of texts."""
+    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in texts)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)

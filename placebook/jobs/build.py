@@ -11,9 +11,10 @@ from placebook.operators.coverage import report_coverage
 from placebook.operators.extraction import extract_gazetteer
 from placebook.operators.requests import report_batch_failures
 from placebook.operators.results import combine_results, gazetteer_from_results, rejected_rows
+from placebook.scratch import materialize
 from placebook.sinks.tables import read_triples, write_gazetteer, write_triples
 from placebook.sources.answers import result_rows
-from placebook.sources.ntriples import Namespaces, malformed_lines, parse_triples
+from placebook.sources.ntriples import Namespaces, malformed_lines, parse_dump, triples_of
 
 logger = logging.getLogger(__name__)
 
@@ -48,9 +49,10 @@ def load_dump(lines: DataFrame, output: str, namespaces: Namespaces = Namespaces
 
     Returns the stored triples.
     """
-    write_triples(parse_triples(lines, namespaces).distinct(), f"{output}/triples")
+    parsed = materialize(parse_dump(lines, namespaces).distinct())
+    write_triples(triples_of(parsed), f"{output}/triples")
     rejected = Observation()
-    malformed = malformed_lines(lines).observe(rejected, F.count("*").alias("lines"))
+    malformed = malformed_lines(parsed).observe(rejected, F.count("*").alias("lines"))
     malformed.write.parquet(f"{output}/malformed")
     if count := rejected.get["lines"]:
         logger.warning("%d malformed lines were set aside in %s/malformed", count, output)

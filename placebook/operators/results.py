@@ -4,6 +4,8 @@ Result rows are text and come in an order, `ord`, that decides between duplicate
 `city`, `label`, `lat` and `lon`; rows of the lookup passes hold `city` and `raw_value`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +31,24 @@ def gazetteer_from_results(rows: DataFrame) -> DataFrame:
     """
     pass_name = F.col("pass_name")
     is_core = pass_name == CORE_PASS
-    values = {"core": F.when(is_core & core_fault().isNull(), F.struct(*_core_values()))}
-    for name, field in LOOKUP_PASSES.items():
-        parse = parse_population if field == "population" else non_blank
-        values[field] = F.when(pass_name == name, parse("raw_value"))
-
-    city_id = F.when(is_core, core_id()).otherwise(_lookup_id())
+    lookups = {
+        field: F.when(pass_name == name, _parser(field)("raw_value"))
+        for name, field in LOOKUP_PASSES.items()
+    }
+    parsed = rows.withColumns(lookups).select(
+        "ord",
+        "language",
+        is_core.alias("is_core"),
+        F.when(is_core, strip("city")).otherwise(F.col("city")).alias("city"),
+        *_core_values(),
+        *lookups,
+    )
+    has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    is_valid = F.col("is_core") & (F.col("city") != "") & has_point
+    core = F.when(is_valid, F.struct("city_name", "latitude", "longitude"))
     return (
-        rows.withColumns({"city_id": city_id, **values})
-        .groupBy(*KEY)
-        .agg(*(_last(F.col(name)).alias(name) for name in values))
+        parsed.groupBy(local_name("city").alias("city_id"), "language")
+        .agg(_last(core).alias("core"), *(_last(F.col(field)).alias(field) for field in lookups))
         .where(F.col("core").isNotNull())
         .select("*", "core.*", null_field("country_code"))
         .select(*FIELDS)
@@ -151,6 +161,10 @@ def _core_values() -> list[Column]:
     ]
 
 
+def _parser(field: str) -> Callable[[str], Column]:
+    return parse_population if field == "population" else non_blank
+
+
 def _usable_value() -> Column:
     """A lookup row's value as text, or null if it is blank or a bad population."""
     population = parse_population("raw_value").cast("string")

@@ -29,5 +29,6 @@ def newest_fetch(tables: Tables) -> DataFrame:
 
 def scratch_store(tables: Tables) -> SnapshotStore:
     """A store that starts as a copy of the snapshot tables, which are never written to."""
-    stored, log = snapshot_tables(tables)
-    return SnapshotStore.from_tables(stored, log, scratch_path(stored.sparkSession, "store"))
+    log = tables.read("publish_log")
+    root = scratch_path(log.sparkSession, "store")
+    return SnapshotStore.shallow_copy(tables.path("snapshot_cities"), log, root)

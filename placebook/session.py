@@ -8,6 +8,8 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and broadcasts a side once it has measured it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterative jobs run the same stages again and again; the default cache is too small for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,10 +24,13 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for a run on one machine, where listing a folder is cheaper than starting a job."""
+    """Settings for one machine: spread even small inputs over all cores, and list folders directly."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -94,7 +94,7 @@ def _split_answers(responses: DataFrame) -> DataFrame:
         headed.select(
             *answer,
             "body",
-            F.size("header").alias("width"),
+            F.zeroifnull(F.size("header")).alias("width"),
             *(_place(F.col("header"), name).alias(name) for name in _COLUMNS),
         )
         .select(*answer, "width", *_COLUMNS, F.posexplode(lines).alias("row_no", "line"))
@@ -110,7 +110,8 @@ def _split_answers(responses: DataFrame) -> DataFrame:
 
 
 def _cells(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def _unquote(cell: Column) -> Column:

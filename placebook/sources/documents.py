@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
 from placebook.functions.naming import DOCUMENT_SUFFIX
-from placebook.functions.numbers import is_finite
+from placebook.functions.numbers import finite
 from placebook.schemas import FIELD_TYPES, FIELDS, KEY, REQUIRED_FIELDS, VALUE_FIELDS
 
 VALID = "valid"
 
+# Cast to these, anything but an object is null, and so is an absent key. JSON's own null is not.
+_DOCUMENT = "struct<metadata: struct<total_records: variant>, cities: variant>"
+_RECORDS = f"array<struct<{', '.join(f'{field}: variant' for field in FIELDS)}>>"
+
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `<language>_cities.json` files of a folder, in the shape of the documents table.
@@ -32,7 +36,7 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
 def check_documents(documents: DataFrame) -> DataFrame:
     """One row per document with its verdict: not_json, bad_shape, missing_key or valid."""
     record_count = F.array_size("cities").cast("bigint")
-    total = _typed(_member(F.col("document"), "metadata.total_records"), "bigint")
+    total = _typed(F.col("document.metadata.total_records"), "bigint")
     return _inspect(documents).select(
         "document_id",
         "language",
@@ -64,10 +68,7 @@ def document_records(documents: DataFrame) -> DataFrame:
         "document_id",
         (F.col("index") + 1).cast("bigint").alias("record_no"),
         F.col("language").alias("document_language"),
-        *(
-            _typed(_member(F.col("record"), field), kind).alias(field)
-            for field, kind in FIELD_TYPES.items()
-        ),
+        *(_typed(F.col("record")[field], kind).alias(field) for field, kind in FIELD_TYPES.items()),
     )
 
 
@@ -99,8 +100,8 @@ def _inspect(documents: DataFrame) -> DataFrame:
     is_json = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(F.col("seal"))
 
     document = F.col("document")
-    member = _member(document, "cities")
-    cities = F.when(member.isNull(), F.array()).otherwise(member.try_cast("array<variant>"))
+    lacks_cities = document.isNotNull() & document.cities.isNull()
+    cities = F.when(lacks_cities, F.array()).otherwise(document.cities.try_cast(_RECORDS))
     bad_records = F.array_size(F.filter("cities", _lacks_required_key)).cast("bigint")
     verdict = (
         F.when(~is_json, "not_json")
@@ -109,31 +110,21 @@ def _inspect(documents: DataFrame) -> DataFrame:
         .otherwise(VALID)
     )
     return (
-        parsed.withColumn("document", F.when(is_json, F.try_variant_get("sealed", "$[0]", "variant")))
-        .withColumn("cities", F.when(_as_object(document).isNotNull(), cities))
+        parsed.withColumn("document", F.when(is_json, F.try_variant_get("sealed", "$[0]", _DOCUMENT)))
+        .withColumn("cities", cities)
         .withColumn("bad_records", bad_records)
         .withColumn("verdict", verdict)
     )
 
 
-def _member(value: Column, path: str) -> Column:
-    """A member of a JSON object. It is SQL null only if absent, not if it is JSON's null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
-
-
-def _as_object(value: Column) -> Column:
-    return value.try_cast("map<string,variant>")
-
-
 def _lacks_required_key(record: Column) -> Column:
-    return F.greatest(*(_member(record, field).isNull() for field in REQUIRED_FIELDS))
+    return F.greatest(*(record[field].isNull() for field in REQUIRED_FIELDS))
 
 
 def _typed(value: Column, kind: str) -> Column:
     """A JSON value as the Spark type `kind`, or null if its JSON type is another."""
     json_type = F.schema_of_variant(value)
-    typed = value.try_cast(kind)
     if kind == "double":
-        is_number = json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
-        return F.when(is_number & is_finite(typed), typed)
-    return F.when(json_type == kind.upper(), typed)
+        is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return F.when(is_number, finite(value.cast(kind)))
+    return F.when(json_type == kind.upper(), value.cast(kind))

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placebook.functions.text import is_blank, local_name, strip
+from placebook.functions.text import PADDING, local_name
 from placebook.vocabulary import LABEL
 
-_IRI = r'<([^<>"\x00-\x20]*+)>'
+_ADDRESS = r'[^<>"\s]*+'
+_IRI = f"<({_ADDRESS})>"
 _BLANK_NODE = r'_:[^\s<>"]+'
 _CODE_POINT = r"(?![Dd][89A-Fa-f])\p{XDigit}{4}"
 _SURROGATE_PAIR = r"[Dd][89ABab]\p{XDigit}{2}\\u[Dd][C-Fc-f]\p{XDigit}{2}"
@@ -17,13 +18,13 @@ _ESCAPE = (
     rf"""\\(?:[tbnrf"'\\]|u{_CODE_POINT}|u{_SURROGATE_PAIR}|U0000{_CODE_POINT}|U{_ASTRAL})"""
 )
 _TAG = r"[A-Za-z]++(?:-[A-Za-z0-9]++)*+"
-_LITERAL = rf'("(?:[^"\\]++|{_ESCAPE})*+)"(?:@({_TAG})|\^\^{_IRI})?'
+_LITERAL = rf'("(?:[^"\\]++|{_ESCAPE})*+)"(?:@({_TAG})|\^\^<{_ADDRESS}>)?'
 _GAP = r"[ \t]*+"
 
-# Groups: 1 subject, 2 predicate, 3 object IRI, 4 literal with its opening quote, 5 language tag.
+# Groups: 1 subject, 2 predicate, 3 object IRI, 4 literal with its opening quote, 5 tag, 6 dot.
 _STATEMENT = (
     rf"\A{_GAP}(?:{_IRI}|{_BLANK_NODE}){_GAP}{_IRI}{_GAP}"
-    rf"(?:{_IRI}|{_BLANK_NODE}|{_LITERAL}){_GAP}\.{_GAP}\z"
+    rf"(?:{_IRI}|{_BLANK_NODE}|{_LITERAL}){_GAP}(\.){_GAP}\z"
 )
 
 
@@ -40,37 +41,38 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_path", F.col("value").alias("line"))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The rows whose `line` is not blank, a comment or a statement."""
-    harmless = is_blank("line") | strip("line").startswith("#")
-    return lines.where(~F.col("line").rlike(_STATEMENT) & ~harmless)
+def parse_dump(lines: DataFrame, namespaces: Namespaces = Namespaces()) -> DataFrame:
+    """The facts, labels and malformed lines of a dump, from one match per line.
 
+    A fact or label has the columns of the triples table. A line that is not blank, a comment or a
+    statement has its whole input row in the struct `malformed` instead. Repeated lines stay.
+    """
+    # Only the literal can hold a space, so it goes last. A line that is no statement has no terms.
+    terms = F.regexp_replace("line", rf"{_STATEMENT}|(?s)\A.*", "$1 $2 $3 $5 $6 $4")
+    matched = lines.withColumn("terms", F.explode(F.array(F.split(terms, " ", 6))))
+    subject, predicate, iri, tag, dot, literal = (F.col("terms")[index] for index in range(6))
 
-def parse_triples(lines: DataFrame, namespaces: Namespaces = Namespaces()) -> DataFrame:
-    """The facts and labels of a dump as rows of the triples table. Repeated lines stay."""
-    line = F.col("line")
-    mentions_wanted = line.contains(namespaces.fact_prefix) | line.contains(namespaces.label)
-    # Only the literal can hold a space, so it goes last and one match yields all five terms.
-    terms = F.split(F.regexp_replace(line, _STATEMENT, "$1 $2 $3 $5 $4"), " ", 5)
-    statements = lines.where(mentions_wanted & line.rlike(_STATEMENT)).select(
-        F.explode(F.array(terms)).alias("terms")
-    )
-
-    subject, predicate, iri, tag, literal = (F.col("terms")[index] for index in range(5))
+    is_malformed = (dot == "") & ~F.col("line").rlike(rf"\A{PADDING}(#|\z)")
     is_label = predicate == namespaces.label
-    value = F.when(iri != "", local_name(iri)).when(
-        literal != "", _unescape(F.substr(literal, F.lit(2)))
-    )
-    return statements.where(
-        (subject != "") & (is_label | predicate.startswith(namespaces.fact_prefix))
-    ).select(
+    is_wanted = (subject != "") & (is_label | predicate.startswith(namespaces.fact_prefix))
+    text = _unescape(F.substr(literal, F.lit(2)))
+    return matched.where(is_wanted | is_malformed).select(
         local_name(subject).alias("subject"),
         F.when(is_label, LABEL).otherwise(local_name(predicate)).alias("predicate"),
-        value.alias("object"),
+        F.when(iri != "", local_name(iri)).when(literal != "", text).alias("object"),
         F.when(tag != "", tag).alias("lang"),
+        F.when(is_malformed, F.struct(*lines.columns)).alias("malformed"),
     )
 
 
+def triples_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("malformed").isNull()).drop("malformed")
+
+
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("malformed").isNotNull()).select("malformed.*")
+
+
 def _unescape(text: Column) -> Column:
     """Decode the escapes of a literal that is already known to be well formed."""
     pieces = F.regexp_extract_all(text, F.lit(r"[^\\]++|(?:\\u.{4})++|\\U.{8}|\\."), 0)

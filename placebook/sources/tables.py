@@ -32,11 +32,14 @@ class Tables:
         self._spark = spark
         self._folder = folder
 
+    def path(self, table: str) -> str:
+        return f"{self._folder}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
-        return read_table(self._spark, f"{self._folder}/{table}.parquet", table)
+        return read_table(self._spark, self.path(table), table)
 
     def stream(self, table: str) -> DataFrame:
-        return stream_table(self._spark, f"{self._folder}/{table}.parquet", table)
+        return stream_table(self._spark, self.path(table), table)
 
     def languages(self) -> list[str]:
         """The target languages in list order."""

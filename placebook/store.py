@@ -9,16 +9,18 @@ ever added. One run at a time may write to a store; any number may read.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placebook.errors import PlacebookError
 from placebook.files import Files
-from placebook.functions.text import text_map
+from placebook.functions.text import is_among
 from placebook.operators.snapshots import (
     LATEST,
     PREVIOUS,
@@ -29,12 +31,14 @@ from placebook.operators.snapshots import (
 )
 from placebook.schemas import FIELDS, TABLES
 from placebook.sinks.tables import split_writer
+from placebook.sources.tables import read_table
 from placebook.summaries import collect_summary, languages_of, summary_table
 
 # `run_key` names the run that published an entry. An entry with `withdrawn` undoes its version.
+# `location` is the table that holds the records, if the store does not hold them itself.
 LOG_SCHEMA = (
     "language string, version bigint, published_at timestamp, record_count bigint, "
-    "run_key string, withdrawn boolean"
+    "run_key string, withdrawn boolean, location string"
 )
 
 # How partition folders spell a value: these characters percent-encoded, and a name for no text.
@@ -53,15 +57,31 @@ class SnapshotStore:
 
     @classmethod
     def from_tables(cls, stored: DataFrame, log: DataFrame, root: str) -> Self:
-        """Create a store from a table of versioned records and its publish log."""
-        store = cls(stored.sparkSession, root)
-        if store._files.names(root):
-            raise PlacebookError(f"{root} is not empty")
+        """Create a store that holds a copy of versioned records and of their publish log."""
+        store = cls._new(stored.sparkSession, root)
         store._append_rows(stored)
-        counted = log.drop("record_count").join(version_sizes(stored), SNAPSHOT, "left")
+        counted = log.drop("record_count", "location").join(version_sizes(stored), SNAPSHOT, "left")
         store._append_log(counted.fillna({"record_count": 0}))
         return store
 
+    @classmethod
+    def shallow_copy(cls, table_path: str, log: DataFrame, root: str) -> Self:
+        """Like `from_tables`, but only the log is copied and the records are read where they lie.
+
+        A store never changes a published version, so the table at `table_path` is only ever read.
+        """
+        store = cls._new(log.sparkSession, root)
+        location = Files(log.sparkSession, table_path).qualify(table_path)
+        store._append_log(log.withColumn("location", F.lit(location)))
+        return store
+
+    @classmethod
+    def _new(cls, spark: SparkSession, root: str) -> Self:
+        store = cls(spark, root)
+        if store._files.names(root):
+            raise PlacebookError(f"{root} is not empty")
+        return store
+
     def log(self) -> DataFrame:
         """The entries that stand: those of versions that were published and not withdrawn."""
         withdrawals = F.count_if("withdrawn").over(Window.partitionBy(*SNAPSHOT))
@@ -69,7 +89,7 @@ class SnapshotStore:
         return entries.where(~F.col("withdrawn")).drop("withdrawn")
 
     def stored(self) -> DataFrame:
-        """The rows of all versions, logged or not."""
+        """The rows in the store's own folder, of all versions, logged or not."""
         return self._rows([self._cities] if self._files.exists(self._cities) else [])
 
     def latest(self) -> DataFrame:
@@ -84,12 +104,14 @@ class SnapshotStore:
         Only their files are listed, and later publishing does not change the result. Given a part
         of the store's `log`, the tags go by that part alone.
         """
-        versions = tagged_versions(self.log() if log is None else log, F.max("record_count").alias("size"))
-        wanted = collect_summary(versions.where(F.col("tag").isin(*tags) & (F.col("size") > 0)))
-        tag_of = text_map({f"{row.version}/{row.language}": row.tag for row in wanted})
-        tag = tag_of[F.concat_ws("/", "version", "language")]
-        rows = self._rows([self._folder(row.version, row.language) for row in wanted])
-        return rows.select(tag.alias("tag"), "version", *FIELDS)
+        details = F.max("location").alias("location"), F.max("record_count").alias("record_count")
+        versions = tagged_versions(self.log() if log is None else log, *details)
+        by_location = defaultdict(list)
+        for entry in collect_summary(versions):
+            if entry.tag in tags and entry.record_count != 0:
+                by_location[entry.location].append(entry)
+        parts = [self._snapshots(location, entries) for location, entries in by_location.items()]
+        return reduce(DataFrame.union, parts) if parts else self._snapshots(None, [])
 
     def published_by(self, run_key: str) -> list[str]:
         """The languages that a run has published, even if that was undone later."""
@@ -146,6 +168,22 @@ class SnapshotStore:
         name = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", language)
         return f"{folder}/language={name or _EMPTY_IN_FOLDERS}"
 
+    def _snapshots(self, location: str | None, entries: Sequence[Row]) -> DataFrame:
+        """The records of tagged log entries that lie in the same table, or in the store itself."""
+        languages = defaultdict(list)
+        for entry in entries:
+            languages[entry.version, entry.tag].append(entry.language)
+        tag, is_wanted = F.lit(None).cast("string"), F.lit(False)
+        for (version, name), holders in languages.items():
+            has_tag = (F.col("version") == version) & is_among("language", holders)
+            tag, is_wanted = F.when(has_tag, name).otherwise(tag), is_wanted | has_tag
+
+        if location:
+            rows = read_table(self._spark, location, "snapshot_cities").where(is_wanted)
+        else:
+            rows = self._rows([self._folder(entry.version, entry.language) for entry in entries])
+        return rows.select(tag.alias("tag"), "version", *FIELDS)
+
     def _rows(self, folders: Sequence[str]) -> DataFrame:
         schema = TABLES["snapshot_cities"]
         if not folders:

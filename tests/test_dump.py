@@ -7,7 +7,7 @@ from placebook.errors import EmptyRunError
 from placebook.jobs import build
 from placebook.plans import extraction
 from placebook.plans.extraction_sql import GAZETTEER
-from placebook.sources.ntriples import Namespaces, malformed_lines, parse_triples
+from placebook.sources.ntriples import Namespaces, malformed_lines, parse_dump, triples_of
 from tests import brute_force
 from tests.helpers import assert_matches_sql, stored_rows, table, tuples_of
 
@@ -47,7 +47,7 @@ def test_escapes_are_decoded(spark):
         "": "",
     }
     lines = dump(spark, [f'{CITY} {LABEL} "{literal}"@de-CH .' for literal in literals])
-    assert tuples_of(parse_triples(lines)) == {("Q1", "label", text, "de-CH") for text in literals.values()}
+    assert tuples_of(triples_of(parse_dump(lines))) == {("Q1", "label", text, "de-CH") for text in literals.values()}
 
 
 def test_only_facts_and_labels_of_named_subjects_are_kept(spark):
@@ -64,14 +64,14 @@ def test_only_facts_and_labels_of_named_subjects_are_kept(spark):
             "  ",
         ],
     )
-    assert tuples_of(parse_triples(lines), "predicate", "object") == {
+    assert tuples_of(triples_of(parse_dump(lines)), "predicate", "object") == {
         ("P17", "Q2"),
         ("P17", None),
         ("P17", "5"),
     }
-    assert malformed_lines(lines).isEmpty()
+    assert malformed_lines(parse_dump(lines)).isEmpty()
     other = Namespaces("http://elsewhere.example/", "http://schema.example/vocab#label")
-    assert tuples_of(parse_triples(lines, other)) == {("Q1", "label", "Other", None)}
+    assert tuples_of(triples_of(parse_dump(lines, other))) == {("Q1", "label", "Other", None)}
 
 
 def test_malformed_lines_are_set_aside(spark, tmp_path):
