@@ -1,18 +1,22 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
-from placebook.algorithms.traversal import random_rank
 from placebook.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every `node` linked to another, with a `group` shared by all that chains of links join.
 
-    In each pass, nodes that pick the same lowest-ranked neighbour merge into one. The graph never
-    grows and loses a constant share of its nodes, so the passes are logarithmic in its size.
+    Each pass ranks the nodes at random, and merges those that pick the same lowest-ranked node
+    near them. The graph never grows and loses a constant share of its nodes, so the passes are at
+    worst logarithmic in its size.
     """
     passes = []
     links, remaining = materialize_measured(_simplified(links))
@@ -47,9 +51,30 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    lower = F.least(random_rank(F.col("source"), seed), random_rank(F.col("target"), seed))
+    """For each node, the lowest-ranked node that it is connected to within some batch of links."""
+
+    def lead_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends, nodes = pd.factorize(pd.concat([batch.source, batch.target]))
+            ends = ends.reshape(2, -1)
+            draws = np.empty(len(nodes), "int64")
+            draws[ends] = batch[["source_draw", "target_draw"]].to_numpy().T
+            by_rank = np.argsort(draws)
+            ends = np.argsort(by_rank)[ends]
+
+            # Hook each link's higher leader onto its lower one, and shorten the chains of leaders.
+            leader = np.arange(len(nodes))
+            while (leader[ends[0]] != leader[ends[1]]).any():
+                np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+                leader = leader[leader]
+            chosen = by_rank[leader]
+            yield pd.DataFrame({"node": nodes[by_rank], "draw": draws[chosen], "group": nodes[chosen]})
+
+    kind = links.schema["source"].dataType.simpleString()
+    draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
     return (
-        links.select(F.explode(F.array("source", "target")).alias("node"), lower.alias("rank"))
+        links.withColumns(draws)
+        .mapInPandas(lead_within_batches, f"node {kind}, draw bigint, group {kind}")
         .groupBy("node")
-        .agg(F.min("rank")["node"].alias("group"))
+        .agg(F.min(F.struct("draw", "group"))["group"].alias("group"))
     )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from placebook.algorithms.skew import join_skewed
 from placebook.scratch import materialize, materialize_measured
 
-# The stride doubles only if that joins at most this many rows per link of the graph. In a tree it
-# always does. Around a hub with many links in and out it does not, and the stride stays as it is.
+# The stride doubles only if that joins few rows, either for the size of the graph or outright. In
+# a tree it always does. Around a hub with many links in and out, the stride stays as it is.
 _MAX_WALKS_PER_LINK = 4
+_FEW_WALKS = 4_000_000
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,19 +62,15 @@ def loop_members(links: DataFrame) -> DataFrame:
     return members.distinct()
 
 
-def random_rank(node: Column, seed: int = 0) -> Column:
-    """A repeatable shuffle of the nodes, so that no numbering of a chain is a bad case."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), node.alias("node"))
-
-
 def _strides(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Strides without end, each with the pairs of nodes joined by a walk of exactly that length."""
-    walks, link_count = materialize_measured(links.select("source", "target").distinct())
+    walks, count = materialize_measured(links.select("source", "target").distinct())
+    budget = max(_MAX_WALKS_PER_LINK * count, _FEW_WALKS)
     stride = 1
     yield stride, walks
-    while _continuations(walks) <= _MAX_WALKS_PER_LINK * link_count:
+    while count**2 <= budget or _continuations(walks) <= budget:
         doubled = _follow(walks.toDF("origin", "node"), walks).select("origin", "node")
-        walks = materialize(doubled.toDF("source", "target").distinct())
+        walks, count = materialize_measured(doubled.toDF("source", "target").distinct())
         stride *= 2
         yield stride, walks
     while True:
@@ -118,7 +115,7 @@ def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _lowest_ranks(links: DataFrame) -> DataFrame:
     """For each node, the lowest rank that it reaches (`ahead`) and that reaches it (`behind`)."""
-    rank = random_rank(F.col("node"))
+    rank = F.struct(F.xxhash64("node").alias("draw"), "node")
     ranks = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     ranks = ranks.withColumns({"ahead": rank, "behind": rank})
     both = F.struct("ahead", "behind")

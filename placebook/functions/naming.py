@@ -12,6 +12,11 @@ def document_name(language: Column | str) -> Column:
     return F.concat(language, F.lit(DOCUMENT_SUFFIX))
 
 
+def file_name() -> Column:
+    """The name of the file that a row was read from. Spark itself gives it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def snapshot_address(language: Column | str, tag: Column | str, root: str = ADDRESS_ROOT) -> Column:
     """The address of a published snapshot, such as `gazetteer/de:latest`."""
     return F.concat(F.lit(f"{root}/"), language, F.lit(":"), tag)

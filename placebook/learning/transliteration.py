@@ -10,11 +10,12 @@ The model has a fixed number of entries per language, so it can be sent to every
 """
 
 import logging
+import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ from placebook.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# The helpers below travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Stands for the start and the end of a name. The end is "spelt" by a language's usual ending.
 _EDGE = "\0"
 
@@ -39,6 +43,10 @@ _DRIFT = 3
 _UNEVEN_COST = 1.0
 _UNSEEN_COST = 8.0
 
+# How many partial alignments are followed, and how far behind the best they may fall.
+_BEAM_WIDTH = 4
+_BEAM_MARGIN = 3.0
+
 # An exception to a letter's rule needs this many examples, and this share of its context's.
 _EXCEPTION_VOTES = 5
 _EXCEPTION_SHARE = 0.8
@@ -55,13 +63,17 @@ def transliterate_names(triples: DataFrame, languages: Sequence[str]) -> DataFra
         search_form("english_name").alias("english"), F.explode("names").alias("language", "name")
     )
     pairs = pairs.withColumn("name", search_form("name"))
-    rules = _broadcast(_spelling_rules(pairs, _broadcast(_letter_costs(pairs))))
+    broadcast = triples.sparkSession.sparkContext.broadcast
+    spellings = _as_model(_spelling_rules(pairs, broadcast(_as_model(_letter_costs(pairs)))))
+    rules = broadcast({language: _with_capitals(found) for language, found in spellings.items()})
 
     @F.pandas_udf("string")
     def spell(language: pd.Series, name: pd.Series) -> pd.Series:
-        return pd.Series([_spell(text, rules.value[tag]) for tag, text in zip(language, name)])
+        contexts = {text: _contexts(text) for text in name.unique()}
+        arguments = name, map(contexts.get, name), map(rules.value.get, language)
+        return pd.Series(list(map(_spell, *arguments)))
 
-    learnt = text_array([language for language in languages if language in rules.value])
+    learnt = text_array([language for language in languages if language in spellings])
     wanted = F.when(is_held_out("city_id"), learnt).otherwise(
         F.array_except(learnt, F.map_keys("names"))
     )
@@ -100,21 +112,19 @@ def _letter_costs(pairs: DataFrame) -> DataFrame:
     """For an English and a foreign letter: the rarer they meet for their frequency, the dearer."""
     letters = pairs.select(
         "language",
-        F.split(F.concat("english", F.lit(_EDGE)), "").alias("english"),
-        F.split("name", "").alias("name"),
+        F.split(F.concat("english", F.lit(_EDGE)), "").alias("letters"),
+        ((F.length("english") + 1) / F.length("name")).alias("stretch"),
+        "name",
     )
-
-    def meetings(letter: Column, index: Column) -> Column:
-        centre = F.floor(index.cast("bigint") * F.size("english") / F.size("name")).cast("int")
-        first = F.greatest(centre - _DRIFT, F.lit(0))
-        near = F.slice("english", first + 1, centre + _DRIFT + 1 - first)
-        return F.struct(letter.alias("foreign"), F.array_distinct(near).alias("near"))
+    centre = (F.col("index") * F.col("stretch")).cast("int")
+    first = F.greatest(centre - _DRIFT, F.lit(0))
+    near = F.slice("letters", first + 1, centre + _DRIFT + 1 - first)
 
     votes = F.col("votes")
     most = [F.max(votes).over(Window.partitionBy("language", side)) for side in ("own", "foreign")]
     return (
-        letters.select("language", F.inline(F.transform("name", meetings)))
-        .select("language", "foreign", F.explode("near").alias("own"))
+        letters.select("*", F.posexplode(F.split("name", "")).alias("index", "foreign"))
+        .select("language", "foreign", F.explode(near).alias("own"))
         .groupBy("language", "own", "foreign")
         .agg(F.count("*").alias("votes"))
         .withColumn("value", F.log(most[0] / votes) + F.log(most[1] / votes))
@@ -127,8 +137,7 @@ def _spelling_rules(pairs: DataFrame, costs: Broadcast) -> DataFrame:
 
     @F.pandas_udf("array<string>")
     def align(language: pd.Series, english: pd.Series, name: pd.Series) -> pd.Series:
-        rows = zip(language, english, name)
-        return pd.Series([_align(own, foreign, costs.value[tag]) for tag, own, foreign in rows])
+        return pd.Series(list(map(_align, english, name, map(costs.value.get, language))))
 
     padded = F.concat(F.lit(_EDGE), "english", F.lit(_EDGE * 2))
     contexts = F.regexp_extract_all(padded, F.lit(r"(?s)(?=(.{3}))."), 1)
@@ -162,49 +171,58 @@ def _winners(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _broadcast(entries: DataFrame) -> Broadcast:
+def _as_model(entries: DataFrame) -> dict[str, dict]:
     """The best-attested `key` and `value` entries of each language, as nested dictionaries."""
     order = [F.desc("votes"), F.asc("key")]
     kept = top_per_group(entries, ["language"], order, _MODEL_ENTRIES_PER_LANGUAGE)
     model = defaultdict(dict)
     for language, key, value in kept.select("language", "key", "value").collect():
         model[language][key] = value
-    return entries.sparkSession.sparkContext.broadcast(dict(model))
+    return dict(model)
 
 
 def _align(english: str, name: str, costs: Mapping[str, float]) -> list[str]:
-    """The cheapest way to cut `name` into one run per letter of `english`, and one for its end."""
-    source = english + _EDGE
-    paths = {-1: (0.0, None)}
-    for index, letter in enumerate(name):
-        centre = index * len(source) // len(name)
+    """Cut `name` into one run per letter of `english` and one for its end, by a beam search."""
+    source, end = english + _EDGE, len(english)
+    beam = [(0.0, -1, None)]
+    for letter in name:
         reached = {}
-        for place in range(max(centre - _DRIFT, 0), min(centre + _DRIFT + 1, len(source))):
-            cost, before = min(
-                (total + _UNEVEN_COST * abs(place - last - 1) * (last < len(english)), last)
-                for last, (total, _) in paths.items()
-                if last <= place
-            )
-            cost += costs.get(source[place] + letter, _UNSEEN_COST)
-            reached[place] = cost, (place, paths[before][1])
-        paths = reached
-
-    last = min(paths, key=lambda place: paths[place][0])
-    runs, step = [""] * len(source), paths[last][1]
+        for path in beam:
+            total, last, _ = path
+            for place in range(max(last, 0), min(last + _DRIFT, end) + 1):
+                uneven = abs(place - last - 1) * (last < end)
+                cost = total + _UNEVEN_COST * uneven + costs.get(source[place] + letter, _UNSEEN_COST)
+                if place not in reached or cost < reached[place][0]:
+                    reached[place] = cost, place, path
+        ranked = sorted(reached.values())[:_BEAM_WIDTH]
+        beam = [path for path in ranked if path[0] <= ranked[0][0] + _BEAM_MARGIN]
+
+    runs, path = [""] * len(source), beam[0]
     for letter in reversed(name):
-        place, step = step
+        _, place, path = path
         runs[place] = letter + runs[place]
     return runs
 
 
-def _spell(name: str, rules: Mapping[str, str]) -> str:
-    """Apply one language's rules. Letters without a rule, and capitals, are kept."""
-    padded = _EDGE + "".join(letter.lower()[0] for letter in name) + _EDGE * 2
-    runs = []
-    for index, letter in enumerate([*name, ""]):
-        run = rules.get(padded[index : index + 3], rules.get(padded[index + 1], letter))
-        runs.append(run.capitalize() if letter.isupper() else run)
-    return "".join(runs) or name
+def _with_capitals(rules: Mapping[str, str]) -> dict[str, str]:
+    """The rules, and for each one a twin that spells a capital letter with a capital."""
+    twins = {}
+    for key, run in rules.items():
+        middle = len(key) // 2
+        twins[key[:middle] + key[middle].upper() + key[middle + 1 :]] = run.capitalize()
+    return {_EDGE: "", **twins, **rules}
+
+
+def _contexts(name: str) -> list[str]:
+    """Each letter, and the end, between its neighbours."""
+    lower = [_EDGE, *(letter.lower()[0] for letter in name), _EDGE, _EDGE]
+    return list(map("".join, zip(lower, name + _EDGE, lower[2:])))
+
+
+def _spell(name: str, contexts: Sequence[str], rules: Mapping[str, str]) -> str:
+    """Apply one language's rules. A letter without any stays as it is."""
+    letters = name + _EDGE
+    return "".join(map(rules.get, contexts, map(rules.get, letters, letters))) or name
 
 
 def _report_accuracy(tested: DataFrame) -> None:

@@ -41,18 +41,19 @@ def country_codes(triples: DataFrame) -> DataFrame:
     """Each city with its country and that country's code. Of several, the greatest code wins."""
     codes = (
         facts.stated(triples, terms.COUNTRY_CODE)
-        .groupBy(F.col("subject").alias("object"))
+        .groupBy(F.col("subject").alias("country_id"))
         .agg(F.max(non_blank("object")).alias("country_code"))
     )
-    is_link = (F.col("predicate") == terms.COUNTRY) & F.col("object").isNotNull()
-    candidate = F.when(is_link, F.struct("country_code", F.col("object").alias("country_id")))
-    return (
-        join_skewed(triples.where(facts.is_city_fact() | is_link), codes, ["object"], "left")
-        .groupBy(F.col("subject").alias("city_id"))
-        .agg(F.bool_or(facts.is_city_fact()).alias("is_city"), F.max(candidate).alias("best"))
-        .where("is_city")
-        .select("city_id", "best.country_id", "best.country_code")
+    cities = facts.city_ids(triples)
+    countries = facts.links(triples, terms.COUNTRY).toDF("city_id", "country_id")
+    candidates = join_skewed(countries, cities, ["city_id"], "left_semi")
+    best = (
+        join_skewed(candidates, codes, ["country_id"], "left")
+        .groupBy("city_id")
+        .agg(F.max(F.struct("country_code", "country_id")).alias("best"))
     )
+    coded = cities.join(best, "city_id", "left")
+    return coded.select("city_id", "best.country_id", "best.country_code")
 
 
 def _populations(triples: DataFrame) -> DataFrame:

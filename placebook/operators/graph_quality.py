@@ -96,7 +96,6 @@ def ambiguous_facts(triples: DataFrame) -> DataFrame:
             F.when(predicate == terms.POPULATION, parse_population("object")).alias("population"),
             F.when(predicate.isin(link_predicates), F.col("object")).alias("target"),
         )
-        .transform(facts.of_cities, triples)
         .distinct()
     )
     return (
@@ -107,6 +106,7 @@ def ambiguous_facts(triples: DataFrame) -> DataFrame:
             F.max("population").alias("max_population"),
         )
         .where(F.col("value_count") > 1)
+        .join(facts.city_ids(triples), "city_id", "left_semi")
     )
 
 

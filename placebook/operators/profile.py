@@ -75,6 +75,7 @@ def language_overlap(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
         facts.label_triples(triples, languages)
         .where(~is_blank("object"))
         .select(F.col("subject").alias("city_id"), "lang")
+        .distinct()
         .transform(facts.of_cities, triples)
         .groupBy("lang")
         .agg(_distinct_sketch("city_id"))

@@ -51,7 +51,8 @@ def lookup_status(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
     `requests` has each response once; `responses` may hold copies. Both may be streams.
     """
-    asked = requests.select(*_PASS, F.explode("requested_ids").alias("city_id"), "received_at")
+    city_id = F.explode(F.array_distinct("requested_ids")).alias("city_id")
+    asked = requests.select(*_PASS, city_id, "received_at")
     answered = answer_cells(responses).select(*_PASS, local_name("city").alias("city_id"))
     return (
         asked.unionByName(answered, allowMissingColumns=True)

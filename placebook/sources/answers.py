@@ -8,6 +8,7 @@ The functions here work on batches and streams alike.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placebook.functions.evaluation import once
 from placebook.functions.text import normalize_newlines
 from placebook.schemas import CORE_PASS
 
@@ -15,6 +16,7 @@ from placebook.schemas import CORE_PASS
 CORE_COLUMNS = ["city", "label", "lat", "lon"]
 VALUE_COLUMNS = {"country": "countryLabel", "population": "pop", "admin": "adminLabel"}
 
+_ANSWER = ["response_id", "language", "pass_name"]
 _COLUMNS = [*CORE_COLUMNS, *VALUE_COLUMNS.values()]
 
 # A quote is special only at the start of a cell. If it is never closed, it runs to the end.
@@ -43,6 +45,11 @@ def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def each_once(responses: DataFrame) -> DataFrame:
+    """A batch of responses without its copies. The shuffle also spreads the parsing evenly."""
+    return responses.dropDuplicates(_ANSWER)
+
+
 def is_success() -> Column:
     """Whether a response has a status from 200 to 299; null for a timeout."""
     return F.col("status").between(200, 299)
@@ -83,8 +90,7 @@ def result_rows(responses: DataFrame) -> DataFrame:
 
 
 def _split_answers(responses: DataFrame) -> DataFrame:
-    answer = ["response_id", "language", "pass_name"]
-    bodies = responses.where(is_success()).select(*answer, normalize_newlines("body").alias("body"))
+    bodies = responses.where(is_success()).select(*_ANSWER, normalize_newlines("body").alias("body"))
     headed = bodies.withColumn(
         "header", F.transform(_cells(F.regexp_extract("body", rf"\A{_ROW}", 0)), _unquote)
     )
@@ -92,17 +98,17 @@ def _split_answers(responses: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all("body", F.lit(rf"(?:\A|(?=[^\n])){_ROW}"), 0)
     rows = (
         headed.select(
-            *answer,
+            *_ANSWER,
             "body",
             F.zeroifnull(F.size("header")).alias("width"),
             *(_place(F.col("header"), name).alias(name) for name in _COLUMNS),
         )
-        .select(*answer, "width", *_COLUMNS, F.posexplode(lines).alias("row_no", "line"))
+        .select(*_ANSWER, "width", *_COLUMNS, F.posexplode(lines).alias("row_no", "line"))
         .where(F.col("row_no") > 0)
-        .withColumn("cells", F.explode(F.array(_cells(F.col("line")))))
+        .withColumn("cells", once(_cells(F.col("line"))))
     )
     return rows.select(
-        *answer,
+        *_ANSWER,
         F.col("row_no").cast("bigint"),
         (F.size("cells") >= F.col("width")).alias("is_complete"),
         *(_unquote(F.get("cells", F.col(name))).alias(name) for name in _COLUMNS),

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
-from placebook.functions.naming import DOCUMENT_SUFFIX
+from placebook.functions.evaluation import once
+from placebook.functions.naming import DOCUMENT_SUFFIX, file_name
 from placebook.functions.numbers import finite
 from placebook.schemas import FIELD_TYPES, FIELDS, KEY, REQUIRED_FIELDS, VALUE_FIELDS
 
@@ -25,7 +26,7 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     The folder has one document per language, so the ids only tell the documents apart.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{DOCUMENT_SUFFIX}")
-    language = F.substring_index("_metadata.file_name", DOCUMENT_SUFFIX, 1)
+    language = F.substring_index(file_name(), DOCUMENT_SUFFIX, 1)
     return files.select(
         F.xxhash64(language).alias("document_id"),
         language.alias("language"),
@@ -37,14 +38,14 @@ def check_documents(documents: DataFrame) -> DataFrame:
     """One row per document with its verdict: not_json, bad_shape, missing_key or valid."""
     record_count = F.array_size("cities").cast("bigint")
     total = _typed(F.col("document.metadata.total_records"), "bigint")
-    return _inspect(documents).select(
-        "document_id",
-        "language",
+    findings = F.struct(
         "verdict",
         record_count.alias("record_count"),
         "bad_records",
         (total == record_count).alias("total_matches"),
     )
+    checked = _inspect(documents).withColumn("findings", once(findings))
+    return checked.select("document_id", "language", "findings.*")
 
 
 def with_language_verdict(checks: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placebook.functions.evaluation import once
 from placebook.functions.text import PADDING, local_name
 from placebook.vocabulary import LABEL
 
@@ -49,7 +50,7 @@ def parse_dump(lines: DataFrame, namespaces: Namespaces = Namespaces()) -> DataF
     """
     # Only the literal can hold a space, so it goes last. A line that is no statement has no terms.
     terms = F.regexp_replace("line", rf"{_STATEMENT}|(?s)\A.*", "$1 $2 $3 $5 $6 $4")
-    matched = lines.withColumn("terms", F.explode(F.array(F.split(terms, " ", 6))))
+    matched = lines.withColumn("terms", once(F.split(terms, " ", 6)))
     subject, predicate, iri, tag, dot, literal = (F.col("terms")[index] for index in range(6))
 
     is_malformed = (dot == "") & ~F.col("line").rlike(rf"\A{PADDING}(#|\z)")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from placebook.errors import PlacebookError
 from placebook.files import Files
-from placebook.functions.text import is_among
 from placebook.operators.snapshots import (
     LATEST,
     PREVIOUS,
@@ -175,7 +174,7 @@ class SnapshotStore:
             languages[entry.version, entry.tag].append(entry.language)
         tag, is_wanted = F.lit(None).cast("string"), F.lit(False)
         for (version, name), holders in languages.items():
-            has_tag = (F.col("version") == version) & is_among("language", holders)
+            has_tag = (F.col("version") == version) & F.col("language").isin(holders)
             tag, is_wanted = F.when(has_tag, name).otherwise(tag), is_wanted | has_tag
 
         if location:

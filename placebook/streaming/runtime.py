@@ -37,16 +37,20 @@ def start(
             spark.conf.unset(key)
 
 
-def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each record of a stream once, the first time it is seen.
-
-    On a stream, `dropDuplicates` sends every copy of a record to the one task that holds its state.
-    So copies are thinned out within each input partition first.
-    """
+def thin_out_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together in the input, without any shuffle or state."""
     key = list(key)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each record of a stream once, the first time it is seen.
+
+    On its own, `dropDuplicates` would send every copy to the one task that holds the record's state.
+    """
+    return thin_out_copies(stream, key).dropDuplicates(list(key))

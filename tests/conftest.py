@@ -4,21 +4,22 @@ from pathlib import Path
 import pytest
 
 from placebook.session import create_session, local_settings
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.awkward_tables import write_awkward_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--tables", default="sf0.01", help="the folder of TEST_DATA_DIR to run the queries on"
-    )
+    parser.addoption("--tables", default="sf0.01", help="which folder of TEST_DATA_DIR to use")
+    parser.addoption("--seed", default=0, type=int, help="which made-up awkward tables to use")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        **local_settings(os.cpu_count()),
+    settings = local_settings(4) | {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
@@ -29,4 +30,18 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request):
+    """The stored test tables."""
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("tables", "sf0.01")))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(request, spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(spark, folder, request.config.getoption("seed", 0))
+    return folder
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def tables_dir(request):
+    """The stored tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)

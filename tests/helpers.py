@@ -83,6 +83,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(frame, statement, data_dir=None, **tables):
     expected = run_sql(statement, data_dir, **tables)
+    assert len(expected), "the tables give this statement nothing to return"
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(rows_of(frame), expected.to_pylist())
 

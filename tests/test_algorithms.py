@@ -43,6 +43,12 @@ GRAPHS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def strict_stride_budget(monkeypatch):
+    """Treat small graphs like large ones, so that the hub and the tangle keep a short stride."""
+    monkeypatch.setattr(traversal, "_FEW_WALKS", 0)
+
+
 def link_table(spark, links):
     return table(spark, "source string, target string", links)
 

@@ -25,14 +25,14 @@ def response(response_id, body, pass_name="core", **values):
     } | values
 
 
-def test_stored_answers_are_split_like_the_csv_module_does(spark, data_dir):
-    expected = brute_force.answer_cells(stored_rows(data_dir, "responses"))
-    assert_same_rows(rows_of(plans.result_csv_scan(spark, data_dir)), expected)
+def test_stored_answers_are_split_like_the_csv_module_does(spark, tables_dir):
+    expected = brute_force.answer_cells(stored_rows(tables_dir, "responses"))
+    assert_same_rows(rows_of(plans.result_csv_scan(spark, tables_dir)), expected)
 
 
-def test_stored_answers_give_the_expected_gazetteer(spark, data_dir):
-    expected = brute_force.gazetteer_from_responses(stored_rows(data_dir, "responses"))
-    assert_same_rows(rows_of(plans.build_gazetteer_from_responses(spark, data_dir)), expected)
+def test_stored_answers_give_the_expected_gazetteer(spark, tables_dir):
+    expected = brute_force.gazetteer_from_responses(stored_rows(tables_dir, "responses"))
+    assert_same_rows(rows_of(plans.build_gazetteer_from_responses(spark, tables_dir)), expected)
 
 
 def test_arbitrary_bodies_are_read_like_the_csv_module_does(spark):

@@ -49,24 +49,24 @@ def as_documents(bodies, language="en"):
     return [dict(document_id=index, language=language, body=body) for index, body in enumerate(bodies)]
 
 
-def test_stored_documents_get_the_expected_verdicts(spark, data_dir):
-    expected = brute_force.document_checks(stored_rows(data_dir, "city_documents"))
-    assert_same_rows(rows_of(plans.snapshot_required_keys(spark, data_dir)), expected)
+def test_stored_documents_get_the_expected_verdicts(spark, tables_dir):
+    expected = brute_force.document_checks(stored_rows(tables_dir, "city_documents"))
+    assert_same_rows(rows_of(plans.snapshot_required_keys(spark, tables_dir)), expected)
 
 
-def test_stored_documents_give_the_expected_records(spark, data_dir):
-    expected = brute_force.document_records(stored_rows(data_dir, "city_documents"))
-    assert_same_rows(rows_of(plans.snapshot_json_scan(spark, data_dir)), expected)
+def test_stored_documents_give_the_expected_records(spark, tables_dir):
+    expected = brute_force.document_records(stored_rows(tables_dir, "city_documents"))
+    assert_same_rows(rows_of(plans.snapshot_json_scan(spark, tables_dir)), expected)
 
 
-def test_every_flat_format_holds_the_stored_documents_last_records(spark, data_dir):
-    cities = brute_force.flat_cities(stored_rows(data_dir, "city_documents"))
+def test_every_flat_format_holds_the_stored_documents_last_records(spark, tables_dir):
+    cities = brute_force.flat_cities(stored_rows(tables_dir, "city_documents"))
     expected = [city | {"file_format": name} for name in FLAT_FORMATS for city in cities]
-    assert_same_rows(rows_of(plans.flat_table_export(spark, data_dir)), expected)
+    assert_same_rows(rows_of(plans.flat_table_export(spark, tables_dir)), expected)
 
 
-def test_the_newest_fetch_merges_into_the_stored_documents(spark, data_dir):
-    documents, fetched = (stored_rows(data_dir, name) for name in ("city_documents", "fetched_cities"))
+def test_the_newest_fetch_merges_into_the_stored_documents(spark, tables_dir):
+    documents, fetched = (stored_rows(tables_dir, name) for name in ("city_documents", "fetched_cities"))
     checks = brute_force.document_checks(documents)
     damaged = {check["language"] for check in checks if not check["language_ok"]}
     newest = max(row["run_id"] for row in fetched)
@@ -74,7 +74,7 @@ def test_the_newest_fetch_merges_into_the_stored_documents(spark, data_dir):
     languages = {row["language"] for row in fresh} - damaged
     merged = brute_force.upsert(brute_force.flat_cities(documents), fresh)
     expected = [row for row in merged if row["language"] in languages]
-    assert_same_rows(rows_of(refresh_from_documents(spark, data_dir)), expected)
+    assert_same_rows(rows_of(refresh_from_documents(spark, tables_dir)), expected)
 
 
 def test_damage_is_told_from_emptiness(spark):

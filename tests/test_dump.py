@@ -20,19 +20,19 @@ def dump(spark, lines):
     return table(spark, "dump_lines", enumerate(lines))
 
 
-@pytest.fixture(scope="module")
-def stored_triples(data_dir):
-    return brute_force.dump_triples(row["line"] for row in stored_rows(data_dir, "dump_lines"))
+@pytest.fixture
+def stored_triples(tables_dir):
+    return brute_force.dump_triples(row["line"] for row in stored_rows(tables_dir, "dump_lines"))
 
 
-def test_the_stored_dump_loads(spark, data_dir, stored_triples):
-    assert tuples_of(extraction.load_graph_dump(spark, data_dir)) == stored_triples
+def test_the_stored_dump_loads(spark, tables_dir, stored_triples):
+    assert tuples_of(extraction.load_graph_dump(spark, tables_dir)) == stored_triples
 
 
-def test_the_stored_dump_gives_the_gazetteer_of_its_triples(spark, data_dir, stored_triples):
+def test_the_stored_dump_gives_the_gazetteer_of_its_triples(spark, tables_dir, stored_triples):
     triples = pa.table(list(zip(*stored_triples)), ["subject", "predicate", "object", "lang"])
-    built = extraction.build_gazetteer_from_dump(spark, data_dir)
-    assert_matches_sql(built, GAZETTEER, data_dir, triples=triples)
+    built = extraction.build_gazetteer_from_dump(spark, tables_dir)
+    assert_matches_sql(built, GAZETTEER, tables_dir, triples=triples)
 
 
 def test_escapes_are_decoded(spark):

@@ -57,19 +57,27 @@ def fetch(run_id, city_id="Q1", language="en", **values):
     return record(city_id, language, **values) | {"run_id": run_id}
 
 
+def test_all_answers_at_once_give_the_gazetteer(spark, tables_dir):
+    expected = brute_force.gazetteer_from_responses(stored_rows(tables_dir, "responses"))
+    assert_same_rows(rows_of(streams.stream_gazetteer_from_responses(spark, tables_dir)), expected)
+
+
+def test_all_answers_at_once_give_the_unanswered_lookups(spark, tables_dir):
+    expected = brute_force.unanswered_lookups(stored_rows(tables_dir, "responses"))
+    assert_same_rows(rows_of(streams.stream_failed_lookups(spark, tables_dir)), expected)
+
+
 @pytest.mark.parametrize(
-    ("job_class", "query", "expect"),
+    ("job_class", "expect"),
     [
-        (LiveGazetteer, streams.stream_gazetteer_from_responses, brute_force.gazetteer_from_responses),
-        (UnansweredLookups, streams.stream_failed_lookups, brute_force.unanswered_lookups),
+        (LiveGazetteer, brute_force.gazetteer_from_responses),
+        (UnansweredLookups, brute_force.unanswered_lookups),
     ],
 )
-def test_tables_of_answers(spark, data_dir, tmp_path, job_class, query, expect):
-    expected = expect(stored_rows(data_dir, "responses"))
+def test_tables_of_answers(spark, data_dir, tmp_path, job_class, expect):
     job = job_class(spark, str(tmp_path))
     Inbox(spark, tmp_path, "responses").deliver_shuffled(data_dir, job.start)
-    assert_same_rows(rows_of(job.read()), expected)
-    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+    assert_same_rows(rows_of(job.read()), expect(stored_rows(data_dir, "responses")))
 
 
 @pytest.mark.parametrize("job_class", [FetchArchive, HourlyCoverage, CityChanges])
