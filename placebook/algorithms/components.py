@@ -68,7 +68,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
                 np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
                 leader = leader[leader]
             chosen = by_rank[leader]
-            yield pd.DataFrame({"node": nodes[by_rank], "draw": draws[chosen], "group": nodes[chosen]})
+            yield pd.DataFrame(
+                {"node": nodes[by_rank], "draw": draws[chosen], "group": nodes[chosen]}
+            )
 
     kind = links.schema["source"].dataType.simpleString()
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}

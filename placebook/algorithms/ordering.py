@@ -14,7 +14,9 @@ def in_sorted_ranges(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartitionByRange(partitions, *columns).sortWithinPartitions(*columns)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """What `row_number` over `group` by `order` gives, without taking a group to one task."""
     pieces = in_sorted_ranges(rows, *group, *order).withColumn("piece", F.spark_partition_id())
     return number_pieces(pieces, group, name)
@@ -30,4 +32,5 @@ def number_pieces(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame
     rows = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*group).orderBy("piece"))
     shifts = rows.groupBy(*piece).agg((rows_so_far - F.max(name)).alias("shift"))
-    return rows.join(shifts, piece).withColumn(name, F.col(name) + F.col("shift")).drop("piece", "shift")
+    shifted = rows.join(shifts, piece).withColumn(name, F.col(name) + F.col("shift"))
+    return shifted.drop("piece", "shift")

@@ -6,6 +6,8 @@ Both searches keep points apart that differ in the optional column `layer`.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,50 +32,19 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, radius_km: float = math.i
     Of sites at the same place the smallest wins. The search is a branch and bound, one level of
     cells per step: a probe keeps only the cells that come closer than the best site seen so far.
     """
-    reach = km_to_chord(radius_km)
-    side = 2 * reach
-    at, bound = F.col("at"), F.col("bound")
-    sites = materialize(
+    at, site_at, bound = F.col("at"), F.col("site_at"), F.col("bound")
+    places = materialize(
         _layered(sites)
         .groupBy("layer", _cell(at, _SAME_PLACE))
         .agg(F.min(F.struct("site", at.alias("site_at"))).alias("first"))
         .select("layer", "first.*")
     )
-    searching = _in_cells_around(_layered(probes), at, at, reach, side).select(
-        "probe", "layer", at, "parent", F.lit(reach if reach < 2 else math.inf).alias("bound")
-    )
-
-    candidates, is_crowded = None, F.col("sites") > _MAX_CELL_SITES
-    while True:
-        site_at = F.col("site_at")
-        placed = sites.withColumns(
-            {"parent": _cell(site_at, side), "cell": _cell(site_at, side / _CUTS)}
-        )
-        cells = placed.groupBy("layer", "parent", "cell").agg(
-            F.count("*").alias("sites"), *_bounding_box(site_at)
-        )
-        may_be_nearest = _gap(at, at, F.col("low"), F.col("high")) <= bound
-        best_seen = F.min(chord(at, F.col("sample"))).over(Window.partitionBy("probe"))
-        near, crowded = materialize_measured(
-            join_skewed(searching, cells, ["layer", "parent"])
-            .where(may_be_nearest)
-            .withColumn("bound", F.least(bound, best_seen))
-            .where(may_be_nearest)
-            .select("probe", "layer", at, "cell", bound, "sites"),
-            F.count_if(is_crowded),
-        )
-        found = join_skewed(near.where(~is_crowded), placed, ["layer", "cell"]).select(
-            "probe", "site", chord(at, site_at).alias("chord"), bound
-        )
-        candidates = found if candidates is None else candidates.union(found)
-        if not crowded:
-            break
-        searching = near.where(is_crowded).drop("sites").withColumnRenamed("cell", "parent")
-        side /= _CUTS
-
+    candidates = _candidates_by_level(_layered(probes), places, km_to_chord(radius_km))
     best = F.col("best")
     return (
-        candidates.where(F.col("chord") <= bound)
+        reduce(DataFrame.union, candidates)
+        .withColumn("chord", chord(at, site_at))
+        .where(F.col("chord") <= bound)
         .groupBy("probe")
         .agg(F.min(F.struct("chord", "site")).alias("best"))
         .select("probe", best.site.alias("site"), chord_to_km(best.chord).alias("distance_km"))
@@ -114,16 +85,59 @@ def proximity_links(points: DataFrame, radius_km: float) -> DataFrame:
     return links.toDF("source", "target")
 
 
+def _candidates_by_level(probes: DataFrame, sites: DataFrame, reach: float) -> Iterator[DataFrame]:
+    """Level by level, the probes paired with the sites of the uncrowded cells that they keep."""
+    at, site_at = F.col("at"), F.col("site_at")
+    is_crowded = F.col("sites") > _MAX_CELL_SITES
+    side = 2 * reach
+    # Rounding can make the chord between opposite points a hair longer than the diameter.
+    searching = _in_cells_around(probes, at, at, reach, side).select(
+        "probe", "layer", at, "parent", F.lit(reach if reach < 2 else math.inf).alias("bound")
+    )
+    searched = sites.withColumn("parent", _cell(site_at, side))
+    while True:
+        side /= _CUTS
+        searched = searched.withColumn("cell", _cell(site_at, side))
+        kept, crowded = materialize_measured(_cut(searching, searched), F.count_if(is_crowded))
+        yield join_skewed(kept.where(~is_crowded), searched, ["layer", "cell"]).select(
+            "probe", at, "bound", "site", site_at
+        )
+        if not crowded:
+            return
+        searching = kept.where(is_crowded).drop("sites").withColumnRenamed("cell", "parent")
+        parents = searching.select("layer", "parent").distinct()
+        searched = sites.withColumn("parent", _cell(site_at, side))
+        searched = join_skewed(searched, parents, parents.columns, "left_semi")
+
+
+def _cut(searching: DataFrame, sites: DataFrame) -> DataFrame:
+    """Move each probe from its `parent` cells to those cells in them that may hold its site."""
+    at, bound = F.col("at"), F.col("bound")
+    cells = sites.groupBy("layer", "parent", "cell").agg(
+        F.count("*").alias("sites"), *_bounding_box(F.col("site_at"))
+    )
+    may_be_nearest = _gap(at, at, F.col("low"), F.col("high")) <= bound
+    best_seen = F.min(chord(at, F.col("sample"))).over(Window.partitionBy("probe"))
+    return (
+        join_skewed(searching, cells, ["layer", "parent"])
+        .where(may_be_nearest)
+        .withColumn("bound", F.least(bound, best_seen))
+        .where(may_be_nearest)
+        .select("probe", "layer", at, "cell", bound, "sites")
+    )
+
+
 def _touching(neighbours: DataFrame, placed: DataFrame, radius_km: float) -> DataFrame:
     """The anchors of those neighbouring cells in which some two points are within the radius."""
     at, other = F.col("at"), F.col("other")
     cell = ["layer", "cell"]
     places = placed.select(*cell, at).distinct()
+    probe = F.struct("anchor", other.anchor.alias("other"), "layer", at)
     probes = (
         join_skewed(places, neighbours, cell)
         .where(_gap(at, at, other.low, other.high) <= km_to_chord(radius_km))
         .withColumn("layer", F.struct("layer", other.cell.alias("cell")))
-        .select(F.struct("anchor", other.anchor.alias("other"), "layer", at).alias("probe"), "layer", at)
+        .select(probe.alias("probe"), "layer", at)
     )
     searched = neighbours.select("layer", other.cell.alias("cell"))
     sites = join_skewed(placed, searched, cell, "left_semi").select(
@@ -140,7 +154,9 @@ def _cell(at: Column, side: float) -> Column:
     return F.struct(*(F.floor(at[axis] / side).alias(axis) for axis in AXES))
 
 
-def _in_cells_around(rows: DataFrame, low: Column, high: Column, reach: float, side: float) -> DataFrame:
+def _in_cells_around(
+    rows: DataFrame, low: Column, high: Column, reach: float, side: float
+) -> DataFrame:
     """Repeat each row for every cell, `parent`, that comes within `reach` of its box."""
     for axis in AXES:
         span = F.sequence(F.floor((low[axis] - reach) / side), F.floor((high[axis] + reach) / side))

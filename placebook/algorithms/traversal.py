@@ -6,11 +6,11 @@ These searches double their stride instead, so a chain of a thousand links takes
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
-from placebook.scratch import materialize, materialize_measured
+from placebook.scratch import materialize_measured
 
 # The stride doubles only if that joins few rows, either for the size of the graph or outright. In
 # a tree it always does. Around a hub with many links in and out, the stride stays as it is.
@@ -62,6 +62,10 @@ def loop_members(links: DataFrame) -> DataFrame:
     return members.distinct()
 
 
+def reverse_links(links: DataFrame) -> DataFrame:
+    return links.select("target", "source").toDF("source", "target")
+
+
 def _strides(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Strides without end, each with the pairs of nodes joined by a walk of exactly that length."""
     walks, count = materialize_measured(links.select("source", "target").distinct())
@@ -120,11 +124,12 @@ def _lowest_ranks(links: DataFrame) -> DataFrame:
     ranks = ranks.withColumns({"ahead": rank, "behind": rank})
     both = F.struct("ahead", "behind")
     for _, walks in _strides(links):
-        backwards = walks.select(F.col("target").alias("source"), F.col("source").alias("target"))
+        downstream = _follow(ranks.select("node", "behind"), walks)
+        upstream = _follow(ranks.select("node", "ahead"), reverse_links(walks))
         offers = (
             ranks.withColumn("before", both)
-            .unionByName(_follow(ranks.select("node", "behind"), walks), allowMissingColumns=True)
-            .unionByName(_follow(ranks.select("node", "ahead"), backwards), allowMissingColumns=True)
+            .unionByName(downstream, allowMissingColumns=True)
+            .unionByName(upstream, allowMissingColumns=True)
         )
         lowest = offers.groupBy("node").agg(
             *(F.min(name).alias(name) for name in ("ahead", "behind", "before"))

@@ -13,6 +13,7 @@ from placebook.jobs import build, export, refresh
 from placebook.plans.catalog import find_queries
 from placebook.scratch import materialize, scratch_path
 from placebook.session import create_session
+from placebook.sinks.documents import write_published_documents
 from placebook.sinks.tables import FLAT_FORMATS
 from placebook.sources.answers import read_answer_files
 from placebook.sources.documents import read_document_files
@@ -87,13 +88,15 @@ def _flatten(spark: SparkSession, options: Options) -> None:
 
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Publish a folder of language documents to a store, holding back the damaged ones."""
-    store, documents = SnapshotStore(spark, options.store), read_document_files(spark, options.documents)
+    store = SnapshotStore(spark, options.store)
+    documents = read_document_files(spark, options.documents)
     refresh.publish_documents(store, documents, options.documents, options.report)
 
 
 def _pull(spark: SparkSession, options: Options) -> None:
     """Write each language's latest and previous snapshot as a published document."""
-    export.export_published(SnapshotStore(spark, options.store), options.output)
+    store = SnapshotStore(spark, options.store)
+    write_published_documents(store.tagged(), store.log(), options.output)
 
 
 def _rollback(spark: SparkSession, options: Options) -> None:
@@ -181,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--dump", help="N-Triples files")
     source.add_argument("--responses", help="a Parquet table of raw answers")
     source.add_argument("--answers", help="a folder of raw answers as CSV files")
-    source.add_argument("--results", nargs=2, metavar=("CORE", "LOOKUPS"), help="Parquet result rows")
+    source.add_argument("--results", nargs=2, metavar=("CORE", "LOOKUPS"), help="result row tables")
     run.add_argument(
         "--started-at",
         type=_instant,
@@ -194,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Command, *paths: str, parents=()) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
+        purpose = action.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         for path in paths:
             added.add_argument(path)
         added.set_defaults(run=action)

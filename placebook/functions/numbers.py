@@ -16,7 +16,7 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def finite(value: Column) -> Column:
-    """`value` unless it is infinite or NaN. Modulo infinity leaves all other doubles as they are."""
+    """`value` unless it is infinite or NaN. Modulo infinity changes no other double."""
     return F.nanvl(value % math.inf, F.lit(None))
 
 

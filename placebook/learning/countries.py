@@ -34,11 +34,13 @@ def predict_countries(triples: DataFrame) -> DataFrame:
         cities.where(has_role(TRAIN)).select(
             F.struct("city_id", "known_country_id").alias("site"), "at"
         ),
-    ).select("probe", "site.known_country_id")
+    )
+    proposals = neighbours.select("probe", "site.known_country_id")
+    proposals = proposals.toDF("city_id", "predicted_country_id")
 
     is_right = F.col("predicted_country_id").eqNullSafe(F.col("known_country_id"))
     predictions, accuracy = materialize_measured(
-        asked.drop("at").join(neighbours.toDF("city_id", "predicted_country_id"), "city_id", "left"),
+        asked.drop("at").join(proposals, "city_id", "left"),
         F.avg(F.when(has_role(TEST), is_right.cast("double"))),
     )
     if accuracy is not None:

@@ -26,7 +26,8 @@ def estimate_populations(triples: DataFrame) -> DataFrame:
     known = (
         facts.cities(triples, facts.POPULATION)
         .select("city_id", positive(F.col("population")).alias("known_population"))
-        .withColumns({"role": role("city_id", "known_population"), "label": F.log("known_population")})
+        .withColumn("role", role("city_id", "known_population"))
+        .withColumn("label", F.log("known_population"))
     )
     cities, training_count = materialize_measured(
         with_prominence(known, triples, "city_id"), F.count_if(has_role(TRAIN))

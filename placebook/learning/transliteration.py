@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
@@ -190,8 +190,8 @@ def _align(english: str, name: str, costs: Mapping[str, float]) -> list[str]:
         for path in beam:
             total, last, _ = path
             for place in range(max(last, 0), min(last + _DRIFT, end) + 1):
-                uneven = abs(place - last - 1) * (last < end)
-                cost = total + _UNEVEN_COST * uneven + costs.get(source[place] + letter, _UNSEEN_COST)
+                uneven = _UNEVEN_COST * abs(place - last - 1) if last < end else 0
+                cost = total + uneven + costs.get(source[place] + letter, _UNSEEN_COST)
                 if place not in reached or cost < reached[place][0]:
                     reached[place] = cost, place, path
         ranked = sorted(reached.values())[:_BEAM_WIDTH]

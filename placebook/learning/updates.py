@@ -80,7 +80,8 @@ def _magnitude(old: Column, new: Column) -> Column:
     doublings = F.round(F.abs(F.log2(F.try_divide(after, before))))
     decimal_places = F.floor(F.log10(F.least(F.abs(after - before), F.lit(360.0))))
     shared = F.size(F.array_intersect(trigrams(old), trigrams(new)))
-    quarters_kept = F.round(4 * F.try_divide(shared, F.size(F.array_union(trigrams(old), trigrams(new)))))
+    either = F.size(F.array_union(trigrams(old), trigrams(new)))
+    quarters_kept = F.round(4 * F.try_divide(shared, either))
     coordinates = [name for name, kind in FIELD_TYPES.items() if kind == "double"]
     magnitude = (
         F.when(F.col("background") == "returns", 0)
@@ -95,4 +96,4 @@ def _report_error(tested: DataFrame) -> None:
     undone = (~F.col("lasted")).cast("double")
     error, baseline = tested.agg(F.avg((F.col("score") - undone) ** 2), F.var_pop(undone)).first()
     if error is not None:
-        logger.info("Brier score on the held-out cities: %.3f (%.3f for a constant)", error, baseline)
+        logger.info("held-out Brier score: %.3f (%.3f for a constant)", error, baseline)

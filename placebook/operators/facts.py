@@ -19,7 +19,7 @@ from placebook.functions.text import strip
 
 @dataclass(frozen=True)
 class Attribute:
-    """One value per subject: each of its objects of `predicate` is parsed, and `choose` reduces them."""
+    """One value per subject: its objects of `predicate` are parsed, and `choose` reduces them."""
 
     name: str
     predicate: str
@@ -48,7 +48,8 @@ def stated(triples: DataFrame, *predicates: str) -> DataFrame:
 
 def links(triples: DataFrame, predicate: str) -> DataFrame:
     """The distinct `source` and `target` pairs of one predicate."""
-    return stated(triples, predicate).select("subject", "object").toDF("source", "target").distinct()
+    pairs = stated(triples, predicate).select("subject", "object")
+    return pairs.toDF("source", "target").distinct()
 
 
 def city_ids(triples: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def run_drift(
         .select("run_id", language, F.col("by_language")[language].alias("run"))
     )
 
-    earlier = Window.partitionBy(language).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_language = Window.partitionBy(language).orderBy("run_id")
+    earlier = by_language.rowsBetween(Window.unboundedPreceding, -1)
     run, baseline = F.col("run"), F.col("baseline")
     worst_drop = F.greatest(*(baseline[name] - run[name] for name in percentages))
     verdict = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
-from placebook.algorithms.skew import join_skewed, top_per_group
+from placebook.algorithms.skew import top_per_group
 from placebook.functions.geo import parse_point
 from placebook.functions.numbers import floor_percent, parse_population
 from placebook.functions.text import is_blank, non_blank, text_array
@@ -58,7 +58,9 @@ def extraction_funnel(triples: DataFrame, languages: Sequence[str]) -> DataFrame
     )
 
 
-def largest_untranslated(triples: DataFrame, languages: Sequence[str], count: int = 100) -> DataFrame:
+def largest_untranslated(
+    triples: DataFrame, languages: Sequence[str], count: int = 100
+) -> DataFrame:
     """Per language, the `count` largest cities that have an English name but none in it."""
 
     def named_tag(label: str) -> Column:
@@ -79,7 +81,8 @@ def largest_untranslated(triples: DataFrame, languages: Sequence[str], count: in
         "english_name",
         "population",
     )
-    ranked = top_per_group(candidates, ["language"], [F.desc("population"), F.asc("city_id")], count)
+    order = [F.desc("population"), F.asc("city_id")]
+    ranked = top_per_group(candidates, ["language"], order, count)
     return ranked.select("language", "place", "city_id", "english_name", "population")
 
 
@@ -137,11 +140,12 @@ def unlabelled_targets(triples: DataFrame, languages: Sequence[str]) -> DataFram
 
 
 def stale_records(records: DataFrame, triples: DataFrame) -> DataFrame:
-    """Stored records that extraction would no longer yield, with the first `reason` that applies."""
+    """Stored records that extraction would no longer yield, each with a `reason`."""
     predicate = F.col("predicate")
+    is_merge = (predicate == terms.MERGED_INTO) & F.col("object").isNotNull()
     label_tag = F.when(predicate == terms.LABEL, _listed_tag(languages_of(records))("object"))
     subjects = triples.groupBy(F.col("subject").alias("city_id")).agg(
-        F.bool_or((predicate == terms.MERGED_INTO) & F.col("object").isNotNull()).alias("is_merged"),
+        F.bool_or(is_merge).alias("is_merged"),
         F.bool_or(facts.is_city_fact()).alias("is_city"),
         F.count(F.when(predicate == terms.COORDINATE, parse_point("object"))).alias("points"),
         F.collect_set(label_tag).alias("tags"),

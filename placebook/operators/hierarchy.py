@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placebook import vocabulary as terms
 from placebook.algorithms.components import describe_groups
 from placebook.algorithms.skew import join_skewed
-from placebook.algorithms.traversal import loop_members, reachable
+from placebook.algorithms.traversal import loop_members, reachable, reverse_links
 from placebook.functions.numbers import positive
 from placebook.operators import facts
 from placebook.scratch import materialize
@@ -17,7 +17,7 @@ def cities_of_any_subclass(triples: DataFrame) -> DataFrame:
     """Instances of the city class or of any class below it, each with its closest city class."""
     root = {"origin": terms.CITY_CLASS, "node": terms.CITY_CLASS}
     start = summary_table(triples.sparkSession, [root], "origin string, node string")
-    classes = reachable(start, _reversed(facts.links(triples, terms.SUBCLASS_OF))).select(
+    classes = reachable(start, reverse_links(facts.links(triples, terms.SUBCLASS_OF))).select(
         F.col("node").alias("class_id"), F.col("hops").alias("depth")
     )
     instances = facts.stated(triples, terms.INSTANCE_OF).select("subject", "object")
@@ -32,9 +32,9 @@ def cities_of_any_subclass(triples: DataFrame) -> DataFrame:
 
 def city_ancestors(triples: DataFrame) -> DataFrame:
     """Every region that contains a city, directly or not, with the fewest links that lead there."""
-    parents, above = _parents_and_above(triples)
-    contained = facts.links(triples, terms.LOCATED_IN).select(
-        F.col("source").alias("region_id"), F.lit(False).alias("is_top")
+    cities, above = _climb(triples)
+    contained = facts.stated(triples, terms.LOCATED_IN).select(
+        F.col("subject").alias("region_id"), F.lit(False).alias("is_top")
     )
     # Regions are described before cities multiply them, while no region is a hot key yet.
     regions = (
@@ -44,52 +44,43 @@ def city_ancestors(triples: DataFrame) -> DataFrame:
         .join(contained.distinct(), "region_id", "left")
         .fillna({"is_top": True})
     )
+    ancestor_id = F.col("region_id").alias("ancestor_id")
     return (
-        join_skewed(parents, join_skewed(above, regions, ["region_id"]), ["parent"])
+        join_skewed(cities, join_skewed(above, regions, ["region_id"]), ["origin"])
         .where(F.col("region_id") != F.col("city_id"))
-        .groupBy("city_id", F.col("region_id").alias("ancestor_id"), "ancestor_name", "is_top")
-        .agg(F.min("hops").alias("hops"))
-        .select("city_id", "ancestor_id", "hops", "ancestor_name", "is_top")
+        .select("city_id", ancestor_id, "hops", "ancestor_name", "is_top")
     )
 
 
 def region_totals(triples: DataFrame) -> DataFrame:
     """The cities and inhabitants under every region. A city counts once however many paths it has.
 
-    Cities with one parent are summed per parent first and climb the hierarchy as one row. Only
-    those that could be counted twice, or under themselves, climb on their own.
+    Cities are summed per origin first, so a region meets each origin below it and not each city.
     """
-    parents, above = _parents_and_above(triples)
-    regions = above.select(F.col("region_id").alias("city_id"), F.lit(True).alias("is_region"))
-    several = facts.Attribute("has_several", terms.LOCATED_IN, lambda link: F.min(link) < F.max(link))
-    cities = (
-        facts.cities(triples, facts.POPULATION, several)
-        .join(regions.distinct(), "city_id", "left")
-        .withColumn("climber", F.when(F.col("has_several") | F.col("is_region"), F.col("city_id")))
-    )
+    cities, above = _climb(triples, facts.POPULATION)
     population = positive(F.col("population"))
-    bundles = (
-        join_skewed(parents, cities, ["city_id"])
-        .groupBy("parent", "climber")
-        .agg(
-            F.count("*").alias("cities"),
-            F.count(population).alias("with_population"),
-            F.sum(population.cast("decimal(20,0)")).alias("total_population"),
-        )
+    weights = {
+        "cities": F.lit(1),
+        "with_population": population.isNotNull().cast("int"),
+        "total_population": F.zeroifnull(population).cast("decimal(20,0)"),
+    }
+    sums = [F.sum(name).alias(name) for name in weights]
+    weighted = cities.withColumns(weights)
+    counted = join_skewed(above, weighted.groupBy("origin").agg(*sums), ["origin"])
+    # A city on a loop is now counted under itself, so it is taken off again.
+    under_themselves = (
+        weighted.withColumnRenamed("city_id", "region_id")
+        .join(above, ["region_id", "origin"])
+        .withColumns({name: -F.col(name) for name in weights})
     )
-    bundle = F.struct("climber", F.when(F.col("climber").isNull(), F.col("parent")).alias("parent"))
+    direct = F.when(F.col("hops") == 1, F.col("cities")).otherwise(0)
     return (
-        join_skewed(bundles, above, ["parent"])
-        .where(~F.col("region_id").eqNullSafe(F.col("climber")))
-        .groupBy("region_id", bundle, "cities", "with_population", "total_population")
-        .agg(F.min("hops").alias("hops"))
+        counted.union(under_themselves.select(*counted.columns))
         .groupBy("region_id")
-        .agg(
-            F.sum("cities").alias("cities"),
-            F.sum(F.when(F.col("hops") == 1, F.col("cities")).otherwise(0)).alias("direct_cities"),
-            F.sum("with_population").alias("with_population"),
-            F.zeroifnull(F.sum("total_population")).try_cast("bigint").alias("total_population"),
-        )
+        .agg(*sums, F.sum(direct).alias("direct_cities"))
+        .where(F.col("cities") > 0)
+        .withColumn("total_population", F.col("total_population").try_cast("bigint"))
+        .select("region_id", "cities", "direct_cities", "with_population", "total_population")
     )
 
 
@@ -114,7 +105,7 @@ def countries_from_regions(triples: DataFrame) -> DataFrame:
         "left_semi",
     )
     nearest = (
-        reachable(starts, _reversed(open_links))
+        reachable(starts, reverse_links(open_links))
         .groupBy(F.col("node").alias("city_id"), "hops")
         .agg(F.min("origin").alias("country_id"), F.count("*").alias("candidates"))
         .groupBy("city_id")
@@ -146,12 +137,12 @@ def merged_ids(records: DataFrame, triples: DataFrame) -> DataFrame:
         .agg(F.min("object").alias("target"))
     )
     ends = successors.select("target").distinct().subtract(successors.select("source"))
-    chains = reachable(ends.select("target", "target").toDF("origin", "node"), _reversed(successors))
-    published = records.select("city_id").distinct()
+    starts = ends.select("target", "target").toDF("origin", "node")
+    chains = reachable(starts, reverse_links(successors)).toDF("final_id", "city_id", "hops")
 
-    resolved = published.join(successors.toDF("city_id", "target"), "city_id", "left_semi").join(
-        chains.select("node", "origin", "hops").toDF("city_id", "final_id", "hops"), "city_id", "left"
-    )
+    published = records.select("city_id").distinct()
+    merged = published.join(successors.toDF("city_id", "successor"), "city_id", "left_semi")
+    resolved = merged.join(chains, "city_id", "left")
     flags = {"final_is_city": facts.city_ids(triples), "final_is_published": published}
     for flag, ids in flags.items():
         flagged = ids.toDF("final_id").withColumn(flag, F.lit(True))
@@ -159,19 +150,28 @@ def merged_ids(records: DataFrame, triples: DataFrame) -> DataFrame:
     return resolved.select("city_id", "final_id", "hops", *flags)
 
 
-def _reversed(links: DataFrame) -> DataFrame:
-    return links.select("target", "source").toDF("source", "target")
-
-
-def _parents_and_above(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cities' direct regions, and for each such `parent` the regions from there upwards.
+def _climb(triples: DataFrame, *attributes: facts.Attribute) -> tuple[DataFrame, DataFrame]:
+    """Cities with their `origin`, and each origin's `region_id`s with their `hops` from its cities.
 
-    Many cities share a parent, so the search starts from the parents. `hops` counts from the city.
+    Cities that have the same single parent share an origin and climb the hierarchy together. Only a
+    city with several parents is an origin of its own.
     """
+    first, last = F.col("first_parent"), F.col("last_parent")
+    start = F.when(first == last, first).otherwise(F.col("city_id"))
+    cities = materialize(
+        facts.cities(
+            triples,
+            facts.Attribute("first_parent", terms.LOCATED_IN, F.min),
+            facts.Attribute("last_parent", terms.LOCATED_IN, F.max),
+            *attributes,
+        )
+        .where(first.isNotNull())
+        .withColumn("origin", F.struct(start.alias("start"), (first == last).alias("is_shared")))
+        .drop(first, last)
+    )
     links = facts.links(triples, terms.LOCATED_IN)
-    parents = materialize(facts.of_cities(links.toDF("city_id", "parent"), triples))
-    containers = links.select(F.col("target").alias("source")).distinct()
-    upper_links = join_skewed(links, containers, ["source"], "left_semi")
-    starts = parents.select("parent", "parent").toDF("origin", "node").distinct()
-    above = reachable(starts, upper_links).select("origin", "node", F.col("hops") + 1)
-    return parents, above.toDF("parent", "region_id", "hops")
+    starts = join_skewed(links.toDF("city_id", "node"), cities, ["city_id"])
+    containers = facts.stated(triples, terms.LOCATED_IN).select(F.col("object").alias("source"))
+    upper_links = join_skewed(links, containers.distinct(), ["source"], "left_semi")
+    above = reachable(starts.select("origin", "node").distinct(), upper_links)
+    return cities, above.withColumnRenamed("node", "region_id").withColumn("hops", above.hops + 1)

@@ -68,14 +68,15 @@ def nearest_cities(triples: DataFrame, radius_km: float = 50) -> DataFrame:
     others = places.where(~F.col("is_city")).select(F.col("entity_id").alias("probe"), "at")
     cities = places.where("is_city").select(F.col("entity_id").alias("site"), "at")
     nearest = others.join(nearest_sites(others, cities, radius_km), "probe", "left")
-    return nearest.select("probe", "site", "distance_km").toDF("entity_id", "city_id", "distance_km")
+    return nearest.drop("at").withColumnsRenamed({"probe": "entity_id", "site": "city_id"})
 
 
 def duplicate_clusters(triples: DataFrame, radius_km: float = 5) -> DataFrame:
     """Cities joined by chains of entries that share an English name and lie within the radius."""
     located = on_globe(facts.cities(triples, facts.LOCATION))
-    points = join_skewed(_english_forms(triples), located, ["city_id"]).select("city_id", "name", "at")
-    links = proximity_links(materialize(points.toDF("node", "layer", "at")), radius_km)
+    named = join_skewed(_english_forms(triples), located, ["city_id"])
+    points = named.select("city_id", "name", "at").toDF("node", "layer", "at")
+    links = proximity_links(materialize(points), radius_km)
     clusters = describe_groups(materialize(connected_components(links)))
     return clusters.toDF("city_id", "cluster_id", "cluster_size")
 

@@ -95,7 +95,8 @@ def language_overlap(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
 
     either = F.col("either_cities")
     both = F.least(F.greatest(size("a") + size("b") - either, F.lit(0)), either)
-    return pairs.withColumn("either_cities", size(F.coalesce(F.hll_union("a", "b"), "a", "b"))).select(
+    union = F.coalesce(F.hll_union("a", "b"), "a", "b")
+    return pairs.withColumn("either_cities", size(union)).select(
         "language_a", "language_b", both.alias("both_cities"), either
     )
 

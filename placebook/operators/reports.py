@@ -19,7 +19,7 @@ _LANGUAGE_FREE_FIELDS = ["latitude", "longitude", "population"]
 
 
 def multilingual_cities(records: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """One row per city with all its names. Other values come from the first language to know them."""
+    """One row per city with all its names, and other values from the first language with any."""
     position = F.col("position")
     point = F.struct("latitude", "longitude")
     has_both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -38,7 +38,9 @@ def multilingual_cities(records: DataFrame, languages: Sequence[str]) -> DataFra
         )
     )
     distinct_names = F.size(F.array_distinct("names.name")).cast("bigint").alias("distinct_names")
-    return cities.select("city_id", "language_count", "names", distinct_names, "point.*", "population")
+    return cities.select(
+        "city_id", "language_count", "names", distinct_names, "point.*", "population"
+    )
 
 
 def language_conflicts(records: DataFrame) -> DataFrame:
@@ -138,8 +140,9 @@ def display_names(records: DataFrame) -> DataFrame:
 def prefix_index(records: DataFrame, max_length: int = 3, count: int = 5) -> DataFrame:
     """For a search box: the `count` largest cities for each typed beginning, per language."""
     typed = ["language", "prefix"]
+    prefix = F.explode(_prefixes(F.col("form"), max_length)).alias("prefix")
     entries = records.withColumn("form", search_form("city_name")).select(
-        *KEY, "city_name", "population", F.explode(_prefixes(F.col("form"), max_length)).alias("prefix")
+        *KEY, "city_name", "population", prefix
     )
     matches = entries.groupBy(*typed).agg(F.count("*").alias("matches"))
     order = [F.desc_nulls_last("population"), F.asc("city_id")]

@@ -124,7 +124,9 @@ def rejected_rows(core: DataFrame, lookups: DataFrame) -> DataFrame:
 def lookup_gaps(core: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per language and pass, the cities with no answer, with only blank ones, and with a value."""
     valid = core_records(core).select(*KEY, F.lit(CORE_PASS).alias("pass_name"), F.lit(True))
-    answers = lookups.select("language", _lookup_id(), "pass_name", ~is_blank("raw_value"))
+    answers = lookups.where(F.col("pass_name").isin(*LOOKUP_PASSES)).select(
+        "language", _lookup_id(), "pass_name", ~is_blank("raw_value")
+    )
     # For each city and pass: null without a row, false with only blank values, else true.
     outcomes = (
         valid.union(answers)

@@ -5,13 +5,20 @@
 The log grows with runs and languages but not with cities, so windows over it stay small.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from placebook.algorithms.skew import join_skewed
 from placebook.functions.naming import document_name
 from placebook.functions.values import known_counts
 from placebook.operators.merge import pair_records
 from placebook.schemas import FIELDS, KEY, LOOKUP_FIELDS, VALUE_FIELDS
+from placebook.summaries import collect_summary
 
 LATEST = "latest"
 PREVIOUS = "previous"
@@ -38,25 +45,47 @@ def latest_versions(log: DataFrame) -> DataFrame:
     return log.groupBy("language").agg(F.max("version").alias("version"))
 
 
+def belongs_to(snapshots: Iterable[Row]) -> Column:
+    """Whether a row has the `language` and `version` of one of `snapshots`.
+
+    Unlike a join with the log, this condition reaches the scan, so other versions are not read.
+    """
+    languages = defaultdict(list)
+    for snapshot in snapshots:
+        languages[snapshot.version].append(snapshot.language)
+    conditions = (
+        (F.col("version") == version) & F.col("language").isin(holders)
+        for version, holders in languages.items()
+    )
+    return reduce(or_, conditions, F.lit(False))
+
+
 def latest_records(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The records of each language's latest snapshot."""
-    return stored.join(latest_versions(log), SNAPSHOT, "left_semi").select(*FIELDS)
+    return stored.where(belongs_to(collect_summary(latest_versions(log)))).select(*FIELDS)
 
 
 def tagged_records(stored: DataFrame, log: DataFrame) -> DataFrame:
-    """The records of each language's latest and previous snapshot, with tag, version and time."""
-    tags = tagged_versions(log)
-    return stored.join(tags, SNAPSHOT).select("tag", "version", "published_at", *FIELDS)
+    """The records of each language's latest and previous snapshot, with `tag` and `version`."""
+    return with_tags(stored, collect_summary(tagged_versions(log)))
+
+
+def with_tags(stored: DataFrame, snapshots: Sequence[Row]) -> DataFrame:
+    """The records of some rows of `tagged_versions`, with `tag` and `version`."""
+    is_previous = belongs_to(snapshot for snapshot in snapshots if snapshot.tag == PREVIOUS)
+    is_latest = belongs_to(snapshot for snapshot in snapshots if snapshot.tag == LATEST)
+    tag = F.when(is_previous, PREVIOUS).otherwise(LATEST)
+    return stored.where(is_previous | is_latest).select(tag.alias("tag"), "version", *FIELDS)
 
 
 def field_changes(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The cities added, removed or changed between each language's two newest snapshots."""
-    versions = logged_versions(log)
-    previous = versions.where(F.col("tag") == PREVIOUS)
-    latest = versions.where(F.col("tag") == LATEST).join(previous, "language", "left_semi")
+    snapshots = collect_summary(tagged_versions(log))
+    previous = {row.language: row for row in snapshots if row.tag == PREVIOUS}
+    latest = [row for row in snapshots if row.tag == LATEST and row.language in previous]
     pairs = pair_records(
-        stored.join(previous, SNAPSHOT, "left_semi").select(*FIELDS),
-        stored.join(latest, SNAPSHOT, "left_semi").select(*FIELDS),
+        stored.where(belongs_to(previous.values())).select(*FIELDS),
+        stored.where(belongs_to(latest)).select(*FIELDS),
     )
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
@@ -92,7 +121,7 @@ def record_history(stored: DataFrame, log: DataFrame) -> DataFrame:
     carried_on = F.struct(F.col("to_version").alias("version"), *VALUE_FIELDS)
     start = F.when(F.col("starts"), F.struct("version", "published_at"))
     return (
-        stored.join(steps, SNAPSHOT)
+        join_skewed(stored, steps, SNAPSHOT)
         .withColumns(
             {
                 "starts": ~F.lag(carried_on).over(by_city).eqNullSafe(state),
@@ -139,12 +168,6 @@ def version_summaries(stored: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def retained(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows and the log entries of each language's latest and previous version."""
-    kept = tagged_versions(log)
-    return stored.join(kept, SNAPSHOT, "left_semi"), log.join(kept, SNAPSHOT, "left_semi")
-
-
 def retention_report(stored: DataFrame, log: DataFrame, kept: DataFrame) -> DataFrame:
     """The fate of each stored or logged version, with its rows in `stored` and in `kept`."""
     fates = logged_versions(log).select(

@@ -67,7 +67,8 @@ def backfilled(rows: str) -> str:
             coalesce({known("population", "r.")}, p.population, r.population) AS population,
             ({known("country", "r.")} IS NULL AND c.name IS NOT NULL)::INT
             + ({known("admin_region", "r.")} IS NULL AND a.name IS NOT NULL)::INT
-            + ({known("population", "r.")} IS NULL AND p.population IS NOT NULL)::INT AS filled_fields
+            + ({known("population", "r.")} IS NULL AND p.population IS NOT NULL)::INT
+            AS filled_fields
         FROM {rows} r
         LEFT JOIN {linked_labels(rows, "P17")} c USING (language, city_id)
         LEFT JOIN {linked_labels(rows, "P131")} a USING (language, city_id)

@@ -39,7 +39,8 @@ def lower(text: str) -> str:
 
 def number(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({strip(text)}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-        AND isfinite(try_cast({strip(text)} AS DOUBLE)) THEN try_cast({strip(text)} AS DOUBLE) END"""
+        AND isfinite(try_cast({strip(text)} AS DOUBLE))
+        THEN try_cast({strip(text)} AS DOUBLE) END"""
 
 
 def whole(text: str) -> str:
@@ -72,7 +73,8 @@ def merged(old: str, new: str) -> str:
     fields = ", ".join(f"coalesce({known(field, 'n.')}, o.{field}) AS {field}" for field in VALUES)
     return f"""(
         WITH o AS (FROM {old}), n AS (FROM {new})
-        SELECT {NINE} FROM (SELECT language, city_id, {fields} FROM o JOIN n USING (language, city_id))
+        SELECT {NINE} FROM (
+            SELECT language, city_id, {fields} FROM o JOIN n USING (language, city_id))
         UNION ALL SELECT {NINE} FROM o ANTI JOIN n USING (language, city_id)
         UNION ALL SELECT {NINE} FROM n ANTI JOIN o USING (language, city_id))"""
 
@@ -90,10 +92,12 @@ def linked_labels(rows: str, predicate: str) -> str:
         JOIN {links(predicate)} l ON l.source = r.city_id
         JOIN {NAMES} n ON n.entity_id = l.target AND n.lang IN (r.language, 'en')
         QUALIFY row_number() OVER (
-            PARTITION BY r.language, r.city_id ORDER BY n.lang = r.language DESC, n.name DESC) = 1)"""
+            PARTITION BY r.language, r.city_id
+            ORDER BY n.lang = r.language DESC, n.name DESC) = 1)"""
 
 
-CITIES = "(SELECT DISTINCT subject AS city_id FROM triples WHERE predicate = 'P31' AND object = 'Q515')"
+CITIES = """(SELECT DISTINCT subject AS city_id
+    FROM triples WHERE predicate = 'P31' AND object = 'Q515')"""
 
 POINTS = f"""(
     SELECT DISTINCT * FROM (
@@ -119,7 +123,8 @@ ENGLISH_NAMES = f"(SELECT entity_id, max(name) AS name FROM {NAMES} WHERE lang =
 
 VERSIONS = """(
     SELECT language, version, min(published_at) AS published_at,
-        ['latest', 'previous'][row_number() OVER (PARTITION BY language ORDER BY version DESC)] AS tag
+        ['latest', 'previous'][row_number() OVER (PARTITION BY language ORDER BY version DESC)]
+        AS tag
     FROM publish_log GROUP BY language, version)"""
 
 TAGGED = f"(FROM snapshot_cities JOIN {VERSIONS} USING (language, version) WHERE tag IS NOT NULL)"

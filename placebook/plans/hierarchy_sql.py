@@ -20,7 +20,8 @@ _CONTAINMENT = _closure(links("P131"))
 
 CITIES_OF_ANY_SUBCLASS = f"""
     WITH classes AS (
-        SELECT source AS class_id, hops AS depth FROM {_closure(links("P279"))} WHERE target = 'Q515'
+        SELECT source AS class_id, hops AS depth
+        FROM {_closure(links("P279"))} WHERE target = 'Q515'
         UNION ALL SELECT 'Q515', 0)
     SELECT source AS city_id, class_id, depth, name AS english_name
     FROM {links("P31")} JOIN classes ON class_id = target
@@ -47,7 +48,8 @@ COUNTRIES_FROM_REGIONS = f"""
 """
 
 REGION_TOTALS = f"""
-    SELECT ancestor_id AS region_id, count(*) AS cities, count(*) FILTER (hops = 1) AS direct_cities,
+    SELECT ancestor_id AS region_id, count(*) AS cities,
+        count(*) FILTER (hops = 1) AS direct_cities,
         count(population) AS with_population,
         coalesce(sum(population), 0)::BIGINT AS total_population
     FROM ({CITY_ANCESTORS}) LEFT JOIN (FROM {POPULATIONS} WHERE population > 0) USING (city_id)

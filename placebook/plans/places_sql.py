@@ -22,7 +22,8 @@ def _smallest_connected(points: str) -> str:
         WITH RECURSIVE points AS MATERIALIZED (FROM {points}),
         near AS MATERIALIZED (
             SELECT a.city_id AS source, b.city_id AS target
-            FROM points a JOIN points b ON b.latitude BETWEEN a.latitude - 0.05 AND a.latitude + 0.05
+            FROM points a
+            JOIN points b ON b.latitude BETWEEN a.latitude - 0.05 AND a.latitude + 0.05
             WHERE a.name = b.name AND {distance_km("a", "b")} <= 5),
         reach AS (
             SELECT city_id, city_id AS root FROM points

@@ -114,7 +114,8 @@ EXTRACTION_FUNNEL = f"""
         FROM (SELECT city_id, {_LISTED} FROM {CITIES}))
     SELECT language, count(outcome) AS cities, count(*) FILTER (outcome = 1) AS no_point,
         count(*) FILTER (outcome = 2) AS own_label,
-        count(*) FILTER (outcome = 3) AS english_fallback, count(*) FILTER (outcome = 4) AS no_label,
+        count(*) FILTER (outcome = 3) AS english_fallback,
+        count(*) FILTER (outcome = 4) AS no_label,
         100 * own_label // nullif(own_label + english_fallback, 0) AS own_pct
     FROM languages LEFT JOIN outcomes USING (language) GROUP BY language
 """

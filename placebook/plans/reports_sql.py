@@ -58,7 +58,9 @@ PREFIX_INDEX = f"""
         city_id, city_name, count(*) OVER typed AS matches
     FROM (
         SELECT *, form[:width] AS prefix
-        FROM (SELECT *, {lower(strip("city_name"))} AS form, unnest([1, 2, 3]) AS width FROM {LATEST})
+        FROM (
+            SELECT *, {lower(strip("city_name"))} AS form, unnest([1, 2, 3]) AS width
+            FROM {LATEST})
         WHERE length(form) >= width)
     WINDOW typed AS (PARTITION BY language, prefix)
     QUALIFY place <= 5

@@ -20,7 +20,8 @@ LAST_CORE_RECORDS = f"""
 
 _LOOKUPS = f"""(
     SELECT *, {local_name("city")} AS city_id,
-        if(pass_name = 'population', {whole("raw_value")}::VARCHAR, {non_blank("raw_value")}) AS value
+        if(pass_name = 'population', {whole("raw_value")}::VARCHAR, {non_blank("raw_value")})
+        AS value
     FROM lookup_results)"""
 
 GAZETTEER_FROM_RESULTS = f"""
@@ -77,7 +78,8 @@ BATCH_FAILURES = r"""
         count(*) FILTER (successes = 0) AS failed_batches,
         coalesce(len(list_distinct(flatten(list(ids) FILTER (successes = 0)))), 0) AS lost_ids
     FROM (
-        SELECT language, pass_name, batch_id, count(*) AS tries, flatten(list(requested_ids)) AS ids,
+        SELECT language, pass_name, batch_id, count(*) AS tries,
+            flatten(list(requested_ids)) AS ids,
             count(*) FILTER (
                 status BETWEEN 200 AND 299
                 AND array_to_string(regexp_split_to_array(body, '\r\n|\r|\n')[2:], '') <> ''

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placebook.algorithms.skew import join_skewed
 from placebook.jobs.refresh import publish_runs
 from placebook.operators import snapshots
 from placebook.plans.inputs import scratch_store, snapshot_tables
@@ -14,15 +15,15 @@ from placebook.store import SnapshotStore
 
 def snapshot_read_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every language's latest and previous snapshot."""
-    return snapshots.tagged_records(*snapshot_tables(Tables(spark, data_dir))).drop("published_at")
+    return snapshots.tagged_records(*snapshot_tables(Tables(spark, data_dir)))
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fetched runs to an empty store, and read each language's newest and backup."""
     store = SnapshotStore(spark, scratch_path(spark, "store"))
     publish_runs(store, Tables(spark, data_dir).read("fetched_cities"))
-    runs = store.log().select("language", "version", F.col("run_key").cast("bigint").alias("run_id"))
-    return store.tagged().join(runs, ["language", "version"]).select("tag", "run_id", *FIELDS)
+    published = join_skewed(store.tagged(), store.log(), snapshots.SNAPSHOT)
+    return published.select("tag", F.col("run_key").cast("bigint").alias("run_id"), *FIELDS)
 
 
 def snapshot_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,9 @@ def snapshot_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only each language's latest and previous snapshot, and report every version's fate."""
-    stored, log = snapshot_tables(Tables(spark, data_dir))
-    cleaned = SnapshotStore.from_tables(*snapshots.retained(stored, log), scratch_path(spark, "store"))
-    return snapshots.retention_report(stored, log, cleaned.stored())
+    tables = Tables(spark, data_dir)
+    cleaned = scratch_store(tables).compact_into(scratch_path(spark, "store"))
+    return snapshots.retention_report(*snapshot_tables(tables), cleaned.stored())
 
 
 def snapshot_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,18 +24,22 @@ ROLLED_BACK_RECORDS = f"""
 _SIZES = "(SELECT language, version, count(*) AS size FROM snapshot_cities GROUP BY ALL)"
 
 VERSION_FATES = f"""
-    SELECT language, version, coalesce(tag, if(published_at IS NULL, 'unlogged', 'expired')) AS fate,
+    SELECT language, version,
+        coalesce(tag, if(published_at IS NULL, 'unlogged', 'expired')) AS fate,
         coalesce(size, 0) AS rows_before, if(tag IS NULL, 0, coalesce(size, 0)) AS rows_after
     FROM {VERSIONS} FULL JOIN {_SIZES} USING (language, version)
 """
 
-_DIFFERENCES = ", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in VALUES)
+_DIFFERENCES = ", ".join(
+    f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in VALUES
+)
 
 FIELD_CHANGES = f"""
     WITH o AS (SELECT {NINE} FROM {TAGGED} WHERE tag = 'previous'),
     n AS (
         SELECT {NINE} FROM {TAGGED}
-        WHERE tag = 'latest' AND language IN (SELECT language FROM {VERSIONS} WHERE tag = 'previous'))
+        WHERE tag = 'latest'
+            AND language IN (SELECT language FROM {VERSIONS} WHERE tag = 'previous'))
     SELECT 'changed' AS change, concat_ws(',', {_DIFFERENCES}) AS changed_fields, n.*
     FROM o JOIN n ON o.language = n.language AND o.city_id = n.city_id WHERE changed_fields <> ''
     UNION ALL SELECT 'added', NULL, {NINE} FROM n ANTI JOIN o USING (language, city_id)
@@ -44,7 +48,8 @@ FIELD_CHANGES = f"""
 
 RECORD_HISTORY = f"""
     WITH steps AS (
-        SELECT *, row_number() OVER (PARTITION BY language ORDER BY version) AS step FROM {VERSIONS}),
+        SELECT *, row_number() OVER (PARTITION BY language ORDER BY version) AS step
+        FROM {VERSIONS}),
     stretches AS (
         SELECT {NINE}, min(step) AS first_step, max(step) + 1 AS next_step
         FROM (

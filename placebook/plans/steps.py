@@ -1,4 +1,4 @@
-"""Single steps of the larger jobs, each over a whole table, for tracing where a result comes from."""
+"""Single steps of the larger jobs, each over a whole table, for tracing how a result came about."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,7 +196,9 @@ def count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages and records of each run. A city counts once per language."""
     runs = count_by_language(spark, data_dir).groupBy("run_id")
-    return runs.agg(F.count("*").alias("total_languages"), F.sum("record_count").alias("total_records"))
+    return runs.agg(
+        F.count("*").alias("total_languages"), F.sum("record_count").alias("total_records")
+    )
 
 
 def floor_percent(spark: SparkSession, data_dir: str) -> DataFrame:

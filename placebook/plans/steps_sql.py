@@ -43,7 +43,8 @@ ENRICHED_POPULATIONS = f"SELECT language, city_id, population FROM ({backfilled(
 ENRICHED_REGIONS = f"SELECT language, city_id, admin_region FROM ({backfilled(NEWEST)})"
 
 NORMALIZED_BODIES = """
-    SELECT response_id, replace(replace(body, chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS body
+    SELECT response_id,
+        replace(replace(body, chr(13) || chr(10), chr(10)), chr(13), chr(10)) AS body
     FROM responses
 """
 
@@ -90,7 +91,8 @@ KEPT_VALUES = f"""
 KEPT_COORDINATES = f"SELECT language, city_id, latitude, longitude FROM {_MATCHED}"
 
 RECORD_NUMBERS = f"""
-    SELECT language, city_id, row_number() OVER (PARTITION BY language ORDER BY city_id) AS record_no
+    SELECT language, city_id,
+        row_number() OVER (PARTITION BY language ORDER BY city_id) AS record_no
     FROM {LATEST}
 """
 

@@ -7,7 +7,8 @@ from placebook.plans.results_sql import GAZETTEER_FROM_RESULTS
 MERGED_RECORDS = f"SELECT * FROM {merged(LATEST, NEWEST)}"
 
 KEY_DIFF = f"""
-    WITH o AS (SELECT language, city_id FROM {LATEST}), n AS (SELECT language, city_id FROM {NEWEST})
+    WITH o AS (SELECT language, city_id FROM {LATEST}),
+    n AS (SELECT language, city_id FROM {NEWEST})
     SELECT *, 'matched' AS status FROM (FROM o INTERSECT FROM n)
     UNION ALL SELECT *, 'added' FROM (FROM n EXCEPT FROM o)
     UNION ALL SELECT *, 'retained' FROM (FROM o EXCEPT FROM n)

@@ -24,7 +24,7 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for one machine: spread even small inputs over all cores, and list folders directly."""
+    """Settings for one machine: use all cores even for small inputs, and list folders directly."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

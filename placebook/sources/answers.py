@@ -81,7 +81,7 @@ def result_rows(responses: DataFrame) -> DataFrame:
         F.struct("response_id", "row_no").alias("ord"),
         "language",
         "pass_name",
-        "city",
+        F.coalesce("city", F.lit("")).alias("city"),
         "label",
         F.coalesce("lat", F.lit("0")).alias("lat"),
         F.coalesce("lon", F.lit("0")).alias("lon"),
@@ -90,7 +90,7 @@ def result_rows(responses: DataFrame) -> DataFrame:
 
 
 def _split_answers(responses: DataFrame) -> DataFrame:
-    bodies = responses.where(is_success()).select(*_ANSWER, normalize_newlines("body").alias("body"))
+    bodies = responses.where(is_success()).withColumn("body", normalize_newlines("body"))
     headed = bodies.withColumn(
         "header", F.transform(_cells(F.regexp_extract("body", rf"\A{_ROW}", 0)), _unquote)
     )

@@ -99,6 +99,7 @@ def _inspect(documents: DataFrame) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
     parsed = documents.select("document_id", "language", sealed.alias("sealed"), seal.alias("seal"))
     is_json = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(F.col("seal"))
+    content = F.try_variant_get("sealed", "$[0]", _DOCUMENT)
 
     document = F.col("document")
     lacks_cities = document.isNotNull() & document.cities.isNull()
@@ -111,7 +112,7 @@ def _inspect(documents: DataFrame) -> DataFrame:
         .otherwise(VALID)
     )
     return (
-        parsed.withColumn("document", F.when(is_json, F.try_variant_get("sealed", "$[0]", _DOCUMENT)))
+        parsed.withColumn("document", F.when(is_json, content))
         .withColumn("cities", cities)
         .withColumn("bad_records", bad_records)
         .withColumn("verdict", verdict)

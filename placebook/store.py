@@ -24,9 +24,9 @@ from placebook.operators.snapshots import (
     LATEST,
     PREVIOUS,
     SNAPSHOT,
-    retained,
     tagged_versions,
     version_sizes,
+    with_tags,
 )
 from placebook.schemas import FIELDS, TABLES
 from placebook.sinks.tables import split_writer
@@ -150,7 +150,8 @@ class SnapshotStore:
         oldest = F.min("version").over(Window.partitionBy("language"))
         entries = self.log().withColumn("has_backup", oldest < version)
         languages = languages_of(entries.where((F.col("version") == version) & F.col("has_backup")))
-        self._log_now({"language": name, "version": version, "withdrawn": True} for name in languages)
+        withdrawal = {"version": version, "withdrawn": True}
+        self._log_now(withdrawal | {"language": language} for language in languages)
         return languages
 
     def compact_into(self, root: str) -> Self:
@@ -158,7 +159,8 @@ class SnapshotStore:
 
         This store stays whole, so readers can move over before its owner removes it.
         """
-        return self.from_tables(*retained(self.tagged(), self.log()), root)
+        kept = self.log().join(tagged_versions(self.log()), SNAPSHOT, "left_semi")
+        return self.from_tables(self.tagged(), kept, root)
 
     def _folder(self, version: int, language: str | None = None) -> str:
         folder = f"{self._cities}/version={version}"
@@ -169,19 +171,10 @@ class SnapshotStore:
 
     def _snapshots(self, location: str | None, entries: Sequence[Row]) -> DataFrame:
         """The records of tagged log entries that lie in the same table, or in the store itself."""
-        languages = defaultdict(list)
-        for entry in entries:
-            languages[entry.version, entry.tag].append(entry.language)
-        tag, is_wanted = F.lit(None).cast("string"), F.lit(False)
-        for (version, name), holders in languages.items():
-            has_tag = (F.col("version") == version) & F.col("language").isin(holders)
-            tag, is_wanted = F.when(has_tag, name).otherwise(tag), is_wanted | has_tag
-
         if location:
-            rows = read_table(self._spark, location, "snapshot_cities").where(is_wanted)
-        else:
-            rows = self._rows([self._folder(entry.version, entry.language) for entry in entries])
-        return rows.select(tag.alias("tag"), "version", *FIELDS)
+            return with_tags(read_table(self._spark, location, "snapshot_cities"), entries)
+        folders = [self._folder(entry.version, entry.language) for entry in entries]
+        return with_tags(self._rows(folders), entries)
 
     def _rows(self, folders: Sequence[str]) -> DataFrame:
         schema = TABLES["snapshot_cities"]

@@ -11,6 +11,9 @@ from placebook.schemas import FETCH_KEY, FIELDS, KEY, LOOKUP_FIELDS, RECORD
 from placebook.streaming import runtime
 from placebook.streaming.live_table import LiveTable
 
+# The fields whose changes are worth announcing.
+_FOLLOWED = ("city_name", "country", "admin_region", "population")
+
 
 class FetchArchive:
     """Every fetched record exactly once, in a table split by run."""
@@ -74,7 +77,7 @@ class NewCities(LiveTable):
         self._published_ids = published.select("city_id").distinct()
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        order = (F.col(name).alias(f"first_{name}") for name in ("fetched_at", "run_id", "language"))
+        order = (F.col(key).alias(f"first_{key}") for key in ("fetched_at", "run_id", "language"))
         # A city's sets hold no more than there are languages and weekly runs.
         sightings = stream.groupBy("city_id").agg(
             F.min(F.struct(*order, "city_name")).alias("first"),
@@ -94,19 +97,18 @@ class CityChanges(LiveTable):
     one entry per run for each city, and a city's changes are stored and replaced together.
     """
 
-    FIELDS = ("city_name", "country", "admin_region", "population")
-
     schema = """
         language string, city_id string,
         changes array<struct<
-            field: string, run_id: bigint, new_value: string, old_run_id: bigint, old_value: string>>
+            field: string, run_id: bigint, new_value: string,
+            old_run_id: bigint, old_value: string>>
     """
     key = KEY
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        entry = F.struct("run_id", *(known(name).cast("string").alias(name) for name in self.FIELDS))
+        entry = F.struct("run_id", *(known(name).cast("string").alias(name) for name in _FOLLOWED))
         runs = stream.groupBy(*KEY).agg(F.sort_array(F.collect_set(entry)).alias("runs"))
-        changes = F.concat(*(_changes(F.col("runs"), field) for field in self.FIELDS))
+        changes = F.concat(*(_changes(F.col("runs"), field) for field in _FOLLOWED))
         return runs.withColumn("changes", changes)
 
     def read(self) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from placebook.files import Files
 from placebook.summaries import summary_table
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class KeyedTable:
     """A table with one row per `key`, whose changes are folded together every few batches."""
@@ -40,7 +42,8 @@ class KeyedTable:
             is_deleted.alias("is_deleted"),
         ).write.parquet(f"{self._root}/batch={batch_id}", "append")
         if len(self._current_folders()) > self._fold_every:
-            self._current_rows().write.parquet(f"{self._root}/whole={batch_id}", "append")
+            writer = self._current_rows().write.option(_MARK_SUCCESS, True)
+            writer.parquet(f"{self._root}/whole={batch_id}", "append")
 
     def read(self) -> DataFrame:
         return self._current_rows().select(*self._columns)
@@ -58,9 +61,11 @@ class KeyedTable:
         )
 
     def _current_folders(self) -> list[str]:
-        batches = self._files.numbers(self._root, "batch")
+        folders, folded_up_to = [], -1
         for number in reversed(self._files.numbers(self._root, "whole")):
-            whole = f"{self._root}/whole={number}"
-            if self._files.exists(f"{whole}/_SUCCESS"):
-                return [whole, *(f"{self._root}/batch={later}" for later in batches if later > number)]
-        return [f"{self._root}/batch={number}" for number in batches]
+            if self._files.exists(f"{self._root}/whole={number}/_SUCCESS"):
+                folders, folded_up_to = [f"whole={number}"], number
+                break
+        batches = self._files.numbers(self._root, "batch")
+        folders += [f"batch={number}" for number in batches if number > folded_up_to]
+        return [f"{self._root}/{folder}" for folder in folders]

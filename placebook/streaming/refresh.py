@@ -34,7 +34,9 @@ def start_refresh(
     return runtime.start(fetches.sparkSession, writer, checkpoint, every)
 
 
-def _merge(store: SnapshotStore, changed: DataFrame, languages: list[str], stream_id: str) -> DataFrame:
+def _merge(
+    store: SnapshotStore, changed: DataFrame, languages: list[str], stream_id: str
+) -> DataFrame:
     is_touched = F.col("language").isin(languages)
     latest = store.latest().where(is_touched)
     is_own = F.coalesce(F.col("run_key").startswith(stream_id), F.lit(False))

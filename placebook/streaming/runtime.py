@@ -51,6 +51,6 @@ def thin_out_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each record of a stream once, the first time it is seen.
 
-    On its own, `dropDuplicates` would send every copy to the one task that holds the record's state.
+    On its own, `dropDuplicates` would send every copy to the one task with the record's state.
     """
     return thin_out_copies(stream, key).dropDuplicates(list(key))

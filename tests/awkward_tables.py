@@ -62,7 +62,8 @@ def _triples(chance):
         for predicate, value in values.items():
             for _ in range(chance.choice([0, 0, 1, 1, 1, 1, 1, 2, 3])):
                 rows.append((subject, predicate, value() if chance.random() < 0.85 else None))
-        for tag in chance.choices([*LANGUAGES, "en", "en", "EN", "xx", None], k=chance.randrange(7)):
+        tags = [*LANGUAGES, "en", "en", "EN", "xx", None]
+        for tag in chance.choices(tags, k=chance.randrange(7)):
             rows.append((subject, "label", chance.choice([*TEXTS, None]), tag))
     return _with_copies(chance, rows)
 
@@ -77,7 +78,8 @@ def _dump_lines(chance):
 
 
 def _address(chance):
-    return chance.choice([None, "", " ", "e/"] + [f"{start}{name}" for start in ("e/", " ") for name in IDS[:6]])
+    addresses = [f"{start}{name}" for start in ("e/", " ") for name in IDS[:6]]
+    return chance.choice([None, "", " ", "e/", *addresses])
 
 
 def _core_results(chance):
@@ -98,8 +100,8 @@ def _responses(chance):
     for number in range(120):
         pass_name = chance.choice(list(headers))
         lines = [
-            ",".join([_address(chance) or "", *chance.choices(NUMBERS, k=chance.choice([0, 1, 3, 3]))])
-            for _ in range(chance.randrange(4))
+            ",".join([_address(chance) or "", *chance.choices(NUMBERS, k=width)])
+            for width in chance.choices([0, 1, 3, 3], k=chance.randrange(4))
         ]
         request = chance.randrange(6), chance.choice(LANGUAGES), pass_name
         asked = chance.choice([None, chance.choices([*IDS[:9], None], k=4)])

@@ -128,7 +128,8 @@ def check_document(body):
     if not isinstance(document, dict) or not isinstance(document.get("cities", []), list):
         return "bad_shape", None, None, None
     cities, metadata = document.get("cities", []), document.get("metadata")
-    bad = sum(not isinstance(city, dict) or not set(REQUIRED_FIELDS) <= set(city) for city in cities)
+    required = set(REQUIRED_FIELDS)
+    bad = sum(not (isinstance(city, dict) and required <= city.keys()) for city in cities)
     total = metadata.get("total_records") if isinstance(metadata, dict) else None
     return "missing_key" if bad else "valid", cities, bad, total if type(total) is int else None
 
@@ -171,8 +172,8 @@ def document_records(documents):
 
 def flat_cities(documents):
     rows = (row | {"language": row["document_language"]} for row in document_records(documents))
-    identified = ({field: row[field] for field in FIELDS} for row in rows if row["city_id"] is not None)
-    return list(by_key(identified).values())
+    identified = (row for row in rows if row["city_id"] is not None)
+    return [{field: row[field] for field in FIELDS} for row in by_key(identified).values()]
 
 
 def by_key(records):

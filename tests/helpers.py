@@ -17,7 +17,7 @@ COMPUTED_COLUMNS = {"distance_km", "share"}
 
 
 def table(spark, schema, rows):
-    """A DataFrame from tuples or dictionaries, with the schema of an input table or given as DDL."""
+    """A DataFrame from tuples or dictionaries. `schema` is DDL or the name of an input table."""
     schema = TABLES.get(schema, schema)
     names = StructType.fromDDL(schema).names
     complete = (row if isinstance(row, dict) else dict(zip(names, row)) for row in rows)
@@ -71,13 +71,12 @@ def run_sql(statement, data_dir=None, **tables):
 def assert_same_rows(actual, expected):
     """Compare two collections of dictionaries, whatever their order."""
 
-    def in_order(rows):
-        return sorted(rows, key=lambda row: [_sortable(row[key]) for key in sorted(row.keys() - COMPUTED_COLUMNS)])
+    def order(row):
+        return [_sortable(row[key]) for key in sorted(row.keys() - COMPUTED_COLUMNS)]
 
-    actual, expected = in_order(actual), in_order(expected)
-    for got, wanted in zip(actual, expected):
-        rough = {key: pytest.approx(wanted[key], abs=1e-9) for key in COMPUTED_COLUMNS & wanted.keys()}
-        assert got == wanted | rough
+    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
+        computed = COMPUTED_COLUMNS & wanted.keys()
+        assert got == wanted | {key: pytest.approx(wanted[key], abs=1e-9) for key in computed}
     assert len(actual) == len(expected)
 
 

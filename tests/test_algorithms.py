@@ -14,7 +14,7 @@ from placebook.algorithms.similarity import similar_texts
 from placebook.algorithms.spatial import nearest_sites, proximity_links
 from placebook.functions.geo import unit_vector
 from tests import brute_force
-from tests.helpers import rows_of, table, tuples_of
+from tests.helpers import rows_of, settings, table, tuples_of
 
 
 def chain(prefix, length):
@@ -37,7 +37,14 @@ def hub(prefix, spokes):
 
 GRAPHS = {
     "empty": [],
-    "long": [*chain("a", 600), *ring("b", 257), *ring("c", 2), ("a600", "b5"), ("b9", "c0"), ("d0", "d0")],
+    "long": [
+        *chain("a", 600),
+        ("a600", "b5"),
+        *ring("b", 257),
+        ("b9", "c0"),
+        *ring("c", 2),
+        ("d0", "d0"),
+    ],
     "tangled": [*tangle("a", 60, 75), *tangle("b", 12, 60), ("a0", "b0")],
     "hub": [*hub("a", 300), *chain("b", 5), ("a7", "b0")],
 }
@@ -88,7 +95,10 @@ def test_loop_members_are_the_nodes_that_reach_each_other(spark, name):
 @pytest.mark.parametrize("name", GRAPHS)
 def test_connected_components(spark, name):
     links = GRAPHS[name] + tangle("z", 300, len(GRAPHS[name]) // 4)
-    assert groups_of(connected_components(link_table(spark, links))) == brute_force.components(links)
+    # Small batches keep any one task from seeing a whole component.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = connected_components(link_table(spark, links))
+    assert groups_of(found) == brute_force.components(links)
 
 
 def scattered_points(seed, per_cluster):
@@ -114,16 +124,17 @@ def point_table(spark, points, id_column):
 def test_nearest_sites_are_exact(spark, radius_km):
     sites = scattered_points(4, 300)
     probes = scattered_points(5, 25) | {"lonely": (-50, 100), "opposite": (30, 120)}
-    found = nearest_sites(point_table(spark, probes, "probe"), point_table(spark, sites, "site"), radius_km)
-    found = {row["probe"]: row for row in rows_of(found)}
+    tables = point_table(spark, probes, "probe"), point_table(spark, sites, "site")
+    found = {row["probe"]: row for row in rows_of(nearest_sites(*tables, radius_km))}
 
     for probe, point in probes.items():
-        distance, site = min((brute_force.distance_km(point, at), name) for name, at in sites.items())
+        distances = {name: brute_force.distance_km(point, at) for name, at in sites.items()}
+        distance, site = min(zip(distances.values(), distances))
         assert (probe in found) == (distance <= radius_km)
         if probe in found:
             chosen = found[probe]["site"]
             assert found[probe]["distance_km"] == pytest.approx(distance, abs=1e-8)
-            assert brute_force.distance_km(point, sites[chosen]) == pytest.approx(distance, abs=1e-8)
+            assert distances[chosen] == pytest.approx(distance, abs=1e-8)
             assert chosen == site or sites[chosen] != sites[site]
 
 
@@ -133,7 +144,8 @@ def test_proximity_links_connect_what_all_close_pairs_connect(spark):
     chance = random.Random(7)
     for crowd, latitude in enumerate([10, 10.0455, 10.0916]):
         for index in range(200):
-            points[f"C{crowd}-{index}"] = latitude + chance.uniform(0, 1e-3), chance.uniform(20, 20.01)
+            point = latitude + chance.uniform(0, 1e-3), chance.uniform(20, 20.01)
+            points[f"C{crowd}-{index}"] = point
 
     close = (
         (first, second)
@@ -153,7 +165,8 @@ def test_similar_texts_finds_every_pair(spark, threshold):
         text = "".join(chance.choices("abcde𠮷", k=chance.choice([4, 6, 9, 14, 30, 46, 52, 90])))
         for _ in range(4):
             cut = chance.choice([0, len(text), chance.randrange(len(text))])
-            texts.add((chance.choice("xxy"), text[:cut] + chance.choice(["", "a", "fg"]) + text[cut + 1 :]))
+            group, edit = chance.choice("xxy"), chance.choice(["", "a", "fg"])
+            texts.add((group, text[:cut] + edit + text[cut + 1 :]))
 
     sets = {text: {text[at : at + 3] for at in range(len(text) - 2)} for _, text in texts}
     expected = {
@@ -162,11 +175,13 @@ def test_similar_texts_finds_every_pair(spark, threshold):
         if group == other_group and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0
     }
     assert len(expected) > 100
-    assert tuples_of(similar_texts(table(spark, "group string, text string", texts), threshold)) == expected
+    found = similar_texts(table(spark, "group string, text string", texts), threshold)
+    assert tuples_of(found) == expected
 
 
 def test_rows_are_numbered_across_tasks(spark):
-    rows = spark.range(5000).select((F.col("id") % 100 == 0).alias("is_rare"), (-F.col("id")).alias("key"))
+    keys = range(5000)
+    rows = table(spark, "is_rare boolean, key int", [(key % 100 == 0, key) for key in keys[::-1]])
     numbered = tuples_of(number_rows(rows, ["is_rare"], ["key"], "place"), "key", "place")
-    groups = [[key for key in range(-4999, 1) if (key % 100 == 0) == flag] for flag in (True, False)]
-    assert numbered == {(key, place) for keys in groups for place, key in enumerate(keys, 1)}
+    groups = keys[::100], [key for key in keys if key % 100]
+    assert numbered == {(key, place) for group in groups for place, key in enumerate(group, 1)}

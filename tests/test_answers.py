@@ -37,9 +37,16 @@ def test_stored_answers_give_the_expected_gazetteer(spark, tables_dir):
 
 def test_arbitrary_bodies_are_read_like_the_csv_module_does(spark):
     chance = random.Random(2)
-    pieces = ['"', '""', ",", ",", ",", "\n", "\r\n", "\r", "\\", " ", "e/Q1", "Q2", "1", "2.5", "é𠮷"]
+    pieces = ['"', '""', *",,,\n", "\r\n", *"\r\\ ", "e/Q1", "Q2", "1", "2.5", "é𠮷"]
     headers = {
-        "core": ["city,label,lat,lon", '"lon",x,city', "city", "label,label,city", "", 'ci"ty,"lat'],
+        "core": [
+            "city,label,lat,lon",
+            '"lon",x,city',
+            "city",
+            "label,label,city",
+            "",
+            'ci"ty,"lat',
+        ],
         "population": ["city,pop", "pop,city,rank", "pop"],
         "country": ["city,countryLabel", "city"],
     }
@@ -77,7 +84,8 @@ def test_answer_files_are_ordered_by_number(spark, tmp_path):
 
 def test_failed_batches_are_counted_and_reported(spark, caplog):
     def attempt(response_id, batch_id, status, body, ids):
-        return response(response_id, body, "admin", batch_id=batch_id, status=status, requested_ids=ids)
+        request = {"batch_id": batch_id, "status": status, "requested_ids": ids}
+        return response(response_id, body, "admin", **request)
 
     attempts = [
         attempt(1, 1, 429, "slow\ndown", ["Q1"]),
@@ -103,7 +111,7 @@ def test_the_last_valid_core_row_wins_as_a_whole(spark):
         ("Q4", 'Say "hi", 東京', "1e1", "-2"),
         ("e/Q5", "Not finite", "NaN", "1"),
     ]
-    core = table(spark, "core_results", [(ord, "en", *row) for ord, row in enumerate(cells)])
+    core = table(spark, "core_results", [(order, "en", *row) for order, row in enumerate(cells)])
     lookups = table(spark, "lookup_results", [])
     assert tuples_of(build.from_results(core, lookups), "city_id", "city_name", "latitude") == {
         ("Q1", "Second", 3.5),
@@ -129,7 +137,10 @@ def test_the_last_usable_population_wins(spark):
     ]
     core = [(index, "en", f"Q{index}", "", "1", "2") for index in range(len(cases))]
     values = [(f"e/Q{index}", value) for index, (given, _) in enumerate(cases) for value in given]
-    lookups = [(ord, "en", "population", *cells) for ord, cells in enumerate([*values, ("Q0 ", "7")])]
-    built = build.from_results(table(spark, "core_results", core), table(spark, "lookup_results", lookups))
+    values.append(("Q0 ", "7"))
+    lookups = [(order, "en", "population", *cells) for order, cells in enumerate(values)]
+    built = build.from_results(
+        table(spark, "core_results", core), table(spark, "lookup_results", lookups)
+    )
     expected = {(f"Q{index}", kept) for index, (_, kept) in enumerate(cases)}
     assert tuples_of(built, "city_id", "population") == expected

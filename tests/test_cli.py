@@ -19,7 +19,8 @@ def write_dump(path, city_id, name):
         f'<{facts}/P625> "Point(7 51)"',
         f'<http://schema.example/rdf-schema#label> "{name}"@en',
     ]
-    path.write_bytes(gzip.compress("".join(f"{subject} {text} .\n" for text in statements).encode()))
+    lines = "".join(f"{subject} {text} .\n" for text in statements)
+    path.write_bytes(gzip.compress(lines.encode()))
     return path
 
 

@@ -27,7 +27,15 @@ VERDICTS = {
         '{"a": NaN}',
         '{"cities": [],}',
     ],
-    "bad_shape": ["null", "[]", "7", '"{}"', '{"cities": null}', '{"cities": {}}', '{"cities": "[]"}'],
+    "bad_shape": [
+        "null",
+        "[]",
+        "7",
+        '"{}"',
+        '{"cities": null}',
+        '{"cities": {}}',
+        '{"cities": "[]"}',
+    ],
     "missing_key": [
         '{"cities": [null, 1, [], {}]}',
         json.dumps({"cities": [f"{{{REQUIRED}}}"]}),
@@ -46,7 +54,10 @@ VERDICTS = {
 
 
 def as_documents(bodies, language="en"):
-    return [dict(document_id=index, language=language, body=body) for index, body in enumerate(bodies)]
+    return [
+        {"document_id": index, "language": language, "body": body}
+        for index, body in enumerate(bodies)
+    ]
 
 
 def test_stored_documents_get_the_expected_verdicts(spark, tables_dir):
@@ -66,7 +77,8 @@ def test_every_flat_format_holds_the_stored_documents_last_records(spark, tables
 
 
 def test_the_newest_fetch_merges_into_the_stored_documents(spark, tables_dir):
-    documents, fetched = (stored_rows(tables_dir, name) for name in ("city_documents", "fetched_cities"))
+    documents = stored_rows(tables_dir, "city_documents")
+    fetched = stored_rows(tables_dir, "fetched_cities")
     checks = brute_force.document_checks(documents)
     damaged = {check["language"] for check in checks if not check["language_ok"]}
     newest = max(row["run_id"] for row in fetched)
@@ -88,7 +100,8 @@ def test_damage_is_told_from_emptiness(spark):
 
 
 def test_a_value_of_the_wrong_type_is_null(spark):
-    values = ["7", "", 7, 7.0, 1e22, 0.1 + 0.2, 2**63 - 1, 2**63, 10**40, True, None, [7], {"a": 7}, "é\n𠮷"]
+    numbers = [7, 7.0, 1e22, 0.1 + 0.2, 2**63 - 1, 2**63, 10**40]
+    values = [*numbers, "7", "", "é\n𠮷", True, None, [7], {"a": 7}]
     cities = [record("Q1", city_name=value, latitude=value, population=value) for value in values]
     documents = as_documents([json.dumps({"cities": cities})])
     read = document_records(table(spark, "city_documents", documents))
@@ -98,11 +111,12 @@ def test_a_value_of_the_wrong_type_is_null(spark):
 
 def test_a_language_with_damaged_history_is_held_back(spark, tmp_path):
     history = json.dumps({"cities": [record("Q1", "xx", country_code="AA"), record(None)]})
-    documents = [(1, "en", history), (2, "de", history), (3, "de", history[:-1]), (4, "it", history)]
-    fresh = records(spark, *(record("Q1", language, population=5) for language in ("en", "de", "fr")))
+    bodies = [(1, "en", history), (2, "de", history), (3, "de", history[:-1]), (4, "it", history)]
+    documents = table(spark, "city_documents", bodies)
+    fresh = records(spark, *(record("Q1", tag, population=5) for tag in ("en", "de", "fr")))
     store, report = SnapshotStore(spark, str(tmp_path / "store")), str(tmp_path / "report")
 
-    published = publish_from_documents(store, table(spark, "city_documents", documents), fresh, "1", report)
+    published = publish_from_documents(store, documents, fresh, "1", report)
 
     assert published == ["en", "fr"]
     assert tuples_of(store.latest(), "language", "country_code") == {("en", "AA"), ("fr", None)}

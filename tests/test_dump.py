@@ -47,7 +47,8 @@ def test_escapes_are_decoded(spark):
         "": "",
     }
     lines = dump(spark, [f'{CITY} {LABEL} "{literal}"@de-CH .' for literal in literals])
-    assert tuples_of(triples_of(parse_dump(lines))) == {("Q1", "label", text, "de-CH") for text in literals.values()}
+    expected = {("Q1", "label", text, "de-CH") for text in literals.values()}
+    assert tuples_of(triples_of(parse_dump(lines))) == expected
 
 
 def test_only_facts_and_labels_of_named_subjects_are_kept(spark):
@@ -75,7 +76,8 @@ def test_only_facts_and_labels_of_named_subjects_are_kept(spark):
 
 
 def test_malformed_lines_are_set_aside(spark, tmp_path):
-    objects = [r'"\q" .', r'"\u12G4" .', r'"\uD842" .', r'"\U00110000" .', '"cut', '"no dot"', '"a"@ .']
+    objects = [r'"\q" .', r'"\u12G4" .', r'"\uD842" .', r'"\U00110000" .']
+    objects += ['"cut', '"no dot"', '"a"@ .']
     malformed = [f"{CITY} {LABEL} {text}" for text in objects] + [f'"a" {LABEL} "b" .', CITY]
     triples = build.load_dump(dump(spark, [*malformed, f'{CITY} {LABEL} "Fine" .']), str(tmp_path))
     assert tuples_of(triples) == {("Q1", "label", "Fine", None)}

@@ -74,13 +74,15 @@ def test_optional_fields_and_their_coverage(spark, caplog):
             record("Q3", "de", city_name="Three", population=0),
         ],
     )
-    assert caplog.messages == ["de: 3 cities, 66% with a country, 33% with a population, 33% with a region"]
+    report = "de: 3 cities, 66% with a country, 33% with a population, 33% with a region"
+    assert caplog.messages == [report]
 
 
 def test_the_subgraph_gives_the_same_gazetteer_and_cannot_be_cut_further(spark, data_dir):
     triples, languages = Tables(spark, data_dir).read("triples"), ["de", "ja"]
     subgraph = extraction.city_subgraph(triples, languages)
-    assert_same_rows(*(rows_of(extraction.extract_gazetteer(graph, languages)) for graph in (subgraph, triples)))
+    gazetteers = (extraction.extract_gazetteer(graph, languages) for graph in (subgraph, triples))
+    assert_same_rows(*map(rows_of, gazetteers))
     assert tuples_of(extraction.city_subgraph(subgraph, languages)) == tuples_of(subgraph)
 
 

@@ -37,7 +37,8 @@ def test_local_name(apply):
 
 def test_search_form_uses_the_full_case_rules(apply):
     names = [" İSTANBUL ", "ΟΔΟΣ", "Éte\u0301", "IĞDIR"]
-    assert apply(text.search_form, [*names, " "]) == [*(name.strip().lower() for name in names), None]
+    expected = [name.strip().lower() for name in names]
+    assert apply(text.search_form, [*names, " "]) == [*expected, None]
 
 
 def test_trigrams_count_code_points(apply):
@@ -47,7 +48,8 @@ def test_trigrams_count_code_points(apply):
 
 def test_numbers_agree_with_the_plain_rule(apply):
     chance = random.Random(1)
-    values = ["".join(chance.choices("0123456789+-.eE d", k=chance.randint(0, 6))) for _ in range(3000)]
+    letters = "0123456789+-.eE d"
+    values = ["".join(chance.choices(letters, k=chance.randint(0, 6))) for _ in range(3000)]
     values += ["NaN", "inf", "1e400", "12,5", "1d", "0x1p3", "1_000", "１２", "\u200312.9\n", None]
     values += [str(value) for value in (2**63, 2**63 - 1024, -(2**63), -(2**63) - 4096)]
     assert apply(numbers.parse_double, values) == list(map(brute_force.number, values))
@@ -60,7 +62,7 @@ def test_a_very_long_bad_number_is_rejected_quickly(apply):
 
 def test_points_give_longitude_first(apply):
     good = ["Point(2 1)", " POINT ( +2.  1e0 )\n", "point(2.0 .1e1)"]
-    bad = ["Point(2)", "Point(NaN 1)", "Point(1e400 1)", "Point(2,1)", "x Point(2 1)", "Point(2 1 0)"]
+    bad = ["x Point(2 1)", *(f"Point({x})" for x in ("2", "NaN 1", "1e400 1", "2,1", "2 1 0"))]
     assert apply(geo.parse_point, good) == [{"latitude": 1.0, "longitude": 2.0}] * len(good)
     assert apply(geo.parse_point, [*bad, None]) == [None] * (len(bad) + 1)
 
@@ -78,4 +80,5 @@ def test_times_do_not_depend_on_the_session_time_zone(spark, apply, zone):
     instants = [datetime(2025, 3, 9, 2, 20, 7, 999_999, tzinfo=UTC)]
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert apply(naming.utc_stamp, instants, "timestamp") == ["2025-03-09T02:20:07Z"]
-        assert apply(naming.utc_hour, instants, "timestamp") == [datetime(2025, 3, 9, 2, tzinfo=UTC)]
+        hours = apply(naming.utc_hour, instants, "timestamp")
+        assert hours == [datetime(2025, 3, 9, 2, tzinfo=UTC)]

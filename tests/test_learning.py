@@ -17,7 +17,7 @@ from placebook.plans import fragments_sql as sql
 from placebook.plans import learning
 from placebook.plans.quality_sql import POPULATION_JUMPS
 from placebook.sources.tables import Tables
-from tests import brute_force
+from tests.brute_force import distance_km
 from tests.helpers import city, record, records, rows_of, run_sql, table, tuples_of
 
 LABEL_TAGS = """(SELECT count(DISTINCT lang) FROM triples
@@ -33,11 +33,15 @@ def split(rows, answer):
     """Rows by id for training, for testing, and without an answer."""
     groups = {"train": {}, "test": {}, None: {}}
     for row in rows:
-        held_out = row["city_id"][-1] in "01"
-        groups[None if row[answer] is None else "test" if held_out else "train"][row["city_id"]] = row
+        role = "test" if row["city_id"][-1] in "01" else "train"
+        groups[None if row[answer] is None else role][row["city_id"]] = row
     return groups.values()
 
 
+def by_id(frame):
+    return {row[0]: row[1:] for row in tuples_of(frame)}
+
+
 def area_under_curve(scores, answers):
     scores, answers = np.array(scores), np.array(answers)
     return (np.sign(scores[answers][:, None] - scores[~answers][None, :]).mean() + 1) / 2
@@ -49,10 +53,11 @@ def test_countries_are_as_good_as_the_nearest_training_city(spark, data_dir, cap
             (SELECT min(target) FROM {sql.links("P17")} WHERE source = city_id) AS country
         FROM {sql.CITIES} JOIN {sql.USABLE_LOCATIONS} USING (city_id)"""
     train, test, missing = split(run_sql(statement, data_dir).to_pylist(), "country")
-    found = {row[0]: row[1:] for row in tuples_of(learning.predict_missing_country(spark, data_dir))}
+    found = by_id(learning.predict_missing_country(spark, data_dir))
 
     def nearest_country(point):
-        return min((brute_force.distance_km(point, row["point"]), key, row["country"]) for key, row in train.items())[2]
+        _, key = min((distance_km(point, row["point"]), key) for key, row in train.items())
+        return train[key]["country"]
 
     assert found == {
         key: ("test" if key in test else "missing", row["country"], nearest_country(row["point"]))
@@ -90,12 +95,14 @@ def test_populations_are_as_good_as_a_line_through_label_counts(spark, data_dir,
 def test_place_scores_are_as_good_as_label_counts(spark, data_dir, caplog):
     statement = f"""
         SELECT DISTINCT city_id, {LABEL_TAGS},
-            (SELECT bool_or(target = 'Q515') FROM {sql.links("P31")} WHERE source = city_id) AS is_city
+            (SELECT bool_or(target = 'Q515') FROM {sql.links("P31")} WHERE source = city_id)
+            AS is_city
         FROM {sql.POINTS}"""
     _, test, untyped = split(run_sql(statement, data_dir).to_pylist(), "is_city")
-    found = {row[0]: row[1:] for row in tuples_of(learning.classify_untyped_places(spark, data_dir))}
+    found = by_id(learning.classify_untyped_places(spark, data_dir))
     assert {key: row[:2] for key, row in found.items()} == {
-        key: ("test" if key in test else "untyped", row["is_city"]) for key, row in (test | untyped).items()
+        key: ("test" if key in test else "untyped", row["is_city"])
+        for key, row in (test | untyped).items()
     }
     assert all(0 <= score <= 1 for _, _, score in found.values())
 
@@ -110,7 +117,8 @@ def test_models_answer_even_with_next_to_nothing_to_learn_from(spark):
     untrained = table(spark, "triples", asked)
     assert tuples_of(predict_countries(untrained)) == {("Q10", "test", "A", None)}
     assert tuples_of(estimate_populations(untrained)) == {("Q10", "test", 5, None)}
-    assert tuples_of(score_places(untrained)) == {("Q10", "test", True, 0.5), ("Q7", "untyped", None, 0.5)}
+    undecided = {("Q10", "test", True, 0.5), ("Q7", "untyped", None, 0.5)}
+    assert tuples_of(score_places(untrained)) == undecided
 
     antipode = [*city("Q2", "Point(-178 -1)"), ("Q2", "P17", "B"), ("Q2", "P1082", "100")]
     trained = table(spark, "triples", asked + antipode)
@@ -169,5 +177,6 @@ def test_held_out_tenfold_jumps_score_above_other_changes(spark, data_dir):
     jumps = run_sql(f"SELECT {', '.join(key)} FROM ({POPULATION_JUMPS}) WHERE ratio > 1", data_dir)
     jumps = {tuple(row.values()) for row in jumps.to_pylist()}
     scored = learning.score_suspect_updates(spark, data_dir)
-    held_out = list(tuples_of(scored.where("field = 'population' AND city_id RLIKE '[01]$'"), *key, "score"))
-    assert area_under_curve([row[3] for row in held_out], [row[:3] in jumps for row in held_out]) > 0.9
+    held_out = scored.where("field = 'population' AND city_id RLIKE '[01]$'")
+    scores = {row[:3]: row[3] for row in tuples_of(held_out, *key, "score")}
+    assert area_under_curve(list(scores.values()), [change in jumps for change in scores]) > 0.9

@@ -53,19 +53,20 @@ def test_folding_equals_upserting_run_after_run(spark):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(old=RUNS, new=RUNS)
 def test_merging_the_same_run_again_changes_nothing(spark, old, new):
-    twice = merge.upsert(merge.upsert(records(spark, *old), records(spark, *new)), records(spark, *new))
+    once = merge.upsert(records(spark, *old), records(spark, *new))
+    twice = merge.upsert(once, records(spark, *new))
     assert_same_rows(rows_of(twice), brute_force.upsert(old, new))
 
 
 def test_merge_counts_tell_matches_from_changes(spark):
     old = [record("same", population=5), record("changed"), record("kept"), record("Q1", "de")]
-    new = [record("same", population=0), record("changed", country="X"), record("added"), record("added")]
+    new = [record("same", population=0), record("changed", country="X"), *[record("added")] * 2]
     counts = merge.merge_counts(records(spark, *old), records(spark, *new))
     assert tuples_of(counts) == {("en", 3, 4, 4, 1, 2, 1)}
 
 
 def test_population_jumps_are_exact_at_the_factor_and_at_the_limits(spark):
     populations = [10, 99, None, 0, 990, 99, 2**63 - 1, 2**62]
-    rows = [record("Q1", population=value) | {"run_id": run} for run, value in enumerate(populations)]
+    rows = [record("Q1", population=size, run_id=run) for run, size in enumerate(populations)]
     jumps = fetches.population_jumps(table(spark, "fetched_cities", rows * 2))
     assert tuples_of(jumps, "previous_run_id", "run_id") == {(1, 4), (4, 5), (5, 6)}

@@ -33,7 +33,8 @@ def plan_of(frame):
 @pytest.fixture
 def hot_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.md5(F.bin("id")).alias("load"))
+    rows = spark.range(60_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.md5(F.bin("id")).alias("load"))
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, hot_rows):
@@ -50,7 +51,7 @@ def test_ranking_keeps_only_the_best_rows_before_the_shuffle(hot_rows):
 
 
 def test_a_hot_language_is_written_by_several_tasks(spark, tmp_path):
-    cities = [record(f"Q{number}", "en" if number % 2 else f"l{number % 10}") for number in range(2000)]
+    cities = [record(f"Q{n}", "en" if n % 2 else f"l{n % 10}") for n in range(2000)]
     with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
         write_gazetteer(records(spark, *cities), str(tmp_path / "table"))
     assert len(list(tmp_path.glob("table/language=en/*.parquet"))) >= 4

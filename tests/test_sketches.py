@@ -1,4 +1,4 @@
-"""Estimates stay within their stated error of the exact figures, also on a graph of large groups."""
+"""Estimates stay within their stated error, also on a graph whose groups overflow a sketch."""
 
 import bisect
 import itertools
@@ -25,7 +25,8 @@ def graph_dir(request, spark, data_dir, tmp_path_factory):
         ('label', if(id % 3 = 0, 'b', null), 'de')))"""
     triples = spark.range(200_000).select(F.concat(F.lit("Q"), "id"), F.expr(facts))
     folder = tmp_path_factory.mktemp("graph")
-    triples.toDF("subject", "predicate", "object", "lang").write.parquet(f"{folder}/triples.parquet")
+    triples = triples.toDF("subject", "predicate", "object", "lang")
+    triples.write.parquet(f"{folder}/triples.parquet")
     languages = table(spark, "languages", [("la", 3), ("en", 1), ("de", 2), ("eo", 4)])
     languages.write.parquet(f"{folder}/languages.parquet")
     return str(folder)
@@ -63,8 +64,10 @@ def test_population_quantiles(spark, graph_dir):
 def test_heavy_link_targets(spark, graph_dir):
     statement = """
         SELECT predicate, object, count(*), (sum(count(*)) OVER (PARTITION BY predicate))::BIGINT
-        FROM triples WHERE predicate IN ('P31', 'P17', 'P131') AND object IS NOT NULL GROUP BY 1, 2"""
-    found = {row[:2]: row[2:] for row in tuples_of(sketches.approx_heavy_link_targets(spark, graph_dir))}
+        FROM triples WHERE predicate IN ('P31', 'P17', 'P131') AND object IS NOT NULL
+        GROUP BY predicate, object"""
+    heavy = tuples_of(sketches.approx_heavy_link_targets(spark, graph_dir))
+    found = {row[:2]: row[2:] for row in heavy}
     for predicate, target, count, total in exact(statement, graph_dir):
         if (predicate, target) in found:
             assert count >= total / 200
@@ -75,7 +78,7 @@ def test_heavy_link_targets(spark, graph_dir):
 
 
 def test_language_overlap(spark, graph_dir):
-    statement = f"SELECT lang, list(entity_id) FROM {NAMES} WHERE entity_id IN {CITIES} GROUP BY ALL"
+    statement = f"SELECT lang, list(entity_id) FROM {NAMES} WHERE entity_id IN {CITIES} GROUP BY 1"
     named = dict(exact(statement, graph_dir))
     found = tuples_of(sketches.approx_language_overlap(spark, graph_dir))
     pairs = itertools.combinations(Tables(spark, graph_dir).languages(), 2)
@@ -83,4 +86,5 @@ def test_language_overlap(spark, graph_dir):
     for language_a, language_b, both, either in found:
         a, b = set(named.get(language_a, ())), set(named.get(language_b, ()))
         assert 0 <= both <= either
-        assert (both, either) == pytest.approx((len(a & b), len(a | b)), abs=max(2, 0.03 * len(a | b)))
+        allowed = max(2, 0.03 * len(a | b))
+        assert (both, either) == pytest.approx((len(a & b), len(a | b)), abs=allowed)

@@ -60,7 +60,8 @@ def test_a_stopped_refresh_resumes_with_the_missing_languages(spark, store):
 
     for _ in range(2):
         assert refresh.refresh_store(store, fresh, "2") == ["de", "en"]
-        assert tuples_of(store.log(), "language", "version") == {("en", 1), ("de", 1), ("en", 2), ("de", 3)}
+        logged = tuples_of(store.log(), "language", "version")
+        assert logged == {("en", 1), ("de", 1), ("en", 2), ("de", 3)}
     expected = [("latest", "old"), ("latest", "new"), ("previous", "old")]
     assert tags(store) == {(language, *entry) for language in ("en", "de") for entry in expected}
 
@@ -73,7 +74,11 @@ def test_a_rollback_restores_the_backup_once(spark, store):
     assert store.roll_back(3) == ["en"]
     assert store.roll_back(3) == []
     assert store.publish(run(spark, "bad", "en", "de"), "3") == []
-    assert tags(store) == {("en", "latest", "second"), ("en", "previous", "first"), ("de", "latest", "bad")}
+    assert tags(store) == {
+        ("en", "latest", "second"),
+        ("en", "previous", "first"),
+        ("de", "latest", "bad"),
+    }
 
 
 def test_compaction_keeps_both_tags_and_leaves_the_old_store_whole(spark, store, tmp_path):
@@ -84,7 +89,8 @@ def test_compaction_keeps_both_tags_and_leaves_the_old_store_whole(spark, store,
     compact = store.compact_into(str(tmp_path / "compact"))
 
     assert tags(compact) == tags(store)
-    assert tuples_of(compact.stored(), "version") == tuples_of(compact.log(), "version") == {(2,), (3,)}
+    assert tuples_of(compact.stored(), "version") == {(2,), (3,)}
+    assert tuples_of(compact.log(), "version") == {(2,), (3,)}
     assert compact.publish(run(spark, "c", "en"), "c") == []
     assert store.stored().count() == 4
     with pytest.raises(PlacebookError, match="not empty"):
@@ -99,7 +105,7 @@ def test_a_logged_version_without_rows_still_takes_its_tag(spark, tmp_path):
     assert store.stage(run(spark, "next", "en")) == 8
 
 
-def test_a_snapshot_whose_files_are_gone_is_an_error_and_not_an_empty_history(spark, store, tmp_path):
+def test_a_lost_snapshot_is_an_error_and_not_an_empty_history(spark, store, tmp_path):
     store.publish(run(spark, "first", "en", "de"), "1")
     (tmp_path / "store/cities/version=1/language=de").rename(tmp_path / "elsewhere")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -111,8 +117,9 @@ def test_an_update_skips_languages_without_fresh_records(spark, store, tmp_path)
     output = tmp_path / "export"
     fresh = run(spark, "new", "en", "fr", "unlisted")
 
-    assert refresh.update_and_publish(store, fresh, str(output), ["fr", "de", "en"], START) == ["en", "fr"]
+    published = refresh.update_and_publish(store, fresh, str(output), ["fr", "de", "en"], START)
 
+    assert published == ["en", "fr"]
     entries = json.loads((output / "manifest.json").read_text())["languages"]
     summary = [(name, entry["record_count"], entry["published"]) for name, entry in entries.items()]
     assert summary == [("fr", 1, True), ("en", 2, True)]

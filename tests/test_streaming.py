@@ -126,7 +126,8 @@ def test_refresh_neither_republishes_a_replayed_batch_nor_lets_late_records_win(
     assert tuples_of(store.log(), "language", "version") == {("de", 1), ("en", 1), ("en", 2)}
 
     inbox.deliver([fetch(7, population=70, country="", admin_region="Late")], start)
-    assert tuples_of(store.tagged(), "language", "tag", "city_id", "country", "admin_region", "population") == {
+    columns = "language", "tag", "city_id", "country", "admin_region", "population"
+    assert tuples_of(store.tagged(), *columns) == {
         ("de", "latest", "Q0", None, None, None),
         ("en", "latest", "Q0", "", None, None),
         ("en", "latest", "Q1", "", "Late", 80),
@@ -137,7 +138,8 @@ def test_refresh_neither_republishes_a_replayed_batch_nor_lets_late_records_win(
 
 def test_a_late_record_rewrites_the_change_feed(spark, tmp_path):
     job, inbox = CityChanges(spark, str(tmp_path)), Inbox(spark, tmp_path, "fetched_cities")
-    inbox.deliver([fetch(1, population=10), fetch(3, population=0), fetch(4, population=20)], job.start)
+    on_time = [fetch(1, population=10), fetch(3, population=0), fetch(4, population=20)]
+    inbox.deliver(on_time, job.start)
     assert tuples_of(job.read()) == {("en", "Q1", "population", 4, "20", 1, "10")}
     inbox.deliver([fetch(2, population=20)], job.start)
     assert tuples_of(job.read()) == {("en", "Q1", "population", 2, "20", 1, "10")}
