@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
@@ -109,7 +109,7 @@ def _named_cities(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
 
 
 def _letter_costs(pairs: DataFrame) -> DataFrame:
-    """For an English and a foreign letter: the rarer they meet for their frequency, the dearer."""
+    """Aligning two letters is cheap if they stand near each other more often than by chance."""
     letters = pairs.select(
         "language",
         F.split(F.concat("english", F.lit(_EDGE)), "").alias("letters"),
@@ -120,14 +120,20 @@ def _letter_costs(pairs: DataFrame) -> DataFrame:
     first = F.greatest(centre - _DRIFT, F.lit(0))
     near = F.slice("letters", first + 1, centre + _DRIFT + 1 - first)
 
-    votes = F.col("votes")
-    most = [F.max(votes).over(Window.partitionBy("language", side)) for side in ("own", "foreign")]
+    def over(aggregate: Column, *letter: str) -> Column:
+        return aggregate.over(Window.partitionBy("language", *letter))
+
+    total, excess = F.sum("votes"), F.col("excess")
+    by_chance = over(total, "own") * (over(total, "foreign") / over(total))
+    cost = sum(F.log(over(F.max(excess), side) / excess) for side in ("own", "foreign"))
     return (
         letters.select("*", F.posexplode(F.split("name", "")).alias("index", "foreign"))
         .select("language", "foreign", F.explode(near).alias("own"))
         .groupBy("language", "own", "foreign")
         .agg(F.count("*").alias("votes"))
-        .withColumn("value", F.log(most[0] / votes) + F.log(most[1] / votes))
+        .withColumn("excess", F.col("votes") - by_chance)
+        .where(excess > 0)
+        .withColumn("value", F.least(cost, F.lit(_UNSEEN_COST)))
         .withColumn("key", F.concat("own", "foreign"))
     )
 
@@ -197,7 +203,8 @@ def _align(english: str, name: str, costs: Mapping[str, float]) -> list[str]:
         ranked = sorted(reached.values())[:_BEAM_WIDTH]
         beam = [path for path in ranked if path[0] <= ranked[0][0] + _BEAM_MARGIN]
 
-    runs, path = [""] * len(source), beam[0]
+    runs = [""] * len(source)
+    path = min(beam, key=lambda path: path[0] + _UNEVEN_COST * max(end - 1 - path[1], 0))
     for letter in reversed(name):
         _, place, path = path
         runs[place] = letter + runs[place]
