@@ -12,6 +12,7 @@ from placebook.functions.text import non_blank, text_array
 from placebook.functions.values import is_known
 from placebook.operators import facts
 from placebook.schemas import FIELDS, KEY, LOOKUP_FIELDS
+from placebook.scratch import materialize
 from placebook.summaries import languages_of
 
 
@@ -70,14 +71,14 @@ def _linked_labels(records: DataFrame, triples: DataFrame, fields: Sequence[str]
     predicates = {field: terms.LINKED_FIELDS[field] for field in fields}
     open_links = F.array(*(F.when(~is_known(field), link) for field, link in predicates.items()))
     gaps = records.select(*KEY, F.explode(F.array_compact(open_links)).alias("predicate"))
-    links = (
-        facts.stated(triples, *predicates.values())
-        .select(F.col("subject").alias("city_id"), "predicate", F.col("object").alias("entity_id"))
-        .distinct()
-    )
+    stated = facts.stated(triples, *predicates.values()).select("subject", "predicate", "object")
+    links = stated.toDF("city_id", "predicate", "entity_id").distinct()
     tags = F.array_union(F.array("language"), text_array([terms.FALLBACK_LANGUAGE]))
     wanted = join_skewed(links, gaps, ["city_id", "predicate"]).withColumn("lang", F.explode(tags))
+    # If the stored targets are small, Spark moves this join down and skips all other labels.
+    targets = materialize(stated.select(F.col("object").alias("entity_id")).distinct())
     names = facts.names(triples, facts.with_fallback(languages_of(records)))
+    names = names.join(targets, "entity_id", "left_semi")
 
     ranked = F.struct((F.col("lang") == F.col("language")).alias("is_own"), "name")
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
@@ -11,6 +11,7 @@ from placebook.functions.geo import parse_point
 from placebook.functions.numbers import floor_percent, parse_population
 from placebook.functions.text import is_blank, non_blank, text_array
 from placebook.operators import facts
+from placebook.scratch import materialize
 from placebook.summaries import languages_of
 
 
@@ -75,12 +76,20 @@ def largest_untranslated(
         facts.Attribute("tags", terms.LABEL, F.collect_set, named_tag),
         facts.Attribute("english_name", terms.LABEL, F.max, english),
     )
-    candidates = cities.where((F.col("population") > 0) & F.col("english_name").isNotNull()).select(
-        F.explode(F.array_except(text_array(languages), "tags")).alias("language"),
-        "city_id",
-        "english_name",
-        "population",
+    sized = materialize(cities.where((F.col("population") > 0) & F.col("english_name").isNotNull()))
+    untranslated = sized.withColumn("band", F.floor(4 * F.log2("population"))).withColumn(
+        "language", F.explode(F.array_except(text_array(languages), "tags"))
     )
+
+    # Counting cities by size band is far cheaper than sorting them once for every language, and
+    # leaves at most `count` bands per language that can reach its list.
+    from_the_top = Window.partitionBy("language").orderBy(F.desc("band"))
+    top_bands = (
+        untranslated.groupBy("language", "band")
+        .agg((F.sum(F.count("*")).over(from_the_top) - F.count("*")).alias("larger_cities"))
+        .where(F.col("larger_cities") < count)
+    )
+    candidates = untranslated.join(F.broadcast(top_bands), ["language", "band"], "left_semi")
     order = [F.desc("population"), F.asc("city_id")]
     ranked = top_per_group(candidates, ["language"], order, count)
     return ranked.select("language", "place", "city_id", "english_name", "population")

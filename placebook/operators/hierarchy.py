@@ -20,9 +20,9 @@ def cities_of_any_subclass(triples: DataFrame) -> DataFrame:
     classes = reachable(start, reverse_links(facts.links(triples, terms.SUBCLASS_OF))).select(
         F.col("node").alias("class_id"), F.col("hops").alias("depth")
     )
-    instances = facts.stated(triples, terms.INSTANCE_OF).select("subject", "object")
+    instances = facts.links(triples, terms.INSTANCE_OF).toDF("city_id", "class_id")
     return (
-        join_skewed(instances.toDF("city_id", "class_id"), classes, ["class_id"])
+        join_skewed(instances, classes, ["class_id"])
         .groupBy("city_id")
         .agg(F.min(F.struct("depth", "class_id")).alias("closest"))
         .join(facts.english_names(triples, "city_id", "english_name"), "city_id", "left")
