@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placebook import __version__
 from placebook.errors import PlacebookError
 from placebook.jobs import build, export, refresh
+from placebook.operators.coverage import report_coverage
 from placebook.plans.catalog import find_queries
 from placebook.scratch import materialize, scratch_path
 from placebook.session import create_session
@@ -153,7 +154,9 @@ def _fresh_records(spark: SparkSession, options: Options) -> DataFrame:
         records = build.from_responses(read_table(spark, options.responses, "responses"))
     else:
         records = build.from_responses(read_answer_files(spark, options.answers))
-    return materialize(records)
+    records = materialize(records)
+    report_coverage(records)
+    return records
 
 
 def _namespaces(options: Options) -> Namespaces:

@@ -36,9 +36,9 @@ POPULATION = Attribute("population", terms.POPULATION, F.max, parse_population)
 FIRST_COUNTRY = Attribute("country_id", terms.COUNTRY, F.min)
 
 
-def is_city_fact() -> Column:
+def is_city_fact(city_class: str = terms.CITY_CLASS) -> Column:
     """Whether a triple makes its subject a direct instance of the city class."""
-    return (F.col("predicate") == terms.INSTANCE_OF) & F.col("object").eqNullSafe(terms.CITY_CLASS)
+    return (F.col("predicate") == terms.INSTANCE_OF) & F.col("object").eqNullSafe(city_class)
 
 
 def stated(triples: DataFrame, *predicates: str) -> DataFrame:
@@ -57,23 +57,27 @@ def city_ids(triples: DataFrame) -> DataFrame:
     return triples.where(is_city_fact()).select(F.col("subject").alias("city_id")).distinct()
 
 
-def entities(triples: DataFrame, *attributes: Attribute) -> DataFrame:
+def entities(
+    triples: DataFrame, *attributes: Attribute, city_class: str = terms.CITY_CLASS
+) -> DataFrame:
     """`entity_id`, `is_city` and the attributes of every subject that is a city or has any."""
     predicates = sorted({attribute.predicate for attribute in attributes})
     return (
-        triples.where(is_city_fact() | F.col("predicate").isin(predicates))
+        triples.where(is_city_fact(city_class) | F.col("predicate").isin(predicates))
         .groupBy(F.col("subject").alias("entity_id"))
         .agg(
-            F.bool_or(is_city_fact()).alias("is_city"),
+            F.bool_or(is_city_fact(city_class)).alias("is_city"),
             *(attribute.aggregate() for attribute in attributes),
         )
     )
 
 
-def cities(triples: DataFrame, *attributes: Attribute) -> DataFrame:
+def cities(
+    triples: DataFrame, *attributes: Attribute, city_class: str = terms.CITY_CLASS
+) -> DataFrame:
     """`city_id` and the attributes of every city, from one scan and one shuffle."""
-    described = entities(triples, *attributes).where("is_city").drop("is_city")
-    return described.withColumnRenamed("entity_id", "city_id")
+    described = entities(triples, *attributes, city_class=city_class)
+    return described.where("is_city").drop("is_city").withColumnRenamed("entity_id", "city_id")
 
 
 def city_links(triples: DataFrame, *predicates: str) -> DataFrame:
@@ -89,9 +93,9 @@ def of_cities(rows: DataFrame, triples: DataFrame) -> DataFrame:
     return join_skewed(rows, city_ids(triples), ["city_id"], "left_semi")
 
 
-def with_fallback(languages: Sequence[str]) -> list[str]:
+def with_fallback(languages: Sequence[str], fallback: str = terms.FALLBACK_LANGUAGE) -> list[str]:
     """The tags whose labels can name a city in any of `languages`."""
-    return list(dict.fromkeys([*languages, terms.FALLBACK_LANGUAGE]))
+    return list(dict.fromkeys([*languages, fallback]))
 
 
 def label_triples(triples: DataFrame, tags: Sequence[str]) -> DataFrame:

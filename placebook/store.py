@@ -8,6 +8,7 @@ halfway leaves nothing that anyone reads, and never costs a language its backup.
 ever added. One run at a time may write to a store; any number may read.
 """
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
@@ -33,6 +34,8 @@ from placebook.sinks.tables import split_writer
 from placebook.sources.tables import read_table
 from placebook.summaries import collect_summary, languages_of, summary_table
 
+logger = logging.getLogger(__name__)
+
 # `run_key` names the run that published an entry. An entry with `withdrawn` undoes its version.
 # `location` is the table that holds the records, if the store does not hold them itself.
 LOG_SCHEMA = (
@@ -143,6 +146,8 @@ class SnapshotStore:
             if languages is None or size.language in languages
         ]
         self._log_now(size.asDict() | {"run_key": run_key} for size in sizes)
+        for size in sorted(sizes):
+            logger.info("%s: version %d has %d records", size.language, version, size.record_count)
         return sorted(size.language for size in sizes)
 
     def roll_back(self, version: int) -> list[str]:

@@ -4,6 +4,7 @@ Records may be late by weeks and copies may come at any time, so no job sets a w
 state expires. State is one row per key of the result, kept in RocksDB rather than on the heap.
 """
 
+import threading
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
@@ -27,14 +30,16 @@ def start(
     State settings that the session has made itself are respected.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in defaults:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-    finally:
+    # A stream takes a copy of the session's settings when it starts, so they can be put back.
+    with _starting:
+        defaults = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in defaults:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        finally:
+            for key in defaults:
+                spark.conf.unset(key)
 
 
 def thin_out_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:

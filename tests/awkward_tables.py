@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow.parquet as pq
 
 from placebook.schemas import FIELDS
-from tests.helpers import table
+from tests.helpers import city, table
 
 LANGUAGES = ["de", "en", "la", "no"]
 IDS = [f"Q{number}" for number in range(90, 230)]
@@ -65,6 +65,11 @@ def _triples(chance):
         tags = [*LANGUAGES, "en", "en", "EN", "xx", None]
         for tag in chance.choices(tags, k=chance.randrange(7)):
             rows.append((subject, "label", chance.choice([*TEXTS, None]), tag))
+    for number in range(25):
+        # Namesakes and near namesakes in a row across the date line.
+        subject, longitude = f"Q7{number}", (chance.uniform(179.8, 180.2) + 180) % 360 - 180
+        rows += [*city(subject, f"Point({longitude} -17)"), (subject, "P17", IDS[0])]
+        rows += [(subject, "label", name, "en") for name in chance.choices(TEXTS[2:9], k=2)]
     return _with_copies(chance, rows)
 
 

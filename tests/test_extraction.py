@@ -47,6 +47,16 @@ def test_which_entities_become_cities_and_under_what_name(spark):
     }
 
 
+def test_another_class_and_fallback_can_be_chosen(spark):
+    village = [*city("Q2", en="Two", fr="Deux")[1:], ("Q2", "P31", "Q532"), ("Q2", "P17", "Suisse")]
+    triples = table(spark, "triples", [*LINKED, *city("Q1", fr="Un"), *village])
+    found = extraction.extract_gazetteer(triples, ["br", "en"], fallback="fr", city_class="Q532")
+    assert tuples_of(found, "language", "city_name", "country") == {
+        ("br", "Deux", "Suisse"),
+        ("en", "Two", "Suisse"),
+    }
+
+
 def test_optional_fields_and_their_coverage(spark, caplog):
     triples = [
         *LINKED,

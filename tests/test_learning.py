@@ -15,7 +15,6 @@ from placebook.learning.transliteration import transliterate_names
 from placebook.learning.updates import score_updates
 from placebook.plans import fragments_sql as sql
 from placebook.plans import learning
-from placebook.plans.quality_sql import POPULATION_JUMPS
 from placebook.sources.tables import Tables
 from tests.brute_force import distance_km
 from tests.helpers import city, record, records, rows_of, run_sql, table, tuples_of
@@ -172,11 +171,14 @@ def test_changes_that_tend_to_be_undone_are_suspect(spark):
     }
 
 
-def test_held_out_tenfold_jumps_score_above_other_changes(spark, data_dir):
-    key = ["language", "city_id", "run_id"]
-    jumps = run_sql(f"SELECT {', '.join(key)} FROM ({POPULATION_JUMPS}) WHERE ratio > 1", data_dir)
-    jumps = {tuple(row.values()) for row in jumps.to_pylist()}
+def test_held_out_populations_that_are_far_off_score_above_other_changes(spark, data_dir):
+    statement = """
+        SELECT DISTINCT language, city_id, run_id FROM fetched_cities WHERE population <> 0
+        QUALIFY population / median(population) OVER (PARTITION BY city_id)
+            NOT BETWEEN 0.1 AND 10"""
+    far_off = {tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()}
     scored = learning.score_suspect_updates(spark, data_dir)
     held_out = scored.where("field = 'population' AND city_id RLIKE '[01]$'")
-    scores = {row[:3]: row[3] for row in tuples_of(held_out, *key, "score")}
-    assert area_under_curve(list(scores.values()), [change in jumps for change in scores]) > 0.9
+    changes = list(tuples_of(held_out, "score", "language", "city_id", "run_id"))
+    answers = [change[1:] in far_off for change in changes]
+    assert area_under_curve([change[0] for change in changes], answers) > 0.9

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placebook.algorithms.skew import join_skewed, top_per_group
 from placebook.errors import PlacebookError
 from placebook.operators import facts
-from placebook.plans import extraction, results, updates
+from placebook.plans import extraction, results, snapshots, updates
 from placebook.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_table
 from placebook.sinks.tables import read_triples, write_gazetteer, write_triples
 from placebook.summaries import MAX_SUMMARY_ROWS, collect_summary
@@ -74,6 +74,12 @@ def test_comparing_keys_reads_no_other_fields(spark, data_dir):
     assert "city_name" not in plan_of(updates.snapshot_key_diff(spark, data_dir))
 
 
+def test_the_choice_of_snapshots_reaches_the_scan(spark, data_dir):
+    plan = plan_of(snapshots.snapshot_read_tag(spark, data_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(version", plan)
+    assert "Exchange" not in plan
+
+
 def test_a_stored_graph_is_pruned_by_predicate(spark, tmp_path):
     path = str(tmp_path / "triples")
     write_triples(table(spark, "triples", city("Q1", en="A")), path)

@@ -105,6 +105,25 @@ def test_a_logged_version_without_rows_still_takes_its_tag(spark, tmp_path):
     assert store.stage(run(spark, "next", "en")) == 8
 
 
+def test_a_shallow_copy_never_touches_the_table_or_reads_its_leftovers(spark, tmp_path):
+    source = tmp_path / "table"
+    rows = [record("old", version=1), record("old", "de", version=1), record("leftover", version=2)]
+    table(spark, "snapshot_cities", rows).write.parquet(str(source))
+    files_before = sorted(source.iterdir())
+    log = table(spark, "publish_log", [("en", 1, START), ("de", 1, START)])
+    SnapshotStore.shallow_copy(str(source), log, str(tmp_path / "copy"))
+
+    store = SnapshotStore(spark, str(tmp_path / "copy"))
+    store.publish(run(spark, "new", "en"), "2")
+
+    expected = {("en", "latest", "new"), ("en", "previous", "old"), ("de", "latest", "old")}
+    assert tags(store) == expected
+    assert sorted(source.iterdir()) == files_before
+    compact = store.compact_into(str(tmp_path / "compact"))
+    assert tags(compact) == expected
+    assert all("/compact/" in path for path in compact.tagged().inputFiles())
+
+
 def test_a_lost_snapshot_is_an_error_and_not_an_empty_history(spark, store, tmp_path):
     store.publish(run(spark, "first", "en", "de"), "1")
     (tmp_path / "store/cities/version=1/language=de").rename(tmp_path / "elsewhere")
