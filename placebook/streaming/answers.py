@@ -8,7 +8,9 @@ from placebook.operators.results import gazetteer_from_results
 from placebook.schemas import KEY, RECORD
 from placebook.sources.answers import result_rows
 from placebook.streaming.live_table import LiveTable
-from placebook.streaming.runtime import drop_copies
+from placebook.streaming.runtime import drop_copies, thin_out_copies
+
+_RESPONSE_KEY = ["response_id"]
 
 
 class LiveGazetteer(LiveTable):
@@ -18,7 +20,7 @@ class LiveGazetteer(LiveTable):
     key = KEY
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return gazetteer_from_results(result_rows(stream))
+        return gazetteer_from_results(result_rows(thin_out_copies(stream, _RESPONSE_KEY)))
 
 
 class UnansweredLookups(LiveTable):
@@ -31,7 +33,8 @@ class UnansweredLookups(LiveTable):
     key = LOOKUP_KEY
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return lookup_status(drop_copies(stream.select(*REQUEST_COLUMNS), ["response_id"]), stream)
+        requests = drop_copies(stream.select(*REQUEST_COLUMNS), _RESPONSE_KEY)
+        return lookup_status(requests, thin_out_copies(stream, _RESPONSE_KEY))
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         asked = changed.where(F.col("attempts") > 0)

@@ -1,9 +1,12 @@
 import gzip
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from placebook.cli import main
+from placebook.plans.catalog import find_queries
 from placebook.store import SnapshotStore
 from tests.helpers import record, table, tuples_of
 
@@ -74,3 +77,8 @@ def test_following_fetches_into_the_store(spark, tmp_path):
 def test_a_query_is_run_by_name(spark, data_dir, capsys):
     assert run("query", "coverage_stats", data_dir) == 0
     assert "population_pct" in capsys.readouterr().out
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(find_queries())

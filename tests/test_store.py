@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 
 from placebook.errors import EmptyRunError, PlacebookError
 from placebook.jobs import refresh
+from placebook.operators.snapshots import tag_summaries
 from placebook.store import SnapshotStore
 from tests.helpers import record, records, table, tuples_of
 
@@ -102,6 +103,8 @@ def test_a_logged_version_without_rows_still_takes_its_tag(spark, tmp_path):
     log = table(spark, "publish_log", [("en", 1, START), ("en", 7, START), ("en", 7, START)])
     store = SnapshotStore.from_tables(stored, log, str(tmp_path))
     assert tags(store) == {("en", "previous", "Q1")}
+    sizes = tuples_of(tag_summaries(store.tagged(), store.log()), "tag", "version", "record_count")
+    assert sizes == {("latest", 7, 0), ("previous", 1, 1)}
     assert store.stage(run(spark, "next", "en")) == 8
 
 
