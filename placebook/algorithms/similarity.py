@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
+from placebook.functions.evaluation import once
 from placebook.functions.numbers import floor_divide
 from placebook.functions.text import trigrams
 from placebook.scratch import materialize
@@ -35,15 +36,14 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
     sets = materialize(_rarest_first(numbered))
     pairs = _candidates(sets, threshold)
+    described = numbered.join(sets, "id").select("id", "text", "tokens")
     for side in ("small", "large"):
-        lookup = numbered.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
-        pairs = join_skewed(pairs, lookup, [side])
+        pairs = join_skewed(pairs, described.toDF(side, f"{side}_text", f"{side}_tokens"), [side])
 
     both = ("small_text", "large_text")
-    shared = F.size(F.array_intersect(*map(trigrams, both)))
     either = F.col("sizes") - F.col("shared")
     return (
-        pairs.withColumn("shared", shared)
+        pairs.withColumn("shared", once(F.size(F.array_intersect("small_tokens", "large_tokens"))))
         .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
         .select(
             "group",
@@ -107,15 +107,15 @@ def _signatures(sets: DataFrame, slack: Column) -> DataFrame:
         F.slice("tokens", 1, (slack + F.col("width")).cast("int")).alias("rest"),
         F.lit(0).cast("bigint").alias("signature"),
     )
+    width, rest = F.col("width"), F.col("rest")
     for count in range(_SIGNATURE_WIDTH):
-        choices = F.when(F.col("width") > count, F.col("rest")).otherwise(F.array(F.lit("")))
-        chosen = chosen.select("*", F.posexplode(choices).alias("index", "token")).withColumns(
-            {
-                "signature": F.xxhash64("signature", "token"),
-                "rest": F.when(
-                    F.col("width") > count + 1, F.slice("rest", F.col("index") + 2, F.size("rest"))
-                ),
-            }
+        # What is left to choose from is copied to every choice, so it goes once it is not needed.
+        choices = F.when(width > count, rest).otherwise(F.array(F.lit("")))
+        chosen = (
+            chosen.withColumns({"choices": choices, "rest": F.when(width > count + 1, rest)})
+            .select("*", F.posexplode("choices").alias("index", "token"))
+            .withColumn("signature", F.xxhash64("signature", "token"))
+            .withColumn("rest", F.slice(rest, F.col("index") + 2, F.array_size(rest)))
+            .drop("choices", "index", "token")
         )
-        chosen = chosen.drop("index", "token")
     return chosen.select("group", "signature", "set")

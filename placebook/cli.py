@@ -91,7 +91,8 @@ def _adopt(spark: SparkSession, options: Options) -> None:
     """Publish a folder of language documents to a store, holding back the damaged ones."""
     store = SnapshotStore(spark, options.store)
     documents = read_document_files(spark, options.documents)
-    refresh.publish_documents(store, documents, options.documents, options.report)
+    run_key = f"adopted {datetime.now(UTC).isoformat()}"
+    refresh.publish_documents(store, documents, run_key, options.report)
 
 
 def _pull(spark: SparkSession, options: Options) -> None:

@@ -115,15 +115,15 @@ def display_names(records: DataFrame) -> DataFrame:
     name = ["language", "city_name"]
     named = records.where(is_known("city_name"))
     namesakes = named.groupBy(*name).agg(F.count("*").alias("namesakes"))
-    qualifiers = F.posexplode(F.array("country", "admin_region")).alias("preference", "qualifier")
+    qualifiers = F.posexplode(F.array("country", "admin_region")).alias("priority", "qualifier")
     unique_qualifiers = (
         named.select(*name, "city_id", qualifiers)
         .where(F.col("qualifier") != "")
-        .groupBy(*name, "preference", "qualifier")
+        .groupBy(*name, "priority", "qualifier")
         .agg(F.count("*").alias("holders"), F.min("city_id").alias("city_id"))
         .where(F.col("holders") == 1)
         .groupBy(*KEY)
-        .agg(F.min_by("qualifier", "preference").alias("qualifier"))
+        .agg(F.min_by("qualifier", "priority").alias("qualifier"))
     )
     display_name = (
         F.when(F.col("namesakes") == 1, F.col("city_name"))
