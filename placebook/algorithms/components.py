@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,32 +9,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
-from placebook.scratch import materialize, materialize_measured
+from placebook.scratch import Workspace, materialize
 
+# A task contracts about this many links at a time, which bounds its memory.
+LINKS_PER_BLOCK = 200_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Every `node` linked to another, with a `group` shared by all that chains of links join.
 
     Each pass ranks the nodes at random, and merges those that pick the same lowest-ranked node
     near them. The graph never grows and loses a constant share of its nodes, so the passes are at
-    worst logarithmic in its size.
+    worst logarithmic in its size. A group is named after one of its nodes.
     """
-    passes = []
-    links, remaining = materialize_measured(_simplified(links))
-    while remaining:
-        leaders = materialize(_leaders(links, seed=len(passes)))
-        passes.append(leaders)
-        for end in ("source", "target"):
-            moved = join_skewed(links, leaders.withColumnRenamed("node", end), [end])
-            links = moved.drop(end).withColumnRenamed("group", end)
-        links, remaining = materialize_measured(_simplified(links))
-
-    groups = passes.pop() if passes else links.toDF("node", "group")
-    for leaders in reversed(passes):
-        groups = join_skewed(leaders, groups.toDF("group", "final"), ["group"], "left").select(
-            "node", F.coalesce("final", "group").alias("group")
-        )
-    return groups
+    with Workspace(links.sparkSession) as work:
+        passes = []
+        links, remaining = work.measured(_simplified(links))
+        while remaining:
+            blocks = links.coalesce(math.ceil(remaining / links_per_block))
+            leaders = work.table(_leaders(blocks, len(passes), links_per_block))
+            passes.append(leaders)
+            contracted, remaining = work.measured(_simplified(_between_leaders(links, leaders)))
+            work.discard(links)
+            links = contracted
+
+        groups = passes.pop() if passes else links.toDF("node", "group")
+        for leaders in reversed(passes):
+            groups = join_skewed(leaders, groups.toDF("group", "final"), ["group"], "left").select(
+                "node", F.coalesce("final", "group").alias("group")
+            )
+        return materialize(groups)
 
 
 def describe_groups(members: DataFrame, *totals: Column) -> DataFrame:
@@ -50,15 +55,33 @@ def _simplified(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-ranked node that it is connected to within some batch of links."""
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        moved = join_skewed(links, leaders.withColumnRenamed("node", end), [end])
+        links = moved.drop(end).withColumnRenamed("group", end)
+    return links
+
+
+def _blocks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= rows:
+            yield pd.concat(gathered)
+            gathered = []
+    if gathered:
+        yield pd.concat(gathered)
+
+
+def _leaders(links: DataFrame, seed: int, links_per_block: int) -> DataFrame:
+    """For each node, the lowest-ranked node that it is connected to within some block of links."""
 
-    def lead_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ends, nodes = pd.factorize(pd.concat([batch.source, batch.target]))
+    def lead_within_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in _blocks(batches, links_per_block):
+            ends, nodes = pd.factorize(pd.concat([block.source, block.target]))
             ends = ends.reshape(2, -1)
             draws = np.empty(len(nodes), "int64")
-            draws[ends] = batch[["source_draw", "target_draw"]].to_numpy().T
+            draws[ends] = block[["source_draw", "target_draw"]].to_numpy().T
             by_rank = np.argsort(draws)
             ends = np.argsort(by_rank)[ends]
 
@@ -76,7 +99,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
     return (
         links.withColumns(draws)
-        .mapInPandas(lead_within_batches, f"node {kind}, draw bigint, group {kind}")
+        .mapInPandas(lead_within_blocks, f"node {kind}, draw bigint, group {kind}")
         .groupBy("node")
         .agg(F.min(F.struct("draw", "group"))["group"].alias("group"))
     )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook.scratch import materialize
+from placebook.session import shuffle_partitions
 
 
 def in_sorted_ranges(frame: DataFrame, *columns: str) -> DataFrame:
     """`frame` in evenly sized partitions that are in order, within and among themselves."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(frame.sparkSession)
     return frame.repartitionByRange(partitions, *columns).sortWithinPartitions(*columns)
 
 

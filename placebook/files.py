@@ -78,9 +78,9 @@ class Files:
         self._system.concat(self._path(target), self._array(self._path, paths))
 
     @contextmanager
-    def staging(self, parent: str) -> Iterator[str]:
-        """A new hidden folder in `parent` for unfinished output. It is removed on exit."""
-        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    def staging(self, parent: str, prefix: str = "_staging") -> Iterator[str]:
+        """A new folder in `parent`, by default hidden from readers, that is removed on exit."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(folder))
         try:
             yield folder

@@ -3,30 +3,20 @@
 A written table cuts lineage, survives the loss of executors, and tells the planner its true size.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from placebook.errors import PlacebookError
 from placebook.files import Files
+from placebook.session import overridden, shared_folder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without the setting."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise PlacebookError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return tempfile.gettempdir()
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @cache
@@ -40,26 +30,66 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into a scratch table and return that table."""
+    """Compute `frame` once into a scratch table that lasts until the program ends."""
     return _write_and_read(frame, scratch_path(frame.sparkSession, "table"))
 
 
 def materialize_measured(frame: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
     """Like `materialize`, with an aggregate taken during the write; by default the row count."""
-    observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    table = materialize(frame.observe(observation, measure.alias("measure")))
-    return table, observation.get["measure"]
+    frame, observation = _observed(frame, measure)
+    return materialize(frame), observation.get["measure"]
+
+
+class Workspace:
+    """Scratch tables that a job needs only while it runs. All are removed on exit.
+
+    A result that has to outlive the workspace must not read from it: pass it to `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._parent = shared_folder(spark)
+        self._files = Files(spark, self._parent)
+        self._removals: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.discard(*self._removals)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute `frame` once and return it as a table."""
+        with ExitStack() as removal:
+            folder = removal.enter_context(self._files.staging(self._parent, prefix="work"))
+            table = _write_and_read(frame, f"{folder}/table")
+            self._removals[table] = removal.pop_all()
+        return table
+
+    def measured(self, frame: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """Like `table`, with an aggregate taken during the write; by default the row count."""
+        frame, observation = _observed(frame, measure)
+        return self.table(frame), observation.get["measure"]
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again."""
+        for table in tables:
+            self._removals.pop(table).close()
 
 
 @contextmanager
 def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is removed on exit. This suits jobs that never end."""
-    parent = shared_folder(frame.sparkSession)
-    with Files(frame.sparkSession, parent).staging(parent) as folder:
-        yield _write_and_read(frame, f"{folder}/table")
+    with Workspace(frame.sparkSession) as work:
+        yield work.table(frame)
+
+
+def _observed(frame: DataFrame, measure: Column | None) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    measure = F.count("*") if measure is None else measure
+    return frame.observe(observation, measure.alias("measure")), observation
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    with overridden(frame.sparkSession, _FREE_SHUFFLES):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,9 +1,20 @@
 """A Spark session with the settings that suit the gazetteer's jobs."""
 
-from collections.abc import Mapping
+import logging
+import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
+from placebook.errors import PlacebookError
+from placebook.files import Files
+
+logger = logging.getLogger(__name__)
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 SETTINGS = {
     # Adaptive execution splits hot join keys and broadcasts a side once it has measured it.
     "spark.sql.adaptive.enabled": "true",
@@ -34,3 +45,45 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.ui.showConsoleProgress": "false",
     }
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as `spark.checkpoint.dir` names it.
+
+    A cluster must name one. A session on one machine that names none is given one.
+    """
+    context = spark.sparkContext
+    is_local = context.master.partition("[")[0] == "local"
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local:
+            raise PlacebookError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="placebook-"))
+        folder = context.getCheckpointDir()
+    elif not is_local:
+        _warn_if_on_local_disk(spark, folder)
+    return folder.rstrip("/")
+
+
+@cache
+def _warn_if_on_local_disk(spark: SparkSession, folder: str) -> None:
+    if Files(spark, folder).scheme == "file":
+        logger.warning("%s must be mounted on every executor: %s", CHECKPOINT_SETTING, folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the actions inside the block with `settings`, and then put the former values back."""
+    former = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if former[name] != settings[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, former[name])

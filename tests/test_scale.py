@@ -12,7 +12,8 @@ from placebook.algorithms.skew import join_skewed, top_per_group
 from placebook.errors import PlacebookError
 from placebook.operators import facts
 from placebook.plans import extraction, results, snapshots, updates
-from placebook.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_table
+from placebook.scratch import materialize, temporary_table
+from placebook.session import CHECKPOINT_SETTING, shared_folder
 from placebook.sinks.tables import read_triples, write_gazetteer, write_triples
 from placebook.summaries import MAX_SUMMARY_ROWS, collect_summary
 from tests.helpers import city, record, records, settings, table
