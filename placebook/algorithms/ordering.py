@@ -9,10 +9,14 @@ from placebook.scratch import materialize
 from placebook.session import shuffle_partitions
 
 
+def in_ranges(frame: DataFrame, *columns: str) -> DataFrame:
+    """`frame` in evenly sized partitions that are in order among themselves."""
+    return frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *columns)
+
+
 def in_sorted_ranges(frame: DataFrame, *columns: str) -> DataFrame:
-    """`frame` in evenly sized partitions that are in order, within and among themselves."""
-    partitions = shuffle_partitions(frame.sparkSession)
-    return frame.repartitionByRange(partitions, *columns).sortWithinPartitions(*columns)
+    """Like `in_ranges`, and each partition is in order too."""
+    return in_ranges(frame, *columns).sortWithinPartitions(*columns)
 
 
 def number_rows(

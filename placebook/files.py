@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +35,10 @@ class Files:
         """Like `qualify`, but percent-encoded for libraries other than Hadoop's."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def resolve(self, path: str) -> str:
+        """Where an existing `path` really lies, behind any mount table."""
+        return self._system.resolvePath(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -43,11 +47,11 @@ class Files:
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The names in `folder` that start with `prefix`; none if the folder does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if name.startswith(prefix))
+        return sorted(name for name, _ in self._entries(folder, prefix))
+
+    def sizes(self, folder: str, prefix: str = "") -> dict[str, int]:
+        """The size in bytes of each file that `names` lists."""
+        return {name: entry.getLen() for name, entry in self._entries(folder, prefix)}
 
     def numbers(self, folder: str, column: str) -> list[int]:
         """The values of `column` for which `folder` has a `column=N` partition, ascending."""
@@ -94,6 +98,12 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def _entries(self, folder: str, prefix: str) -> Iterator[tuple[str, JavaObject]]:
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        for entry in map(entries.__getitem__, range(len(entries))):
+            if (name := entry.getPath().getName()).startswith(prefix):
+                yield name, entry
+
     def _array(self, element_class, elements):
         array = self._gateway.new_array(element_class, len(elements))
         for index, element in enumerate(elements):

@@ -27,6 +27,11 @@ LOOKUP_FIELDS = list(LOOKUP_PASSES.values())
 
 RECORD = ", ".join(f"{field} {kind}" for field, kind in FIELD_TYPES.items())
 
+# A written document has its metadata on the first line, one record per line, and a closing line.
+BEFORE_METADATA = '{"metadata":'
+BEFORE_CITIES = ',"cities":['
+AFTER_CITIES = "]}"
+
 TABLES = {
     "triples": "subject string, predicate string, object string, lang string",
     "dump_lines": "line_no bigint, line string",

@@ -2,6 +2,8 @@
 
 import logging
 import tempfile
+import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
@@ -27,6 +29,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_overriding = threading.Lock()
+_former_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from `spark-submit` or `settings`."""
@@ -77,13 +82,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Run the actions inside the block with `settings`, and then put the former values back."""
-    former = {name: spark.conf.get(name) for name in settings}
-    changed = [name for name in settings if former[name] != settings[name]]
+    """Use `settings` inside the block, and then leave the session as it was.
+
+    Blocks of several threads may overlap: the last one to end puts a setting back.
+    """
+    with _overriding:
+        for name, value in settings.items():
+            _former_values[spark, name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
-        for name in changed:
-            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name in changed:
-            spark.conf.set(name, former[name])
+        with _overriding:
+            for name in settings:
+                if (former := _former_values[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, former)
+                if not _former_values[spark, name]:
+                    del _former_values[spark, name]

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
@@ -103,6 +104,24 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans(spark):
+    """A list that gathers the plan of every DataFrame written during the block."""
+    plans, frame_class = [], type(spark.range(0))
+    write = frame_class.write.fget
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return write(frame)
+
+    with mock.patch.object(frame_class, "write", property(recording)):
+        yield plans
+
+
 def _sortable(value):
     # Adding zero turns -0.0 into 0.0, which it equals.
     return value is None, str(value + 0 if isinstance(value, float) else value)
