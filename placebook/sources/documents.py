@@ -1,36 +1,71 @@
 """Stored JSON language documents, which may be damaged in any way.
 
-Bodies are parsed as VARIANT because a typed JSON schema hides what validation has to see: it reads
-a cut document like an empty one, an absent key like a null, and the number 7 like the text "7".
+Records are parsed as VARIANT because a typed JSON schema hides what validation has to see: it reads
+an absent key like a null, and the number 7 like the text "7". Each record is a value of its own, so
+Spark's limit on the size of a VARIANT does not limit a document.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
-from placebook.functions.evaluation import once
+from placebook.functions.evaluation import let, once
 from placebook.functions.naming import DOCUMENT_SUFFIX, file_name
 from placebook.functions.numbers import finite
-from placebook.schemas import FIELD_TYPES, FIELDS, KEY, REQUIRED_FIELDS, VALUE_FIELDS
+from placebook.functions.text import text_array
+from placebook.schemas import (
+    AFTER_CITIES,
+    BEFORE_CITIES,
+    BEFORE_METADATA,
+    FIELD_TYPES,
+    FIELDS,
+    KEY,
+    REQUIRED_FIELDS,
+    VALUE_FIELDS,
+)
+from placebook.summaries import collect_summary
 
 VALID = "valid"
 
+# What makes Spark's JSON parser keep to the standard.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 # Cast to these, anything but an object is null, and so is an absent key. JSON's own null is not.
-_DOCUMENT = "struct<metadata: struct<total_records: variant>, cities: variant>"
-_RECORDS = f"array<struct<{', '.join(f'{field}: variant' for field in FIELDS)}>>"
+_METADATA = "struct<total_records: variant>"
+_RECORD = f"struct<{', '.join(f'{field}: variant' for field in FIELDS)}>"
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `<language>_cities.json` files of a folder, in the shape of the documents table.
 
-    The folder has one document per language, so the ids only tell the documents apart.
+    A valid file with one record per line, as Placebook writes it, is read by many tasks and gives a
+    small document for each record, with ids in the order of the lines. Any other file is one
+    document, so that a fault anywhere in it counts against all of it.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{DOCUMENT_SUFFIX}")
-    language = F.substring_index(file_name(), DOCUMENT_SUFFIX, 1)
-    return files.select(
-        F.xxhash64(language).alias("document_id"),
-        language.alias("language"),
-        F.col("content").cast("string").alias("body"),
+    only_documents = {"pathGlobFilter": f"*{DOCUMENT_SUFFIX}"}
+    path = F.col("_metadata.file_path").alias("path")
+    language = F.substring_index(file_name(), DOCUMENT_SUFFIX, 1).alias("language")
+    place = F.struct(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    ).alias("document_id")
+
+    lines = spark.read.text(folder, lineSep="\n", **only_documents)
+    lines = lines.select(path, language, place, F.col("value").alias("line"))
+    by_line = _files_with_a_record_per_line(lines)
+
+    single = F.concat(F.lit('{"cities":['), _record_text(), F.lit(AFTER_CITIES)).alias("body")
+    records = lines.where(F.col("path").isin(by_line) & ~_is_head() & ~_is_tail())
+    others = spark.read.format("binaryFile").load(folder, **only_documents)
+    others = others.where(~F.col("_metadata.file_path").isin(by_line))
+    return records.select("document_id", "language", single).union(
+        others.select(place, language, F.col("content").cast("string"))
     )
 
 
@@ -90,35 +125,78 @@ def flat_cities(documents: DataFrame) -> DataFrame:
 
 
 def _inspect(documents: DataFrame) -> DataFrame:
-    # JSON allows a key to repeat, and readers take the last. VARIANT does so only on request.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    # The parser stops after the first value and overlooks whatever follows. So the body is put in
-    # an array before its own hash, and is complete only if the hash is read as the second element.
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
-    parsed = documents.select("document_id", "language", sealed.alias("sealed"), seal.alias("seal"))
-    is_json = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(F.col("seal"))
-    content = F.try_variant_get("sealed", "$[0]", _DOCUMENT)
-
-    document = F.col("document")
-    lacks_cities = document.isNotNull() & document.cities.isNull()
-    cities = F.when(lacks_cities, F.array()).otherwise(document.cities.try_cast(_RECORDS))
+    parsed = documents.withColumn("document", F.coalesce(_plain_content(), _odd_content()))
     bad_records = F.array_size(F.filter("cities", _lacks_required_key)).cast("bigint")
     verdict = (
-        F.when(~is_json, "not_json")
+        F.when(F.col("document").isNull(), "not_json")
         .when(F.col("cities").isNull(), "bad_shape")
         .when(F.col("bad_records") > 0, "missing_key")
         .otherwise(VALID)
     )
     return (
-        parsed.withColumn("document", F.when(is_json, content))
-        .withColumn("cities", cities)
+        parsed.withColumn("cities", F.col("document.cities"))
         .withColumn("bad_records", bad_records)
         .withColumn("verdict", verdict)
     )
 
 
+def _plain_content() -> Column:
+    """The `metadata` and `cities` of a body from one pass, or null if anything about it is odd.
+
+    A key that no body can guess stands before and after it, which shows that it is one whole value.
+    """
+    key = f"key_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{key}":['), "body", F.lit(f',{{"{key}":true}}]}}'))
+    content = f"struct<metadata: variant, cities: array<variant>, {key}: boolean>"
+    options = _STRICT | {"columnNameOfCorruptRecord": "fault"}
+
+    def unwrapped(parsed: Column) -> Column:
+        body, seal = F.get(parsed[key], 0), F.get(parsed[key], 1)
+        is_plain = parsed.fault.isNull() & seal[key] & body.cities.isNotNull()
+        records = F.transform(body.cities, lambda record: record.try_cast(_RECORD))
+        return F.when(is_plain, _content(body.metadata.try_cast(_METADATA), records))
+
+    return let(F.from_json(wrapped, f"{key} array<{content}>, fault string", options), unwrapped)
+
+
+def _odd_content() -> Column:
+    """Like `_plain_content` for any JSON, in several passes. `cities` is null for a wrong shape.
+
+    JSON allows a key to repeat, and readers take the last. A VARIANT does not allow it, so here
+    records are taken apart before their values become VARIANTs.
+    """
+
+    def content(entries: Column) -> Column:
+        metadata, cities = (
+            F.try_element_at(F.filter(entries, lambda entry: entry.key == key), F.lit(-1))
+            for key in ("metadata", "cities")
+        )
+        # The typed parser keeps the last array under a repeated key even if something else follows.
+        texts = F.from_json("body", "cities array<string>", _STRICT).cities
+        parsed = F.transform(texts, lambda text: F.from_json(text, _RECORD))
+        records = F.when(cities.value.startswith("["), parsed)
+        records = records.when(entries.isNotNull() & cities.isNull(), F.array())
+        return _content(F.from_json(metadata.value, _METADATA), records)
+
+    entries = F.map_entries(F.from_json("body", "map<string, string>", _STRICT))
+    return F.when(_is_json(F.col("body")), let(entries, content))
+
+
+def _content(metadata: Column, cities: Column) -> Column:
+    return F.struct(metadata.alias("metadata"), cities.alias("cities"))
+
+
+def _is_json(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value.
+
+    The parser stops after the first value and overlooks whatever follows. So the text is put in an
+    array before its own hash, and is complete only if the hash is read as the second element.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
+
+
 def _lacks_required_key(record: Column) -> Column:
     return F.greatest(*(record[field].isNull() for field in REQUIRED_FIELDS))
 
@@ -130,3 +208,44 @@ def _typed(value: Column, kind: str) -> Column:
         is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
         return F.when(is_number, finite(value.cast(kind)))
     return F.when(json_type == kind.upper(), value.cast(kind))
+
+
+def _is_head() -> Column:
+    return F.col("line").startswith(BEFORE_METADATA) & F.col("line").endswith(BEFORE_CITIES)
+
+
+def _is_tail() -> Column:
+    return F.col("line") == AFTER_CITIES
+
+
+def _record_text() -> Column:
+    line = F.col("line")
+    return F.when(line.endswith(","), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _files_with_a_record_per_line(lines: DataFrame) -> list[str]:
+    """The paths of the files whose lines, each judged alone, add up to a valid document."""
+    line, place = F.col("line"), F.col("document_id")
+    lacking = F.array_except(text_array(REQUIRED_FIELDS), F.json_object_keys(line))
+    is_record = _is_json(_record_text()) & (F.array_size(lacking) == 0)
+    kind = (
+        F.when(_is_tail(), "tail")
+        .when(_is_head() & _is_json(F.concat(line, F.lit(AFTER_CITIES))), "head")
+        .when(is_record, F.when(line.endswith(","), "continued").otherwise("final"))
+        .otherwise("other")
+    )
+    stretch = F.struct(F.min(place).alias("first"), F.max(place).alias("last"))
+    files = (
+        lines.groupBy("path", kind.alias("kind"))
+        .agg(stretch.alias("stretch"))
+        .groupBy("path")
+        .pivot("kind", ["head", "continued", "final", "tail", "other"])
+        .agg(F.first("stretch"))
+    )
+    sound = (
+        files.where("other IS NULL")
+        .where("head.first = head.last AND final.first = final.last AND tail.first = tail.last")
+        .where("head.last < final.first AND final.last < tail.first")
+        .where("continued IS NULL OR head.last < continued.first AND continued.last < final.first")
+    )
+    return [row.path for row in collect_summary(sound.select("path"))]

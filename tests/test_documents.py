@@ -2,14 +2,33 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from placebook.jobs.refresh import publish_from_documents
 from placebook.plans import documents as plans
+from placebook.plans.inputs import RUN_START
 from placebook.plans.updates import refresh_from_documents
+from placebook.sinks.documents import write_language_documents
 from placebook.sinks.tables import FLAT_FORMATS
-from placebook.sources.documents import check_documents, document_records, with_language_verdict
+from placebook.sources.documents import (
+    check_documents,
+    document_records,
+    flat_cities,
+    read_document_files,
+    with_language_verdict,
+)
 from placebook.store import SnapshotStore
 from tests import brute_force
-from tests.helpers import assert_same_rows, record, records, rows_of, stored_rows, table, tuples_of
+from tests.helpers import (
+    assert_same_rows,
+    record,
+    records,
+    rows_of,
+    settings,
+    stored_rows,
+    table,
+    tuples_of,
+)
 
 REQUIRED = '"city_id": "Q1", "city_name": "A", "language": "en", "latitude": 1, "longitude": 2'
 
@@ -26,6 +45,8 @@ VERDICTS = {
         "{'cities': []}",
         '{"a": NaN}',
         '{"cities": [],}',
+        '{"a": "\t"}',
+        '{"a": "\\q"}',
     ],
     "bad_shape": [
         "null",
@@ -35,6 +56,7 @@ VERDICTS = {
         '{"cities": null}',
         '{"cities": {}}',
         '{"cities": "[]"}',
+        '{"cities": [], "cities": 1}',
     ],
     "missing_key": [
         '{"cities": [null, 1, [], {}]}',
@@ -121,3 +143,47 @@ def test_a_language_with_damaged_history_is_held_back(spark, tmp_path):
     assert published == ["en", "fr"]
     assert tuples_of(store.latest(), "language", "country_code") == {("en", "AA"), ("fr", None)}
     assert tuples_of(spark.read.parquet(report), "document_id", "language") == {(3, "de")}
+
+
+def test_a_document_may_be_larger_than_any_variant(spark):
+    city = json.dumps(record("Q1", city_name="x" * 10_000))
+    body = F.concat(F.lit('{"cities": ['), F.repeat(F.lit(f"{city},"), "id"), F.lit(f"{city}]}}"))
+    counts = spark.range(14_999, 15_000).select(F.col("id").cast("int"))
+    documents = counts.withColumns({"document_id": F.lit(1), "language": F.lit("en"), "body": body})
+    assert tuples_of(check_documents(documents), "verdict", "record_count") == {("valid", 15_000)}
+    assert document_records(documents).count() == 15_000
+
+
+def test_reading_documents_leaves_the_session_settings_as_they_were(spark):
+    own = spark.newSession()
+    before = own.conf.getAll
+    documents = table(own, "city_documents", as_documents(VERDICTS["valid"]))
+    assert tuples_of(check_documents(documents).select("verdict").distinct()) == {("valid",)}
+    assert own.conf.getAll == before
+
+
+def test_written_files_are_read_in_splits_unless_they_are_damaged(spark, tmp_path):
+    cities = [record(f"Q{number:03}", population=number) for number in range(300)]
+    write_language_documents(records(spark, *cities), str(tmp_path), RUN_START)
+    text = (tmp_path / "en_cities.json").read_text()
+    bodies = {
+        "en": text,
+        "repeated": text.replace("Q299", "Q000"),
+        "indented": json.dumps(json.loads(text), indent=2),
+        "cut": text.removesuffix("]}\n"),
+        "twice": text + text,
+        "joined": text.replace("7},\n", "7}\n", 1),
+        "trailing": text.replace("}\n]}", "},\n]}"),
+        "lacking": text.replace('"city_id":"Q150",', ""),
+    }
+    for language, body in bodies.items():
+        (tmp_path / f"{language}_cities.json").write_text(body)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        documents = read_document_files(spark, str(tmp_path))
+        counts = dict(tuples_of(documents.groupBy("language").count()))
+        found = rows_of(flat_cities(documents))
+    assert counts == dict.fromkeys(bodies, 1) | {"en": 300, "repeated": 300}
+    whole = [as_documents([body], language)[0] for language, body in bodies.items()]
+    whole = [document | {"document_id": number} for number, document in enumerate(whole)]
+    assert_same_rows(found, brute_force.flat_cities(whole))
