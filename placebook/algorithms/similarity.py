@@ -2,8 +2,10 @@
 
 This is prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008). With each set sorted rarest trigram
 first, two similar sets must share some of their first few. A single trigram stops being selective
-once there are many more texts than trigrams, so texts of ordinary length meet only if they share
-three of their first few.
+once there are many more texts than trigrams, so texts meet only if they share three of their first
+few. To keep the choices of three in proportion to a text's length, trigrams are hashed into classes
+and combined only within one: of 2c + 1 shared trigrams in c classes, three are in the same class
+(Wang, Xiao, Qin, Wang, Zhang and Ishikawa, SIGMOD 2016).
 """
 
 from fractions import Fraction
@@ -19,8 +21,7 @@ from placebook.scratch import materialize
 
 _SIGNATURE_WIDTH = 3
 
-# Larger sets would have too many combinations of three, and meet on single trigrams instead.
-_MAX_COMBINED_SIZE = 40
+_TRIGRAMS_PER_CLASS = 40
 
 
 def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -28,6 +29,8 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
     `texts` has `group` and `text`. The result has `group`, `text_a`, `text_b` and `similarity`.
     """
+    if threshold <= Fraction(1, 2):
+        raise ValueError("the threshold must be above one half")
     numbered = materialize(
         texts.where(F.length("text") >= 3)
         .select("group", "text")
@@ -72,17 +75,18 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def share_of_size(share: Fraction) -> Column:
         return floor_divide(size * share.numerator, F.lit(share.denominator))
 
-    def width(smaller_size: Column) -> Column:
-        combined = F.least(smaller_size, F.lit(_SIGNATURE_WIDTH))
-        return F.when(smaller_size <= _MAX_COMBINED_SIZE, combined).otherwise(1)
+    def scheme(smaller_size: Column) -> Column:
+        width = F.least(smaller_size, F.lit(_SIGNATURE_WIDTH))
+        doublings = F.greatest(F.ceil(F.log2(smaller_size / _TRIGRAMS_PER_CLASS)), F.lit(0))
+        return F.struct(width.alias("width"), F.pow(2, doublings).cast("int").alias("classes"))
 
     # How many trigrams of a set can be missing from its partner, if that is larger or smaller.
     slack_as_small = share_of_size((1 - threshold) / (1 + threshold))
     slack_as_large = share_of_size(1 - threshold)
-    partner_widths = F.array_distinct(F.transform(F.sequence(size - slack_as_large, size), width))
+    partner_schemes = F.array_distinct(F.transform(F.sequence(size - slack_as_large, size), scheme))
 
-    small = _signatures(sets.withColumn("width", width(size)), slack_as_small)
-    large = _signatures(sets.withColumn("width", F.explode(partner_widths)), slack_as_large)
+    small = _signatures(sets.select("*", F.inline(F.array(scheme(size)))), slack_as_small)
+    large = _signatures(sets.select("*", F.inline(partner_schemes)), slack_as_large)
     meetings = join_skewed(
         large.withColumnRenamed("set", "large"),
         small.withColumnRenamed("set", "small"),
@@ -99,13 +103,19 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, slack: Column) -> DataFrame:
-    """A hash of every choice of `width` trigrams among the first `slack + width` of each set."""
+    """A hash of every choice of `width` trigrams of one class among the first few of each set."""
+    classes = F.col("classes")
+    first_few = F.slice("tokens", 1, (slack + classes * (F.col("width") - 1) + 1).cast("int"))
+
+    def of_class(number: Column) -> Column:
+        return F.filter(first_few, lambda token: F.pmod(F.hash(token), classes) == number)
+
     chosen = sets.select(
         "group",
         F.struct("size", "id").alias("set"),
         "width",
-        F.slice("tokens", 1, (slack + F.col("width")).cast("int")).alias("rest"),
-        F.lit(0).cast("bigint").alias("signature"),
+        F.explode(F.transform(F.sequence(F.lit(0), classes - 1), of_class)).alias("rest"),
+        classes.cast("bigint").alias("signature"),
     )
     width, rest = F.col("width"), F.col("rest")
     for count in range(_SIGNATURE_WIDTH):

@@ -1,42 +1,47 @@
 """Searches along directed links, given as `source` and `target`. Chains may branch and loop.
 
 A search that moved one link per Spark job would need as many jobs as the longest chain has links.
-These searches double their stride instead, so a chain of a thousand links takes ten steps.
+These searches add walks of twice the length in each step, so a chain of a thousand links takes ten.
+Walks are not joined at a hub, where many end and many start, because that would multiply them. A
+search crosses a hub in a step of its own, while the walks in the rest of the graph keep doubling.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
-from placebook.scratch import materialize_measured
+from placebook.scratch import Workspace, materialize
 
-# The stride doubles only if that joins few rows, either for the size of the graph or outright. In
-# a tree it always does. Around a hub with many links in and out, the stride stays as it is.
-_MAX_WALKS_PER_LINK = 4
-_FEW_WALKS = 4_000_000
+# A node is a hub if joining the walks that meet there would give this many times as many.
+_MAX_GROWTH = 4
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every `node` that each `origin` reaches, with the fewest `hops` it needs.
 
     `starts` has `origin` and `node`: where an origin stands after no hops, in one or many places.
+    Each step stores only its rim: the nodes that it reaches first, or by fewer hops than before.
     """
-    reached = starts.select("origin", "node", F.lit(0).alias("hops"))
-    horizon = 0
-    for stride, walks in _strides(links):
-        # Everything within `horizon` hops is known, so only its rim can lead to anything new.
-        rim = reached.where(F.col("hops") > horizon - stride)
-        farther = _follow(rim, walks).withColumn("hops", F.col("hops") + stride)
-        nearest = reached.unionByName(farther).groupBy("origin", "node")
-        reached, farthest = materialize_measured(
-            nearest.agg(F.min("hops").alias("hops")), F.max("hops")
-        )
-        horizon += stride
-        if farthest != horizon:
-            break
-    return reached
+    hops = F.min("hops").alias("hops")
+    with Workspace(links.sparkSession) as work:
+        reached = rim = work.table(starts.select("origin", "node", F.lit(0).alias("hops")))
+        for longest, shorter in _walks(links, work):
+            farther = _follow(reached, longest).unionByName(_follow(rim, shorter))
+            offers = farther.selectExpr("origin", "node", "hops + length AS hops")
+            rim, count = work.measured(
+                reached.withColumnRenamed("hops", "known")
+                .unionByName(offers, allowMissingColumns=True)
+                .groupBy("origin", "node")
+                .agg(hops, F.min("known").alias("known"))
+                .where("known IS NULL OR hops < known")
+                .drop("known")
+            )
+            if not count:
+                return materialize(reached.groupBy("origin", "node").agg(hops))
+            reached = reached.union(rim)
 
 
 def loop_members(links: DataFrame) -> DataFrame:
@@ -47,83 +52,113 @@ def loop_members(links: DataFrame) -> DataFrame:
     each pass settles some groups and cuts the rest of the graph into smaller pieces.
     """
     members = links.select(F.col("source").alias("node"), F.col("target").alias("group")).limit(0)
-    links, undecided = materialize_measured(_without_loose_ends(links))
-    while undecided:
-        ends = _lowest_ranks(links)
-        inner = join_skewed(
-            join_skewed(links, ends.withColumnRenamed("node", "source"), ["source"]),
-            ends.withColumnRenamed("node", "target"),
-            ["target", "ahead", "behind"],
-        )
-        is_settled = F.col("ahead") == F.col("behind")
-        inner, undecided = materialize_measured(inner, F.count_if(~is_settled))
-        members = members.union(inner.where(is_settled).select("source", "ahead.node"))
-        links = inner.where(~is_settled).select("source", "target")
-    return members.distinct()
+    with Workspace(links.sparkSession) as work:
+        links, undecided = _without_loose_ends(links, work)
+        while undecided:
+            with Workspace(links.sparkSession) as steps:
+                ends = _lowest_ranks(links, steps)
+                inner = join_skewed(
+                    join_skewed(links, ends.withColumnRenamed("node", "source"), ["source"]),
+                    ends.withColumnRenamed("node", "target"),
+                    ["target", "ahead", "behind"],
+                )
+                is_settled = F.col("ahead") == F.col("behind")
+                inner, undecided = work.measured(inner, F.count_if(~is_settled))
+            members = members.union(inner.where(is_settled).select("source", "ahead.node"))
+            links = inner.where(~is_settled).select("source", "target")
+        return materialize(members.distinct())
 
 
 def reverse_links(links: DataFrame) -> DataFrame:
-    return links.select("target", "source").toDF("source", "target")
-
-
-def _strides(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Strides without end, each with the pairs of nodes joined by a walk of exactly that length."""
-    walks, count = materialize_measured(links.select("source", "target").distinct())
-    budget = max(_MAX_WALKS_PER_LINK * count, _FEW_WALKS)
-    stride = 1
-    yield stride, walks
-    while count**2 <= budget or _continuations(walks) <= budget:
-        doubled = _follow(walks.toDF("origin", "node"), walks).select("origin", "node")
-        walks, count = materialize_measured(doubled.toDF("source", "target").distinct())
-        stride *= 2
-        yield stride, walks
+    return links.withColumns({"source": F.col("target"), "target": F.col("source")})
+
+
+def _walks(links: DataFrame, work: Workspace) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Without end, the walks of `length` 1, 2, 4 and so on, each with all the shorter ones."""
+    longest, count = work.measured(_single_steps(links).distinct())
+    levels = [longest.limit(0)]
+    while count:
+        yield longest, reduce(DataFrame.union, levels)
+        levels.append(longest)
+        doubled = _joined(longest, _hubs(longest))
+        # A walk is no shortest path if it returns to its start, or is too long for the walks left.
+        is_useful = (F.col("source") != F.col("target")) & (F.col("length") < 2 * count)
+        longest, count = work.measured(doubled.where(is_useful).distinct())
     while True:
-        yield stride, walks
+        yield levels[0], reduce(DataFrame.union, levels)
+
+
+def _single_steps(links: DataFrame) -> DataFrame:
+    return links.select("source", "target", F.lit(1).alias("length"))
 
 
-def _continuations(walks: DataFrame) -> float:
-    """How many rows joining each walk to those that start where it ends would give."""
+def _degrees(walks: DataFrame) -> DataFrame:
+    """How many walks are `arriving` at and `leaving` each `node`."""
     ends = walks.select(F.posexplode(F.array("source", "target")).alias("is_end", "node"))
-    pairs = F.sum("is_end").cast("double") * F.sum(1 - F.col("is_end"))
-    return ends.groupBy("node").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    return ends.groupBy("node").agg(
+        F.sum("is_end").alias("arriving"), F.sum(1 - F.col("is_end")).alias("leaving")
+    )
+
+
+def _hubs(walks: DataFrame) -> DataFrame:
+    arriving, leaving = F.col("arriving").cast("double"), F.col("leaving")
+    is_hub = arriving * leaving > _MAX_GROWTH * (arriving + leaving)
+    return _degrees(walks).where(is_hub).select("node")
+
+
+def _joined(walks: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each walk that does not end at a hub, continued by each walk that starts where it ends."""
+    firsts = join_skewed(walks.toDF("source", "node", "before"), hubs, ["node"], "left_anti")
+    joined = _follow(firsts, walks)
+    return joined.selectExpr("source", "node AS target", "before + length AS length")
 
 
 def _follow(rows: DataFrame, walks: DataFrame) -> DataFrame:
-    """Move each row's `node` along every walk that starts there."""
-    onward = walks.select(F.col("source").alias("node"), "target")
+    """Move each row's `node` along every walk that starts there, and add the walk's `length`."""
+    onward = walks.withColumnRenamed("source", "node")
     return join_skewed(rows, onward, ["node"]).drop("node").withColumnRenamed("target", "node")
 
 
-def _without_loose_ends(links: DataFrame) -> DataFrame:
-    """Cheaply drop most links that lie on no loop: only nodes on one have long walks in and out."""
-    previous_count = None
-    for _, walks in _strides(_between(links, _passed_through(links))):
-        nodes, count = materialize_measured(_passed_through(walks))
-        if count in (0, previous_count):
-            break
-        previous_count = count
-    return _between(links, nodes).distinct()
+def _without_loose_ends(links: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
+    """Cheaply drop most links that lie on no loop, and count the rest.
+
+    Only a node on a loop has walks in and out that are as long as one likes or else meet a hub.
+    """
+    with Workspace(links.sparkSession) as steps:
+        walks = steps.table(_single_steps(_between(links, _passed_through(links))).distinct())
+        previous_count = None
+        while True:
+            nodes, count = steps.measured(_passed_through(walks))
+            if count in (0, previous_count):
+                return work.measured(_between(links, nodes).distinct())
+            hubs = _hubs(walks)
+            at_hubs = (_ending_in(walks, end, hubs) for end in ("source", "target"))
+            longer = _single_steps(reduce(DataFrame.unionByName, at_hubs, _joined(walks, hubs)))
+            longer = steps.table(longer.distinct())
+            steps.discard(walks, nodes)
+            walks, previous_count = longer, count
 
 
 def _passed_through(walks: DataFrame) -> DataFrame:
-    ends = walks.select(F.posexplode(F.array("source", "target")).alias("is_end", "node"))
-    roles = ends.groupBy("node").agg((F.min("is_end") < F.max("is_end")).alias("has_both"))
-    return roles.where("has_both").select("node")
+    return _degrees(walks).where("arriving > 0 AND leaving > 0").select("node")
 
 
 def _between(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        links = join_skewed(links, nodes.toDF(end), [end], "left_semi")
-    return links.select("source", "target")
+    return _ending_in(_ending_in(links, "source", nodes), "target", nodes)
+
+
+def _ending_in(links: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
+    return join_skewed(links, nodes.toDF(end), [end], "left_semi").select(*links.columns)
 
 
-def _lowest_ranks(links: DataFrame) -> DataFrame:
+def _lowest_ranks(links: DataFrame, work: Workspace) -> DataFrame:
     """For each node, the lowest rank that it reaches (`ahead`) and that reaches it (`behind`)."""
     rank = F.struct(F.xxhash64("node").alias("draw"), "node")
     ranks = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     ranks = ranks.withColumns({"ahead": rank, "behind": rank})
-    both = F.struct("ahead", "behind")
-    for _, walks in _strides(links):
+    both, stored = F.struct("ahead", "behind"), []
+    for longest, shorter in _walks(links, work):
+        walks = longest.union(shorter).drop("length")
         downstream = _follow(ranks.select("node", "behind"), walks)
         upstream = _follow(ranks.select("node", "ahead"), reverse_links(walks))
         offers = (
@@ -134,7 +169,8 @@ def _lowest_ranks(links: DataFrame) -> DataFrame:
         lowest = offers.groupBy("node").agg(
             *(F.min(name).alias(name) for name in ("ahead", "behind", "before"))
         )
-        ranks, changed = materialize_measured(lowest, F.count_if(both != F.col("before")))
+        ranks, changed = work.measured(lowest, F.count_if(both != F.col("before")))
+        work.discard(*stored)
+        stored = [ranks]
         if not changed:
-            break
-    return ranks.drop("before")
+            return ranks.drop("before")

@@ -1,20 +1,21 @@
 import itertools
 import math
 import random
+import string
 from collections import defaultdict
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from placebook.algorithms import traversal
+from placebook.algorithms import similarity, traversal
 from placebook.algorithms.components import connected_components
 from placebook.algorithms.ordering import number_rows
 from placebook.algorithms.similarity import similar_texts
 from placebook.algorithms.spatial import nearest_sites, proximity_links
 from placebook.functions.geo import unit_vector
 from tests import brute_force
-from tests.helpers import rows_of, settings, table, tuples_of
+from tests.helpers import rows_of, settings, table, tuples_of, written_plans
 
 
 def chain(prefix, length):
@@ -47,15 +48,15 @@ GRAPHS = {
     ],
     "tangled": [*tangle("a", 60, 75), *tangle("b", 12, 60), ("a0", "b0")],
     "hub": [*hub("a", 300), *chain("b", 5), ("a7", "b0")],
+    # The way through the hubs has fewer links than the one around them, but takes more steps.
+    "detour": [
+        *chain("a", 24),
+        *(link for name in "pqrstu" for link in hub(name, 20)),
+        *itertools.pairwise(["a0", "p0", "q0", "r0", "s0", "t0", "u0", "a15"]),
+    ],
 }
 
 
-@pytest.fixture(autouse=True)
-def strict_stride_budget(monkeypatch):
-    """Treat small graphs like large ones, so that the hub and the tangle keep a short stride."""
-    monkeypatch.setattr(traversal, "_FEW_WALKS", 0)
-
-
 def link_table(spark, links):
     return table(spark, "source string, target string", links)
 
@@ -80,6 +81,15 @@ def test_reachable_finds_the_fewest_hops(spark, name):
     assert tuples_of(reached, "origin", "node", "hops") == expected
 
 
+def test_an_unrelated_hub_does_not_slow_a_search_along_a_chain(spark):
+    starts, steps = table(spark, "origin string, node string", [("a0", "a0")]), []
+    for links in (chain("a", 40), chain("a", 40) + hub("z", 2100)):
+        with written_plans(spark) as plans:
+            assert traversal.reachable(starts, link_table(spark, links)).count() == 41
+        steps.append(len(plans))
+    assert steps[0] == steps[1] < 20
+
+
 @pytest.mark.parametrize("name", GRAPHS)
 def test_loop_members_are_the_nodes_that_reach_each_other(spark, name):
     links = GRAPHS[name]
@@ -97,7 +107,7 @@ def test_connected_components(spark, name):
     links = GRAPHS[name] + tangle("z", 300, len(GRAPHS[name]) // 4)
     # Small batches keep any one task from seeing a whole component.
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        found = connected_components(link_table(spark, links))
+        found = connected_components(link_table(spark, links), links_per_block=20)
     assert groups_of(found) == brute_force.components(links)
 
 
@@ -179,6 +189,16 @@ def test_similar_texts_finds_every_pair(spark, threshold):
     assert tuples_of(found) == expected
 
 
+@pytest.mark.parametrize("length", [42, 43, 300])
+def test_unrelated_texts_of_any_length_rarely_meet(spark, length):
+    chance = random.Random(length)
+    letters = string.ascii_lowercase
+    rows = [("x", "".join(chance.choices(letters, k=length)), n) for n in range(1500)]
+    sets = similarity._rarest_first(table(spark, "group string, text string, id bigint", rows))
+    pairs = len(rows) * (len(rows) - 1) / 2
+    assert similarity._candidates(sets, Fraction(4, 5)).count() < pairs * (length / 600) ** 3
+
+
 def test_rows_are_numbered_across_tasks(spark):
     keys = range(5000)
     rows = table(spark, "is_rare boolean, key int", [(key % 100 == 0, key) for key in keys[::-1]])
