@@ -57,7 +57,7 @@ def score_places(triples: DataFrame) -> DataFrame:
     scored = places.where(~has_role(TRAIN)).withColumn("score", score)
 
     if _has_both_kinds(test_share):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
         area = evaluator.evaluate(scored.where(has_role(TEST)))
         logger.info("area under the ROC curve on the held-out entities: %.3f", area)
     return scored.select("entity_id", "role", "is_city", "score")

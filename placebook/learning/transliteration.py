@@ -6,91 +6,66 @@
 3. Spark counts the spellings. A letter's commonest one becomes its rule, with exceptions for
    neighbouring letters that clearly call for another, as "sh" does in Russian.
 
-The model has a fixed number of entries per language, so it can be sent to every task.
+The model is a table that is never cut short or collected. Applying it is a join.
 """
 
 import logging
-import sys
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
-from placebook.algorithms.skew import top_per_group
-from placebook.functions.text import search_form, text_array
+from placebook.algorithms.skew import join_skewed
+from placebook.functions.text import non_empty, search_form, text_array
+from placebook.learning import alignment
 from placebook.learning.holdout import TEST, has_role, is_held_out, role
 from placebook.operators import facts
-from placebook.scratch import materialize
+from placebook.scratch import Workspace, materialize
+from placebook.summaries import languages_of
 
 logger = logging.getLogger(__name__)
 
-# The helpers below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The alignment travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(alignment)
 
 # Stands for the start and the end of a name. The end is "spelt" by a language's usual ending.
 _EDGE = "\0"
 
-_MODEL_ENTRIES_PER_LANGUAGE = 20_000
-
-# How many places a letter may stand away from where the lengths of the two names would put it.
-_DRIFT = 3
-
-# What an alignment pays for a letter that is skipped or spelt by several, and for unseen pairs.
-_UNEVEN_COST = 1.0
-_UNSEEN_COST = 8.0
-
-# How many partial alignments are followed, and how far behind the best they may fall.
-_BEAM_WIDTH = 4
-_BEAM_MARGIN = 3.0
+# A task aligns about this many pairs of one language at a time.
+_PAIRS_PER_LANE = 100_000
 
 # An exception to a letter's rule needs this many examples, and this share of its context's.
 _EXCEPTION_VOTES = 5
 _EXCEPTION_SHARE = 0.8
 
 
-def transliterate_names(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
+def transliterate_names(triples: DataFrame, languages: Sequence[str], drift: int = 3) -> DataFrame:
     """Propose a name for each city and language in which it has none, or in which it is held out.
 
-    A language without any city to learn from gets no proposals. How close the proposals come on
-    the held-out cities is logged.
+    Two letters count as near each other in step 1 if they stand within `drift` places of where the
+    lengths of the names would put them. A language without any city to learn from gets no
+    proposals. Such languages are logged, and so is the accuracy on the held-out cities.
     """
     cities = materialize(_named_cities(triples, languages))
     pairs = cities.where(~is_held_out("city_id")).select(
-        search_form("english_name").alias("english"), F.explode("names").alias("language", "name")
+        "city_id",
+        search_form("english_name").alias("english"),
+        F.explode("names").alias("language", "name"),
     )
     pairs = pairs.withColumn("name", search_form("name"))
-    broadcast = triples.sparkSession.sparkContext.broadcast
-    spellings = _as_model(_spelling_rules(pairs, broadcast(_as_model(_letter_costs(pairs)))))
-    rules = broadcast({language: _with_capitals(found) for language, found in spellings.items()})
-
-    @F.pandas_udf("string")
-    def spell(language: pd.Series, name: pd.Series) -> pd.Series:
-        contexts = {text: _contexts(text) for text in name.unique()}
-        arguments = name, map(contexts.get, name), map(rules.value.get, language)
-        return pd.Series(list(map(_spell, *arguments)))
-
-    learnt = text_array([language for language in languages if language in spellings])
-    wanted = F.when(is_held_out("city_id"), learnt).otherwise(
-        F.array_except(learnt, F.map_keys("names"))
-    )
-    proposals = (
-        cities.withColumn("language", F.explode(wanted))
-        .withColumn("known_name", F.col("names")[F.col("language")])
-        .select(
-            "language",
-            "city_id",
-            role("city_id", "known_name").alias("role"),
-            "english_name",
-            "known_name",
-            spell("language", "english_name").alias("proposed_name"),
-        )
-    )
-    _report_accuracy(proposals.where(has_role(TEST)))
-    return proposals
+    with Workspace(triples.sparkSession) as work:
+        tallies = work.table(_spelling_tallies(pairs, work.table(_letter_costs(pairs, drift))))
+        rules = materialize(_spelling_rules(tallies))
+
+    learnt = languages_of(rules)
+    if unlearnt := set(languages) - {*learnt, terms.FALLBACK_LANGUAGE}:
+        logger.warning("no names to learn from in: %s", ", ".join(sorted(unlearnt)))
+    tested = _proposals(cities.where(is_held_out("city_id")), rules, learnt).where(has_role(TEST))
+    _report_accuracy(tested)
+    return _proposals(cities, rules, learnt)
 
 
 def _named_cities(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
@@ -108,7 +83,7 @@ def _named_cities(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
     )
 
 
-def _letter_costs(pairs: DataFrame) -> DataFrame:
+def _letter_costs(pairs: DataFrame, drift: int) -> DataFrame:
     """Aligning two letters is cheap if they stand near each other more often than by chance."""
     letters = pairs.select(
         "language",
@@ -117,8 +92,8 @@ def _letter_costs(pairs: DataFrame) -> DataFrame:
         "name",
     )
     centre = (F.col("index") * F.col("stretch")).cast("int")
-    first = F.greatest(centre - _DRIFT, F.lit(0))
-    near = F.slice("letters", first + 1, centre + _DRIFT + 1 - first)
+    first = F.greatest(centre - drift, F.lit(0))
+    near = F.slice("letters", first + 1, centre + drift + 1 - first)
 
     def over(aggregate: Column, *letter: str) -> Column:
         return aggregate.over(Window.partitionBy("language", *letter))
@@ -133,27 +108,47 @@ def _letter_costs(pairs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
         .withColumn("excess", F.col("votes") - by_chance)
         .where(excess > 0)
-        .withColumn("value", F.least(cost, F.lit(_UNSEEN_COST)))
-        .withColumn("key", F.concat("own", "foreign"))
+        .withColumn("cost", F.least(cost, F.lit(alignment.UNSEEN_COST)))
+        .select("language", F.concat("own", "foreign").alias("letters"), "cost")
     )
 
 
-def _spelling_rules(pairs: DataFrame, costs: Broadcast) -> DataFrame:
-    """The spelling of each letter, and of each run of three whose middle letter is an exception."""
+def _contexts(name: Column | str) -> Column:
+    """Each letter of a name, and its end, between its two neighbours."""
+    padded = F.concat(F.lit(_EDGE), name, F.lit(_EDGE * 2))
+    return F.regexp_extract_all(padded, F.lit(r"(?s)(?=(.{3}))."), 1)
+
 
-    @F.pandas_udf("array<string>")
-    def align(language: pd.Series, english: pd.Series, name: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_align, english, name, map(costs.value.get, language))))
+def _spelling_tallies(pairs: DataFrame, costs: DataFrame) -> DataFrame:
+    """How often the middle letter of each `key` of three is aligned with each run, as `value`.
+
+    A language's pairs are hashed into lanes of bounded size, and each lane gets all its costs.
+    """
 
-    padded = F.concat(F.lit(_EDGE), "english", F.lit(_EDGE * 2))
-    contexts = F.regexp_extract_all(padded, F.lit(r"(?s)(?=(.{3}))."), 1)
-    spellings = align("language", "english", "name")
-    tallies = materialize(
-        pairs.select("language", F.inline(F.arrays_zip(contexts, spellings)).alias("key", "value"))
+    def align(pairs: pd.DataFrame, costs: pd.DataFrame) -> pd.DataFrame:
+        sources = [english + _EDGE for english in pairs["english"]]
+        runs = alignment.align(sources, [*pairs["name"]], costs.set_index("letters")["cost"])
+        return pairs[["language", "english"]].assign(runs=pd.Series(runs, dtype=object))
+
+    sizes = pairs.groupBy("language").agg(F.ceil(F.count("*") / _PAIRS_PER_LANE).alias("lanes"))
+    lanes = F.broadcast(materialize(sizes))
+    own_lane = F.pmod(F.xxhash64("city_id"), F.col("lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    pairs = pairs.join(lanes, "language").withColumn("lane", own_lane).drop("lanes")
+    costs = costs.join(lanes, "language").withColumn("lane", every_lane).drop("lanes")
+    spelt = F.inline(F.arrays_zip(_contexts("english"), "runs")).alias("key", "value")
+    return (
+        pairs.groupBy("language", "lane")
+        .cogroup(costs.groupBy("language", "lane"))
+        .applyInPandas(align, "language string, english string, runs array<string>")
+        .select("language", spelt)
         .groupBy("language", "key", "value")
         .agg(F.count("*").alias("votes"))
     )
 
+
+def _spelling_rules(tallies: DataFrame) -> DataFrame:
+    """The spelling of each letter, and of each run of three whose middle letter is an exception."""
     letter = F.substring("key", 2, 1)
     by_letter = _winners(tallies.withColumn("key", letter))
     usual = by_letter.select("language", F.col("key").alias("letter"), "value")
@@ -163,7 +158,7 @@ def _spelling_rules(pairs: DataFrame, costs: Broadcast) -> DataFrame:
         .withColumn("letter", letter)
         .join(usual, usual.columns, "left_anti")
     )
-    return by_letter.unionByName(exceptions.drop("letter"))
+    return by_letter.unionByName(exceptions.drop("letter")).select("language", "key", "value")
 
 
 def _winners(tallies: DataFrame) -> DataFrame:
@@ -177,59 +172,55 @@ def _winners(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _as_model(entries: DataFrame) -> dict[str, dict]:
-    """The best-attested `key` and `value` entries of each language, as nested dictionaries."""
-    order = [F.desc("votes"), F.asc("key")]
-    kept = top_per_group(entries, ["language"], order, _MODEL_ENTRIES_PER_LANGUAGE)
-    model = defaultdict(dict)
-    for language, key, value in kept.select("language", "key", "value").collect():
-        model[language][key] = value
-    return dict(model)
-
-
-def _align(english: str, name: str, costs: Mapping[str, float]) -> list[str]:
-    """Cut `name` into one run per letter of `english` and one for its end, by a beam search."""
-    source, end = english + _EDGE, len(english)
-    beam = [(0.0, -1, None)]
-    for letter in name:
-        reached = {}
-        for path in beam:
-            total, last, _ = path
-            for place in range(max(last, 0), min(last + _DRIFT, end) + 1):
-                uneven = _UNEVEN_COST * abs(place - last - 1) if last < end else 0
-                cost = total + uneven + costs.get(source[place] + letter, _UNSEEN_COST)
-                if place not in reached or cost < reached[place][0]:
-                    reached[place] = cost, place, path
-        ranked = sorted(reached.values())[:_BEAM_WIDTH]
-        beam = [path for path in ranked if path[0] <= ranked[0][0] + _BEAM_MARGIN]
-
-    runs = [""] * len(source)
-    path = min(beam, key=lambda path: path[0] + _UNEVEN_COST * max(end - 1 - path[1], 0))
-    for letter in reversed(name):
-        _, place, path = path
-        runs[place] = letter + runs[place]
-    return runs
-
-
-def _with_capitals(rules: Mapping[str, str]) -> dict[str, str]:
-    """The rules, and for each one a twin that spells a capital letter with a capital."""
-    twins = {}
-    for key, run in rules.items():
-        middle = len(key) // 2
-        twins[key[:middle] + key[middle].upper() + key[middle + 1 :]] = run.capitalize()
-    return {_EDGE: "", **twins, **rules}
-
-
-def _contexts(name: str) -> list[str]:
-    """Each letter, and the end, between its neighbours."""
-    lower = [_EDGE, *(letter.lower()[0] for letter in name), _EDGE, _EDGE]
-    return list(map("".join, zip(lower, name + _EDGE, lower[2:])))
-
-
-def _spell(name: str, contexts: Sequence[str], rules: Mapping[str, str]) -> str:
-    """Apply one language's rules. A letter without any stays as it is."""
-    letters = name + _EDGE
-    return "".join(map(rules.get, contexts, map(rules.get, letters, letters))) or name
+def _spellings(contexts: DataFrame, rules: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """For each `context`, the `runs` that spell its middle letter, in the order of `languages`.
+
+    A capital is spelt with a capital, and a letter without any rule stays as it is.
+    """
+    before, letter, after = (F.substring("context", place, 1) for place in (1, 2, 3))
+    small = [F.substring(F.lower(each), 1, 1) for each in (before, letter, after)]
+    asked = contexts.select(
+        "context",
+        F.concat(*small).alias("exception_key"),
+        small[1].alias("usual_key"),
+        F.posexplode(text_array(languages)).alias("place", "language"),
+    )
+    for kind in ("exception", "usual"):
+        found = rules.toDF("language", f"{kind}_key", kind)
+        asked = join_skewed(asked, found, ["language", f"{kind}_key"], "left")
+
+    run = F.coalesce("exception", "usual")
+    capital = F.concat(F.upper(F.left(run, F.lit(1))), F.substr(run, F.lit(2)))
+    cased = F.when(letter == small[1], run).otherwise(capital)
+    spelt = F.struct("place", F.coalesce(cased, F.replace(letter, F.lit(_EDGE))).alias("run"))
+    return asked.groupBy("context").agg(F.sort_array(F.collect_list(spelt))["run"].alias("runs"))
+
+
+def _proposals(cities: DataFrame, rules: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Spell the cities' names. Letters are looked up once for all languages."""
+    in_context = F.posexplode(_contexts("english_name")).alias("at", "context")
+    letters = cities.select("city_id", in_context)
+    spellings = _spellings(letters.select("context").distinct(), rules, languages)
+    spelt = (
+        join_skewed(letters, spellings, ["context"])
+        .groupBy("city_id")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "runs")))["runs"].alias("letters"))
+    )
+    name = F.array_join(F.transform("letters", lambda runs: runs[F.col("place")]), "")
+    return (
+        cities.join(spelt, "city_id")
+        .select("*", F.posexplode(text_array(languages)).alias("place", "language"))
+        .withColumn("known_name", F.col("names")[F.col("language")])
+        .where(is_held_out("city_id") | F.col("known_name").isNull())
+        .select(
+            "language",
+            "city_id",
+            role("city_id", "known_name").alias("role"),
+            "english_name",
+            "known_name",
+            F.coalesce(non_empty(name), "english_name").alias("proposed_name"),
+        )
+    )
 
 
 def _report_accuracy(tested: DataFrame) -> None:

@@ -1,99 +1,155 @@
 """Doubting fetched values before a merge lets them overwrite good ones.
 
-Nobody labels bad values, but the runs do: a real change stays, and a glitch is gone a week later.
-So the model learns, for each kind of change, how often the next run did not take it back.
+Nobody labels bad values, but the runs do: a real change stays, and soon after a glitch the values
+are back near the old one. So the model learns, for each kind of change, how often it was undone.
+A value is compared with the last one that was trusted, so a glitch never becomes the yardstick.
 """
 
+import json
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placebook.algorithms.skew import join_skewed
+from placebook.functions.evaluation import let
 from placebook.functions.text import trigrams
 from placebook.functions.values import known
 from placebook.learning.holdout import is_held_out
 from placebook.schemas import FIELD_TYPES, FIELDS, KEY, VALUE_FIELDS
 from placebook.scratch import materialize
+from placebook.summaries import collect_summary
 
 logger = logging.getLogger(__name__)
 
-_KIND = ["field", "magnitude", "background"]
-
 # Each kind of change starts with this many imagined glitches, so rare kinds stay in doubt.
 _DOUBTING_WITNESSES = 1
 
+_CHANGES = """array<struct<run_id: bigint, old_value: string, trusted_value: string,
+    new_value: string, kind: string, undone: boolean>>"""
+
 
-def score_updates(fetched: DataFrame, snapshot: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Score every fetched value that would replace a different known one.
+def score_updates(
+    fetched: DataFrame, snapshot: DataFrame, threshold: float = 0.5, patience: int = 2
+) -> DataFrame:
+    """Score every known fetched value that differs from the one before it or from the trusted one.
 
-    `score` estimates the chance that the value will not last. A kind of change that was never seen
-    to last scores 1. The score's error on the held-out cities is logged.
+    `score` estimates the chance that, `patience` runs later, the field is nearer to `trusted_value`
+    than to `new_value`. A kind of change that was never seen to last scores 1. A value is trusted
+    if it is not suspect, or if the `patience` values before it were all doubted. The score's error
+    on the held-out cities is logged.
     """
-    changes = materialize(_changes(fetched, snapshot))
+    histories = materialize(_histories(fetched, snapshot))
+    # With hindsight, a value deserved trust if it was not undone.
+    past = _changes(histories, lambda change: change.undone, patience)
     # A glitch usually hits all languages of a city at once, so each city counts as one witness.
-    model = (
-        changes.where(~is_held_out("city_id") & F.col("lasted").isNotNull())
-        .groupBy(*_KIND, "city_id")
-        .agg(F.avg(F.col("lasted").cast("double")).alias("lasted"))
-        .groupBy(*_KIND)
+    kinds = (
+        past.where(~is_held_out("city_id"))
+        .where("kind IS NOT NULL AND undone IS NOT NULL")
+        .groupBy("kind", "city_id")
+        .agg(F.avg((~F.col("undone")).cast("double")).alias("lasted"))
+        .groupBy("kind")
         .agg((1 - F.sum("lasted") / (F.count("*") + _DOUBTING_WITNESSES)).alias("score"))
     )
-    scored = join_skewed(changes, model, _KIND, "left").fillna({"score": 1.0})
+    model = F.from_json(F.lit(json.dumps(dict(collect_summary(kinds)))), "map<string, double>")
+
+    def score(kind: Column) -> Column:
+        return F.when(kind.isNull(), 0.0).otherwise(F.coalesce(model[kind], F.lit(1.0)))
+
+    changes = _changes(histories, lambda change: score(change.kind) > threshold, patience)
+    scored = changes.withColumn("score", score(F.col("kind")))
     _report_error(scored.where(is_held_out("city_id")))
+    values = "old_value", "trusted_value", "new_value"
     is_suspect = (F.col("score") > threshold).alias("is_suspect")
-    return scored.select(*KEY, "run_id", "field", "old_value", "new_value", "score", is_suspect)
+    return scored.select(*KEY, "run_id", "field", *values, "score", is_suspect)
 
 
-def _changes(fetched: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Each known value that differs from the one before it, where the snapshot's comes first."""
+def _histories(fetched: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The known `values` of each field that ever changes: the snapshot's, then one per run."""
     values = (known(field).cast("string").alias(field) for field in VALUE_FIELDS)
-    history = Window.partitionBy(*KEY, "field").orderBy(F.asc_nulls_first("run_id"))
-    new = F.col("new_value")
-    old, older = F.lag(new).over(history), F.lag(new, 2).over(history)
-    # Leaving a value that only one run has vouched for is as likely a repair as a glitch.
-    background = (
-        F.when(older == new, "returns")
-        .when(older.isNull() & F.lag("run_id").over(history).isNotNull(), "leaves_first_sighting")
-        .otherwise("leaves_established")
-    )
     return (
         fetched.select("run_id", *FIELDS)
         .distinct()
         .unionByName(snapshot, allowMissingColumns=True)
         .repartition(*KEY)
         .select(*KEY, "run_id", *values)
-        .unpivot([*KEY, "run_id"], VALUE_FIELDS, "field", "new_value")
-        .where(new.isNotNull())
-        .withColumns(
-            {"old_value": old, "background": background, "lasted": F.lead(new).over(history) != old}
+        .unpivot([*KEY, "run_id"], VALUE_FIELDS, "field", "value")
+        .where("value IS NOT NULL")
+        .groupBy(*KEY, "field")
+        .agg(F.sort_array(F.collect_list(F.struct("run_id", "value"))).alias("values"))
+        .where(F.size(F.array_distinct("values.value")) > 1)
+    )
+
+
+def _changes(histories: DataFrame, doubts: Callable[[Column], Column], patience: int) -> DataFrame:
+    """Walk through each history, keeping the trusted value where a change is one that `doubts`."""
+    values = F.col("values")
+
+    def walker(trusted: Column, is_lone: Column, doubted: Column, changes: Column) -> Column:
+        parts = {"trusted": trusted, "is_lone": is_lone, "doubted": doubted, "changes": changes}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def describe(state: Column, at: Column) -> Column:
+        new, last = values[at].value, F.size(values) - 1
+        later = F.when(at < last, values[F.least(at + patience, last)].value)
+        # Leaving a value that only one run has vouched for is as likely a repair as a glitch.
+        background = F.when(state.is_lone, "lone").otherwise("established")
+        kind = F.concat_ws("/", "field", _magnitude(state.trusted, new), background)
+        return F.struct(
+            values[at].run_id.alias("run_id"),
+            values[at - 1].value.alias("old_value"),
+            state.trusted.alias("trusted_value"),
+            new.alias("new_value"),
+            F.when(new != state.trusted, kind).alias("kind"),
+            (_distance(later, state.trusted) < _distance(later, new)).alias("undone"),
         )
-        .where(new != F.col("old_value"))
-        .withColumn("magnitude", _magnitude(F.col("old_value"), new))
+
+    def advance(state: Column, change: Column) -> Column:
+        is_listed = change.kind.isNotNull() | (change.new_value != change.old_value)
+        changes = F.when(is_listed, F.array_append(state.changes, change)).otherwise(state.changes)
+        return F.when(
+            doubts(change) & (state.doubted < patience),
+            walker(state.trusted, state.is_lone, state.doubted + 1, changes),
+        ).otherwise(walker(change.new_value, F.lit(False), F.lit(0), changes))
+
+    walked = F.aggregate(
+        F.sequence(F.lit(1), F.size(values) - 1),
+        walker(values[0].value, values[0].run_id.isNotNull(), F.lit(0), F.array().cast(_CHANGES)),
+        lambda state, at: let(describe(state, at), lambda change: advance(state, change)),
     )
+    return histories.select(*KEY, "field", F.inline(walked.changes))
+
+
+def _distance(first: Column, second: Column) -> Column:
+    """How far apart two values of the current row's field are; null if one of them is."""
+    is_text = F.col("field").isin([name for name, kind in FIELD_TYPES.items() if kind == "string"])
+    between_texts = (first != second).cast("int") * (2 - F.zeroifnull(_likeness(first, second)))
+    between_numbers = F.abs(first.try_cast("double") - second.try_cast("double"))
+    return F.when(is_text, between_texts).otherwise(between_numbers)
+
+
+def _likeness(first: Column, second: Column) -> Column:
+    shared = F.array_size(F.array_intersect(trigrams(first), trigrams(second)))
+    return F.try_divide(shared, F.array_size(F.array_union(trigrams(first), trigrams(second))))
 
 
 def _magnitude(old: Column, new: Column) -> Column:
-    """The size of a change on a coarse scale that suits its field. Going back has none."""
+    """The size of a change on a coarse scale that suits its field."""
     field = F.col("field")
     before, after = old.try_cast("double"), new.try_cast("double")
     doublings = F.round(F.abs(F.log2(F.try_divide(after, before))))
     decimal_places = F.floor(F.log10(F.least(F.abs(after - before), F.lit(360.0))))
-    shared = F.size(F.array_intersect(trigrams(old), trigrams(new)))
-    either = F.size(F.array_union(trigrams(old), trigrams(new)))
-    quarters_kept = F.round(4 * F.try_divide(shared, either))
     coordinates = [name for name, kind in FIELD_TYPES.items() if kind == "double"]
     magnitude = (
-        F.when(F.col("background") == "returns", 0)
-        .when(field == "population", doublings)
+        F.when(field == "population", doublings)
         .when(field.isin(coordinates), decimal_places)
-        .otherwise(quarters_kept)
+        .otherwise(F.round(4 * _likeness(old, new)))
     )
     return F.coalesce(magnitude.cast("int").cast("string"), F.lit("unmeasurable"))
 
 
 def _report_error(tested: DataFrame) -> None:
-    undone = (~F.col("lasted")).cast("double")
+    undone = F.col("undone").cast("double")
     error, baseline = tested.agg(F.avg((F.col("score") - undone) ** 2), F.var_pop(undone)).first()
     if error is not None:
         logger.info("held-out Brier score: %.3f (%.3f for a constant)", error, baseline)

@@ -1,13 +1,16 @@
 """Each model is measured on held-out entities against a simple baseline."""
 
+import itertools
 import logging
 import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from placebook.learning import alignment
 from placebook.learning.countries import predict_countries
 from placebook.learning.places import score_places
 from placebook.learning.population import estimate_populations
@@ -17,7 +20,7 @@ from placebook.plans import fragments_sql as sql
 from placebook.plans import learning
 from placebook.sources.tables import Tables
 from tests.brute_force import distance_km
-from tests.helpers import city, record, records, rows_of, run_sql, table, tuples_of
+from tests.helpers import city, plan_of, record, records, rows_of, run_sql, table, tuples_of
 
 LABEL_TAGS = """(SELECT count(DISTINCT lang) FROM triples
     WHERE subject = city_id AND predicate = 'label') AS tags"""
@@ -149,18 +152,67 @@ def test_spellings_of_letter_pairs_are_learnt(spark):
         expected |= {("ru", f"Q{number}9", name)} if number < 50 else set()
     proposals = transliterate_names(table(spark, "triples", triples), ["en", "ru", "la"])
     assert tuples_of(proposals, "language", "city_id", "proposed_name") == expected
-
-
-def test_changes_that_tend_to_be_undone_are_suspect(spark):
-    histories = {f"Q{number}2": [1000, 100_000, 1000, 1010, 1010] for number in range(10)}
-    histories |= {"glitch0": [50, 5000], "growth0": [50, 0, 51], "unheard0": [50, 5_000_000_000]}
+    assert not re.search("Python|Pandas|Arrow", plan_of(proposals))
+
+
+def test_a_script_of_very_many_letters_loses_no_rule(spark):
+    # Made-up names in which each of 25,000 letters is spelt by a letter of its own.
+    spelt = [(chr(0x20000 + number), chr(0x28000 + number)) for number in range(25_000)]
+    triples = []
+    for number, (english, name) in enumerate(spelt):
+        triples += city(f"Q{number}8", en=english) + city(f"Q{number}9", en=english, xx=name)
+    proposals = transliterate_names(table(spark, "triples", triples), ["en", "xx"])
+    assert tuples_of(proposals, "english_name", "proposed_name") == set(spelt)
+
+
+def test_alignments_are_the_cheapest_of_all():
+    chance = random.Random(11)
+    costs = {own + foreign: chance.uniform(0, 8) for own in "abc$" for foreign in "xy"}
+    sources = ["".join(chance.choices("abc", k=chance.randint(1, 7))) + "$" for _ in range(80)]
+    names = ["".join(chance.choices("xyz", k=chance.randint(1, 5))) for _ in sources]
+
+    def cost(source, name, places):
+        end, steps = len(source) - 1, itertools.pairwise([-1, *places])
+        uneven = sum(abs(b - a - 1) for a, b in steps if a < end) + max(end - 1 - places[-1], 0)
+        pairs = (source[place] + letter for place, letter in zip(places, name))
+        return uneven + sum(costs.get(pair, alignment.UNSEEN_COST) for pair in pairs)
+
+    aligned = alignment.align(sources, names, pd.Series(costs))
+    for source, name, runs in zip(sources, names, aligned):
+        assert "".join(runs) == name and len(runs) == len(source)
+        chosen = [place for place, run in enumerate(runs) for _ in run]
+        cuts = itertools.combinations_with_replacement(range(len(source)), len(name))
+        cheapest = min(cost(source, name, places) for places in cuts)
+        assert cost(source, name, chosen) == pytest.approx(cheapest)
+
+
+def scored_populations(spark, histories):
+    """The scores of made-up histories, whose first population is the snapshot's."""
     rows = [
         record(city_id, population=population) | {"run_id": run_id}
         for city_id, populations in histories.items()
         for run_id, population in enumerate(populations)
     ]
     fetched = table(spark, "fetched_cities", [row for row in rows if row["run_id"]] * 2)
-    scored = score_updates(fetched, records(spark, *(row for row in rows if not row["run_id"])))
+    return score_updates(fetched, records(spark, *(row for row in rows if not row["run_id"])))
+
+
+def test_a_glitch_is_suspect_until_it_lasts_even_if_the_old_value_never_returns(spark):
+    histories = {f"Q{number}2": [1000, 100_000, 1003, 1006] for number in range(20)}
+    histories |= {"twice0": [50, 5000, 5000, 51], "lasting0": [50, 5000, 5000, 5000, 5001]}
+    scored = scored_populations(spark, histories).where("city_id IN ('Q12', 'twice0', 'lasting0')")
+    verdicts = sorted(tuples_of(scored, "city_id", "run_id", "is_suspect"))
+    assert [is_suspect for _, _, is_suspect in verdicts] == [
+        *(True, False, False),
+        *(True, True, True, False),
+        *(True, True, False),
+    ]
+
+
+def test_changes_that_tend_to_be_undone_are_suspect(spark):
+    histories = {f"Q{number}2": [1000, 100_000, 1000, 1010, 1010] for number in range(10)}
+    histories |= {"glitch0": [50, 5000], "growth0": [50, 0, 51], "unheard0": [50, 5_000_000_000]}
+    scored = scored_populations(spark, histories)
     assert tuples_of(scored.select("old_value", "new_value", "is_suspect").distinct()) == {
         ("1000", "100000", True),
         ("100000", "1000", False),
