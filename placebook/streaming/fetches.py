@@ -78,17 +78,15 @@ class NewCities(LiveTable):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         order = (F.col(key).alias(f"first_{key}") for key in ("fetched_at", "run_id", "language"))
+        unpublished = stream.join(self._published_ids, "city_id", "left_anti")
         # A city's sets hold no more than there are languages and weekly runs.
-        sightings = stream.groupBy("city_id").agg(
+        sightings = unpublished.groupBy("city_id").agg(
             F.min(F.struct(*order, "city_name")).alias("first"),
             F.size(F.collect_set("language")).cast("bigint").alias("language_count"),
             F.size(F.collect_set("run_id")).cast("bigint").alias("run_count"),
         )
         return sightings.select("*", "first.*")
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        super().store(changed.join(self._published_ids, "city_id", "left_anti"), batch_id)
-
 
 class CityChanges(LiveTable):
     """A feed of the values that differ from the one in the run before, passing over unknown ones.

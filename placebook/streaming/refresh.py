@@ -1,13 +1,16 @@
 """Folding fetches into the snapshot store while they arrive."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placebook.operators.merge import fold_records, upsert
+from placebook.functions.values import is_known
+from placebook.operators.merge import fold_records
 from placebook.operators.snapshots import LATEST
-from placebook.schemas import KEY
-from placebook.scratch import temporary_table
+from placebook.schemas import FETCH_KEY, FIELDS, KEY, VALUE_FIELDS
+from placebook.scratch import Workspace
 from placebook.store import SnapshotStore
 from placebook.streaming import runtime
 from placebook.summaries import languages_of
@@ -16,33 +19,51 @@ from placebook.summaries import languages_of
 def start_refresh(
     fetches: DataFrame, store: SnapshotStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish a new version of the languages that each micro-batch has records for.
+    """Publish a new version of the languages that each micro-batch has new records for.
 
-    The stream's state remembers from which run each field of a city has its value, so a late
-    record takes its run's place and never overwrites a newer one. A batch is published under a run
-    key made of the stream's id and its own, so replaying it after a stop publishes nothing twice.
+    Copies of earlier records publish nothing, so they never cost a language its backup. The
+    stream's state remembers from which run each field of a city has its value, so a late record
+    takes its run's place and never overwrites a newer one. A value is merged only in the batch that
+    brings it, so one that was rolled back stays out. A batch is published under a run key made of
+    the stream's id and its own, so replaying it after a stop publishes nothing twice.
     """
 
-    def publish(folded: DataFrame, batch_id: int) -> None:
-        stream_id = folded.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with temporary_table(folded) as changed:
-            if languages := languages_of(changed):
-                merged = _merge(store, changed, languages, stream_id)
+    def publish(news: DataFrame, batch_id: int) -> None:
+        stream_id = news.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with Workspace(news.sparkSession) as work:
+            news = work.table(news)
+            if languages := languages_of(news):
+                is_touched = F.col("language").isin(languages)
+                merged = work.table(_merge(store, news, is_touched, stream_id))
                 store.publish(merged, run_key=f"{stream_id}/{batch_id}")
 
-    writer = fold_records(fetches, "run_id").writeStream.outputMode("update").foreachBatch(publish)
+    records = runtime.drop_copies(fetches.select("run_id", *FIELDS), FETCH_KEY)
+    writer = _news(records).writeStream.outputMode("update").foreachBatch(publish)
     return runtime.start(fetches.sparkSession, writer, checkpoint, every)
 
 
-def _merge(
-    store: SnapshotStore, changed: DataFrame, languages: list[str], stream_id: str
-) -> DataFrame:
-    is_touched = F.col("language").isin(languages)
-    latest = store.latest().where(is_touched)
+def _news(records: DataFrame) -> DataFrame:
+    """Like `fold_records` by run, but a known value from an earlier micro-batch is null."""
+
+    def newest(field: str) -> Column:
+        run = F.when(is_known(field), F.col("run_id"))
+        is_new = F.max_by("batch_time", run) == F.max("batch_time")
+        last_known, first = F.max_by(field, run), F.min_by(field, "run_id")
+        return F.when(last_known.isNull(), first).when(is_new, last_known).alias(field)
+
+    # A stream gives all rows of a micro-batch the same time, also when it replays the batch.
+    stamped = records.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*KEY).agg(*map(newest, VALUE_FIELDS)).select(*FIELDS)
+
+
+def _merge(store: SnapshotStore, news: DataFrame, is_touched: Column, stream_id: str) -> DataFrame:
+    """The touched languages' latest snapshots with the news on top, from one aggregate."""
+    layers = [store.latest(), news]
     is_own = F.coalesce(F.col("run_key").startswith(stream_id), F.lit(False))
     if not store.log().where(is_own).isEmpty():
         # A field that is known nowhere keeps the first record's null, empty string or 0. For a city
         # that this stream added, that record is its earliest run, which may only now have arrived.
         before = store.tagged([LATEST], store.log().where(~is_own)).where(is_touched)
-        latest = upsert(changed.join(before, KEY, "left_anti"), latest)
-    return upsert(latest, changed)
+        layers.insert(0, news.join(before, KEY, "left_anti"))
+    ordered = (rows.select(*FIELDS, F.lit(n).alias("layer")) for n, rows in enumerate(layers))
+    return fold_records(reduce(DataFrame.union, ordered).where(is_touched), "layer")

@@ -136,6 +136,35 @@ def test_refresh_neither_republishes_a_replayed_batch_nor_lets_late_records_win(
     }
 
 
+def test_refresh_publishes_neither_copies_nor_values_that_were_rolled_back(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    inbox = Inbox(spark, tmp_path, "fetched_cities")
+    store.publish(records(spark, record("Q1", population=1)), "start")
+
+    def start(stream):
+        return start_refresh(stream, store, str(tmp_path / "checkpoint"))
+
+    for _ in range(2):
+        inbox.deliver([fetch(8, population=999)], start)
+        assert tuples_of(store.log(), "version") == {(1,), (2,)}
+        assert tuples_of(store.tagged(), "tag", "population") == {("latest", 999), ("previous", 1)}
+
+    store.roll_back(2)
+    inbox.deliver([fetch(9, country="New")], start)
+    assert tuples_of(store.latest(), "population", "country") == {(1, "New")}
+    inbox.deliver([fetch(10, population=999)], start)
+    assert tuples_of(store.latest(), "population", "country") == {(999, "New")}
+
+
+def test_published_cities_never_enter_the_state_of_new_ones(spark, tmp_path):
+    job = NewCities(spark, str(tmp_path), records(spark, record("Q1"), record("Q2", "de")))
+    fetched = table(spark, "fetched_cities", [fetch(1, f"Q{number}") for number in (1, 2, 3)])
+    fetched.write.parquet(str(tmp_path / "inbox"))
+    query = job.start(stream_table(spark, str(tmp_path / "inbox"), "fetched_cities"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_a_late_record_rewrites_the_change_feed(spark, tmp_path):
     job, inbox = CityChanges(spark, str(tmp_path)), Inbox(spark, tmp_path, "fetched_cities")
     on_time = [fetch(1, population=10), fetch(3, population=0), fetch(4, population=20)]
