@@ -11,10 +11,12 @@ from placebook import __version__
 from placebook.errors import PlacebookError
 from placebook.jobs import build, export, refresh
 from placebook.operators.coverage import report_coverage
+from placebook.operators.extraction import Gazetteer
 from placebook.plans.catalog import find_queries
 from placebook.scratch import materialize, scratch_path
 from placebook.session import create_session
 from placebook.sinks.documents import write_published_documents
+from placebook.sinks.manifest import DEFAULT_SOURCE
 from placebook.sinks.tables import FLAT_FORMATS
 from placebook.sources.answers import read_answer_files
 from placebook.sources.documents import read_document_files
@@ -56,14 +58,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Build every language, write one JSON document each, and then the manifest."""
-    records = _fresh_records(spark, options)
-    export.export_documents(records, options.output, options.languages, options.started_at)
+    records = _graph(spark, options).ranged() if _has_graph(options) else _answered(spark, options)
+    target = options.output, options.languages, options.started_at
+    export.export_documents(records, *target, source=options.source)
 
 
 def _update(spark: SparkSession, options: Options) -> None:
     """Merge a fresh build into the store, publish it with a backup, and export the result."""
-    store, fresh = SnapshotStore(spark, options.store), _fresh_records(spark, options)
-    target = options.output, options.languages, options.started_at
+    store = SnapshotStore(spark, options.store)
+    fresh = _graph(spark, options).records() if _has_graph(options) else _answered(spark, options)
+    target = options.output, options.languages, options.started_at, options.source
     if options.publish:
         refresh.update_and_publish(store, fresh, *target)
     else:
@@ -96,9 +100,12 @@ def _adopt(spark: SparkSession, options: Options) -> None:
 
 
 def _pull(spark: SparkSession, options: Options) -> None:
-    """Write each language's latest and previous snapshot as a published document."""
+    """Write chosen snapshots as published documents, and report those that do not exist."""
     store = SnapshotStore(spark, options.store)
-    write_published_documents(store.tagged(), store.log(), options.output)
+    if options.requests:
+        export.pull_documents(store, options.requests, options.output, options.source)
+    else:
+        write_published_documents(store.tagged(), store.log(), options.output, options.source)
 
 
 def _rollback(spark: SparkSession, options: Options) -> None:
@@ -139,13 +146,19 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
-def _fresh_records(spark: SparkSession, options: Options) -> DataFrame:
+def _has_graph(options: Options) -> bool:
+    return bool(options.triples or options.dump)
+
+
+def _graph(spark: SparkSession, options: Options) -> Gazetteer:
     if options.triples:
         return build.from_graph(read_table(spark, options.triples, "triples"), options.languages)
-    if options.dump:
-        lines, folder = read_dump(spark, options.dump), scratch_path(spark, "dump")
-        triples = build.load_dump(lines, folder, _namespaces(options))
-        return build.from_graph(triples, options.languages)
+    lines, folder = read_dump(spark, options.dump), scratch_path(spark, "dump")
+    return build.from_graph(build.load_dump(lines, folder, _namespaces(options)), options.languages)
+
+
+def _answered(spark: SparkSession, options: Options) -> DataFrame:
+    """The records that follow from saved answers of the query service."""
     if options.results:
         core, lookups = options.results
         records = build.from_results(
@@ -182,7 +195,10 @@ def _parser() -> argparse.ArgumentParser:
         help=f"tags with commas between them; by default {len(DEFAULT_LANGUAGES)} languages",
     )
 
-    run = argparse.ArgumentParser(add_help=False, parents=[dump, listed])
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--source", default=DEFAULT_SOURCE, help="what documents name as source")
+
+    run = argparse.ArgumentParser(add_help=False, parents=[dump, listed, named])
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--triples", help="a Parquet table of triples")
     source.add_argument("--dump", help="N-Triples files")
@@ -216,7 +232,13 @@ def _parser() -> argparse.ArgumentParser:
     flatten = command("flatten", _flatten, "documents", "output")
     flatten.add_argument("--formats", nargs="+", choices=FLAT_FORMATS, default=FLAT_FORMATS)
     command("adopt", _adopt, "documents", "store", "report")
-    command("pull", _pull, "store", "output")
+    pull = command("pull", _pull, "store", "output", parents=[named])
+    pull.add_argument(
+        "requests",
+        nargs="*",
+        metavar="language[:tag]",
+        help="such as de or de:previous; by default every language under both tags",
+    )
     command("rollback", _rollback, "store").add_argument("version", type=int)
     command("compact", _compact, "store", "output")
 

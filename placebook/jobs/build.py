@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placebook.errors import EmptyRunError
 from placebook.operators.coverage import report_coverage
-from placebook.operators.extraction import extract_gazetteer
+from placebook.operators.extraction import Gazetteer
 from placebook.operators.requests import report_batch_failures
 from placebook.operators.results import combine_results, gazetteer_from_results, rejected_rows
 from placebook.scratch import materialize
@@ -19,11 +19,11 @@ from placebook.sources.ntriples import Namespaces, malformed_lines, parse_dump,
 logger = logging.getLogger(__name__)
 
 
-def from_graph(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
+def from_graph(triples: DataFrame, languages: Sequence[str]) -> Gazetteer:
     """The gazetteer of a triples table. Each language's coverage is logged."""
-    records = extract_gazetteer(triples, languages)
-    report_coverage(records)
-    return records
+    gazetteer = Gazetteer(triples, languages)
+    report_coverage(gazetteer.records())
+    return gazetteer
 
 
 def from_results(core: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def store_from_dump(
     lines: DataFrame, output: str, languages: Sequence[str], namespaces: Namespaces = Namespaces()
 ) -> str:
     """Load a dump and store its gazetteer as `<output>/gazetteer`, whose path is returned."""
-    records = extract_gazetteer(load_dump(lines, output, namespaces), languages)
-    if not report_coverage(records):
+    gazetteer = Gazetteer(load_dump(lines, output, namespaces), languages)
+    if not report_coverage(gazetteer.records()):
         raise EmptyRunError("the dump has no city in any language")
     path = f"{output}/gazetteer"
-    write_gazetteer(records, path)
+    write_gazetteer(gazetteer.ranged(), path)
     return path

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
-from placebook.algorithms.skew import top_per_group
+from placebook.algorithms.skew import join_skewed, top_per_group
 from placebook.functions.geo import parse_point
 from placebook.functions.numbers import floor_percent, parse_population
 from placebook.functions.text import is_blank, non_blank, text_array
@@ -124,14 +124,15 @@ def ambiguous_facts(triples: DataFrame) -> DataFrame:
 
 def unlabelled_targets(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Countries and regions that lack the fallback label, and so leave gaps in some languages."""
-    targets = (
+    targets = materialize(
         facts.city_links(triples, *terms.LINKED_FIELDS.values())
         .groupBy("predicate", "target_id")
         .agg(F.count("*").alias("cities"))
     )
-    is_name = (F.col("predicate") == terms.LABEL) & ~is_blank("object")
-    subjects = triples.groupBy(F.col("subject").alias("target_id")).agg(
-        F.collect_set(F.when(is_name, _listed_tag(languages)("object"))).alias("tags")
+    labels = facts.label_triples(triples, facts.with_fallback(languages))
+    names = labels.where(~is_blank("object")).select("subject", "lang")
+    subjects = _about(targets.select("target_id"), names, triples).agg(
+        F.collect_set("lang").alias("tags")
     )
     tags = F.coalesce("tags", F.array())
     missing = F.size(F.array_except(text_array(languages), tags)).cast("bigint")
@@ -151,13 +152,19 @@ def unlabelled_targets(triples: DataFrame, languages: Sequence[str]) -> DataFram
 def stale_records(records: DataFrame, triples: DataFrame) -> DataFrame:
     """Stored records that extraction would no longer yield, each with a `reason`."""
     predicate = F.col("predicate")
-    is_merge = (predicate == terms.MERGED_INTO) & F.col("object").isNotNull()
-    label_tag = F.when(predicate == terms.LABEL, _listed_tag(languages_of(records))("object"))
-    subjects = triples.groupBy(F.col("subject").alias("city_id")).agg(
-        F.bool_or(is_merge).alias("is_merged"),
-        F.bool_or(facts.is_city_fact()).alias("is_city"),
-        F.count(F.when(predicate == terms.COORDINATE, parse_point("object"))).alias("points"),
-        F.collect_set(label_tag).alias("tags"),
+    read = terms.MERGED_INTO, terms.INSTANCE_OF, terms.COORDINATE, terms.LABEL
+    signs = facts.stated(triples, *read).select(
+        "subject",
+        (predicate == terms.MERGED_INTO).alias("is_merged"),
+        facts.is_city_fact().alias("is_city"),
+        F.when(predicate == terms.COORDINATE, F.col("object")).alias("point"),
+        F.when(predicate == terms.LABEL, _listed_tag(languages_of(records))("object")).alias("tag"),
+    )
+    subjects = _about(records.select("city_id"), signs, triples).agg(
+        (F.count_if("is_merged") > 0).alias("is_merged"),
+        (F.count_if("is_city") > 0).alias("is_city"),
+        F.count(parse_point("point")).alias("points"),
+        F.collect_set("tag").alias("tags"),
     )
     usable_tags = F.array("language", F.lit(terms.FALLBACK_LANGUAGE))
     fault = (
@@ -174,6 +181,18 @@ def stale_records(records: DataFrame, triples: DataFrame) -> DataFrame:
     )
 
 
+def _about(ids: DataFrame, details: DataFrame, triples: DataFrame) -> GroupedData:
+    """One group for each of `ids` that is a subject in the graph, holding its rows of `details`.
+
+    Whether an id is in the graph is read from the column `subject` alone. That adds a row of nulls
+    to each group.
+    """
+    (name,) = ids.columns
+    rows = details.unionByName(triples.select("subject").distinct(), allowMissingColumns=True)
+    rows = rows.withColumnRenamed("subject", name)
+    return join_skewed(rows, ids.distinct(), [name], "left_semi").groupBy(name)
+
+
 def _listed_tag(languages: Sequence[str]) -> Callable[[str], Column]:
     """The tag of a label that has a text, if listed. Sets of these cannot outgrow the list."""
     is_listed = F.col("lang").isin(facts.with_fallback(languages))

@@ -32,3 +32,13 @@ PUBLISHED_DOCUMENTS = f"""
         count(*) AS total_records, min(city_id) AS first_city_id, max(city_id) AS last_city_id
     FROM {TAGGED} GROUP BY language, tag
 """
+
+PULLED_RECORDS = f"""
+    WITH requests (language, tag) AS (
+        VALUES ('en', 'latest'), ('de', 'latest'), ('de', 'previous'), ('es', 'latest'),
+            ('pt', 'previous'))
+    SELECT tag, city_id IS NOT NULL AS found, version, if(found, 'graph.example', NULL) AS source,
+        if(found, row_number() OVER (PARTITION BY language, tag ORDER BY city_id), NULL)
+        AS record_no, {NINE}
+    FROM requests LEFT JOIN {TAGGED} USING (language, tag)
+"""

@@ -13,7 +13,7 @@ from placebook.sources.tables import Tables
 def build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city with its name, point, country, region and population, in each listed language."""
     tables = Tables(spark, data_dir)
-    return build.from_graph(tables.read("triples"), tables.languages())
+    return build.from_graph(tables.read("triples"), tables.languages()).records()
 
 
 def star_join_core(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from placebook.store import SnapshotStore
 # Queries that write documents stamp them with a fixed time, so that their results can be compared.
 RUN_START = datetime(2025, 3, 16, 2, tzinfo=UTC)
 
+# The name of the graph that the tables come from.
+SOURCE = "graph.example"
+
 
 def snapshot_tables(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The versioned records and their publish log."""

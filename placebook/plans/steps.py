@@ -10,9 +10,10 @@ from placebook.functions.values import prefer_known
 from placebook.operators import enrichment, extraction, facts, fetches, merge, results, snapshots
 from placebook.operators.coverage import coverage
 from placebook.plans.inputs import latest_snapshots, newest_fetch, snapshot_tables
-from placebook.schemas import FETCH_KEY, FIELDS, KEY, LOOKUP_FIELDS, VALUE_FIELDS
+from placebook.schemas import FETCH_KEY, KEY, LOOKUP_FIELDS, VALUE_FIELDS
 from placebook.sinks.documents import record_json
 from placebook.sources.tables import Tables
+from placebook.summaries import languages_of
 
 _COORDINATES = ["latitude", "longitude"]
 
@@ -134,7 +135,7 @@ def dedup_last_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_empty_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshots that a merge of the newest fetch would touch."""
     old, new = _merge_sides(spark, data_dir)
-    return old.join(new.select("language").distinct(), "language", "left_semi").select(*FIELDS)
+    return old.where(F.col("language").isin(languages_of(new)))
 
 
 def keys_union(spark: SparkSession, data_dir: str) -> DataFrame:

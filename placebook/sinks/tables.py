@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placebook.algorithms.ordering import in_sorted_ranges
-from placebook.schemas import FIELDS, RECORD, TABLES
+from placebook.schemas import FIELDS, KEY, RECORD, TABLES
+from placebook.sinks.ranges import RangedRecords, Records
 
 FLAT_FORMATS = ("parquet", "jsonl", "csv")
 
@@ -50,7 +51,7 @@ def read_triples(spark: SparkSession, path: str) -> DataFrame:
     return read_split(spark, path, TABLES["triples"], "predicate")
 
 
-def write_gazetteer(records: DataFrame, path: str) -> None:
+def write_gazetteer(records: Records, path: str) -> None:
     _by_language(records).parquet(path)
 
 
@@ -82,5 +83,6 @@ def read_flat(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     return reader.format("json" if file_format == "jsonl" else file_format).load(path)
 
 
-def _by_language(records: DataFrame) -> DataFrameWriter:
-    return split_writer(records.select(*FIELDS), ["language"], ["city_id"])
+def _by_language(records: Records) -> DataFrameWriter:
+    ordered = RangedRecords.of(records).records.select(*FIELDS).sortWithinPartitions(*KEY)
+    return ordered.write.partitionBy("language")

@@ -46,8 +46,8 @@ def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def each_once(responses: DataFrame) -> DataFrame:
-    """A batch of responses without its copies. The shuffle also spreads the parsing evenly."""
-    return responses.dropDuplicates(_ANSWER)
+    """A batch's successful responses without copies. The shuffle also spreads the parsing."""
+    return responses.where(is_success()).dropDuplicates(_ANSWER)
 
 
 def is_success() -> Column:

@@ -30,7 +30,8 @@ from placebook.operators.snapshots import (
     with_tags,
 )
 from placebook.schemas import FIELDS, TABLES
-from placebook.sinks.tables import split_writer
+from placebook.sinks.ranges import Records
+from placebook.sinks.tables import split_writer, write_gazetteer
 from placebook.sources.tables import read_table
 from placebook.summaries import collect_summary, languages_of, summary_table
 
@@ -127,11 +128,11 @@ class SnapshotStore:
         missing = records.where(~F.col("language").isin(self.published_by(run_key)))
         return self.commit(self.stage(missing), run_key)
 
-    def stage(self, records: DataFrame) -> int:
+    def stage(self, records: Records) -> int:
         """Write `records` as a new version that nobody reads yet, and return its number."""
         highest_logged = self._whole_log().agg(F.max("version")).first()[0] or 0
         version = 1 + max([highest_logged, *self._files.numbers(self._cities, "version")])
-        self._append_rows(records.withColumn("version", F.lit(version)))
+        write_gazetteer(records, self._folder(version))
         return version
 
     def commit(

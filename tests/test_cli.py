@@ -52,6 +52,10 @@ def test_a_gazetteer_from_its_first_export_to_a_rollback(tmp_path):
     assert run("pull", tmp_path / "compact", tmp_path / "pulled") == 0
     assert names_in(tmp_path / "pulled/gazetteer/de/latest/de_cities.json") == ["Köln"]
 
+    assert run("pull", store, tmp_path / "chosen", "en", "de:previous", "--source", "a graph") == 0
+    (pulled,) = (tmp_path / "chosen").rglob("*.json")
+    assert json.loads(pulled.read_text("utf-8"))["metadata"]["source"] == "a graph"
+
 
 def test_an_update_without_publishing_leaves_the_store_alone(spark, data_dir, tmp_path):
     results = (f"{data_dir}/{name}_results.parquet" for name in ("core", "lookup"))

@@ -8,15 +8,17 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from placebook.algorithms.components import connected_components
 from placebook.algorithms.skew import join_skewed, top_per_group
+from placebook.algorithms.traversal import loop_members
 from placebook.errors import PlacebookError
 from placebook.operators import facts
-from placebook.plans import extraction, results, snapshots, updates
+from placebook.plans import documents, extraction, quality, results, snapshots, steps, updates
 from placebook.scratch import materialize, temporary_table
 from placebook.session import CHECKPOINT_SETTING, shared_folder
 from placebook.sinks.tables import read_triples, write_gazetteer, write_triples
 from placebook.summaries import MAX_SUMMARY_ROWS, collect_summary
-from tests.helpers import city, record, records, settings, table
+from tests.helpers import city, plan_of, record, records, settings, table, written_plans
 
 # Limits scaled down so that a few megabytes count as too large to broadcast or to leave unsplit.
 SMALL_CLUSTER = {
@@ -27,10 +29,6 @@ SMALL_CLUSTER = {
 }
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def hot_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
@@ -65,6 +63,38 @@ def test_cities_are_multiplied_by_languages_after_the_last_shuffle(spark, data_d
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [documents.export_all_languages, extraction.build_gazetteer_from_dump]
+)
+def test_writers_shuffle_cities_and_not_their_records(spark, data_dir, job):
+    with written_plans(spark) as plans:
+        job(spark, data_dir)
+    after, _, before = plans[-1].partition("Generate")
+    assert "Sort" in after and "Exchange" not in after
+    assert "Exchange rangepartitioning(city_id" in before
+    (label_maps,) = (plan for plan in plans if "partial_bool_or" in plan or "(role#" in plan)
+    assert "Join" in label_maps.partition("partial_max(trim(")[2]
+
+
+def test_languages_without_fresh_records_are_skipped_at_the_scan(spark, data_dir):
+    assert "Exchange" not in plan_of(steps.skip_empty_language(spark, data_dir))
+
+
+def test_failed_responses_are_skipped_at_the_scan(spark, data_dir):
+    plan = plan_of(results.result_csv_scan(spark, data_dir))
+    assert "GreaterThanOrEqual(status,200)" in plan
+
+
+@pytest.mark.parametrize("query", [quality.stale_cities, quality.unlabelled_link_targets])
+def test_only_the_facts_of_wanted_entities_are_aggregated(spark, data_dir, query):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(query(spark, data_dir))
+    assert "LeftSemi" in plan.partition("partial_collect_set")[2]
+    scans = [line for line in plan.splitlines() if "triples.parquet" in line]
+    narrowed = r"(In|EqualTo)\(predicate|ReadSchema: struct<subject:string>"
+    assert scans and all(re.search(narrowed, scan) for scan in scans)
+
+
 def test_saved_results_need_one_shuffle_and_no_join(spark, data_dir):
     plan = plan_of(results.build_gazetteer_from_results(spark, data_dir))
     assert plan.count("Exchange") == 1
@@ -100,6 +130,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(path.exists() for path in kept) and not any(path.exists() for path in removed)
 
 
+@pytest.mark.parametrize("search", [connected_components, loop_members])
+def test_an_iterative_job_leaves_only_its_result_behind(spark, search):
+    ring = spark.range(20).selectExpr("id AS source", "(id + 1) % 20 AS target")
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.rglob("_SUCCESS"))
+    assert search(ring).count() == 20
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PlacebookError, match=CHECKPOINT_SETTING):

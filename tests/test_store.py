@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from placebook.errors import EmptyRunError, PlacebookError
-from placebook.jobs import refresh
+from placebook.jobs import export, refresh
 from placebook.operators.snapshots import tag_summaries
 from placebook.store import SnapshotStore
 from tests.helpers import record, records, table, tuples_of
@@ -153,3 +153,44 @@ def test_an_update_without_fresh_records_fails(spark, store, tmp_path):
     with pytest.raises(EmptyRunError):
         refresh.update_and_publish(store, records(spark), str(tmp_path / "export"), ["en"], START)
     assert not (tmp_path / "export" / "manifest.json").exists()
+
+
+@pytest.mark.parametrize("refused", [{"de"}, {"de", "en", "fr"}], ids=["one", "all"])
+def test_languages_that_cannot_be_published_are_still_exported(spark, store, tmp_path, refused):
+    class RefusingStore(SnapshotStore):
+        def commit(self, version, run_key, languages):
+            if refused & set(languages):
+                raise PermissionError("a failure made up for the test")
+            return super().commit(version, run_key, languages)
+
+    languages, output = ["de", "en", "fr"], tmp_path / "export"
+    store.publish(run(spark, "old", *languages), "1")
+    update = run(spark, "new", *languages), str(output), languages, START, "a source"
+
+    published = refresh.update_and_publish(RefusingStore(spark, str(tmp_path / "store")), *update)
+
+    assert set(published) == set(languages) - refused
+    untouched = {entry for entry in tags(store) if entry[0] in refused}
+    assert untouched == {(language, "latest", "old") for language in refused}
+    manifest = json.loads((output / "manifest.json").read_text())
+    for language in languages:
+        document = json.loads((output / f"{language}_cities.json").read_text())
+        assert [city["city_id"] for city in document["cities"]] == ["new", "old"]
+        assert manifest["source"] == document["metadata"]["source"] == "a source"
+        assert manifest["languages"][language]["published"] == (language not in refused)
+
+    assert refresh.update_and_publish(store, *update) == languages
+    assert store.log().count() == 2 * len(languages)
+
+
+def test_a_pull_delivers_only_the_snapshots_that_were_asked_for(spark, store, tmp_path):
+    store.publish(run(spark, "first", "en", "de", "fr"), "1")
+    store.publish(run(spark, "second", "en", "de"), "2")
+    requests = ["en", "en:latest", "de:previous", "fr:previous", "xx", "en:oldest"]
+
+    versions = export.pull_documents(store, requests, str(tmp_path / "pulled"))
+
+    assert list(versions.values()) == [2, 1, None, None, None]
+    folders = {path.parts[-3:-1] for path in (tmp_path / "pulled").rglob("*.json")}
+    assert folders == {("en", "latest"), ("de", "previous")}
+    assert export.pull_documents(store, ["xx"], str(tmp_path / "none")) == {("xx", "latest"): None}
