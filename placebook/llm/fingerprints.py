@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placebook.llm.rows import let
+from placebook.functions.evaluation import let
 from placebook.llm.words import SHINGLE_WORDS
 
 _WORD_BITS = 32
@@ -60,8 +60,8 @@ class Fingerprinter:
     def _shingle_hashes(self, text: Column) -> Column:
         def shingles(words: Column) -> Column:
             starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
-            places = range(self.shingle_words)
-            return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in places)))
+            span = range(self.shingle_words)
+            return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in span)))
 
         words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\s"), "")
         return let(F.transform(words, lambda word: F.xxhash64(word)), shingles)
@@ -87,8 +87,10 @@ class Fingerprinter:
             # ends the search for a text of few shingles, which would need hundreds of steps.
             draws = F.transform(minima, lambda value: F.xxhash64(own, self._bin(value)))
             first = let(draws, lambda order: F.array_position(order, F.array_min(order)))
-            visited = (F.get(sparse, other) for other in (own, *path))
-            return F.coalesce(*visited, F.element_at(minima, first.cast("int")))
+            visited = (F.get(sparse, other) for other in path)
+            borrowed = F.coalesce(*visited, F.element_at(minima, first.cast("int")))
+            # Hashing again keeps bins with one lender from all agreeing by the same chance.
+            return F.coalesce(F.get(sparse, own), F.xxhash64(borrowed, own))
 
         every_bin = F.sequence(F.lit(0), F.lit(self.bins - 1))
         return let(
