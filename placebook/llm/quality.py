@@ -137,6 +137,10 @@ def fit(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, training: Tr
     if not len(labels):
         return network
 
+    # A maximum is far above 0 for any input, which would saturate the hidden units from the start.
+    typical = _pooled(network, chunks[random.integers(len(chunks), size=1024)]).mean(axis=0)
+    network.filters[0] -= typical
+
     firsts = offsets_of(counts)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in network]
     for step in range(1, training.steps + 1):
