@@ -1,7 +1,7 @@
 """Sharding through a fixed number of virtual slots.
 
-A record's slot is a hash of its key and never changes. A small, versioned map says which shard holds
-each slot. Rebalancing edits that map, so only the records of the slots that it names have to move.
+A record's slot is a hash of its key and never changes. A small, versioned map says which shard
+holds each slot. Rebalancing edits that map, and only the records of the edited slots have to move.
 """
 
 import heapq
@@ -18,6 +18,8 @@ from placebook.llm.rows import array_literal
 
 SLOTS = 8192
 
+_OVERSHOOT_COST = 10
+
 
 @dataclass(frozen=True)
 class ShardMap:
@@ -58,7 +60,7 @@ def rebalance(
     """The next version, for new sizes or another number of shards, with few slots moved.
 
     Slots of shards that no longer exist go to the lightest ones. Then slots move from heavy shards
-    to the lightest, until all are within `tolerance` of the mean size of each other or no move helps.
+    to the lightest, until sizes differ by at most `tolerance` times their mean or no move helps.
     """
     _check_shard_count(shards, len(slot_bytes))
     shard_of = np.array(current.shard_of)
@@ -68,11 +70,13 @@ def rebalance(
 
     while True:
         loads = np.bincount(shard_of, slot_bytes, shards)
-        # Moving a slot of size s across a gap g lowers the sum of squared loads by 2 s (g - s).
-        gains = slot_bytes * (loads[shard_of] - loads.min() - slot_bytes)
-        if np.ptp(loads) <= tolerance * loads.mean() or gains.max() <= 0:
+        helps = (slot_bytes > 0) & (slot_bytes < loads[shard_of] - loads.min())
+        if np.ptp(loads) <= tolerance * loads.mean() or not helps.any():
             return ShardMap(current.version + 1, shards, tuple(shard_of.tolist()))
-        shard_of[gains.argmax()] = loads.argmin()
+        # Bytes that take either shard past the mean would have to be made up for by further moves.
+        wanted = np.minimum(loads[shard_of] - loads.mean(), loads.mean() - loads.min())
+        worth = slot_bytes - _OVERSHOOT_COST * np.maximum(slot_bytes - wanted, 0)
+        shard_of[np.where(helps, worth, -np.inf).argmax()] = loads.argmin()
 
 
 def assign_shards(records: DataFrame, key: Column, shard_map: ShardMap) -> DataFrame:
