@@ -37,7 +37,7 @@ def rotate_perspectives(
     named users; turns of the speaker `system` stay system messages. The result has `messages`, the
     rendered `text`, and the loss mask as `loss_spans` with their total in `loss_chars`. A span
     covers the content and end marker of one assistant message, in code points from 0 and without
-    its `stop`. Spans are counted rather than searched for, so markers inside a text cannot move them.
+    its `stop`. Spans are counted and not searched for, so markers inside a text cannot move them.
 
     A conversation of more than `max_turns` turns is cut into `part`s, numbered from 0, which are
     rendered like conversations of their own. No turn is lost, and no task gathers more than a part.

@@ -96,7 +96,9 @@ class PostingLists:
     `visited` counts the postings that searches have read or probed for.
     """
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+    def __init__(
+        self, ids: np.ndarray, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ):
         self._ids = ids
         order = np.argsort(terms, kind="stable")
         self._terms, lengths = np.unique(terms, return_counts=True)
