@@ -57,10 +57,10 @@ class Files:
         """The values of `column` for which `folder` has a `column=N` partition, ascending."""
         return sorted(int(name.partition("=")[2]) for name in self.names(folder, f"{column}="))
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that does not exist yet."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def move(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of an older file of that name."""
