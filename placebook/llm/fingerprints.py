@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from placebook.functions.evaluation import let
 from placebook.llm.words import SHINGLE_WORDS
 
+_WHITE_SPACE = r"(?U)[\s\x1c-\x1f]"
 _WORD_BITS = 32
 _WORD_DIGITS = 8
 _PROBES = 8
@@ -63,7 +64,7 @@ class Fingerprinter:
             span = range(self.shingle_words)
             return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + i) for i in span)))
 
-        words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\s"), "")
+        words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _WHITE_SPACE), "")
         return let(F.transform(words, lambda word: F.xxhash64(word)), shingles)
 
     def _bin(self, value: Column) -> Column:

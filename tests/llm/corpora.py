@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tests.helpers import plan_of, table
 
@@ -53,9 +53,15 @@ def jaccard(first, second):
 
 
 def smallest_of_groups(bags, threshold=0.8):
-    """For each bag, the first bag that chains of similar pairs join it to. Compares all pairs."""
-    groups = list(range(len(bags)))
-    for a, b in itertools.combinations(range(len(bags)), 2):
+    """For each bag, the first bag that chains of similar pairs join it to.
+
+    Every two bags that have anything in common are compared.
+    """
+    groups, holders = list(range(len(bags))), defaultdict(list)
+    for number, bag in enumerate(bags):
+        for shingle in bag:
+            holders[shingle].append(number)
+    for a, b in {pair for found in holders.values() for pair in itertools.combinations(found, 2)}:
         if groups[a] != groups[b] and jaccard(bags[a], bags[b]) >= threshold:
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]
