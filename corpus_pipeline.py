@@ -4,13 +4,17 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placebook.llm import queries
 from placebook.llm.near_duplicates import drop_near_duplicates
+from placebook.llm.shipping import ship_package
 from placebook.llm.substrings import remove_repeats
 from placebook.scratch import Workspace, materialize
+from placebook.session import create_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,6 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and blank texts are copies of each other. Rows without an id all stay.
     """
+    ship_package(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,6 +40,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that loses all its words goes. Null and empty texts, and rows without an id, stay.
     """
+    ship_package(spark)
     return remove_repeats(docs)
 
 
@@ -43,6 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end-of-document id alone.
     """
+    ship_package(spark)
     return queries.pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -65,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             work.discard(*stored)
             stored = [docs]
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to store the pieces of the sequences")
+    options = parser.parse_args()
+    run(create_session(), options.tables).write.parquet(options.output)
