@@ -17,11 +17,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.llm.arrays import GOLDEN, binary_array, bytes_of, offsets_of, text_slices
-from placebook.llm.word_cache import ID_TYPE, WordCache
+from placebook.llm.word_cache import ENCODING_BYTES, ID_TYPE, WordCache
 
 # The split pattern of GPT-2 style vocabularies, over classes of letters, numbers and white space.
 _PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -63,6 +63,25 @@ class BytePairCodec:
 
         return F.arrow_udf(decode, "binary")(ids)
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Each row's `doc_id`, the `ids` of its `text`, and the bytes `decoded` from those ids.
+
+        Unlike `decode` after `encode`, this needs one Python worker per task and holds only a slice
+        of a batch at a time. Null and repeated ids pass through, and other columns are ignored.
+        """
+        ranks = self._ranks
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder, tokens = _encoder(ranks), _tokens(ranks)
+            for batch in batches:
+                for span in text_slices(batch["text"], ENCODING_BYTES):
+                    ids = encoder.encode(batch["text"][span])
+                    columns = [batch["doc_id"][span], ids, _decode(tokens, ids)]
+                    yield pa.record_batch(columns, ["doc_id", "ids", "decoded"])
+
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+        return texts.mapInArrow(there_and_back, "doc_id bigint, ids binary, decoded binary")
+
 
 class PairTable:
     """Which token two adjacent tokens merge into. A token's id is also its rank."""

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placebook.errors import PlacebookError
-from placebook.functions.evaluation import once
 from placebook.llm import packing, quality, search, sharding
 from placebook.llm.byte_pairs import BytePairCodec
 from placebook.llm.chat import rotate_perspectives
@@ -113,13 +112,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = BytePairCodec(tokenizer_path(BYTE_PAIR_RANKS))
-    documents = read(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", once(codec.encode(F.col("text"))).alias("ids"))
-    return encoded.select(
+    return codec.round_trip(read(spark, data_dir, "documents")).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -13,7 +13,9 @@ from placebook.llm.words import is_space
 # Token ids are stored and exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 2**22
+# Texts are encoded in slices of this size. A word is looked up once per slice.
+ENCODING_BYTES = 2**21
+
 _LONGEST_REMEMBERED = 48
 
 
@@ -31,7 +33,7 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value. Null counts as empty."""
-        parts = [self._encode_slice(texts[span]) for span in text_slices(texts, _SLICE_BYTES)]
+        parts = [self._encode_slice(texts[span]) for span in text_slices(texts, ENCODING_BYTES)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
@@ -60,5 +62,5 @@ class WordCache:
             # Frequent words turn up early, so the older half is the more useful one.
             self._known = dict(islice(self._known.items(), self._capacity // 2))
         is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
-        columns = (column.filter(is_short).to_numpy(zero_copy_only=False) for column in (words, ids))
-        self._known.update(zip(*columns))
+        both = (column.filter(is_short).to_numpy(zero_copy_only=False) for column in (words, ids))
+        self._known.update(zip(*both))
