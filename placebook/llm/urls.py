@@ -44,6 +44,11 @@ class Vocabulary:
     soft: Mapping[str, float]
     limit: float = 2.0
 
+    def __post_init__(self):
+        for term in [*self.strict, *self.soft]:
+            if not any(map(str.isalpha, term)) or any(map(str.isdigit, term)):
+                raise ValueError(f"a term is one or more words of letters, not {term!r}")
+
 
 # Words that mark adult, gambling and spam sites. Soft ones also have harmless uses.
 DEFAULT_VOCABULARY = Vocabulary(

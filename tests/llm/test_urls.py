@@ -58,6 +58,8 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_one_strict_term_or_several_distinct_soft_ones_block(spark):
     judged = judge_urls(pages(spark, BY_VOCABULARY))
     assert tuples_of(judged, "url", "verdict") == set(BY_VOCABULARY.items())
+    with pytest.raises(ValueError, match="words of letters"):
+        Vocabulary(["18+"], {})
 
 
 def test_made_up_pages_get_the_verdicts_and_terms_of_the_sql(spark):
