@@ -38,8 +38,7 @@ def top_k(
     candidates: DataFrame,
     k: int = 10,
     skip_same_id: bool = True,
-    rows_per_shard: int = 32_768,
-    queries_per_block: int = 16_384,
+    weights_per_task: int = 2**21,
 ) -> DataFrame:
     """Each query's `k` best candidates, as `query_id`, `rank` from 1, `id` and `score`.
 
@@ -50,14 +49,17 @@ def top_k(
 
     Rows with a null id or vector take no part. Of rows with one id, that with the greatest entries
     counts. With `skip_same_id`, a query does not find the candidate that has its own id.
+
+    A shard and a block each hold about `weights_per_task` weights, which bounds a task's memory.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, query_count = materialize_measured(_one_per_id(queries))
-    candidates, candidate_count = materialize_measured(_one_per_id(candidates))
-    shards = max(math.ceil(candidate_count / rows_per_shard), 1)
+    load = F.zeroifnull(F.sum(F.size("entries") + 1)) / weights_per_task
+    queries, query_load = materialize_measured(_one_per_id(queries), load)
+    candidates, candidate_load = materialize_measured(_one_per_id(candidates), load)
+    shards = max(math.ceil(candidate_load), 1)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(query_count / queries_per_block), math.ceil(cores / shards))
+    blocks = max(math.ceil(query_load), math.ceil(cores / shards))
 
     def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
         tasks = rows.withColumn("shard", shard).withColumn("block", block)
