@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
 from placebook.functions.geo import AXES, chord, chord_to_km, km_to_chord, norm
-from placebook.scratch import materialize, materialize_measured
+from placebook.scratch import Workspace, materialize
 
 # A cell with more sites than this is cut again rather than searched.
 _MAX_CELL_SITES = 128
@@ -32,14 +32,32 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, radius_km: float = math.i
     Of sites at the same place the smallest wins. The search is a branch and bound, one level of
     cells per step: a probe keeps only the cells that come closer than the best site seen so far.
     """
+    with Workspace(probes.sparkSession) as work:
+        return materialize(_nearest_sites(probes, sites, radius_km, work))
+
+
+def proximity_links(points: DataFrame, radius_km: float) -> DataFrame:
+    """Links, as `source` and `target`, that connect the same nodes as all pairs within the radius.
+
+    The pairs themselves are never listed. Cells are so small that all their points are in reach
+    of each other, so each `node` is linked only to its cell's anchor, and two anchors are linked if
+    any points of their cells are in reach (Gan and Tao, SIGMOD 2015).
+    """
+    with Workspace(points.sparkSession) as work:
+        return materialize(_proximity_links(points, radius_km, work))
+
+
+def _nearest_sites(
+    probes: DataFrame, sites: DataFrame, radius_km: float, work: Workspace
+) -> DataFrame:
     at, site_at, bound = F.col("at"), F.col("site_at"), F.col("bound")
-    places = materialize(
+    places = work.table(
         _layered(sites)
         .groupBy("layer", _cell(at, _SAME_PLACE))
         .agg(F.min(F.struct("site", at.alias("site_at"))).alias("first"))
         .select("layer", "first.*")
     )
-    candidates = _candidates_by_level(_layered(probes), places, km_to_chord(radius_km))
+    candidates = _candidates_by_level(_layered(probes), places, km_to_chord(radius_km), work)
     best = F.col("best")
     return (
         reduce(DataFrame.union, candidates)
@@ -51,18 +69,12 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, radius_km: float = math.i
     )
 
 
-def proximity_links(points: DataFrame, radius_km: float) -> DataFrame:
-    """Links, as `source` and `target`, that connect the same nodes as all pairs within the radius.
-
-    The pairs themselves are never listed. Cells are so small that all their points are in reach
-    of each other, so each `node` is linked only to its cell's anchor, and two anchors are linked if
-    any points of their cells are in reach (Gan and Tao, SIGMOD 2015).
-    """
+def _proximity_links(points: DataFrame, radius_km: float, work: Workspace) -> DataFrame:
     reach = km_to_chord(radius_km)
     side = reach / math.sqrt(3)
     at = F.col("at")
     placed = _layered(points).withColumn("cell", _cell(at, side))
-    cells = materialize(
+    cells = work.table(
         placed.groupBy("layer", "cell").agg(F.min("node").alias("anchor"), *_bounding_box(at))
     )
     within_cells = join_skewed(placed, cells, ["layer", "cell"]).select("node", "anchor")
@@ -73,7 +85,7 @@ def proximity_links(points: DataFrame, radius_km: float) -> DataFrame:
         "layer", _cell(F.col("sample"), side * _CUTS).alias("parent"), F.struct("*").alias("other")
     )
     is_certain = chord(F.col("sample"), other.sample) <= reach
-    neighbours, uncertain_count = materialize_measured(
+    neighbours, uncertain_count = work.measured(
         _in_cells_around(cells, low, high, reach, side * _CUTS)
         .join(blocks, ["layer", "parent"])
         .where((F.col("cell") < other.cell) & (_gap(low, high, other.low, other.high) <= reach)),
@@ -81,11 +93,13 @@ def proximity_links(points: DataFrame, radius_km: float) -> DataFrame:
     )
     links = within_cells.union(neighbours.where(is_certain).select("anchor", other.anchor))
     if uncertain_count:
-        links = links.union(_touching(neighbours.where(~is_certain), placed, radius_km))
+        links = links.union(_touching(neighbours.where(~is_certain), placed, radius_km, work))
     return links.toDF("source", "target")
 
 
-def _candidates_by_level(probes: DataFrame, sites: DataFrame, reach: float) -> Iterator[DataFrame]:
+def _candidates_by_level(
+    probes: DataFrame, sites: DataFrame, reach: float, work: Workspace
+) -> Iterator[DataFrame]:
     """Level by level, the probes paired with the sites of the uncrowded cells that they keep."""
     at, site_at = F.col("at"), F.col("site_at")
     is_crowded = F.col("sites") > _MAX_CELL_SITES
@@ -98,7 +112,7 @@ def _candidates_by_level(probes: DataFrame, sites: DataFrame, reach: float) -> I
     while True:
         side /= _CUTS
         searched = searched.withColumn("cell", _cell(site_at, side))
-        kept, crowded = materialize_measured(_cut(searching, searched), F.count_if(is_crowded))
+        kept, crowded = work.measured(_cut(searching, searched), F.count_if(is_crowded))
         yield join_skewed(kept.where(~is_crowded), searched, ["layer", "cell"]).select(
             "probe", at, "bound", "site", site_at
         )
@@ -127,7 +141,9 @@ def _cut(searching: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _touching(neighbours: DataFrame, placed: DataFrame, radius_km: float) -> DataFrame:
+def _touching(
+    neighbours: DataFrame, placed: DataFrame, radius_km: float, work: Workspace
+) -> DataFrame:
     """The anchors of those neighbouring cells in which some two points are within the radius."""
     at, other = F.col("at"), F.col("other")
     cell = ["layer", "cell"]
@@ -143,7 +159,7 @@ def _touching(neighbours: DataFrame, placed: DataFrame, radius_km: float) -> Dat
     sites = join_skewed(placed, searched, cell, "left_semi").select(
         F.col("node").alias("site"), F.struct(*cell).alias("layer"), at
     )
-    return nearest_sites(probes, sites, radius_km).select("probe.anchor", "probe.other")
+    return _nearest_sites(probes, sites, radius_km, work).select("probe.anchor", "probe.other")
 
 
 def _layered(points: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def duplicate_clusters(triples: DataFrame, radius_km: float = 5) -> DataFrame:
     named = join_skewed(_english_forms(triples), located, ["city_id"])
     points = named.select("city_id", "name", "at").toDF("node", "layer", "at")
     links = proximity_links(materialize(points), radius_km)
-    clusters = describe_groups(materialize(connected_components(links)))
+    clusters = describe_groups(connected_components(links))
     return clusters.toDF("city_id", "cluster_id", "cluster_size")
 
 
