@@ -152,9 +152,11 @@ def _has_graph(options: Options) -> bool:
 
 def _graph(spark: SparkSession, options: Options) -> Gazetteer:
     if options.triples:
-        return build.from_graph(read_table(spark, options.triples, "triples"), options.languages)
-    lines, folder = read_dump(spark, options.dump), scratch_path(spark, "dump")
-    return build.from_graph(build.load_dump(lines, folder, _namespaces(options)), options.languages)
+        triples = read_table(spark, options.triples, "triples")
+    else:
+        lines, folder = read_dump(spark, options.dump), scratch_path(spark, "dump")
+        triples = build.load_dump(lines, folder, _namespaces(options))
+    return build.graph_gazetteer(triples, options.languages)
 
 
 def _answered(spark: SparkSession, options: Options) -> DataFrame:

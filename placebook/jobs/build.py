@@ -19,7 +19,12 @@ from placebook.sources.ntriples import Namespaces, malformed_lines, parse_dump,
 logger = logging.getLogger(__name__)
 
 
-def from_graph(triples: DataFrame, languages: Sequence[str]) -> Gazetteer:
+def from_graph(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """The records of `graph_gazetteer`."""
+    return graph_gazetteer(triples, languages).records()
+
+
+def graph_gazetteer(triples: DataFrame, languages: Sequence[str]) -> Gazetteer:
     """The gazetteer of a triples table. Each language's coverage is logged."""
     gazetteer = Gazetteer(triples, languages)
     report_coverage(gazetteer.records())
