@@ -1,15 +1,15 @@
 """From banded signatures to groups of similar texts, without listing the pairs of a bucket.
 
-Two texts are linked if they share a band and their bags have a weighted Jaccard similarity of at
-least the threshold. The groups are exactly the connected components of all such links, but most
+Two texts are linked if their bags have a weighted Jaccard similarity of at least the threshold. No
+link between texts that share a band is lost, and groups are joined by verified links only. But most
 links are never looked at:
 
 1. Texts with equal bags are represented by one of them.
 2. Every member of a bucket is compared with the bucket's hub only. That joins a family of near
    copies at a cost in proportion to its size.
-3. Buckets that still hold several groups are finished exactly. Members of one group are never
-   paired, and neither are members whose shingles outside their own group are too few to reach the
-   threshold. That rules out the pairs of pages which merely share a template.
+3. The members of buckets that still hold several groups are finished exactly, by prefix filtering
+   (Xiao, Wang, Lin and Yu, WWW 2008) between groups. Pages that merely share a template, or that
+   have drifted too far from their family, find no partner there.
 """
 
 import math
@@ -18,19 +18,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook.algorithms.components import connected_components
 from placebook.algorithms.skew import join_skewed
-from placebook.llm.arrays import combine, list_array, mix, text_slices
+from placebook.llm.arrays import combine, expand, list_array, mix, text_slices
 from placebook.llm.words import Bags, Shingling
 from placebook.scratch import Workspace
 
-SIGNATURE_SCHEMA = "digest bigint, size bigint, bands array<bigint>"
+SIGNATURE_SCHEMA = "digest bigint, bands array<bigint>"
 
 # Sizes within this factor of each other share a join key in the search for remaining links.
 _SIZE_STEP = 1.04
+# Bounds on sizes are widened by this, so that rounding cannot rule out a pair at the threshold.
+_ROUNDING = 1e-3
 
 
 def signature_columns(bags: Bags, signatures: np.ndarray, bands: int) -> dict[str, pa.Array]:
@@ -40,7 +42,6 @@ def signature_columns(bags: Bags, signatures: np.ndarray, bands: int) -> dict[st
         keys = combine(keys, row)
     return {
         "digest": pa.array(bags.digests().view(np.int64)),
-        "size": pa.array(bags.sizes()),
         "bands": list_array(keys.astype(np.int64)),
     }
 
@@ -65,7 +66,6 @@ def similar_groups(
             signatures.groupBy(*bag).agg(
                 F.min("id").alias("id"),
                 F.count("*").alias("copies"),
-                F.first("size").alias("size"),
                 F.first("bands").alias("bands"),
             )
         )
@@ -73,7 +73,7 @@ def similar_groups(
         copies = join_skewed(signatures.select(*bag, F.col("id").alias("source")), copied, bag)
 
         suspects = work.table(with_text(_colliding(originals)))
-        members = suspects.select("id", "size", "pull", F.explode("buckets").alias("bucket"))
+        members = suspects.select("id", "pull", F.explode("buckets").alias("bucket"))
         hub = F.max_by("id", F.struct("pull", F.bitwise_not("id"))).alias("hub")
         members = work.table(
             join_skewed(members, members.groupBy("bucket").agg(hub), ["bucket"]).where("id != hub")
@@ -85,7 +85,8 @@ def similar_groups(
 
         unsettled, count = work.measured(_unsettled(members, groups))
         if count:
-            pairs = _remaining_pairs(unsettled, suspects, shingling, threshold, work)
+            texts = unsettled.join(suspects.select("id", "text"), "id")
+            pairs = _remaining_pairs(_prefixes(texts, shingling, threshold, work))
             links, count = work.measured(_verified(pairs, suspects, shingling, threshold))
         if count:
             groups = connected_components(links.union(groups.select("node", "group")))
@@ -97,11 +98,11 @@ def _colliding(originals: DataFrame) -> DataFrame:
 
     The text at the centre of a family collides most often, so `pull` makes it the hub everywhere.
     """
-    entries = originals.select("id", "size", F.explode("bands").alias("bucket"))
+    entries = originals.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     return (
         join_skewed(entries, shared, ["bucket"])
-        .groupBy("id", "size")
+        .groupBy("id")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("pull"))
     )
 
@@ -136,88 +137,92 @@ def _common_weight(bags: Bags, first: int, second: int) -> int:
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets with several groups. Those outside its largest one are strays."""
+    """The `id` and `group` of the members of buckets that hold several groups."""
     members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "bucket", "id", "size", F.coalesce("group", "id").alias("group")
+        "bucket", "id", F.coalesce("group", "id").alias("group")
     )
-    mixed = (
-        members.groupBy("bucket", "group")
+    buckets = members.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("is_mixed"))
+    mixed = join_skewed(members, buckets.where("is_mixed"), ["bucket"], "left_semi")
+    return mixed.select("id", "group").distinct()
+
+
+def _prefixes(
+    texts: DataFrame, shingling: Shingling, threshold: float, work: Workspace
+) -> DataFrame:
+    """The shingles of each text that could be the rarest one it shares with a similar text.
+
+    Bags of sizes a and b with c in common are similar if b <= c * (1 + t) / t - a. Here c is at
+    most the weight of that shingle and all commoner ones, which gives the `largest` size of a
+    partner. Shingles that only one group has do not count. `is_stray` is false in the group that
+    has the shingle most often.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in text_slices(batch["text"]):
+                bags = shingling.bags(batch["text"][span])
+                rows = expand(np.diff(bags.offsets))[0]
+                yield pa.record_batch(
+                    {name: batch[name][span].take(rows) for name in ("id", "group")}
+                    | {
+                        "size": bags.sizes()[rows],
+                        "shingle": bags.elements.view(np.int64),
+                        "weight": bags.weights,
+                    }
+                )
+
+    schema = "id bigint, group bigint, size bigint, shingle bigint, weight bigint"
+    shingles = work.table(texts.mapInArrow(list_shingles, schema))
+    common = (
+        shingles.groupBy("shingle", "group")
         .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+        .groupBy("shingle")
+        .agg(
+            F.count("*").alias("groups"),
+            F.sum("count").alias("frequency"),
+            F.max(F.struct("count", "group"))["group"].alias("main_group"),
+        )
         .where("groups > 1")
     )
-    return join_skewed(members, mixed, ["bucket"]).select(
-        *members.columns, (F.col("group") != F.col("largest.group")).alias("is_stray")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "shingle")
+    largest = F.sum("weight").over(commonest_first) * (1 + 1 / threshold) - F.col("size")
+    prefixes = work.table(
+        join_skewed(shingles, common, ["shingle"])
+        .select(
+            "shingle",
+            "id",
+            "group",
+            "size",
+            (F.col("group") != F.col("main_group")).alias("is_stray"),
+            F.ceil(F.col("size") * threshold - _ROUNDING).alias("smallest"),
+            F.floor(largest + _ROUNDING).alias("largest"),
+        )
+        .where("smallest <= largest")
     )
+    work.discard(shingles)
+    return prefixes
 
 
-def _remaining_pairs(
-    unsettled: DataFrame,
-    suspects: DataFrame,
-    shingling: Shingling,
-    threshold: float,
-    work: Workspace,
-) -> DataFrame:
-    """The pairs of a stray and a member of another group in its bucket that could be similar.
+def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
+    """The texts of different groups that meet on a shingle and have sizes that suit each other.
 
-    Bags of sizes a and b with c in common are similar if b <= c * (1 + t) / t - a. With c at most
-    the weight that a stray shares with any other group, this is a range of partner sizes, and
-    usually an empty one. The range becomes an equi-join on steps of size.
+    Only strays look for partners, so a family is never paired with itself. Their range of partner
+    sizes becomes an equi-join on steps of size.
     """
-    texts = unsettled.groupBy("id", "group").agg(F.max("is_stray").alias("is_stray"))
-    shared = _shared_weights(texts.join(suspects.select("id", "text"), "id"), shingling, work)
-    largest = F.col("shared") * ((1 + threshold) / threshold) - F.col("size")
-    members = unsettled.join(shared, "id", "left").withColumns(
-        {
-            "smallest": F.greatest(F.floor(F.col("size") * threshold), F.lit(1)),
-            "largest": F.ceil(F.coalesce(largest, F.col("size") / threshold)),
-        }
-    )
-    members = members.where("smallest <= largest")
 
     def step(size: str) -> Column:
-        return F.floor(F.log(size) / math.log(_SIZE_STEP))
+        return F.floor(F.log1p(size) / math.log(_SIZE_STEP))
 
     def end(name: str) -> Column:
         return F.struct("id", "group", "size", "largest", "is_stray").alias(name)
 
     steps = F.explode(F.sequence(step("smallest"), step("largest")))
-    seekers = members.where("is_stray").select("bucket", end("a"), steps.alias("step"))
-    partners = members.select("bucket", end("b"), step("size").alias("step"))
+    seekers = prefixes.where("is_stray").select("shingle", end("a"), steps.alias("step"))
+    partners = prefixes.select("shingle", end("b"), step("size").alias("step"))
     return (
-        join_skewed(seekers, partners, ["bucket", "step"])
+        join_skewed(seekers, partners, ["shingle", "step"])
         .where("a.group != b.group AND b.size <= a.largest AND a.size <= b.largest")
         .where("a.id < b.id OR NOT b.is_stray")
-        .select(F.col("a.id").alias("source"), F.col("b.id").alias("target"))
+        .select(F.least("a.id", "b.id").alias("source"), F.greatest("a.id", "b.id").alias("target"))
         .distinct()
     )
-
-
-def _shared_weights(texts: DataFrame, shingling: Shingling, work: Workspace) -> DataFrame:
-    """For each stray, the weight of its shingles that also occur in a text of another group."""
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in text_slices(batch["text"]):
-                bags = shingling.bags(batch["text"][span])
-                rows = np.arange(span.start, span.stop).repeat(np.diff(bags.offsets))
-                owners = {name: batch[name].take(rows) for name in ("id", "group", "is_stray")}
-                yield pa.record_batch(
-                    owners | {"shingle": bags.elements.view(np.int64), "weight": bags.weights}
-                )
-
-    schema = "id bigint, group bigint, is_stray boolean, shingle bigint, weight bigint"
-    shingles = work.table(texts.mapInArrow(list_shingles, schema))
-    common = (
-        shingles.groupBy("shingle")
-        .agg((F.min("group") != F.max("group")).alias("is_common"))
-        .where("is_common")
-    )
-    shared = work.table(
-        join_skewed(shingles.where("is_stray"), common, ["shingle"], "left")
-        .groupBy("id")
-        .agg(F.sum(F.when(F.col("is_common"), F.col("weight")).otherwise(0)).alias("shared"))
-    )
-    work.discard(shingles)
-    return shared
