@@ -35,9 +35,9 @@ def score_updates(
     """Score every known fetched value that differs from the one before it or from the trusted one.
 
     `score` estimates the chance that, `patience` runs later, the field is nearer to `trusted_value`
-    than to `new_value`. A kind of change that was never seen to last scores 1. A value is trusted
-    if it is not suspect, or if the `patience` values before it were all doubted. The score's error
-    on the held-out cities is logged.
+    than to `new_value`. A kind of change that was never seen to last scores 1. A value that is not
+    suspect becomes the trusted one. After `patience` suspect values in a row the next one scores 0,
+    since the change has lasted. The score's error on the held-out cities is logged.
     """
     histories = materialize(_histories(fetched, snapshot))
     # With hindsight, a value deserved trust if it was not undone.
@@ -100,17 +100,18 @@ def _changes(histories: DataFrame, doubts: Callable[[Column], Column], patience:
             values[at - 1].value.alias("old_value"),
             state.trusted.alias("trusted_value"),
             new.alias("new_value"),
-            F.when(new != state.trusted, kind).alias("kind"),
+            F.when((new != state.trusted) & (state.doubted < patience), kind).alias("kind"),
             (_distance(later, state.trusted) < _distance(later, new)).alias("undone"),
         )
 
     def advance(state: Column, change: Column) -> Column:
-        is_listed = change.kind.isNotNull() | (change.new_value != change.old_value)
+        new = change.new_value
+        is_listed = (new != change.trusted_value) | (new != change.old_value)
         changes = F.when(is_listed, F.array_append(state.changes, change)).otherwise(state.changes)
         return F.when(
-            doubts(change) & (state.doubted < patience),
+            change.kind.isNotNull() & doubts(change),
             walker(state.trusted, state.is_lone, state.doubted + 1, changes),
-        ).otherwise(walker(change.new_value, F.lit(False), F.lit(0), changes))
+        ).otherwise(walker(new, F.lit(False), F.lit(0), changes))
 
     walked = F.aggregate(
         F.sequence(F.lit(1), F.size(values) - 1),

@@ -204,7 +204,7 @@ def test_a_glitch_is_suspect_until_it_lasts_even_if_the_old_value_never_returns(
     verdicts = sorted(tuples_of(scored, "city_id", "run_id", "is_suspect"))
     assert [is_suspect for _, _, is_suspect in verdicts] == [
         *(True, False, False),
-        *(True, True, True, False),
+        *(True, True, False, False),
         *(True, True, False),
     ]
 
