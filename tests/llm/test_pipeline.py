@@ -15,7 +15,7 @@ PASSAGE = " ".join(prose("passage", 55))
 def folder(spark, tmp_path_factory):
     texts = {n: ("!!! " if n % 4 == 0 else " ").join(prose(n, 150)) for n in range(80)}
     texts |= {100: texts[1], 101: " ".join(edited(prose(2, 150), 0, 1))}
-    texts |= {n: " ".join([*prose(n, 90), PASSAGE, "end", str(n)]) for n in (102, 103)}
+    texts |= {n: " ".join([*prose(n, 90), PASSAGE, f"end{n}"]) for n in (102, 103)}
     texts |= {104: " ".join(prose(104, 40_000))}
     rows = [*texts.items(), (3, texts[3]), (None, texts[5]), (200, None), (201, "")]
     labels = [(n, int(n % 4 != 0)) for n in range(60)]
