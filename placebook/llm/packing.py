@@ -18,13 +18,12 @@ from tokenizers import Tokenizer
 from placebook.algorithms.ordering import in_sorted_ranges
 from placebook.llm.arrays import binary_array, bytes_of, mix, text_slices
 from placebook.llm.rows import text_hash, with_row_ids
-from placebook.llm.word_cache import ID_TYPE, WordCache
+from placebook.llm.word_cache import ENCODING_BYTES, ID_TYPE, WordCache
 from placebook.scratch import Workspace, materialize
 
 _HASH_BUCKETS = 1024
 _KEY_BITS = 60
 _WORDS_PER_CALL = 256
-_SLICE_BYTES = 2**22
 
 
 def pack_documents(
@@ -131,7 +130,7 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int, dimensions: i
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for span in text_slices(batch["text"], _SLICE_BYTES, per_row=_HASH_BUCKETS):
+            for span in text_slices(batch["text"], ENCODING_BYTES, per_row=_HASH_BUCKETS):
                 data, offsets = bytes_of(encoder.encode(batch["text"][span]))
                 ids, offsets = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
                 closed = np.insert(ids, offsets[1:], end_id)

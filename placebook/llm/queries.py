@@ -11,7 +11,7 @@ from placebook.llm.byte_pairs import BytePairCodec
 from placebook.llm.chat import rotate_perspectives
 from placebook.llm.near_duplicates import near_duplicate_groups
 from placebook.llm.rows import text_or_empty
-from placebook.llm.shipping import ship_package
+from placebook.llm.shipping import prepare_workers
 from placebook.llm.substrings import repeats_report
 from placebook.llm.urls import Rule, judge_urls
 from placebook.llm.word_cache import ID_TYPE
@@ -34,7 +34,7 @@ QUALITY_THRESHOLD = 0.7
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the folder, in a session whose executors can run the operators."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -1,4 +1,4 @@
-"""Making this package importable on the executors, whose tasks run its numpy code."""
+"""Getting code and texts to the Python workers, which run the operators' numpy code."""
 
 from functools import cache
 from importlib import resources
@@ -11,10 +11,19 @@ from pyspark.sql import SparkSession
 from placebook.files import Files
 from placebook.scratch import scratch_path
 
+# A worker holds a batch several times over, and Spark's own limit lets one grow to 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Send the package's source to the executors through the shared folder, once per session."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Once per session, send this package to the executors and have texts sent in small batches.
+
+    A batch size that the session has set itself is respected. It has no effect on results.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     content = BytesIO()
     with ZipFile(content, "w") as archive:
         _add_sources(archive, resources.files("placebook"), "placebook")

@@ -1,14 +1,13 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never reach past a word's end."""
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from placebook.llm.arrays import binary_array, bytes_of, text_slices
-from placebook.llm.words import is_space
+from placebook.llm.words import hash_ranges, is_space
 
 # Token ids are stored and exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -29,11 +28,15 @@ class WordCache:
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array], capacity: int = 600_000):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        # Flat arrays take a quarter of the memory that a dictionary would.
+        self._words = self._ids = pa.array([], pa.binary())
+        self._sorted_hashes = np.empty(0, np.uint64)
+        self._rows = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as one binary value. Null counts as empty."""
         parts = [self._encode_slice(texts[span]) for span in text_slices(texts, ENCODING_BYTES)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
@@ -46,21 +49,31 @@ class WordCache:
         ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
         return binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._known.get, words)), pa.binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(words)
+        hashes = hash_ranges(data, offsets[:-1], offsets[1:])
+        ids = pa.nulls(len(words), pa.binary())
+        if len(self._rows):
+            rows = self._rows[np.searchsorted(self._sorted_hashes[:-1], hashes)]
+            ids = pc.if_else(pc.equal(self._words.take(rows), words), self._ids.take(rows), ids)
         if not ids.null_count:
             return ids
-        is_new = ids.is_null()
-        new_words = distinct.filter(is_new)
-        new_ids = self._encode_words(new_words.cast(pa.string()))
-        self._remember(new_words, new_ids)
-        return pc.replace_with_mask(ids, is_new, new_ids)
+        new = pc.indices_nonzero(ids.is_null()).to_numpy()
+        new_ids = self._encode_words(words.take(new).cast(pa.string()))
+        is_short = np.diff(offsets)[new] <= _LONGEST_REMEMBERED
+        self._remember(words.take(new[is_short]), new_ids.filter(is_short), hashes[new[is_short]])
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
 
-    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
-        if len(self._known) >= self._capacity:
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        kept = len(self._rows)
+        if kept >= self._capacity:
             # Frequent words turn up early, so the older half is the more useful one.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
-        both = (column.filter(is_short).to_numpy(zero_copy_only=False) for column in (words, ids))
-        self._known.update(zip(*both))
+            kept = self._capacity // 2
+            is_kept = self._rows < kept
+            self._sorted_hashes, self._rows = self._sorted_hashes[is_kept], self._rows[is_kept]
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, kept + order)
+        self._words = pa.concat_arrays([self._words[:kept], words])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids])

@@ -103,7 +103,7 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def split_words(texts: pa.Array) -> Words:
     data, offsets = bytes_of(texts)
     starts, stops = word_ranges(data, offsets)
-    return Words(_hash_ranges(data, starts, stops), np.searchsorted(starts, offsets))
+    return Words(hash_ranges(data, starts, stops), np.searchsorted(starts, offsets))
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -116,7 +116,7 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(grams)
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time. Most words need only the first step."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=1)
