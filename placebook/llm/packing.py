@@ -20,6 +20,7 @@ from placebook.llm.arrays import binary_array, bytes_of, mix, text_slices
 from placebook.llm.rows import text_hash, with_row_ids
 from placebook.llm.word_cache import ENCODING_BYTES, ID_TYPE, WordCache
 from placebook.scratch import Workspace, materialize
+from placebook.session import overridden
 
 _HASH_BUCKETS = 1024
 _KEY_BITS = 60
@@ -48,7 +49,8 @@ def pack_documents(
     if sequence_length < 1 or not 1 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequences need a length, and the curve 1 to {_KEY_BITS} dimensions")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenized = materialize(with_row_ids(_tokenized(documents, definition, end_id, dimensions)))
+    with overridden(documents.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        tokenized = materialize(with_row_ids(_tokenized(documents, definition, end_id, dimensions)))
     placed = tokenized.join(_positions(tokenized), "id")
 
     position, length = F.col("position"), F.lit(sequence_length)
