@@ -72,7 +72,8 @@ def similar_groups(
         copied = originals.where("copies > 1").select(*bag, F.col("id").alias("target"))
         copies = join_skewed(signatures.select(*bag, F.col("id").alias("source")), copied, bag)
 
-        suspects = work.table(with_text(_colliding(originals)))
+        # Storing the collisions frees the bands' shuffles before the texts are shuffled.
+        suspects = work.table(with_text(work.table(_colliding(originals))))
         members = suspects.select("id", "pull", F.explode("buckets").alias("bucket"))
         hub = F.max_by("id", F.struct("pull", F.bitwise_not("id"))).alias("hub")
         members = work.table(
