@@ -37,10 +37,10 @@ def pack_documents(
     """One row per piece of a document in a sequence. Only the last sequence can be short.
 
     A document is the ids that the `tokenizers` file at `tokenizer_path` gives its text, without
-    special tokens, and then `end_id`. The tokenizer must not make tokens that reach past the end of
-    a word. A piece has `doc_id`, its `start` among the document's `doc_tokens` ids, its `length`,
-    its `sequence_id` and `offset` there, the document's `curve_key`, and its `ids` as little-endian
-    unsigned 32-bit integers.
+    special tokens, and then `end_id`. The tokenizer must treat each word on its own, apart from the
+    white space or punctuation after it. A piece has `doc_id`, its `start` among the document's
+    `doc_tokens` ids, its `length`, its `sequence_id` and `offset` there, the document's
+    `curve_key`, and its `ids` as little-endian unsigned 32-bit integers.
 
     Every row is a document, repeated rows and rows with a null id included. A null or empty text is
     `end_id` alone, and a long one fills as many sequences as it needs. Documents at the same point

@@ -19,13 +19,14 @@ _LONGEST_REMEMBERED = 48
 
 
 class WordCache:
-    """Encodes texts by cutting them where white space begins, and remembers the words it has seen.
+    """Encodes texts by cutting them into words, and remembers the words that it has seen.
 
+    A word ends where white space begins, and before a period or comma that follows a letter a to z.
     `encode_words` maps a string array of words, each with the white space before it, to a binary
     array of their ids. `capacity` bounds the memory, and has no effect on results.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], capacity: int = 600_000):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], capacity: int = 2_000_000):
         self._encode_words = encode_words
         self._capacity = capacity
         # Flat arrays take a quarter of the memory that a dictionary would.
@@ -43,6 +44,8 @@ class WordCache:
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~is_space(data)[:-1]
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[marks + 1] = (data[marks] >= ord("a")) & (data[marks] <= ord("z"))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_array(data, cuts))

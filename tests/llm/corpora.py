@@ -17,6 +17,7 @@ ODD_TEXTS = [
     "it's  they'll\r\n\r\n  DON'T \x1c\x85 1234 <|endoftext|> <|ENDOFTEXT|>",
     "東京\N{IDEOGRAPHIC SPACE}𠮷野家 e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}a ΟΔΟΣ İ",
     "no\N{NO-BREAK SPACE} break\N{NO-BREAK SPACE}\N{NO-BREAK SPACE}\nspace \x00 😀😀 \N{EM DASH}",
+    "e.g., wait...'s it,\N{COMBINING ACUTE ACCENT} 3.5 www.a.test/x,y.<|endoftext|>",
     "a" * 5000,
     " " * 700 + "end",
 ]

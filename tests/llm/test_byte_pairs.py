@@ -22,7 +22,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARIES = [queries.BYTE_PAIR_RANKS, "byte_bpe_multi_50k.tiktoken"]
-ALPHABETS = [" \n\t\xa0\x1c'stlA1²!é", st.characters(exclude_categories=["Cn", "Cs"])]
+ALPHABETS = [" \n\t\xa0\x1c'stlA1²!.,é", st.characters(exclude_categories=["Cn", "Cs"])]
 
 
 def both_encoders(ranks):
