@@ -62,22 +62,22 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return links
 
 
-def _blocks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= rows:
-            yield pd.concat(gathered)
-            gathered = []
-    if gathered:
-        yield pd.concat(gathered)
-
-
 def _leaders(links: DataFrame, seed: int, links_per_block: int) -> DataFrame:
     """For each node, the lowest-ranked node that it is connected to within some block of links."""
 
+    # Inner functions travel with their tasks, so executors need not have this package installed.
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered = []
+        for batch in batches:
+            gathered.append(batch)
+            if sum(map(len, gathered)) >= links_per_block:
+                yield pd.concat(gathered)
+                gathered = []
+        if gathered:
+            yield pd.concat(gathered)
+
     def lead_within_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batches, links_per_block):
+        for block in blocks(batches):
             ends, nodes = pd.factorize(pd.concat([block.source, block.target]))
             ends = ends.reshape(2, -1)
             draws = np.empty(len(nodes), "int64")
