@@ -17,6 +17,7 @@ from placebook.llm.arrays import offsets_of
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _MATCH_SCHEMA = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """One `strict` term blocks an address, and so do distinct `soft` terms that weigh `limit`."""
+    """One `strict` term blocks an address, and so do distinct `soft` terms that weigh `limit`.
+
+    Of terms that differ only in case or punctuation, a strict one counts, or else the heaviest.
+    """
 
     strict: Sequence[str]
     soft: Mapping[str, float]
@@ -102,9 +106,10 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     def precedence(rule: Rule) -> tuple[int, int, bool]:
         return len(rule.name), len(rule.host), rule.verdict == "block"
 
+    dotted = F.concat(F.lit("."), host)
     choices = [
         F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
+            dotted.endswith(f".{rule.host.translate(_LOWER_CASE)}") & path.startswith(rule.path),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=precedence, reverse=True)
@@ -118,14 +123,14 @@ def _spaced(text: str) -> str:
 
 
 def _matches(url: Column, vocabulary: Vocabulary) -> Column:
-    strict = frozenset(vocabulary.strict)
-    soft = {term: weight for term, weight in vocabulary.soft.items() if term not in strict}
+    strict, soft = frozenset(vocabulary.strict), dict(vocabulary.soft)
+    # The spaces around a term are its boundary check. Of two with one pattern, the later stays.
+    patterns = {_spaced(term): term for term in [*sorted(soft, key=soft.get), *vocabulary.strict]}
 
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
-        for term in [*strict, *soft]:
-            # The spaces around a term are its boundary check.
-            automaton.add_word(_spaced(term), term)
+        for pattern, term in patterns.items():
+            automaton.add_word(pattern, term)
         automaton.make_automaton()
 
         for urls in batches:

@@ -82,3 +82,14 @@ def test_repeated_rows_stay_and_clashing_columns_are_replaced(spark):
     judged = judge_urls(given).select("host", "verdict", "note")
     assert list(map(tuple, judged.collect())) == [("a", "block", 3)] * 2
     assert judge_urls(given.limit(0)).collect() == []
+
+
+def test_spellings_of_one_term_count_as_the_strictest_of_them(spark):
+    vocabulary = Vocabulary(["Fake-Pills"], {"fake pills": 0.5, "win-big": 2.0, "WIN_BIG": 0.5})
+    judged = judge_urls(pages(spark, ["x://a/fake_pills", "x://a/win.big"]), vocabulary=vocabulary)
+    assert tuples_of(judged, "verdict", "soft_weight") == {("block", 0.0), ("block", 2.0)}
+
+
+def test_a_rule_fits_whatever_the_case_of_its_host(spark):
+    judged = judge_urls(pages(spark, ["x://Shop.test/A"]), [Rule("block", "Shop.TEST", "/A")])
+    assert tuples_of(judged, "rule", "verdict") == {("Shop.TEST/A", "block")}
