@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
 from placebook.algorithms.components import describe_groups
+from placebook.algorithms.rollup import totals_below
 from placebook.algorithms.skew import join_skewed
 from placebook.algorithms.traversal import loop_members, reachable, reverse_links
 from placebook.functions.numbers import positive
 from placebook.operators import facts
-from placebook.scratch import materialize
+from placebook.scratch import Workspace, materialize
 from placebook.summaries import summary_table
 
 
@@ -53,35 +54,35 @@ def city_ancestors(triples: DataFrame) -> DataFrame:
 
 
 def region_totals(triples: DataFrame) -> DataFrame:
-    """The cities and inhabitants under every region. A city counts once however many paths it has.
+    """The cities and inhabitants under every region.
 
-    Cities are summed per origin first, so a region meets each origin below it and not each city.
+    A city counts once however many paths it has, and one on a loop does not lie in itself.
     """
-    cities, above = _climb(triples, facts.POPULATION)
     population = positive(F.col("population"))
-    weights = {
-        "cities": F.lit(1),
-        "with_population": population.isNotNull().cast("int"),
-        "total_population": F.zeroifnull(population).cast("decimal(20,0)"),
-    }
-    sums = [F.sum(name).alias(name) for name in weights]
-    weighted = cities.withColumns(weights)
-    counted = join_skewed(above, weighted.groupBy("origin").agg(*sums), ["origin"])
-    # A city on a loop is now counted under itself, so it is taken off again.
-    under_themselves = (
-        weighted.withColumnRenamed("city_id", "region_id")
-        .join(above, ["region_id", "origin"])
-        .withColumns({name: -F.col(name) for name in weights})
-    )
-    direct = F.when(F.col("hops") == 1, F.col("cities")).otherwise(0)
-    return (
-        counted.union(under_themselves.select(*counted.columns))
-        .groupBy("region_id")
-        .agg(*sums, F.sum(direct).alias("direct_cities"))
-        .where(F.col("cities") > 0)
-        .withColumn("total_population", F.col("total_population").try_cast("bigint"))
-        .select("region_id", "cities", "direct_cities", "with_population", "total_population")
+    cities = facts.cities(triples, facts.POPULATION).select(
+        F.col("city_id").alias("node"),
+        F.lit(1).alias("cities"),
+        population.isNotNull().cast("int").alias("with_population"),
+        F.zeroifnull(population).cast("decimal(20,0)").alias("total_population"),
     )
+    with Workspace(triples.sparkSession) as work:
+        cities = work.table(cities)
+        links = work.table(facts.links(triples, terms.LOCATED_IN).where("source != target"))
+        direct = (
+            links.join(cities.select(F.col("node").alias("source")), "source", "left_semi")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.count_distinct("source").alias("direct_cities"))
+        )
+        totals = totals_below(cities, links).where("cities > 0").join(direct, "node", "left")
+        return materialize(
+            totals.select(
+                F.col("node").alias("region_id"),
+                "cities",
+                F.zeroifnull("direct_cities").alias("direct_cities"),
+                "with_population",
+                F.col("total_population").try_cast("bigint").alias("total_population"),
+            )
+        )
 
 
 def countries_from_regions(triples: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def merged_ids(records: DataFrame, triples: DataFrame) -> DataFrame:
     return resolved.select("city_id", "final_id", "hops", *flags)
 
 
-def _climb(triples: DataFrame, *attributes: facts.Attribute) -> tuple[DataFrame, DataFrame]:
+def _climb(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cities with their `origin`, and each origin's `region_id`s with their `hops` from its cities.
 
     Cities that have the same single parent share an origin and climb the hierarchy together. Only a
@@ -163,7 +164,6 @@ def _climb(triples: DataFrame, *attributes: facts.Attribute) -> tuple[DataFrame,
             triples,
             facts.Attribute("first_parent", terms.LOCATED_IN, F.min),
             facts.Attribute("last_parent", terms.LOCATED_IN, F.max),
-            *attributes,
         )
         .where(first.isNotNull())
         .withColumn("origin", F.struct(start.alias("start"), (first == last).alias("is_shared")))

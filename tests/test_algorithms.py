@@ -2,13 +2,13 @@ import itertools
 import math
 import random
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from placebook.algorithms import similarity, traversal
+from placebook.algorithms import rollup, similarity, traversal
 from placebook.algorithms.components import connected_components
 from placebook.algorithms.ordering import number_rows
 from placebook.algorithms.similarity import similar_texts
@@ -90,6 +90,36 @@ def test_an_unrelated_hub_does_not_slow_a_search_along_a_chain(spark):
     assert steps[0] == steps[1] < 20
 
 
+def test_totals_count_each_node_once_for_every_other_that_it_reaches(spark):
+    links = [*GRAPHS["tangled"], *chain("c", 9), ("c9", "d1"), *ring("d", 3), ("e0", "e0")]
+    links += [*chain("f", 6), ("f6", "f3"), ("f6", "c4"), ("g0", "f1"), ("g0", "f2")] * 2
+    nodes = sorted({node for link in links for node in link} | {"unlinked"})
+    weights = {node: 3 ** (index % 30) for index, node in enumerate(nodes) if index % 5}
+    expected = Counter()
+    for node, weight in weights.items():
+        expected.update(dict.fromkeys(brute_force.hops_from(node, links).keys() - {node}, weight))
+    given = table(spark, "node string, weight bigint", weights.items())
+    totals = rollup.totals_below(given, link_table(spark, links))
+    assert tuples_of(totals.where("weight != 0")) == set(expected.items())
+    assert rollup.totals_below(given.limit(0), link_table(spark, [])).isEmpty()
+
+
+def test_totals_along_a_chain_do_not_list_its_pairs(spark, monkeypatch):
+    searched = []
+
+    def counting(starts, links):
+        found = traversal.reachable(starts, links)
+        searched.append(found.count())
+        return found
+
+    monkeypatch.setattr(rollup, "reachable", counting)
+    links = link_table(spark, [*chain("a", 500), ("a500", "b"), ("a500", "c")])
+    weights = table(spark, "node string, weight bigint", [(f"a{n}", 1) for n in range(501)])
+    expected = {(f"a{n}", n) for n in range(1, 501)} | {("b", 501), ("c", 501)}
+    assert tuples_of(rollup.totals_below(weights, links)) == expected
+    assert searched == [2]
+
+
 @pytest.mark.parametrize("name", GRAPHS)
 def test_loop_members_are_the_nodes_that_reach_each_other(spark, name):
     links = GRAPHS[name]
