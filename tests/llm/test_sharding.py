@@ -44,6 +44,15 @@ def test_odd_tables_are_sharded(spark, tmp_path, texts):
     assert_sharded(rows_of(queries.document_shards(spark, str(tmp_path))), rows_of(given))
 
 
+def test_documents_without_an_id_do_not_crowd_one_shard(spark, tmp_path):
+    given = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "hex(id) AS text")
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = rows_of(queries.document_shards(spark, str(tmp_path)))
+    sizes = np.bincount([row["shard"] for row in rows], [row["size"] for row in rows])
+    assert len({(row["shard"], row["slot"]) for row in rows}) == 6000
+    assert sizes.max() <= 1.02 * sizes.mean()
+
+
 @pytest.mark.parametrize("shards", [39, 40, 41, 80])
 def test_rebalancing_moves_little_more_than_it_must(shards):
     first = sharding.first_map(SLOT_BYTES, 40)
