@@ -150,7 +150,7 @@ def _groups(
         keys = signed.select("id", *DOCUMENT_KEY)
 
         def with_text(rows: DataFrame) -> DataFrame:
-            found = rows.join(keys, "id").join(texts, DOCUMENT_KEY)
+            found = join_skewed(texts, rows.join(keys, "id"), DOCUMENT_KEY)
             return found.dropDuplicates(DOCUMENT_KEY)
 
         linked = similar_groups(signed, with_text, shingling, threshold)

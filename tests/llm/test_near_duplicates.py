@@ -94,5 +94,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples_of(kept, "row", "group_id") == {*((row, None) for row in "adef"), ("g", "kept")}
 
 
+def test_a_much_repeated_row_is_one_document_of_its_group(spark):
+    words = prose(10, 200)
+    given = documents(spark, [words, edited(words, 0, 1), prose(11, 200)])
+    repeats = F.sequence(F.lit(1), F.when(F.col("doc_id") == 1, 3000).otherwise(1))
+    groups = near_duplicate_groups(given.withColumn("repeat", F.explode(repeats)))
+    assert tuples_of(groups) == {(0, 0, 2, False), (1, 0, 2, True), (2, 2, 1, False)}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
