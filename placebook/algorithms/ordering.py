@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from placebook.scratch import materialize
 from placebook.session import shuffle_partitions
 
+_ORIGIN = "_origin"
+
 
 def in_ranges(frame: DataFrame, *columns: str) -> DataFrame:
     """`frame` in evenly sized partitions that are in order among themselves."""
@@ -19,11 +21,21 @@ def in_sorted_ranges(frame: DataFrame, *columns: str) -> DataFrame:
     return in_ranges(frame, *columns).sortWithinPartitions(*columns)
 
 
+def in_split_ranges(frame: DataFrame, *columns: str) -> DataFrame:
+    """Like `in_sorted_ranges`, but a large run of rows that tie in `columns` is cut too.
+
+    Ties are ordered by the partition that they come from. Unlike a random or running number, that
+    is the same when a lost task is run again, so no row is dropped or doubled.
+    """
+    traced = frame.withColumn(_ORIGIN, F.spark_partition_id())
+    return in_sorted_ranges(traced, *columns, _ORIGIN).drop(_ORIGIN)
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """What `row_number` over `group` by `order` gives, without taking a group to one task."""
-    pieces = in_sorted_ranges(rows, *group, *order).withColumn("piece", F.spark_partition_id())
+    """What `row_number` over `group` by `order` gives, with no group or tie in one task."""
+    pieces = in_split_ranges(rows, *group, *order).withColumn("piece", F.spark_partition_id())
     return number_pieces(pieces, group, name)
 
 

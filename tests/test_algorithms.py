@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placebook.algorithms import rollup, similarity, traversal
 from placebook.algorithms.components import connected_components
-from placebook.algorithms.ordering import number_rows
+from placebook.algorithms.ordering import in_split_ranges, number_rows
 from placebook.algorithms.similarity import similar_texts
 from placebook.algorithms.spatial import nearest_sites, proximity_links
 from placebook.functions.geo import unit_vector
@@ -235,3 +235,11 @@ def test_rows_are_numbered_across_tasks(spark):
     numbered = tuples_of(number_rows(rows, ["is_rare"], ["key"], "place"), "key", "place")
     groups = keys[::100], [key for key in keys if key % 100]
     assert numbered == {(key, place) for group in groups for place, key in enumerate(group, 1)}
+
+
+def test_a_large_tie_is_split_over_tasks_and_numbered_without_gaps(spark):
+    rows = spark.range(0, 8000, 1, 16).selectExpr("0 AS group", "if(id % 10 = 0, id, -1) AS key")
+    sizes = in_split_ranges(rows, "group", "key").groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in sizes.collect()) < 3000
+    numbered = tuples_of(number_rows(rows, ["group"], ["key"], "place"), "place", "key")
+    assert numbered == set(enumerate([-1] * 7200 + list(range(0, 8000, 10)), 1))
