@@ -63,7 +63,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, among shards of nearly equal bytes, and its position there as `slot`.
 
-    A document is placed by its id, or by its text if it has none, so that those spread too.
+    A document is placed by its id. Rows that repeat an id or have none are salted, and spread too.
     `grown_shard` is null: with one more shard, a document's place follows from the sizes that the
     rebalancing measures and not from its id alone.
     """
@@ -73,10 +73,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(text).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
     )
-    records, key = materialize(records), F.coalesce("doc_id", "text_crc32")
+    salted = sharding.with_salts(materialize(records), "doc_id", ["text_crc32", "size"])
+    key = F.struct("doc_id", "salt")
     store = sharding.ShardMapStore(spark, scratch_path(spark, "shard-map"))
-    shard_map = store.update(records, key, F.col("size"), SHARDS)
-    assigned = sharding.assign_shards(records, key, shard_map)
+    shard_map = store.update(salted, key, F.col("size"), SHARDS)
+    assigned = sharding.assign_shards(salted, key, shard_map)
     return sharding.with_positions(assigned, "doc_id", "slot").select(
         *records.columns,
         F.lit("bytes").alias("law"),

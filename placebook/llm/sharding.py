@@ -5,6 +5,7 @@ holds each slot. Rebalancing edits that map, and only the records of the edited
 """
 
 import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placebook.algorithms.ordering import in_sorted_ranges, number_rows
+from placebook.algorithms.ordering import in_split_ranges, number_rows
 from placebook.files import Files
 from placebook.llm.rows import array_literal
+from placebook.scratch import materialize_measured
 
 SLOTS = 8192
 
@@ -35,6 +37,25 @@ def virtual_slot(key: Column, slots: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
 
 
+def with_salts(records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `salt`, so that the struct of `key` and `salt` spreads a hot key over all slots.
+
+    The salt is null for a key's first row by `order`, which so keeps the slot of the bare key. Its
+    further rows, repeated ones included, count from 1. Null is a key like any other. A column
+    named `salt` is replaced.
+    """
+    rows = records.select(
+        F.struct(key).alias("key"), F.struct(*order).alias("order"), F.struct("*").alias("row")
+    )
+    repeated, count = materialize_measured(rows.groupBy("key").count().where("count > 1"))
+    if not count:
+        return records.withColumn("salt", F.lit(None).cast("bigint"))
+    numbered = number_rows(rows.join(repeated, "key", "left_semi"), ["key"], ["order"], "number")
+    rows = numbered.unionByName(rows.join(repeated, "key", "left_anti"), allowMissingColumns=True)
+    row = F.col("row").withField("salt", F.nullifzero(F.col("number") - 1))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def bytes_per_slot(records: DataFrame, key: Column, size: Column, slots: int = SLOTS) -> np.ndarray:
     """The total `size` in each slot, where null counts as 0. At most `slots` rows are collected."""
     totals = np.zeros(slots, np.int64)
@@ -106,7 +127,7 @@ def with_positions(assigned: DataFrame, key: str, name: str = "position") -> Dat
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write a new Parquet table with one folder per shard, each in order of slot."""
-    in_sorted_ranges(assigned, "shard", "virtual_slot").write.partitionBy("shard").parquet(path)
+    in_split_ranges(assigned, "shard", "virtual_slot").write.partitionBy("shard").parquet(path)
 
 
 class ShardMapStore:

@@ -53,6 +53,27 @@ def test_documents_without_an_id_do_not_crowd_one_shard(spark, tmp_path):
     assert sizes.max() <= 1.02 * sizes.mean()
 
 
+def test_a_row_that_is_a_third_of_the_table_spreads_over_all_shards(spark, tmp_path):
+    given = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'same' AS text")
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = rows_of(queries.document_shards(spark, str(tmp_path)))
+    sizes = np.bincount([row["shard"] for row in rows], [row["size"] for row in rows])
+    assert len(rows) == len({(row["shard"], row["slot"]) for row in rows}) == 6000
+    assert sizes.max() <= 1.02 * sizes.mean()
+
+
+def test_salts_leave_the_first_row_of_each_key_in_its_slot(spark):
+    rows = [(1, "b", "x"), (1, "a", "x"), (1, "b", "x"), (2, "c", "x"), *[(None, None, "x")] * 2]
+    records = table(spark, "key int, row string, salt string", rows)
+    salted = sharding.with_salts(records, "key", ["row"])
+    firsts = {(1, "a", None), (2, "c", None), (None, None, None)}
+    assert Counter(map(tuple, salted.collect())) == Counter(
+        [*firsts, (1, "b", 1), (1, "b", 2), (None, None, 1)]
+    )
+    bare, own = (sharding.virtual_slot(key, 2**30) for key in ("key", F.struct("key", "salt")))
+    assert set(map(tuple, salted.where(bare == own).collect())) == firsts
+
+
 @pytest.mark.parametrize("shards", [39, 40, 41, 80])
 def test_rebalancing_moves_little_more_than_it_must(shards):
     first = sharding.first_map(SLOT_BYTES, 40)
