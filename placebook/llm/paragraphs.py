@@ -62,13 +62,11 @@ def repeated_paragraphs(
         wanted = located.groupBy(*DOCUMENT_KEY).agg(
             F.collect_list(F.struct("line", *rows.columns)).alias("wanted")
         )
-        lines = (
-            texts.join(wanted, DOCUMENT_KEY)
-            .dropDuplicates(DOCUMENT_KEY)
-            .select("wanted", once(F.split("text", "\n")).alias("lines"))
+        lines = join_skewed(texts, wanted, DOCUMENT_KEY).select(
+            "wanted", once(F.split("text", "\n")).alias("lines")
         )
         found = F.transform("wanted", lambda row: row.withField("text", F.get("lines", row.line)))
-        return lines.select(F.inline(found))
+        return lines.select(F.inline(found)).dropDuplicates(["id"])
 
     linked = similar_groups(paragraphs, with_text, shingling, threshold)
     members = paragraphs.join(linked.withColumnRenamed("node", "id"), "id")

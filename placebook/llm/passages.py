@@ -115,7 +115,7 @@ def _windows(runs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     wanted = runs.groupBy(*DOCUMENT_KEY).agg(
         F.collect_set(F.struct("first_word", "windows")).alias("runs")
     )
-    return texts.join(wanted, DOCUMENT_KEY).mapInArrow(list_windows, _RUN_SCHEMA)
+    return join_skewed(texts, wanted, DOCUMENT_KEY).mapInArrow(list_windows, _RUN_SCHEMA)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

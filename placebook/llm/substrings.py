@@ -76,7 +76,10 @@ def remove_repeats(documents: DataFrame, **settings) -> DataFrame:
 
 
 def _merged(paragraphs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Per document, the number of paragraphs, and the union of all spans as disjoint ranges."""
+    """Per document, the number of paragraphs, and the union of all spans as disjoint ranges.
+
+    Each copy of a repeated row brings the same spans, so they are made distinct before they meet.
+    """
     spans = paragraphs.withColumn("is_paragraph", F.lit(True)).union(
         passages.withColumn("is_paragraph", F.lit(False))
     )
@@ -86,7 +89,8 @@ def _merged(paragraphs: DataFrame, passages: DataFrame) -> DataFrame:
     opens = F.when(F.col("first_word") > F.coalesce(reached, F.lit(-1)), F.col("first_word"))
     paragraph_starts = F.collect_set(F.when(F.col("is_paragraph"), F.col("first_word")))
     return (
-        spans.withColumn("opens", opens)
+        spans.distinct()
+        .withColumn("opens", opens)
         .withColumn("start", F.max("opens").over(in_order))
         .groupBy(*DOCUMENT_KEY, "start")
         .agg(F.max(stop).alias("stop"), F.size(paragraph_starts).alias("paragraphs"))

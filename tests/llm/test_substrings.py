@@ -3,8 +3,17 @@ import pytest
 from placebook.llm import queries
 from placebook.llm.paragraphs import tune_bands
 from placebook.llm.substrings import remove_repeats, repeats_report
+from placebook.session import overridden
 from tests.helpers import rows_of, stored_rows, table
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingles, smallest_of_groups
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    shingles,
+    smallest_of_groups,
+)
 
 
 def repeated_words(texts):
@@ -81,5 +90,15 @@ def test_emptied_documents_go_and_other_columns_pass(spark):
     assert sorted(map(tuple, cleaned.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_all_copies_of_a_much_repeated_row_are_cut_alike(spark):
+    paragraph, passage = prose(9, 90), prose(10, 70)
+    first = " ".join([*paragraph, "\n", *prose(11, 60), *passage])
+    hot = " ".join([*edited(paragraph, 12, 1), "\n", "own", *passage, *prose(13, 60)])
+    given = table(spark, DOCUMENTS, [(0, first), *[(1, hot)] * 600]).repartition(4)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = repeats_report(given).groupBy("row.doc_id", "removed_paragraphs", "removed_words")
+        assert sorted(map(tuple, report.count().collect())) == [(0, 0, 0, 1), (1, 1, 160, 600)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
