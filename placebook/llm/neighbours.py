@@ -1,10 +1,11 @@
 """Pairing each row with the next one by id, with one shuffle and no global window."""
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from placebook.functions.evaluation import once
-from placebook.llm.rows import array_literal
 from placebook.session import shuffle_partitions
 
 # Sampled ranges differ in size, so each partition gets many of them.
@@ -12,16 +13,19 @@ _RANGES_PER_PARTITION = 16
 _BEFORE_ALL_IDS = -(2**63)
 
 
-def with_next_row(rows: DataFrame, id_column: str) -> DataFrame:
+def with_next_row(rows: DataFrame, id_column: str, tie_breaker: Column | None = None) -> DataFrame:
     """Each row as the struct `this`, with the row after it as `next`; after the last, the first.
 
-    Rows are ordered by a whole-number id, null first, and rows with one id by their columns. The
-    ids are cut into ranges at a bounded sample of them. The first row of each range also visits
-    the range before it, so every range can find all its successors alone.
+    Rows are ordered by a whole-number id, then by the whole number `tie_breaker`, nulls first, and
+    then by their columns. That order is cut into ranges at a bounded sample of the rows, so a tie
+    breaker such as a hash of the content spreads a hot id over many ranges. The first row of each
+    range also visits the range before it, so every range can find all its successors alone.
     """
-    key = F.coalesce(F.col(id_column).cast("bigint"), F.lit(_BEFORE_ALL_IDS)).alias("key")
-    firsts = _range_starts(rows.select(key))
-    starts = array_literal(firsts, "bigint")
+    parts = {"id": F.col(id_column), "tie": F.lit(tie_breaker)}
+    key = F.struct(*(_null_first(part).alias(name) for name, part in parts.items())).alias("key")
+    firsts = _range_starts(rows, key)
+    listed = json.dumps([first.asDict() for first in firsts])
+    starts = F.from_json(F.lit(listed), "array<struct<id: bigint, tie: bigint>>")
 
     # Ids before the first start continue the last range, which closes the circle.
     located = rows.select(key, F.struct("*").alias("this")).select(
@@ -39,14 +43,18 @@ def with_next_row(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _range_starts(keys: DataFrame) -> list[int]:
+def _null_first(number: Column) -> Column:
+    return F.coalesce(number.cast("bigint"), F.lit(_BEFORE_ALL_IDS))
+
+
+def _range_starts(rows: DataFrame, key: Column) -> list[Row]:
     """Some keys in ascending order. Which ones they are affects the balance but not the result."""
-    wanted = _RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
-    count, smallest = keys.agg(F.count("*"), F.min("key")).first()
+    wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    count = rows.count()
     if not count:
-        return [0]
-    sample = keys.sample(min(wanted / count, 1.0), seed=0).distinct().limit(2 * wanted)
-    return sorted({smallest, *(row.key for row in sample.collect())})
+        return [Row(id=0, tie=0)]
+    sample = rows.sample(min(wanted / count, 1.0), seed=0).select(key).distinct().limit(2 * wanted)
+    return sorted(row.key for row in sample.collect() or rows.select(key).take(1))
 
 
 def _last_not_above(ascending: Column, size: int, key: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placebook.llm.fingerprints import Fingerprinter
 from placebook.llm.neighbours import with_next_row
+from placebook.session import overridden
 from tests.helpers import plan_of, rows_of, table
 from tests.llm.corpora import ODD_TEXTS, documents, jaccard, prose, runs_python, shingles
 
@@ -84,3 +85,13 @@ def test_each_row_meets_the_next_and_the_last_meets_the_first(spark, ids):
     found = sorted((row.this.this, row.next.this) for row in paired.collect())
     assert found == [(place, (place + 1) % len(ids)) for place in range(len(ids))]
     assert "SinglePartition" not in plan_of(paired)
+
+
+@pytest.mark.parametrize("hot_id", ["NULL", "0"])
+def test_a_tie_breaker_spreads_the_rows_of_one_id_over_the_tasks(spark, hot_id):
+    rows = spark.range(6000).selectExpr(f"if(id < 5000, {hot_id}, id) AS key", "id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        paired = with_next_row(rows, "key", F.col("id"))
+        found = paired.select("this.id", "next.id", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n, (n + 1) % 6000) for n in range(6000)]
+    assert np.bincount([row[2] for row in found]).max() < 3000
