@@ -10,6 +10,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+# The object stores that a Python task can open by itself, and what Arrow calls them.
+OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
 
 class Files:
     """The file system that holds `path`."""
@@ -35,6 +38,12 @@ class Files:
         """Like `qualify`, but percent-encoded for libraries other than Hadoop's."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def uri_for_tasks(self, path: str) -> str:
+        """The address under which Arrow, in a Python task, finds the existing `path`."""
+        resolved = self._system.resolvePath(self._path(path)).toUri().toASCIIString()
+        scheme, _, rest = resolved.partition(":")
+        return f"{OBJECT_STORES.get(scheme, scheme)}:{rest}"
+
     def resolve(self, path: str) -> str:
         """Where an existing `path` really lies, behind any mount table."""
         return self._system.resolvePath(self._path(path)).toString()
@@ -57,6 +66,10 @@ class Files:
         """The values of `column` for which `folder` has a `column=N` partition, ascending."""
         return sorted(int(name.partition("=")[2]) for name in self.names(folder, f"{column}="))
 
+    def make_folder(self, path: str) -> None:
+        if not self._system.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that does not exist yet."""
         with closing(self._system.create(self._path(path), False)) as stream:
