@@ -6,25 +6,22 @@ Their tokens are laid end to end in that order and cut into full sequences.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from placebook.algorithms.ordering import in_sorted_ranges
 from placebook.llm.arrays import binary_array, bytes_of, mix, text_slices
 from placebook.llm.rows import text_hash, with_row_ids
-from placebook.llm.word_cache import ENCODING_BYTES, ID_TYPE, WordCache
+from placebook.llm.word_cache import ENCODING_BYTES, ID_TYPE, library_encoder
 from placebook.scratch import Workspace, materialize
 from placebook.session import overridden
 
 _HASH_BUCKETS = 1024
 _KEY_BITS = 60
-_WORDS_PER_CALL = 256
 
 
 def pack_documents(
@@ -130,7 +127,7 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndar
 
 def _tokenized(documents: DataFrame, definition: str, end_id: int, dimensions: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder = library_encoder(definition)
         for batch in batches:
             for span in text_slices(batch["text"], ENCODING_BYTES, per_row=_HASH_BUCKETS):
                 data, offsets = bytes_of(encoder.encode(batch["text"][span]))
@@ -166,24 +163,3 @@ def _positions(tokenized: DataFrame) -> DataFrame:
         within = tokens.over(Window.partitionBy("range").orderBy(*order)) - F.col("doc_tokens")
         positions = ranges.withColumn("within", within).join(bases, "range")
         return materialize(positions.selectExpr("id", "base + within AS position"))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordCache:
-    """One encoder per Python worker, so that its words outlast a task."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        ids, owners = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            chosen = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(chosen, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners.append(np.array(encoding.word_ids, np.int64) + first)
-        offsets = np.searchsorted(np.concatenate(owners), np.arange(len(words) + 1))
-        return binary_array(np.array(ids, ID_TYPE), offsets)
-
-    return WordCache(encode_words)

@@ -1,10 +1,12 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never reach past a word's end."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from placebook.llm.arrays import binary_array, bytes_of, text_slices
 from placebook.llm.words import hash_ranges, is_space
@@ -16,6 +18,7 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_BYTES = 2**21
 
 _LONGEST_REMEMBERED = 48
+_WORDS_PER_CALL = 256
 
 
 class WordCache:
@@ -80,3 +83,24 @@ class WordCache:
         self._rows = np.insert(self._rows, places, kept + order)
         self._words = pa.concat_arrays([self._words[:kept], words])
         self._ids = pa.concat_arrays([self._ids[:kept], ids])
+
+
+@lru_cache(maxsize=1)
+def library_encoder(definition: str) -> WordCache:
+    """The encoder for the text of a `tokenizers` file. A Python worker keeps it between tasks."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        ids, owners = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            chosen = words[first : first + _WORDS_PER_CALL]
+            encoding = tokenizer.encode(chosen, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners.append(np.array(encoding.word_ids, np.int64) + first)
+        offsets = np.searchsorted(np.concatenate(owners), np.arange(len(words) + 1))
+        return binary_array(np.array(ids, ID_TYPE), offsets)
+
+    return WordCache(encode_words)
