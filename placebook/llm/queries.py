@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placebook.errors import PlacebookError
-from placebook.llm import packing, quality, search, sharding
+from placebook.llm import clustering, packing, quality, search, sharding, token_files
 from placebook.llm.byte_pairs import BytePairCodec
 from placebook.llm.chat import rotate_perspectives
+from placebook.llm.collocations import mine_collocations
 from placebook.llm.near_duplicates import near_duplicate_groups
 from placebook.llm.rows import text_or_empty
 from placebook.llm.shipping import prepare_workers
@@ -30,6 +31,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 QUALITY_THRESHOLD = 0.7
+STORAGE_TOKENIZER = "byte_bpe_50k.json"
+END_OF_STORED_DOCUMENT = 0
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -130,6 +133,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return mine_collocations(read(spark, data_dir, "documents"), per_language=2000)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and read back where each lies, with a checksum."""
+    folder, tokenizer = scratch_path(spark, "tokens"), tokenizer_path(STORAGE_TOKENIZER)
+    documents = read(spark, data_dir, "documents")
+    token_files.write_token_files(documents, tokenizer, END_OF_STORED_DOCUMENT, folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, with its distance and how tight the clusters are."""
+    embeddings = read(spark, data_dir, "embeddings")
+    vectors = clustering.whole_vectors(embeddings, "vec_id", "embedding", dimensions=64, scale=1024)
+    found = clustering.cluster_vectors(vectors, clusters=8, iterations=10, seed=3)
+    return found.members.join(F.broadcast(found.clusters), "cluster").select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        "centroid_sha256",
+    )
+
+
 def is_held_out() -> Column:
     """Whether a document is in the quarter whose labels are kept for measuring the classifier."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -58,3 +58,79 @@ NEAREST_VECTORS = """
         vec_id, score
     FROM scores QUALIFY rank <= 10
 """
+
+TOP_COLLOCATIONS = r"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang,
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                .regexp_split_to_array('[.,;:!?\x0A-\x0D]').unnest()
+                .regexp_extract_all('[^\x20\x09]+') AS words
+        FROM documents),
+    counts AS (
+        SELECT lang, words, count(*) AS f
+        FROM (
+            SELECT lang,
+                unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+            FROM pieces, (VALUES (1), (2), (3)) sizes (size))
+        GROUP BY ALL),
+    candidates AS (FROM counts WHERE len(words) > 1 AND f >= 10),
+    inside AS (
+        SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f
+        FROM candidates WHERE len(words) = 3),
+    cuts AS (
+        SELECT *, unnest(range(1, len(words))) AS cut
+        FROM candidates c
+        WHERE NOT EXISTS (
+            FROM inside i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 50 * c.f)),
+    weakest AS (
+        SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, x.f AS l, y.f AS r,
+            (1000000::HUGEINT * c.f * c.f // (x.f::HUGEINT * y.f))::BIGINT AS score
+        FROM cuts c
+        JOIN counts x ON x.lang = c.lang AND x.words = c.words[:cut]
+        JOIN counts y ON y.lang = c.lang AND y.words = c.words[cut + 1:]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1),
+    sizes AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM weakest JOIN sizes USING (lang) QUALIFY rank <= 2000
+"""
+
+_NEAREST_CENTROIDS = """
+    SELECT vec_id, vector, cluster,
+        list_sum([(vector[i] - centroid[i]) * (vector[i] - centroid[i]) FOR i IN range(1, 65)])
+            ::BIGINT AS distance
+    FROM vectors, centroids_{step}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+"""
+_MOVED_CENTROIDS = ",".join(
+    f"""
+    centroids_{step + 1} AS MATERIALIZED (
+        WITH components AS (
+            SELECT cluster, unnest(range(64)) AS place, unnest(vector) AS x
+            FROM ({_NEAREST_CENTROIDS.format(step=step)})),
+        means AS (
+            SELECT cluster, place, (sum(x) - (sum(x) % count(*) + count(*)) % count(*)) // count(*)
+                AS x
+            FROM components GROUP BY cluster, place),
+        moved AS (SELECT cluster, list(x::BIGINT ORDER BY place) AS mean FROM means GROUP BY ALL)
+        SELECT cluster, coalesce(mean, centroid) AS centroid
+        FROM centroids_{step} LEFT JOIN moved USING (cluster))"""
+    for step in range(10)
+)
+
+EMBEDDING_CLUSTERS = f"""
+    WITH vectors AS MATERIALIZED (
+        SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+    centroids_0 AS MATERIALIZED (
+        SELECT (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INT AS cluster,
+            vector AS centroid
+        FROM vectors QUALIFY cluster < 8),
+    {_MOVED_CENTROIDS}
+    SELECT vec_id, cluster, distance,
+        (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+        (sum(distance) OVER ())::BIGINT AS inertia,
+        sha256(array_to_string(centroid, ',')) AS centroid_sha256
+    FROM ({_NEAREST_CENTROIDS.format(step=10)}) JOIN centroids_10 USING (cluster)
+"""
