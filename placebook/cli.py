@@ -18,8 +18,7 @@ from placebook.session import create_session
 from placebook.sinks.documents import write_published_documents
 from placebook.sinks.manifest import DEFAULT_SOURCE
 from placebook.sinks.tables import FLAT_FORMATS
-from placebook.sources.answers import read_answer_files
-from placebook.sources.documents import read_document_files
+from placebook.sources.answer_parts import read_answer_files
 from placebook.sources.ntriples import Namespaces, read_dump
 from placebook.sources.tables import read_table, stream_table
 from placebook.store import SnapshotStore
@@ -87,16 +86,14 @@ def _build_table(spark: SparkSession, options: Options) -> None:
 
 def _flatten(spark: SparkSession, options: Options) -> None:
     """Turn a folder of language documents into files for loading into a database."""
-    documents = read_document_files(spark, options.documents)
-    export.export_flat_table(documents, options.output, options.formats)
+    export.flatten_folder(spark, options.documents, options.output, options.formats)
 
 
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Publish a folder of language documents to a store, holding back the damaged ones."""
     store = SnapshotStore(spark, options.store)
-    documents = read_document_files(spark, options.documents)
     run_key = f"adopted {datetime.now(UTC).isoformat()}"
-    refresh.publish_documents(store, documents, run_key, options.report)
+    refresh.import_documents(spark, options.documents, store, run_key, options.report)
 
 
 def _pull(spark: SparkSession, options: Options) -> None:
@@ -233,7 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     command("build-table", _build_table, "dump", "output", parents=[dump, listed])
     flatten = command("flatten", _flatten, "documents", "output")
     flatten.add_argument("--formats", nargs="+", choices=FLAT_FORMATS, default=FLAT_FORMATS)
-    command("adopt", _adopt, "documents", "store", "report")
+    adopt = command("adopt", _adopt, "documents", "store")
+    adopt.add_argument("report", nargs="?", help="where to list the rejected files, as Parquet")
     pull = command("pull", _pull, "store", "output", parents=[named])
     pull.add_argument(
         "requests",

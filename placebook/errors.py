@@ -7,3 +7,11 @@ class PlacebookError(Exception):
 
 class EmptyRunError(PlacebookError):
     """No language has any rows, so there is nothing to write or publish."""
+
+
+class UnwrittenDocumentsError(PlacebookError):
+    """Some documents could not be put in place. `errors` says why, and the rest are `written`."""
+
+    def __init__(self, errors: dict[str, Exception], written: list):
+        super().__init__("; ".join(f"{language}: {error!r}" for language, error in errors.items()))
+        self.errors, self.written = errors, written

@@ -3,16 +3,22 @@
 They go through Hadoop's file system layer, so a path may be anything that Spark can write to.
 """
 
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The object stores that a Python task can open by itself, and what Arrow calls them.
 OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 
+# The stores that cannot rename atomically, and how Hadoop asks them for a conditional write.
+_CREATE_CONDITIONALLY = {"s3", "s3a", "gs"}
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 class Files:
     """The file system that holds `path`."""
@@ -56,11 +62,9 @@ class Files:
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The names in `folder` that start with `prefix`; none if the folder does not exist."""
-        return sorted(name for name, _ in self._entries(folder, prefix))
-
-    def sizes(self, folder: str, prefix: str = "") -> dict[str, int]:
-        """The size in bytes of each file that `names` lists."""
-        return {name: entry.getLen() for name, entry in self._entries(folder, prefix)}
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def numbers(self, folder: str, column: str) -> list[int]:
         """The values of `column` for which `folder` has a `column=N` partition, ascending."""
@@ -75,6 +79,33 @@ class Files:
         with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(content)
 
+    def read_bytes(self, path: str) -> bytes:
+        """All of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create_if_absent(self, path: str, content: bytes) -> bool:
+        """Create a small file that appears whole. Of all who try the same path, one succeeds."""
+        parent, _, name = path.rpartition("/")
+        with self.staging(parent) as staging:
+            place = self._system.resolvePath(self._path(staging)).toUri()
+            try:
+                if place.getScheme() in _CREATE_CONDITIONALLY:
+                    creation = self._system.createFile(self._path(path)).overwrite(False)
+                    with closing(creation.opt(_ONLY_IF_ABSENT, True).build()) as stream:
+                        stream.write(content)
+                    return True
+                self.write_bytes(f"{staging}/draft", content)
+                if place.getScheme() != "file":
+                    return self._system.rename(self._path(f"{staging}/draft"), self._path(path))
+                # On a mounted file system a rename would replace the file, and a link does not.
+                os.link(f"{place.getPath()}/draft", f"{place.getPath()}/../{name}")
+                return True
+            except (FileExistsError, Py4JJavaError):
+                if self.exists(path):
+                    return False
+                raise
+
     def move(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of an older file of that name."""
         old, new = self._path(source), self._path(target)
@@ -91,8 +122,9 @@ class Files:
 
     def append_blocks(self, target: str, sources: Sequence[str]) -> None:
         """Hand the blocks of `sources` over to `target`. Only HDFS can do this."""
-        paths = [self._path(source) for source in sources]
-        self._system.concat(self._path(target), self._array(self._path, paths))
+        strings = self._gateway.jvm.org.apache.hadoop.util.StringUtils
+        paths = strings.stringToPath(strings.getStrings("\n".join(sources), "\n"))
+        self._system.concat(self._path(target), paths)
 
     @contextmanager
     def staging(self, parent: str, prefix: str = "_staging") -> Iterator[str]:
@@ -111,12 +143,6 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
-    def _entries(self, folder: str, prefix: str) -> Iterator[tuple[str, JavaObject]]:
-        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
-        for entry in map(entries.__getitem__, range(len(entries))):
-            if (name := entry.getPath().getName()).startswith(prefix):
-                yield name, entry
-
     def _array(self, element_class, elements):
         array = self._gateway.new_array(element_class, len(elements))
         for index, element in enumerate(elements):

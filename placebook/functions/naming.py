@@ -12,9 +12,14 @@ def document_name(language: Column | str) -> Column:
     return F.concat(language, F.lit(DOCUMENT_SUFFIX))
 
 
-def file_name() -> Column:
-    """The name of the file that a row was read from. Spark itself gives it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def decoded(path: Column | str) -> Column:
+    """A path that Spark gives for a file that it reads, without its percent-encoding."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def file_name(path: str = "_metadata.file_path") -> Column:
+    """The name of the file at such a path; by default of the file that a row was read from."""
+    return decoded(F.substring_index(path, "/", -1))
 
 
 def snapshot_address(language: Column | str, tag: Column | str, root: str = ADDRESS_ROOT) -> Column:

@@ -13,7 +13,8 @@ from placebook.operators.requests import report_batch_failures
 from placebook.operators.results import combine_results, gazetteer_from_results, rejected_rows
 from placebook.scratch import materialize
 from placebook.sinks.tables import read_triples, write_gazetteer, write_triples
-from placebook.sources.answers import each_once, result_rows
+from placebook.sources.answer_parts import in_parts
+from placebook.sources.answers import result_rows
 from placebook.sources.ntriples import Namespaces, malformed_lines, parse_dump, triples_of
 
 logger = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def quarantine_results(core: DataFrame, lookups: DataFrame, path: str) -> DataFr
 def from_responses(responses: DataFrame) -> DataFrame:
     """The gazetteer of raw CSV answers. Failed batches are logged and leave their fields null."""
     report_batch_failures(responses)
-    return gazetteer_from_results(result_rows(each_once(responses)))
+    return gazetteer_from_results(result_rows(in_parts(responses)))
 
 
 def load_dump(lines: DataFrame, output: str, namespaces: Namespaces = Namespaces()) -> DataFrame:

@@ -4,6 +4,8 @@ Unless a function says otherwise, each side has one record per language and city
 these joins can be hot, however uneven the languages are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ from placebook.functions.values import is_known, known, prefer_known
 from placebook.schemas import FIELDS, KEY, VALUE_FIELDS
 
 
-def pair_records(old: DataFrame, new: DataFrame) -> DataFrame:
+def pair_records(old: DataFrame, new: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """One row per key on either side, with the structs `old` and `new`; null for an absent side."""
 
     def packed(records: DataFrame, side: str) -> DataFrame:
-        others = [column for column in records.columns if column not in KEY]
-        return records.select(*KEY, F.struct(*others).alias(side))
+        others = [column for column in records.columns if column not in key]
+        return records.select(*key, F.struct(*others).alias(side))
 
-    return packed(old, "old").join(packed(new, "new"), KEY, "full")
+    return packed(old, "old").join(packed(new, "new"), list(key), "full")
 
 
 def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -26,12 +28,16 @@ def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
 
     For a city on both sides, each field takes the new value if it is known and else keeps the old.
     """
+    return pair_records(old, new).withColumns(upserted_values()).select(*FIELDS)
+
+
+def upserted_values() -> dict[str, Column]:
+    """What `upsert` makes of each field in a row of `pair_records`."""
     before, after = F.col("old"), F.col("new")
-    merged = {
+    return {
         field: F.when(before.isNull(), after[field]).otherwise(prefer_known(field, after, before))
         for field in VALUE_FIELDS
     }
-    return pair_records(old, new).withColumns(merged).select(*FIELDS)
 
 
 def fold_records(records: DataFrame, order: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from placebook.jobs import build
 from placebook.operators import requests, results
 from placebook.scratch import scratch_path
-from placebook.sources.answers import answer_cells, each_once
+from placebook.sources.answer_parts import in_parts
+from placebook.sources.answers import answer_cells
 from placebook.sources.tables import Tables
 
 
@@ -21,7 +22,7 @@ def build_gazetteer_from_responses(spark: SparkSession, data_dir: str) -> DataFr
 
 def result_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every successful CSV answer, in order, with cells found by header name."""
-    return answer_cells(each_once(Tables(spark, data_dir).read("responses")))
+    return answer_cells(in_parts(Tables(spark, data_dir).read("responses")))
 
 
 def result_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

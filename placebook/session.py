@@ -80,6 +80,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as `64m`, in bytes."""
+    utilities = spark.sparkContext._gateway.jvm.org.apache.spark.network.util.JavaUtils
+    return utilities.byteStringAsBytes(spark.conf.get(name))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use `settings` inside the block, and then leave the session as it was.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placebook.algorithms.ordering import in_sorted_ranges
+from placebook.algorithms.ordering import in_ranges, in_sorted_ranges
 from placebook.schemas import FIELDS, KEY, RECORD, TABLES
 from placebook.sinks.ranges import RangedRecords, Records
 
@@ -84,5 +84,5 @@ def read_flat(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 
 
 def _by_language(records: Records) -> DataFrameWriter:
-    ordered = RangedRecords.of(records).records.select(*FIELDS).sortWithinPartitions(*KEY)
-    return ordered.write.partitionBy("language")
+    ranged = records.records if isinstance(records, RangedRecords) else in_ranges(records, *KEY)
+    return ranged.select(*FIELDS).sortWithinPartitions(*KEY).write.partitionBy("language")

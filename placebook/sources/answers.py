@@ -2,10 +2,10 @@
 
 Every answer has a header of its own, and the order of its rows decides between duplicates. Spark's
 CSV file reader offers neither, so bodies are cut into rows and cells with regular expressions.
-The functions here work on batches and streams alike.
+The functions here work on batches and streams alike, and on the parts of `answer_parts`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.functions.evaluation import once
@@ -16,38 +16,20 @@ from placebook.schemas import CORE_PASS
 CORE_COLUMNS = ["city", "label", "lat", "lon"]
 VALUE_COLUMNS = {"country": "countryLabel", "population": "pop", "admin": "adminLabel"}
 
-_ANSWER = ["response_id", "language", "pass_name"]
+ANSWER = ["response_id", "language", "pass_name"]
 _COLUMNS = [*CORE_COLUMNS, *VALUE_COLUMNS.values()]
 
 # A quote is special only at the start of a cell. If it is never closed, it runs to the end.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
-_ROW = rf"{_CELL}(?:,{_CELL})*+"
-
-
-def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Answers saved as `<language>/<pass>/<number>.csv`, in the shape of the responses table.
-
-    The numbers order the answers of a language and pass, and each is a batch of its own.
-    """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    place = F.split("path", "/")
-    number = F.substring_index(F.element_at(place, -1), ".", 1).cast("bigint")
-    return files.select(
-        number.alias("response_id"),
-        number.alias("batch_id"),
-        F.element_at(place, -3).alias("language"),
-        F.element_at(place, -2).alias("pass_name"),
-        F.lit(200).alias("status"),
-        F.col("content").cast("string").alias("body"),
-    )
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CELL = rf'(?:"{QUOTED_TEXT}"?)?+[^,\n]*+'
+ROW = rf"{CELL}(?:,{CELL})*+"
+# Each match is one line, the header first. An empty first line is an empty header.
+LINE = rf"(?:\A|(?=[^\n])){ROW}"
 
 
 def each_once(responses: DataFrame) -> DataFrame:
     """A batch's successful responses without copies. The shuffle also spreads the parsing."""
-    return responses.where(is_success()).dropDuplicates(_ANSWER)
+    return responses.where(is_success()).dropDuplicates(ANSWER)
 
 
 def is_success() -> Column:
@@ -92,36 +74,37 @@ def result_rows(responses: DataFrame) -> DataFrame:
 def _split_answers(responses: DataFrame) -> DataFrame:
     bodies = responses.where(is_success()).withColumn("body", normalize_newlines("body"))
     headed = bodies.withColumn(
-        "header", F.transform(_cells(F.regexp_extract("body", rf"\A{_ROW}", 0)), _unquote)
+        "header", F.transform(_cells(F.regexp_extract("body", rf"\A{ROW}", 0)), _unquote)
     )
-    # Each match is one line, the header first. An empty first line is an empty header.
-    lines = F.regexp_extract_all("body", F.lit(rf"(?:\A|(?=[^\n])){_ROW}"), 0)
+    lines = F.posexplode(F.regexp_extract_all("body", F.lit(LINE), 0)).alias("row_no", "line")
+    rows_before = F.col("rows_before") if "rows_before" in responses.columns else F.lit(0)
     rows = (
         headed.select(
-            *_ANSWER,
+            *ANSWER,
             "body",
+            rows_before.cast("bigint").alias("rows_before"),
             F.zeroifnull(F.size("header")).alias("width"),
             *(_place(F.col("header"), name).alias(name) for name in _COLUMNS),
         )
-        .select(*_ANSWER, "width", *_COLUMNS, F.posexplode(lines).alias("row_no", "line"))
+        .select(*ANSWER, "rows_before", "width", *_COLUMNS, lines)
         .where(F.col("row_no") > 0)
         .withColumn("cells", once(_cells(F.col("line"))))
     )
     return rows.select(
-        *_ANSWER,
-        F.col("row_no").cast("bigint"),
+        *ANSWER,
+        (F.col("rows_before") + F.col("row_no")).alias("row_no"),
         (F.size("cells") >= F.col("width")).alias("is_complete"),
         *(_unquote(F.get("cells", F.col(name))).alias(name) for name in _COLUMNS),
     )
 
 
 def _cells(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CELL})"), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def _unquote(cell: Column) -> Column:
-    pattern = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+    pattern = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(cell, pattern, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(cell, pattern, 2))
     return F.when(cell.startswith('"'), unquoted).otherwise(cell)

@@ -6,29 +6,25 @@ Spark's limit on the size of a VARIANT does not limit a document.
 """
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
 from placebook.functions.evaluation import let, once
-from placebook.functions.naming import DOCUMENT_SUFFIX, file_name
 from placebook.functions.numbers import finite
 from placebook.functions.text import text_array
-from placebook.schemas import (
-    AFTER_CITIES,
-    BEFORE_CITIES,
-    BEFORE_METADATA,
-    FIELD_TYPES,
-    FIELDS,
-    KEY,
-    REQUIRED_FIELDS,
-    VALUE_FIELDS,
-)
-from placebook.summaries import collect_summary
+from placebook.schemas import FIELD_TYPES, FIELDS, KEY, REQUIRED_FIELDS, VALUE_FIELDS
 
+NOT_JSON = "not_json"
+BAD_SHAPE = "bad_shape"
+MISSING_KEY = "missing_key"
 VALID = "valid"
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "'"
+
 # What makes Spark's JSON parser keep to the standard.
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -41,36 +37,13 @@ _METADATA = "struct<total_records: variant>"
 _RECORD = f"struct<{', '.join(f'{field}: variant' for field in FIELDS)}>"
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `<language>_cities.json` files of a folder, in the shape of the documents table.
-
-    A valid file with one record per line, as Placebook writes it, is read by many tasks and gives a
-    small document for each record, with ids in the order of the lines. Any other file is one
-    document, so that a fault anywhere in it counts against all of it.
-    """
-    only_documents = {"pathGlobFilter": f"*{DOCUMENT_SUFFIX}"}
-    path = F.col("_metadata.file_path").alias("path")
-    language = F.substring_index(file_name(), DOCUMENT_SUFFIX, 1).alias("language")
-    place = F.struct(
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    ).alias("document_id")
-
-    lines = spark.read.text(folder, lineSep="\n", **only_documents)
-    lines = lines.select(path, language, place, F.col("value").alias("line"))
-    by_line = _files_with_a_record_per_line(lines)
-
-    single = F.concat(F.lit('{"cities":['), _record_text(), F.lit(AFTER_CITIES)).alias("body")
-    records = lines.where(F.col("path").isin(by_line) & ~_is_head() & ~_is_tail())
-    others = spark.read.format("binaryFile").load(folder, **only_documents)
-    others = others.where(~F.col("_metadata.file_path").isin(by_line))
-    return records.select("document_id", "language", single).union(
-        others.select(place, language, F.col("content").cast("string"))
-    )
-
-
 def check_documents(documents: DataFrame) -> DataFrame:
     """One row per document with its verdict: not_json, bad_shape, missing_key or valid."""
+    return document_findings(documents.select("document_id", "language", "body")).drop("has_cities")
+
+
+def document_findings(documents: DataFrame) -> DataFrame:
+    """Replace each row's `body` by its verdict and counts, and whether it `has_cities` as a key."""
     record_count = F.array_size("cities").cast("bigint")
     total = _typed(F.col("document.metadata.total_records"), "bigint")
     findings = F.struct(
@@ -78,9 +51,10 @@ def check_documents(documents: DataFrame) -> DataFrame:
         record_count.alias("record_count"),
         "bad_records",
         (total == record_count).alias("total_matches"),
+        "document.has_cities",
     )
     checked = _inspect(documents).withColumn("findings", once(findings))
-    return checked.select("document_id", "language", "findings.*")
+    return checked.select(*documents.drop("body").columns, "findings.*")
 
 
 def with_language_verdict(checks: DataFrame) -> DataFrame:
@@ -113,14 +87,17 @@ def flat_cities(documents: DataFrame) -> DataFrame:
 
     A record belongs to its document's language, whatever its own `language` says.
     """
-    last = F.max_by(F.struct(*VALUE_FIELDS), F.struct("document_id", "record_no"))
+    return last_records(document_records(documents), ["document_id", "record_no"]).select(*FIELDS)
+
+
+def last_records(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Of `document_records` with an id, the last by `order` of each document language and city."""
+    last = F.max_by(F.struct(*order, *VALUE_FIELDS), F.struct(*order))
     return (
-        document_records(documents)
-        .where(F.col("city_id").isNotNull())
+        records.where(F.col("city_id").isNotNull())
         .groupBy(F.col("document_language").alias("language"), "city_id")
         .agg(last.alias("last"))
         .select(*KEY, "last.*")
-        .select(*FIELDS)
     )
 
 
@@ -128,9 +105,9 @@ def _inspect(documents: DataFrame) -> DataFrame:
     parsed = documents.withColumn("document", F.coalesce(_plain_content(), _odd_content()))
     bad_records = F.array_size(F.filter("cities", _lacks_required_key)).cast("bigint")
     verdict = (
-        F.when(F.col("document").isNull(), "not_json")
-        .when(F.col("cities").isNull(), "bad_shape")
-        .when(F.col("bad_records") > 0, "missing_key")
+        F.when(F.col("document").isNull(), NOT_JSON)
+        .when(F.col("cities").isNull(), BAD_SHAPE)
+        .when(F.col("bad_records") > 0, MISSING_KEY)
         .otherwise(VALID)
     )
     return (
@@ -154,7 +131,7 @@ def _plain_content() -> Column:
         body, seal = F.get(parsed[key], 0), F.get(parsed[key], 1)
         is_plain = parsed.fault.isNull() & seal[key] & body.cities.isNotNull()
         records = F.transform(body.cities, lambda record: record.try_cast(_RECORD))
-        return F.when(is_plain, _content(body.metadata.try_cast(_METADATA), records))
+        return F.when(is_plain, _content(body.metadata.try_cast(_METADATA), records, F.lit(True)))
 
     return let(F.from_json(wrapped, f"{key} array<{content}>, fault string", options), unwrapped)
 
@@ -162,28 +139,59 @@ def _plain_content() -> Column:
 def _odd_content() -> Column:
     """Like `_plain_content` for any JSON, in several passes. `cities` is null for a wrong shape.
 
-    JSON allows a key to repeat, and readers take the last. A VARIANT does not allow it, so here
-    records are taken apart before their values become VARIANTs.
+    JSON allows a key to repeat, and readers take the last. A VARIANT does not allow it, so here the
+    body is taken apart level by level as text. Read as text, a string could pass for any other
+    value, and so every string first gets a mark at its start.
     """
 
     def content(entries: Column) -> Column:
         metadata, cities = (
-            F.try_element_at(F.filter(entries, lambda entry: entry.key == key), F.lit(-1))
-            for key in ("metadata", "cities")
+            _last_entry(entries, F.lit(_MARK + key)) for key in ("metadata", "cities")
         )
-        # The typed parser keeps the last array under a repeated key even if something else follows.
-        texts = F.from_json("body", "cities array<string>", _STRICT).cities
-        parsed = F.transform(texts, lambda text: F.from_json(text, _RECORD))
+        elements = F.from_json(cities.value, "array<string>", _STRICT)
+        parsed = F.transform(elements, lambda element: _marked_object(element, FIELDS))
         records = F.when(cities.value.startswith("["), parsed)
         records = records.when(entries.isNotNull() & cities.isNull(), F.array())
-        return _content(F.from_json(metadata.value, _METADATA), records)
+        totals = _marked_object(metadata.value, ["total_records"])
+        return _content(totals, records, cities.isNotNull())
+
+    marked = F.regexp_replace("body", _STRING, f'"{_MARK}$1"')
+    return F.when(_is_json(F.col("body")), let(_entries(marked), content))
+
+
+def _entries(marked: Column) -> Column:
+    """All keys and values of an object as texts, repeats included; null for any other value."""
+    entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
+    return F.when(F.ltrim(marked, F.lit(" \t\r\n")).startswith("{"), entries)
+
+
+def _last_entry(entries: Column, key: Column) -> Column:
+    return F.try_element_at(F.filter(entries, lambda entry: entry.key == key), F.lit(-1))
+
 
-    entries = F.map_entries(F.from_json("body", "map<string, string>", _STRICT))
-    return F.when(_is_json(F.col("body")), let(entries, content))
+def _marked_object(marked: Column, keys: Sequence[str]) -> Column:
+    """A struct of one VARIANT for each of `keys` that an object has, and else of nulls."""
 
+    def variant(entries: Column, key: Column) -> Column:
+        entry = _last_entry(entries, key)
+        string = F.when(entry.value.startswith(_MARK), F.substr(entry.value, F.lit(2)))
+        # What no VARIANT can hold is of a type that no field takes, just as JSON's null is.
+        others = F.try_parse_json(entry.value), F.parse_json(F.lit("null"))
+        return F.when(entry.isNotNull(), F.coalesce(string.try_cast("variant"), *others))
 
-def _content(metadata: Column, cities: Column) -> Column:
-    return F.struct(metadata.alias("metadata"), cities.alias("cities"))
+    def values(entries: Column) -> Column:
+        marked_keys = text_array(_MARK + key for key in keys)
+        return F.transform(marked_keys, lambda key: variant(entries, key))
+
+    def named(found: Column) -> Column:
+        return F.struct(*(found[index].alias(key) for index, key in enumerate(keys)))
+
+    return let(let(_entries(marked), values), named)
+
+
+def _content(metadata: Column, cities: Column, has_cities: Column) -> Column:
+    parts = {"metadata": metadata, "cities": cities, "has_cities": has_cities}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def _is_json(text: Column) -> Column:
@@ -208,44 +216,3 @@ def _typed(value: Column, kind: str) -> Column:
         is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
         return F.when(is_number, finite(value.cast(kind)))
     return F.when(json_type == kind.upper(), value.cast(kind))
-
-
-def _is_head() -> Column:
-    return F.col("line").startswith(BEFORE_METADATA) & F.col("line").endswith(BEFORE_CITIES)
-
-
-def _is_tail() -> Column:
-    return F.col("line") == AFTER_CITIES
-
-
-def _record_text() -> Column:
-    line = F.col("line")
-    return F.when(line.endswith(","), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _files_with_a_record_per_line(lines: DataFrame) -> list[str]:
-    """The paths of the files whose lines, each judged alone, add up to a valid document."""
-    line, place = F.col("line"), F.col("document_id")
-    lacking = F.array_except(text_array(REQUIRED_FIELDS), F.json_object_keys(line))
-    is_record = _is_json(_record_text()) & (F.array_size(lacking) == 0)
-    kind = (
-        F.when(_is_tail(), "tail")
-        .when(_is_head() & _is_json(F.concat(line, F.lit(AFTER_CITIES))), "head")
-        .when(is_record, F.when(line.endswith(","), "continued").otherwise("final"))
-        .otherwise("other")
-    )
-    stretch = F.struct(F.min(place).alias("first"), F.max(place).alias("last"))
-    files = (
-        lines.groupBy("path", kind.alias("kind"))
-        .agg(stretch.alias("stretch"))
-        .groupBy("path")
-        .pivot("kind", ["head", "continued", "final", "tail", "other"])
-        .agg(F.first("stretch"))
-    )
-    sound = (
-        files.where("other IS NULL")
-        .where("head.first = head.last AND final.first = final.last AND tail.first = tail.last")
-        .where("head.last < final.first AND final.last < tail.first")
-        .where("continued IS NULL OR head.last < continued.first AND continued.last < final.first")
-    )
-    return [row.path for row in collect_summary(sound.select("path"))]

@@ -1,39 +1,53 @@
 """The snapshot store: every published version of every language, and the log that lists them.
 
-    <root>/cities/version=7/language=de/*.parquet
-    <root>/log/*.parquet
+    <root>/claims/7                                 a run has taken the number 7
+    <root>/cities/version=7/language=de/*.parquet   the buckets that it wrote
+    <root>/lists/7.json                             all files of its snapshots, older ones included
+    <root>/log/*.parquet                            what is published
 
-Rows are written first and logged afterwards, and readers go by the log. So a run that stops
-halfway leaves nothing that anyone reads, and never costs a language its backup. Files are only
-ever added. One run at a time may write to a store; any number may read.
+They are written in this order, and readers go by the log. So a run that stops halfway leaves
+nothing that anyone reads, and never costs a language its backup. Files are only ever added.
+
+Any number of runs may write at once. Claims and the log's numbered files are created atomically, so
+only one run gets each. A run that finds a newer snapshot in the log than the one it started from
+does its work for that language again.
 """
 
+import json
 import logging
+import math
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 from typing import Any, Self
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placebook.errors import PlacebookError
 from placebook.files import Files
+from placebook.operators.merge import pair_records, upserted_values
 from placebook.operators.snapshots import (
     LATEST,
     PREVIOUS,
     SNAPSHOT,
+    belongs_to,
     tagged_versions,
     version_sizes,
-    with_tags,
 )
-from placebook.schemas import FIELDS, TABLES
-from placebook.sinks.ranges import Records
-from placebook.sinks.tables import split_writer, write_gazetteer
+from placebook.schemas import FIELDS, KEY
+from placebook.session import shuffle_partitions
+from placebook.sinks.buckets import SHARD, Layout, VersionFiles, bucket_of, per_language
+from placebook.sinks.tables import split_writer
 from placebook.sources.tables import read_table
-from placebook.summaries import collect_summary, languages_of, summary_table
+from placebook.summaries import arrow_table, collect_summary, languages_of, summary_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,27 +58,62 @@ LOG_SCHEMA = (
     "run_key string, withdrawn boolean, location string"
 )
 
+SHARD_RECORDS = 1_000_000
+
 # How partition folders spell a value: these characters percent-encoded, and a name for no text.
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 _EMPTY_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class FileList:
+    """The `files` of one snapshot, with the records in each, and how records are dealt to them.
+
+    If it `is_merged`, it holds the version `base` and may be published only on top of that one.
+    """
+
+    buckets: int
+    shards: int
+    files: Mapping[str, int]
+    is_merged: bool = False
+    base: int | None = None
+
+    @property
+    def record_count(self) -> int:
+        return sum(self.files.values())
+
+
+@dataclass(frozen=True)
+class _MergePlan:
+    """The old records to merge into, dealt and with their languages, and the files that stay."""
+
+    layout: Layout
+    old_sides: list[tuple[list[str], DataFrame]]
+    shared_files: dict[str, dict[str, int]]
+
+
 class SnapshotStore:
-    """The store in the folder `root`. A folder that does not exist yet is an empty store."""
+    """The store in the folder `root`. A folder that does not exist yet is an empty store.
+
+    A language gets a shard for every `shard_records` records, and is dealt anew once it has twice
+    as many. There are as many buckets as the most shuffle partitions that a writer has had.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, shard_records: int = SHARD_RECORDS):
+        self._spark, self._root, self._shard_records = spark, root, shard_records
         self._files = Files(spark, root)
         self._cities = f"{root}/cities"
         self._log = f"{root}/log"
+        self._versions = VersionFiles(spark, self._cities)
 
     @classmethod
     def from_tables(cls, stored: DataFrame, log: DataFrame, root: str) -> Self:
         """Create a store that holds a copy of versioned records and of their publish log."""
         store = cls._new(stored.sparkSession, root)
-        store._append_rows(stored)
+        rows = stored.select("version", *FIELDS)
+        split_writer(rows, ["version", "language"], ["city_id"]).parquet(store._cities)
         counted = log.drop("record_count", "location").join(version_sizes(stored), SNAPSHOT, "left")
-        store._append_log(counted.fillna({"record_count": 0}))
+        counted.fillna({"record_count": 0}).coalesce(1).write.parquet(store._log)
         return store
 
     @classmethod
@@ -75,7 +124,7 @@ class SnapshotStore:
         """
         store = cls._new(log.sparkSession, root)
         location = Files(log.sparkSession, table_path).qualify(table_path)
-        store._append_log(log.withColumn("location", F.lit(location)))
+        log.withColumn("location", F.lit(location)).coalesce(1).write.parquet(store._log)
         return store
 
     @classmethod
@@ -87,17 +136,17 @@ class SnapshotStore:
 
     def log(self) -> DataFrame:
         """The entries that stand: those of versions that were published and not withdrawn."""
-        withdrawals = F.count_if("withdrawn").over(Window.partitionBy(*SNAPSHOT))
-        entries = self._whole_log().withColumn("withdrawn", withdrawals > 0)
-        return entries.where(~F.col("withdrawn")).drop("withdrawn")
+        return self._marked_log().where(~F.col("withdrawn")).drop("withdrawn")
 
     def stored(self) -> DataFrame:
-        """The rows in the store's own folder, of all versions, logged or not."""
-        return self._rows([self._cities] if self._files.exists(self._cities) else [])
+        """The rows in the store's own folder, logged or not, under the version that wrote them."""
+        return self._versions.read([""] if self._files.exists(self._cities) else [])
 
-    def latest(self) -> DataFrame:
-        """The records of each language's latest snapshot."""
-        return self.tagged([LATEST]).select(*FIELDS)
+    def latest(self, languages: Collection[str] | None = None) -> DataFrame:
+        """The records of the latest snapshot of each language, or of some."""
+        heads = self._heads().values()
+        wanted = (head for head in heads if languages is None or head.language in languages)
+        return self._snapshots(wanted).select(*FIELDS)
 
     def tagged(
         self, tags: Sequence[str] = (LATEST, PREVIOUS), log: DataFrame | None = None
@@ -108,102 +157,252 @@ class SnapshotStore:
         of the store's `log`, the tags go by that part alone.
         """
         details = F.max("location").alias("location"), F.max("record_count").alias("record_count")
-        versions = tagged_versions(self.log() if log is None else log, *details)
-        by_location = defaultdict(list)
-        for entry in collect_summary(versions):
-            if entry.tag in tags and entry.record_count != 0:
-                by_location[entry.location].append(entry)
-        parts = [self._snapshots(location, entries) for location, entries in by_location.items()]
-        return reduce(DataFrame.union, parts) if parts else self._snapshots(None, [])
+        entries = collect_summary(tagged_versions(self.log() if log is None else log, *details))
+
+        def having(tag: str) -> DataFrame:
+            rows = self._snapshots(entry for entry in entries if entry.tag == tag and tag in tags)
+            return rows.select(F.lit(tag).alias("tag"), "*")
+
+        return having(LATEST).union(having(PREVIOUS))
 
     def published_by(self, run_key: str) -> list[str]:
         """The languages that a run has published, even if that was undone later."""
-        return languages_of(self._whole_log().where(F.col("run_key") == run_key))
+        return sorted(language for language, head in self._heads(run_key).items() if head.is_done)
 
     def publish(self, records: DataFrame, run_key: str) -> list[str]:
         """Make `records` the latest snapshot of their languages, and return those it published.
 
         Languages that `run_key` has published before are left alone, so a run can be repeated.
+        Here and below, records are read more than once, so they should be cheap to read.
         """
-        missing = records.where(~F.col("language").isin(self.published_by(run_key)))
-        return self.commit(self.stage(missing), run_key)
+        return self._publish_all(self.stage, records, run_key)
+
+    def merge(
+        self, fresh: DataFrame, run_key: str, values: Mapping[str, Column] | None = None
+    ) -> list[str]:
+        """Like `publish`, but upsert `fresh` into the snapshots that are the latest by then."""
+        return self._publish_all(partial(self.stage_merge, values=values), fresh, run_key)
 
-    def stage(self, records: Records) -> int:
+    def stage(self, records: DataFrame) -> int:
         """Write `records` as a new version that nobody reads yet, and return its number."""
-        highest_logged = self._whole_log().agg(F.max("version")).first()[0] or 0
-        version = 1 + max([highest_logged, *self._files.numbers(self._cities, "version")])
-        write_gazetteer(records, self._folder(version))
+        heads, records = self._heads(), records.fillna({"language": ""})
+        sizes = collect_summary(records.groupBy("language").count())
+        shards = {language: self._shards_for(size) for language, size in sizes}
+        layout = Layout(self._buckets(self._lists_of(heads.values())), shards)
+        version = self._claim(heads)
+        files = self._versions.write(layout.deal(records), version, layout.buckets) if sizes else {}
+        lists = {name: FileList(layout.buckets, shards[name], files[name]) for name in files}
+        self._write_lists(version, lists)
+        return version
+
+    def stage_merge(self, fresh: DataFrame, values: Mapping[str, Column] | None = None) -> int:
+        """Like `stage`, for the latest snapshots with `fresh` upserted.
+
+        Only the buckets that fresh records fall into are read and written; the version shares the
+        other files. `values` can replace the rules of `upserted_values`.
+        """
+        heads, fresh = self._heads(), fresh.fillna({"language": ""})
+        plan = self._plan_merge(fresh, heads)
+        layout, version, lists = plan.layout, self._claim(heads), {}
+
+        def merged(languages: list[str], old: DataFrame) -> DataFrame:
+            new = layout.deal(fresh.where(F.col("language").isin(languages)))
+            pairs = pair_records(old, new, [SHARD, *KEY])
+            return pairs.withColumns(values or upserted_values()).select(SHARD, *FIELDS)
+
+        if parts := [merged(languages, old) for languages, old in plan.old_sides]:
+            written = self._versions.write(reduce(DataFrame.union, parts), version, layout.buckets)
+            for language, files in written.items():
+                lists[language] = FileList(
+                    layout.buckets,
+                    layout.shards[language],
+                    plan.shared_files.get(language, {}) | files,
+                    is_merged=True,
+                    base=heads[language].version if language in heads else None,
+                )
+        self._write_lists(version, lists)
         return version
 
     def commit(
         self, version: int, run_key: str, languages: Collection[str] | None = None
     ) -> list[str]:
-        """Log a staged version for all of its languages, or for some, and return them."""
-        folder = self._folder(version)
-        staged = self._rows([folder] if self._files.exists(folder) else [])
-        sizes = [
-            size
-            for size in collect_summary(version_sizes(staged))
-            if languages is None or size.language in languages
-        ]
-        self._log_now(size.asDict() | {"run_key": run_key} for size in sizes)
-        for size in sorted(sizes):
-            logger.info("%s: version %d has %d records", size.language, version, size.record_count)
-        return sorted(size.language for size in sizes)
+        """Log a staged version for all of its languages, or for some, and return those it logged.
+
+        It leaves out a language that the run has published already, or in which another run has
+        overtaken it: by a higher version, or by any change to the snapshot that it merged into.
+        """
+        staged = sorted(self._read_lists(version).items())
+        chosen = [(name, files) for name, files in staged if languages is None or name in languages]
+
+        def may_follow(files: FileList, head: Row | None) -> bool:
+            latest = head.version if head else None
+            if head and head.is_done:
+                return False
+            return files.base == latest if files.is_merged else latest is None or latest < version
+
+        def entries() -> list[dict[str, Any]]:
+            heads = self._heads(run_key)
+            return [
+                {"language": language, "record_count": files.record_count, "run_key": run_key}
+                for language, files in chosen
+                if may_follow(files, heads.get(language))
+            ]
+
+        logged = self._extend_log(version, entries) if chosen else []
+        for language, files in chosen:
+            if language in logged:
+                logger.info("%s: version %d has %d records", language, version, files.record_count)
+        return logged
 
     def roll_back(self, version: int) -> list[str]:
         """Withdraw `version` from each language that has an older one, and return these."""
-        oldest = F.min("version").over(Window.partitionBy("language"))
-        entries = self.log().withColumn("has_backup", oldest < version)
-        languages = languages_of(entries.where((F.col("version") == version) & F.col("has_backup")))
-        withdrawal = {"version": version, "withdrawn": True}
-        self._log_now(withdrawal | {"language": language} for language in languages)
-        return languages
+
+        def withdrawals() -> list[dict[str, Any]]:
+            oldest = F.min("version").over(Window.partitionBy("language"))
+            entries = self.log().withColumn("has_backup", oldest < version)
+            undone = entries.where((F.col("version") == version) & F.col("has_backup"))
+            return [{"language": language, "withdrawn": True} for language in languages_of(undone)]
+
+        return self._extend_log(version, withdrawals)
 
     def compact_into(self, root: str) -> Self:
         """A new store with only each language's latest and previous snapshot and their entries.
 
         This store stays whole, so readers can move over before its owner removes it.
         """
-        kept = self.log().join(tagged_versions(self.log()), SNAPSHOT, "left_semi")
-        return self.from_tables(self.tagged(), kept, root)
-
-    def _folder(self, version: int, language: str | None = None) -> str:
-        folder = f"{self._cities}/version={version}"
-        if language is None:
-            return folder
-        name = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", language)
-        return f"{folder}/language={name or _EMPTY_IN_FOLDERS}"
-
-    def _snapshots(self, location: str | None, entries: Sequence[Row]) -> DataFrame:
-        """The records of tagged log entries that lie in the same table, or in the store itself."""
-        if location:
-            return with_tags(read_table(self._spark, location, "snapshot_cities"), entries)
-        folders = [self._folder(entry.version, entry.language) for entry in entries]
-        return with_tags(self._rows(folders), entries)
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        schema = TABLES["snapshot_cities"]
-        if not folders:
-            return summary_table(self._spark, [], schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._cities)
-        return reader.parquet(*folders).fillna({"language": ""})
-
-    def _append_rows(self, rows: DataFrame) -> None:
-        writer = split_writer(rows.select("version", *FIELDS), ["version", "language"], ["city_id"])
-        writer.parquet(self._cities, "append")
-
-    def _whole_log(self) -> DataFrame:
-        """All entries. There is one per run and language, so questions to them need no shuffle."""
+        log = self.log()
+        kept = log.join(tagged_versions(log), SNAPSHOT, "left_semi")
+        return self.from_tables(self.tagged(log=log), kept, root)
+
+    def _publish_all(
+        self, stage: Callable[[DataFrame], int], records: DataFrame, run_key: str
+    ) -> list[str]:
+        published = []
+        while True:
+            version = stage(records.where(~F.col("language").isin(self.published_by(run_key))))
+            published += self.commit(version, run_key)
+            if not (overtaken := sorted(self._read_lists(version).keys() - published)):
+                return sorted(published)
+            logger.info("run %s was overtaken, and repeats: %s", run_key, ", ".join(overtaken))
+
+    def _plan_merge(self, fresh: DataFrame, heads: Mapping[str, Row]) -> _MergePlan:
+        """Languages are merged as they lie, unless they have no buckets or have outgrown them."""
+        lists = self._lists_of(heads.values())
+        layout = Layout(self._buckets(lists), {name: old.shards for name, old in lists.items()})
+        arrivals = fresh.groupBy("language").agg(F.count("*"), F.collect_set(layout.bucket()))
+        changed, shared, sizes = [], {}, {}
+        for language, size, buckets in collect_summary(arrivals):
+            old, touched = lists.get(language), set(buckets)
+            if old and old.buckets == layout.buckets and self._has_room(old, size):
+                files = old.files.items()
+                shared[language] = {path: n for path, n in files if bucket_of(path) not in touched}
+                changed += old.files.keys() - shared[language].keys()
+            else:
+                sizes[language] = size
+
+        sides = [([*shared], self._versions.read_dealt(changed, layout))] if shared else []
+        if sizes:
+            moved = self._snapshots(heads[language] for language in sizes.keys() & heads.keys())
+            held = dict(collect_summary(moved.groupBy("language").count())) if heads else {}
+            shards = {name: self._shards_for(max(sizes[name], held.get(name, 0))) for name in sizes}
+            layout = Layout(layout.buckets, {**layout.shards, **shards})
+            sides.append(([*sizes], layout.deal(moved.select(*FIELDS))))
+        return _MergePlan(layout, sides, shared)
+
+    def _shards_for(self, records: int) -> int:
+        return math.ceil(records / self._shard_records)
+
+    def _has_room(self, old: FileList, arriving: int) -> bool:
+        return self._shards_for(max(old.record_count, arriving)) <= 2 * old.shards
+
+    def _buckets(self, lists: Mapping[str, FileList]) -> int:
+        return max([shuffle_partitions(self._spark), *(old.buckets for old in lists.values())])
+
+    def _claim(self, heads: Mapping[str, Row]) -> int:
+        """A version number that no other run has or will get."""
+        for version in count(1 + max((head.highest for head in heads.values()), default=0)):
+            is_unused = not self._files.exists(f"{self._cities}/version={version}")
+            if is_unused and self._files.create_if_absent(f"{self._root}/claims/{version}", b""):
+                return version
+
+    def _write_lists(self, version: int, lists: Mapping[str, FileList]) -> None:
+        content = json.dumps(lists, default=vars).encode()
+        self._files.write_bytes(f"{self._root}/lists/{version}.json", content)
+
+    def _read_lists(self, version: int) -> dict[str, FileList]:
+        """The list of each language. A version that was copied from a table has none."""
+        path = f"{self._root}/lists/{version}.json"
+        content = json.loads(self._files.read_bytes(path)) if self._files.exists(path) else {}
+        return {language: FileList(**fields) for language, fields in content.items()}
+
+    def _lists_of(self, entries: Iterable[Row]) -> dict[str, FileList]:
+        own = [entry for entry in entries if entry.version is not None and not entry.location]
+        lists = {version: self._read_lists(version) for version in {entry.version for entry in own}}
+        found = {entry.language: lists[entry.version].get(entry.language) for entry in own}
+        return {language: files for language, files in found.items() if files}
+
+    def _snapshots(self, entries: Iterable[Row]) -> DataFrame:
+        """The `version` and records of some log entries, at most one for each language."""
+        by_location = defaultdict(list)
+        for entry in entries:
+            if entry.version is not None and entry.record_count != 0:
+                by_location[entry.location].append(entry)
+        own = by_location.pop(None, [])
+        lists, paths = self._lists_of(own), []
+        for entry in own:
+            paths += lists[entry.language].files if entry.language in lists else [_folder(entry)]
+        version = per_language({entry.language: entry.version for entry in own})
+        parts = [self._versions.read(paths).withColumn("version", version)]
+        for location, held in by_location.items():
+            table = read_table(self._spark, location, "snapshot_cities")
+            parts.append(table.where(belongs_to(held)))
+        return reduce(DataFrame.union, (part.select("version", *FIELDS) for part in parts))
+
+    def _heads(self, run_key: str = "") -> dict[str, Row]:
+        """For each logged language, its latest entry if one stands, and its `highest` version.
+
+        `is_done` says whether `run_key` has published the language.
+        """
+        if not self._files.exists(self._log):
+            return {}
+        standing = F.when(~F.col("withdrawn"), F.struct("version", "location", "record_count"))
+        heads = self._marked_log().groupBy("language").agg(
+            F.max(standing).alias("latest"),
+            F.max("version").alias("highest"),
+            F.bool_or(F.col("run_key") == run_key).alias("is_done"),
+        )
+        return {head.language: head for head in collect_summary(heads.select("*", "latest.*"))}
+
+    def _marked_log(self) -> DataFrame:
+        """All entries, each `withdrawn` if its version is.
+
+        There is one per run and language, so questions to them need no shuffle.
+        """
         if not self._files.exists(self._log):
             return summary_table(self._spark, [], LOG_SCHEMA)
-        return self._spark.read.schema(LOG_SCHEMA).parquet(self._log).coalesce(1)
+        entries = self._spark.read.schema(LOG_SCHEMA).parquet(self._log).coalesce(1)
+        withdrawals = F.count_if("withdrawn").over(Window.partitionBy(*SNAPSHOT))
+        return entries.withColumn("withdrawn", withdrawals > 0)
 
-    def _log_now(self, entries: Iterable[dict[str, Any]]) -> None:
-        now = {"published_at": datetime.now(UTC)}
-        if stamped := [entry | now for entry in entries]:
-            self._append_log(summary_table(self._spark, stamped, LOG_SCHEMA))
+    def _extend_log(self, version: int, decide: Callable[[], list[dict[str, Any]]]) -> list[str]:
+        """Add the entries that `decide` derives from the log, and return their languages.
 
-    def _append_log(self, entries: DataFrame) -> None:
-        """Add entries as one file, so that they appear all at once."""
-        entries.coalesce(1).write.parquet(self._log, "append")
+        They go into the log's next numbered file. If another run has made that one in the
+        meantime, the decision may be out of date, and is taken again.
+        """
+        while True:
+            number = 1 + len(self._files.names(self._log, "commit-"))
+            if not (entries := decide()):
+                return []
+            stamp = {"version": version, "published_at": datetime.now(UTC)}
+            content = pa.BufferOutputStream()
+            pq.write_table(arrow_table((entry | stamp for entry in entries), LOG_SCHEMA), content)
+            path = f"{self._log}/commit-{number:08}.parquet"
+            if self._files.create_if_absent(path, content.getvalue().to_pybytes()):
+                return [entry["language"] for entry in entries]
+
+
+def _folder(entry: Row) -> str:
+    """Where a snapshot lies that was copied from a table."""
+    name = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", entry.language)
+    return f"version={entry.version}/language={quote(name) or _EMPTY_IN_FOLDERS}"

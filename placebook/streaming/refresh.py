@@ -1,69 +1,93 @@
 """Folding fetches into the snapshot store while they arrive."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placebook.functions.values import is_known
-from placebook.operators.merge import fold_records
+from placebook.functions.values import is_known, known
 from placebook.operators.snapshots import LATEST
-from placebook.schemas import FETCH_KEY, FIELDS, KEY, VALUE_FIELDS
+from placebook.schemas import KEY, VALUE_FIELDS
 from placebook.scratch import Workspace
 from placebook.store import SnapshotStore
 from placebook.streaming import runtime
-from placebook.summaries import languages_of
+from placebook.summaries import collect_summary
 
 
 def start_refresh(
     fetches: DataFrame, store: SnapshotStore, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish a new version of the languages that each micro-batch has new records for.
+    """Publish a new version of the languages that each micro-batch has news for.
 
-    Copies of earlier records publish nothing, so they never cost a language its backup. The
-    stream's state remembers from which run each field of a city has its value, so a late record
-    takes its run's place and never overwrites a newer one. A value is merged only in the batch that
-    brings it, so one that was rolled back stays out. A batch is published under a run key made of
-    the stream's id and its own, so replaying it after a stop publishes nothing twice.
+    A version rewrites only the buckets that the news fall into. Copies of earlier records are no
+    news, and neither are late ones that newer runs have superseded, so they never cost a language
+    its backup. A value is merged only in the batch that brings it, so one that was rolled back
+    stays out. A batch is published under a run key made of the stream's id and its own, so
+    replaying it after a stop publishes nothing twice. Other runs may write to the store meanwhile.
     """
 
     def publish(news: DataFrame, batch_id: int) -> None:
         stream_id = news.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with Workspace(news.sparkSession) as work:
             news = work.table(news)
-            if languages := languages_of(news):
-                is_touched = F.col("language").isin(languages)
-                merged = work.table(_merge(store, news, is_touched, stream_id))
-                store.publish(merged, run_key=f"{stream_id}/{batch_id}")
+            languages = collect_summary(news.groupBy("language").agg(F.bool_or("is_backdated")))
+            if backdated := [language for language, has_any in languages if has_any]:
+                news = work.table(_after_snapshots(news, store, backdated, stream_id))
+            if languages:
+                values = {field: _folded(field) for field in VALUE_FIELDS}
+                store.merge(news, f"{stream_id}/{batch_id}", values)
 
-    records = runtime.drop_copies(fetches.select("run_id", *FIELDS), FETCH_KEY)
-    writer = _news(records).writeStream.outputMode("update").foreachBatch(publish)
+    writer = _news(fetches).writeStream.outputMode("update").foreachBatch(publish)
     return runtime.start(fetches.sparkSession, writer, checkpoint, every)
 
 
-def _news(records: DataFrame) -> DataFrame:
-    """Like `fold_records` by run, but a known value from an earlier micro-batch is null."""
-
-    def newest(field: str) -> Column:
-        run = F.when(is_known(field), F.col("run_id"))
-        is_new = F.max_by("batch_time", run) == F.max("batch_time")
-        last_known, first = F.max_by(field, run), F.min_by(field, "run_id")
-        return F.when(last_known.isNull(), first).when(is_new, last_known).alias(field)
+def _news(fetches: DataFrame) -> DataFrame:
+    """Like `fold_records` by run, but a known value from an earlier micro-batch is null.
 
+    The state is one row per city, of a size that does not grow with the runs. It holds the runs
+    that decide: the city's first, and for each field the newest that knows it. Each is kept with
+    the batch that first brought it, and so a copy never displaces it. A city `is_backdated` if it
+    was seen before, and its first run has only now arrived.
+    """
+    run, batch = F.col("run_id"), F.col("batch")
+    unknown = (F.when(~is_known(field), F.col(field)).alias(field) for field in VALUE_FIELDS)
+    newest = (
+        F.max(F.when(is_known(field), F.struct(run, -batch, batch, field))).alias(field)
+        for field in VALUE_FIELDS
+    )
     # A stream gives all rows of a micro-batch the same time, also when it replays the batch.
-    stamped = records.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*KEY).agg(*map(newest, VALUE_FIELDS)).select(*FIELDS)
+    stamped = fetches.withColumn("batch", F.unix_micros(F.current_timestamp()))
+    state = stamped.groupBy(*KEY).agg(
+        F.min(F.struct(run, batch, *unknown)).alias("first"),
+        F.min(batch).alias("first_batch"),
+        F.max(batch).alias("batch"),
+        *newest,
+    )
+
+    def is_new(decider: str) -> Column:
+        return F.col(decider).batch == batch
 
+    def value(field: str) -> Column:
+        nowhere_known = F.when(F.col(field).isNull(), F.col("first")[field])
+        return nowhere_known.when(is_new(field), F.col(field)[field]).alias(field)
 
-def _merge(store: SnapshotStore, news: DataFrame, is_touched: Column, stream_id: str) -> DataFrame:
-    """The touched languages' latest snapshots with the news on top, from one aggregate."""
-    layers = [store.latest(), news]
+    is_backdated = (is_new("first") & (F.col("first_batch") < batch)).alias("is_backdated")
+    changed = state.where(F.greatest(*map(is_new, ["first", *VALUE_FIELDS])))
+    return changed.select(*KEY, *map(value, VALUE_FIELDS), is_backdated)
+
+
+def _after_snapshots(
+    news: DataFrame, store: SnapshotStore, languages: list[str], stream_id: str
+) -> DataFrame:
+    """Clear `is_backdated` for cities that the stream did not add: their snapshot comes first."""
     is_own = F.coalesce(F.col("run_key").startswith(stream_id), F.lit(False))
-    if not store.log().where(is_own).isEmpty():
-        # A field that is known nowhere keeps the first record's null, empty string or 0. For a city
-        # that this stream added, that record is its earliest run, which may only now have arrived.
-        before = store.tagged([LATEST], store.log().where(~is_own)).where(is_touched)
-        layers.insert(0, news.join(before, KEY, "left_anti"))
-    ordered = (rows.select(*FIELDS, F.lit(n).alias("layer")) for n, rows in enumerate(layers))
-    return fold_records(reduce(DataFrame.union, ordered).where(is_touched), "layer")
+    before = store.tagged([LATEST], store.log().where(~is_own & F.col("language").isin(languages)))
+    older = before.join(news.where("is_backdated"), KEY, "left_semi").select(*KEY, "version")
+    is_backdated = F.col("is_backdated") & F.col("version").isNull()
+    return news.join(older, KEY, "left").withColumn("is_backdated", is_backdated).drop("version")
+
+
+def _folded(field: str) -> Column:
+    """As in an upsert, but a field that is known nowhere is as the city's first record has it."""
+    old, new = F.col("old"), F.col("new")
+    first = F.when(old.isNull() | new.is_backdated, new[field]).otherwise(old[field])
+    return F.coalesce(known(field, new), known(field, old), first)

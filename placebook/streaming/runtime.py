@@ -1,7 +1,8 @@
 """What the streaming jobs share.
 
 Records may be late by weeks and copies may come at any time, so no job sets a watermark and no
-state expires. State is one row per key of the result, kept in RocksDB rather than on the heap.
+state expires. State is one row per key of the result, and one key per record in a job that has to
+`drop_copies`. It is kept in RocksDB rather than on the heap.
 """
 
 import threading

@@ -23,8 +23,11 @@ def collect_summary(frame: DataFrame) -> list[Row]:
 
 def summary_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows whose size the planner knows."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def arrow_table(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 
 
 def languages_of(records: DataFrame) -> list[str]:

@@ -4,12 +4,23 @@ import logging
 import random
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from placebook.jobs import build
 from placebook.operators import requests, results
 from placebook.plans import results as plans
-from placebook.sources.answers import answer_cells, read_answer_files
+from placebook.sources.answer_parts import in_parts, read_answer_files
+from placebook.sources.answers import answer_cells
 from tests import brute_force
-from tests.helpers import assert_same_rows, record, rows_of, stored_rows, table, tuples_of
+from tests.helpers import (
+    assert_same_rows,
+    record,
+    rows_of,
+    settings,
+    stored_rows,
+    table,
+    tuples_of,
+)
 
 
 def response(response_id, body, pass_name="core", **values):
@@ -69,6 +80,46 @@ def test_a_huge_quoted_cell_is_read_whole(spark):
     assert tuples_of(answer_cells(frame), "label", "city") == {(label.replace('""', '"'), "Q1")}
 
 
+def tangled_answers(count):
+    """Answers in which quotes open, close and double at random, and so span many lines."""
+    chance = random.Random(4)
+    pieces = ['"', '""', ',"', '\n"', *",\n\n\n\r", "\r\n", "Q1", "é𠮷"]
+    headers = ["city,label\n", '"ci\nty",city\r\n', "\n", "label"]
+    bodies = (chance.choices(pieces, k=chance.randint(0, 120)) for _ in range(count))
+    return [response(n, chance.choice(headers) + "".join(rest)) for n, rest in enumerate(bodies)]
+
+
+def test_answers_cut_at_every_line_keep_their_rows_and_numbers(spark):
+    responses = [*tangled_answers(300), response(300, None), response(301, "a\nb", status=500)]
+    parts = in_parts(table(spark, "responses", responses * 2), part_bytes=3)
+    assert_same_rows(rows_of(answer_cells(parts)), brute_force.answer_cells(responses))
+
+
+def test_one_large_answer_is_parsed_by_several_tasks(spark):
+    body = "city,label\r\n" + "".join(f'Q{n},"{n}""\r\n,"\r\n\r\n' for n in range(1, 20_001))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    with settings(spark, small_tasks):
+        parts = in_parts(table(spark, "responses", [response(1, body)]), part_bytes=10_000)
+        rows = rows_of(answer_cells(parts).withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in rows}) > 1
+    expected = [(n, f"Q{n}", f'{n}"\n,') for n in range(1, 20_001)]
+    assert sorted((row["row_no"], row["city"], row["label"]) for row in rows) == expected
+
+
+def test_answer_files_are_read_in_splits(spark, tmp_path):
+    responses = tangled_answers(12)
+    responses.append(response(12, "".join(answer["body"] for answer in tangled_answers(100))))
+    (tmp_path / "en/core").mkdir(parents=True)
+    for answer in responses:
+        (tmp_path / f"en/core/{answer['response_id']}.csv").write_bytes(answer["body"].encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        parts = read_answer_files(spark, str(tmp_path), part_bytes=50)
+    assert_same_rows(rows_of(answer_cells(parts)), brute_force.answer_cells(responses))
+
+
 def test_answer_files_are_ordered_by_number(spark, tmp_path):
     bodies = {
         "de/core/9.csv": "city,label,lat,lon\r\ne/Q1,Old,1,2\r\n",

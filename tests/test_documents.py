@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 
 from placebook.jobs.refresh import publish_from_documents
 from placebook.plans import documents as plans
-from placebook.plans.inputs import RUN_START
 from placebook.plans.updates import refresh_from_documents
-from placebook.sinks.documents import write_language_documents
 from placebook.sinks.tables import FLAT_FORMATS
 from placebook.sources.documents import (
     check_documents,
     document_records,
     flat_cities,
-    read_document_files,
     with_language_verdict,
 )
 from placebook.store import SnapshotStore
@@ -24,11 +21,11 @@ from tests.helpers import (
     record,
     records,
     rows_of,
-    settings,
     stored_rows,
     table,
     tuples_of,
 )
+from tests.json_bodies import Bodies
 
 REQUIRED = '"city_id": "Q1", "city_name": "A", "language": "en", "latitude": 1, "longitude": 2'
 
@@ -63,6 +60,7 @@ VERDICTS = {
         json.dumps({"cities": [f"{{{REQUIRED}}}"]}),
         f'{{"cities": [{{{REQUIRED}}}, {{"nested": {{{REQUIRED}}}}}]}}',
         f'{{"cities": [{{{REQUIRED.replace("city_id", "City_ID")}}}]}}',
+        f'{{"metadata": {{"a": 1, "a": 2}}, "cities": [{json.dumps(f"{{{REQUIRED}}}")}]}}',
     ],
     "valid": [
         "{}",
@@ -71,6 +69,7 @@ VERDICTS = {
         '{"metadata": [], "cities": 1, "cities": []}',
         f'{{"metadata": {{"total_records": 1.0}}, "cities": [{{{REQUIRED}, "city_name": null}}]}}',
         f'{{"metadata": {{"total_records": 2}}, "cities": [{{{REQUIRED}, "latitude": 1e400}}]}}',
+        f'{{"cities": [{{{REQUIRED.replace('"A"', '{"a": 1, "a": 2}')}}}]}}',
     ],
 }
 
@@ -121,6 +120,16 @@ def test_damage_is_told_from_emptiness(spark):
     assert_same_rows(rows_of(document_records(frame)), brute_force.document_records(documents))
 
 
+def test_repeated_keys_and_odd_elements_are_read_like_the_json_module_does(spark):
+    made = Bodies(seed=1)
+    bodies = [made.document() for _ in range(3000)]
+    documents = as_documents([*bodies, *map(made.damaged, bodies[:1000])])
+    frame = table(spark, "city_documents", documents)
+    checks = rows_of(check_documents(frame).withColumn("language_ok", F.lit(False)))
+    assert_same_rows(checks, brute_force.document_checks(documents))
+    assert_same_rows(rows_of(document_records(frame)), brute_force.document_records(documents))
+
+
 def test_a_value_of_the_wrong_type_is_null(spark):
     numbers = [7, 7.0, 1e22, 0.1 + 0.2, 2**63 - 1, 2**63, 10**40]
     values = [*numbers, "7", "", "é\n𠮷", True, None, [7], {"a": 7}]
@@ -160,30 +169,3 @@ def test_reading_documents_leaves_the_session_settings_as_they_were(spark):
     documents = table(own, "city_documents", as_documents(VERDICTS["valid"]))
     assert tuples_of(check_documents(documents).select("verdict").distinct()) == {("valid",)}
     assert own.conf.getAll == before
-
-
-def test_written_files_are_read_in_splits_unless_they_are_damaged(spark, tmp_path):
-    cities = [record(f"Q{number:03}", population=number) for number in range(300)]
-    write_language_documents(records(spark, *cities), str(tmp_path), RUN_START)
-    text = (tmp_path / "en_cities.json").read_text()
-    bodies = {
-        "en": text,
-        "repeated": text.replace("Q299", "Q000"),
-        "indented": json.dumps(json.loads(text), indent=2),
-        "cut": text.removesuffix("]}\n"),
-        "twice": text + text,
-        "joined": text.replace("7},\n", "7}\n", 1),
-        "trailing": text.replace("}\n]}", "},\n]}"),
-        "lacking": text.replace('"city_id":"Q150",', ""),
-    }
-    for language, body in bodies.items():
-        (tmp_path / f"{language}_cities.json").write_text(body)
-
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        documents = read_document_files(spark, str(tmp_path))
-        counts = dict(tuples_of(documents.groupBy("language").count()))
-        found = rows_of(flat_cities(documents))
-    assert counts == dict.fromkeys(bodies, 1) | {"en": 300, "repeated": 300}
-    whole = [as_documents([body], language)[0] for language, body in bodies.items()]
-    whole = [document | {"document_id": number} for number, document in enumerate(whole)]
-    assert_same_rows(found, brute_force.flat_cities(whole))

@@ -67,11 +67,12 @@ def test_cities_are_multiplied_by_languages_after_the_last_shuffle(spark, data_d
     "job", [documents.export_all_languages, extraction.build_gazetteer_from_dump]
 )
 def test_writers_shuffle_cities_and_not_their_records(spark, data_dir, job):
-    with written_plans(spark) as plans:
+    small_parts = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    with settings(spark, small_parts), written_plans(spark) as plans:
         job(spark, data_dir)
     after, _, before = plans[-1].partition("Generate")
     assert "Sort" in after and "Exchange" not in after
-    assert "Exchange rangepartitioning(city_id" in before
+    assert re.search(r"Exchange rangepartitioning\(share[^,]*, city_id", before)
     (label_maps,) = (plan for plan in plans if "partial_bool_or" in plan or "(role#" in plan)
     assert "Join" in label_maps.partition("partial_max(trim(")[2]
 

@@ -156,6 +156,28 @@ def test_refresh_publishes_neither_copies_nor_values_that_were_rolled_back(spark
     assert tuples_of(store.latest(), "population", "country") == {(999, "New")}
 
 
+def test_refresh_keeps_one_state_row_per_city_and_rewrites_only_its_bucket(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"), shard_records=5)
+    inbox, queries = Inbox(spark, tmp_path, "fetched_cities"), []
+    store.publish(records(spark, record("Q0", country="")), "start")
+
+    def start(stream):
+        queries.append(start_refresh(stream, store, str(tmp_path / "checkpoint")))
+        return queries[-1]
+
+    weekly = [fetch(run, f"Q{n}", population=run) for run in (2, 4, 6) for n in range(100)]
+    inbox.deliver(weekly, start)
+    inbox.deliver([*weekly, fetch(5, population=5)], start)
+    assert tuples_of(store.log(), "version") == {(1,), (2,)}
+
+    before = set(store.latest().inputFiles())
+    inbox.deliver([fetch(1, "Q0", admin_region="Late")], start)
+    assert len(before) == 4 and len(set(store.latest().inputFiles()) - before) == 1
+    changed = store.latest().where("city_id = 'Q0'")
+    assert tuples_of(changed, "country", "admin_region", "population") == {("", "Late", 6)}
+    assert [state.numRowsTotal for state in queries[-1].lastProgress.stateOperators] == [100]
+
+
 def test_published_cities_never_enter_the_state_of_new_ones(spark, tmp_path):
     job = NewCities(spark, str(tmp_path), records(spark, record("Q1"), record("Q2", "de")))
     fetched = table(spark, "fetched_cities", [fetch(1, f"Q{number}") for number in (1, 2, 3)])
