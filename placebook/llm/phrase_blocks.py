@@ -17,9 +17,13 @@ from placebook.llm.words import hash_ranges
 BLOCK_SCHEMA = "section int, lang string, words binary, ids binary, reach binary"
 
 _TEXT_PER_BLOCK = 2**21
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
-_IS_IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
+
+# What each byte is: part of a word, a blank between words, or the end of a piece.
+_LETTER, _BLANK, _STOP = range(3)
+_KINDS = bytes(
+    _STOP if byte in b".,;:!?\n\v\f\r" else _BLANK if byte in b" \t" else _LETTER
+    for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -77,14 +81,16 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 def _split(lang: str, texts: pa.Array, max_words: int) -> Block:
     """All positions of some texts as one block."""
     data, offsets = bytes_of(texts)
-    inside = np.concatenate([[False], _IS_IN_WORD.take(data), [False]])
+    lowered = data.tobytes().lower()
+    kinds = np.frombuffer(lowered.translate(_KINDS), np.uint8)
+    inside = np.concatenate([[False], kinds == _LETTER, [False]])
     is_edge = inside[1:] != inside[:-1]
     is_edge[offsets] = True
     starts, stops = np.flatnonzero(is_edge & inside[1:]), np.flatnonzero(is_edge & inside[:-1])
-    letters = _LOWER_CASE.take(data[inside[1:-1]])
+    letters = np.frombuffer(lowered, np.uint8)[inside[1:-1]]
     words = pc.dictionary_encode(binary_array(letters, offsets_of(stops - starts)))
 
-    begins_piece = np.append(_ENDS_PIECE.take(data), True)
+    begins_piece = np.append(kinds == _STOP, True)
     begins_piece[offsets] = True
     pieces = np.cumsum(begins_piece, dtype=np.int32)[starts]
     reach = np.ones(len(starts), np.uint8)
@@ -95,21 +101,20 @@ def _split(lang: str, texts: pa.Array, max_words: int) -> Block:
 
 def _deal(whole: Block, sections: int) -> pa.RecordBatch:
     """One row for each section that has a position of the block."""
-    count = len(whole.ids)
     hashes = _hashes(whole.words)[whole.ids]
     owners = (mix(hashes * GOLDEN + np.roll(hashes, -1)) % np.uint64(sections)).view(np.int64)
-    cells = owners * count + np.arange(count)
+    cells = owners << 32 | np.arange(len(owners))
     needed = [cells[whole.reach > distance] + distance for distance in range(whole.reach.max())]
     needed = np.sort(np.concatenate(needed))
-    section, position = np.divmod(needed[np.diff(needed, prepend=-1) > 0], count)
+    section, position = _halves(needed[np.diff(needed, prepend=-1) > 0])
     reach = whole.reach[position] * (owners[position] == section)
     offsets = np.flatnonzero(np.diff(section, prepend=-1, append=sections))
 
     # Each section gets a list of only its own words.
-    entries, ids = np.unique(section * len(whole.words) + whole.ids[position], return_inverse=True)
-    word_section, word = np.divmod(entries, len(whole.words))
+    entries = pc.dictionary_encode(section << 32 | whole.ids[position])
+    word_section, word = _halves(entries.dictionary.to_numpy())
     word_offsets = np.flatnonzero(np.diff(word_section, prepend=-1, append=sections))
-    ids -= word_offsets[:-1].repeat(np.diff(offsets))
+    ids = entries.indices.to_numpy() - word_offsets[:-1].repeat(np.diff(offsets))
     words = pa.ListArray.from_arrays(word_offsets.astype(np.int32), whole.words.take(word))
     return pa.record_batch(
         {
@@ -122,6 +127,10 @@ def _deal(whole: Block, sections: int) -> pa.RecordBatch:
     )
 
 
+def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return numbers >> 32, numbers & 2**32 - 1
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(words)
     # The byte after the last gives even an empty word a place to start at.

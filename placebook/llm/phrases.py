@@ -14,20 +14,20 @@ import math
 import pickle
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placebook.files import Files
 from placebook.llm.arrays import binary_array, bytes_of, offsets_of, slices
+from placebook.llm.broadcasts import PIECE_SCHEMA, SharedBytes, in_pieces
 from placebook.llm.phrase_blocks import BLOCK_SCHEMA, Block, make_blocks, read_blocks
 from placebook.llm.rows import with_row_ids
 from placebook.llm.tries import DEAD, ROOT, PhraseTrie
@@ -38,8 +38,10 @@ _COUNT_SCHEMA = "lang string, phrase binary, count bigint"
 
 # The buckets are summed in pages, each by one task. There is about one bucket for each phrase.
 _PAGE_BITS = 16
+_PAGE_BYTES = 2**_PAGE_BITS // 8
 _TEXT_PER_BUCKET = 4
 _FILES_PER_SECTION = 64
+_WALKS_PER_TALLY = 8
 # What a candidate adds to a trie, besides its words.
 _BYTES_PER_CANDIDATE = 32
 
@@ -91,7 +93,7 @@ class PhraseCounter:
                 for job in jobs:
                     job.result()
 
-            self._word_counts(blocks, f"{folder}/counts/words")
+            self._store_word_counts(blocks, f"{folder}/counts/words")
             reader = spark.read.schema(_COUNT_SCHEMA).option("recursiveFileLookup", True)
             counts = reader.parquet(f"{folder}/counts")
             return materialize(counts.withColumn("phrase", F.col("phrase").cast("string")))
@@ -107,10 +109,11 @@ class PhraseCounter:
             .withColumn("salt", F.spark_partition_id() % _FILES_PER_SECTION)
             .repartition(shuffle_partitions(spark), "section", "salt")
         )
-        blocks.drop("salt").write.parquet(path, partitionBy="section", compression="zstd")
+        writer = blocks.drop("salt").write.option("parquet.enable.dictionary", False)
+        writer.parquet(path, partitionBy="section", compression="zstd")
         return spark.read.schema(BLOCK_SCHEMA).parquet(path)
 
-    def _word_counts(self, blocks: DataFrame, path: str) -> None:
+    def _store_word_counts(self, blocks: DataFrame, path: str) -> None:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in read_blocks(batches):
                 counts = np.bincount(block.ids[block.reach > 0], minlength=len(block.words))
@@ -128,22 +131,22 @@ class PhraseCounter:
         reader = spark.read.schema(BLOCK_SCHEMA).option("basePath", f"{folder}/blocks")
         blocks = reader.parquet(f"{folder}/blocks/section={section}")
         with Workspace(spark) as work:
-            with _broadcast(spark, self._frequent_buckets(blocks, pages)) as sieve:
+            bitmap = work.table(self._frequent_buckets(blocks, pages))
+            with SharedBytes(bitmap, pages * _PAGE_BYTES) as sieve:
                 proposed = with_row_ids(self._candidates(blocks, sieve))
                 cost = F.sum(F.length("phrase") + _BYTES_PER_CANDIDATE)
                 candidates, size = work.measured(proposed, cost)
             if not size:
                 return
-            built = with_row_ids(self._tries(candidates, size))
-            tries, numbers = work.measured(built, F.collect_list("id"))
-            for number in numbers:
-                packed = tries.where(F.col("id") == number).collect()[0].packed
-                with _broadcast(spark, pickle.loads(packed)) as trie:
+            sizes = F.collect_set(F.array("trie", "size"))
+            tries, sizes = work.measured(self._tries(candidates, size), sizes)
+            for number, size in sizes:
+                with SharedBytes(tries.where(F.col("trie") == number), size) as trie:
                     found = candidates.join(self._walk(blocks, trie), "id").drop("id")
                     found.write.parquet(f"{folder}/counts/{section}-{number}")
 
-    def _frequent_buckets(self, blocks: DataFrame, pages: int) -> np.ndarray:
-        """One bit for each bucket, set if `min_count` occurrences of phrases fall into it."""
+    def _frequent_buckets(self, blocks: DataFrame, pages: int) -> DataFrame:
+        """The pieces of a bitmap of the buckets that hold `min_count` occurrences or more."""
         # Counts beyond the minimum tell nothing more, so they fit into few bits.
         count_type = np.min_scalar_type(self.min_count)
 
@@ -164,22 +167,19 @@ class PhraseCounter:
             counts = bytes_of(rows["counts"].combine_chunks())[0].view(count_type)
             sums = np.bincount(places, counts, 2**_PAGE_BITS)
             bits = np.packbits(sums >= self.min_count, bitorder="little")
-            return pa.table({"page": rows["page"][:1], "bits": [bits.tobytes()]})
+            return in_pieces(bits.tobytes(), offset=rows["page"][0].as_py() * _PAGE_BYTES)
 
         tallies = blocks.mapInArrow(tally, "page bigint, places binary, counts binary")
-        sieve = np.zeros((pages, 2**_PAGE_BITS // 8), np.uint8)
-        summed = tallies.groupBy("page").applyInArrow(sum_page, "page bigint, bits binary")
-        for page, bits in summed.collect():
-            sieve[page] = np.frombuffer(bits, np.uint8)
-        return sieve
+        return tallies.groupBy("page").applyInArrow(sum_page, PIECE_SCHEMA)
 
-    def _candidates(self, blocks: DataFrame, sieve: Broadcast) -> DataFrame:
+    def _candidates(self, blocks: DataFrame, sieve: SharedBytes) -> DataFrame:
         def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = np.frombuffer(sieve.read(), np.uint8)
             for block in read_blocks(batches):
                 passes = np.ones(len(block.ids), bool)
                 for length, (starts, hashes) in enumerate(block.phrase_hashes(self.max_words), 2):
-                    buckets = _buckets(hashes, len(sieve.value))
-                    passes[starts] &= sieve.value.take(buckets >> 3) >> (buckets & 7) & 1 == 1
+                    buckets = _buckets(hashes, len(bits) // _PAGE_BYTES)
+                    passes[starts] &= bits.take(buckets >> 3) >> (buckets & 7) & 1 == 1
                     phrases = block.distinct_phrases(starts[passes[starts]], length)
                     columns = [pa.repeat(block.lang, len(phrases)), phrases]
                     yield pa.record_batch(columns, ["lang", "phrase"])
@@ -187,31 +187,39 @@ class PhraseCounter:
         return blocks.mapInArrow(propose, "lang string, phrase binary").distinct()
 
     def _tries(self, candidates: DataFrame, size: int) -> DataFrame:
-        """One row for each trie, `packed` with the ids of its candidates.
+        """The pieces of each `trie`, pickled with the ids of its candidates, and its whole `size`.
 
         The first word of every path is the candidate's language.
         """
 
+        def build_one(rows: pa.RecordBatch) -> pa.Table:
+            ids = rows["id"].to_numpy()
+            packed = pickle.dumps((PhraseTrie.of(_paths(rows)), ids))
+            pieces = in_pieces(packed)
+            for name, value in (("trie", ids[0]), ("size", len(packed))):
+                pieces = pieces.append_column(name, pa.repeat(value, len(pieces)))
+            return pieces
+
         def build(rows: pa.Table) -> pa.Table:
             rows = rows.combine_chunks().to_batches()[0]
             costs = pc.binary_length(rows["phrase"]).to_numpy() + _BYTES_PER_CANDIDATE
-            parts = (rows[span] for span in slices(costs, self.trie_bytes))
-            tries = ((PhraseTrie.of(_paths(part)), part["id"].to_numpy()) for part in parts)
-            return pa.table({"packed": [pickle.dumps(trie) for trie in tries]})
+            spans = slices(costs, self.trie_bytes)
+            return pa.concat_tables(build_one(rows[span]) for span in spans)
 
         # With a tenth to spare, hardly any group is so large by chance that it needs two tries.
         groups = math.ceil(1.1 * size / self.trie_bytes)
-        grouped = candidates.withColumn("trie", F.pmod(F.xxhash64("id"), F.lit(groups)))
-        return grouped.groupBy("trie").applyInArrow(build, "packed binary")
+        grouped = candidates.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
+        return grouped.groupBy("group").applyInArrow(build, f"{PIECE_SCHEMA}, trie long, size long")
 
-    def _walk(self, blocks: DataFrame, shared: Broadcast) -> DataFrame:
+    def _walk(self, blocks: DataFrame, shared: SharedBytes) -> DataFrame:
         """The `id` and `count` of the frequent ones among a trie's candidates."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie, ids = shared.value
+            trie, ids = pickle.loads(shared.read())
             visits = np.zeros(len(trie.check), np.int64)
-            for block in read_blocks(batches):
-                visits += np.bincount(reached_states(trie, block), minlength=len(visits))
+            walks = (reached_states(trie, block) for block in read_blocks(batches))
+            for states in batched(walks, _WALKS_PER_TALLY):
+                visits += np.bincount(np.concatenate(states), minlength=len(visits))
             counts = visits[trie.accepting]
             yield pa.record_batch({"id": ids, "count": counts}).filter(counts > 0)
 
@@ -247,13 +255,3 @@ def _paths(candidates: pa.RecordBatch) -> pa.ListArray:
 
 def _buckets(hashes: np.ndarray, pages: int) -> np.ndarray:
     return (hashes % np.uint64(pages << _PAGE_BITS)).view(np.int64)
-
-
-@contextmanager
-def _broadcast(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
-    """A broadcast that is freed on exit, so all that reads it must be stored by then."""
-    shared = spark.sparkContext.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()

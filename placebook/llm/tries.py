@@ -6,6 +6,8 @@ children, and the arrays can be filled almost without gaps.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count, repeat
 from typing import Self
 
 import numpy as np
@@ -49,7 +51,8 @@ class PhraseTrie:
 
     def symbols(self, words: pa.Array) -> np.ndarray:
         """The place of each word in the vocabulary. Unknown ones get the place after the last."""
-        return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        places = map(self._places.get, _as_objects(words), repeat(len(self.words)))
+        return np.fromiter(places, np.int32, len(words))
 
     def advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The state that each of `states` is in after one more word."""
@@ -59,6 +62,10 @@ class PhraseTrie:
             states = targets * (self.check.take(targets, mode="clip") == states)
         return states
 
+    @cached_property
+    def _places(self) -> dict[bytes, int]:
+        return dict(zip(_as_objects(self.words), count()))
+
 
 class _GrowingArrays:
     """The two arrays while levels are added to them."""
@@ -98,6 +105,10 @@ class _GrowingArrays:
         self.check = np.pad(self.check, (0, size - len(self.check)), constant_values=_FREE)
 
 
+def _as_objects(words: pa.Array) -> np.ndarray:
+    return words.to_numpy(zero_copy_only=False)
+
+
 def _digit_shifts(words: pa.Array) -> range:
     """Where the digits of a word's symbol lie, the most significant first."""
     return range(0, max(len(words).bit_length(), 1), _DIGIT_BITS)[::-1]
