@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.ordering import number_rows
+from placebook.algorithms.skew import join_skewed
 from placebook.functions.evaluation import once
 from placebook.llm.rows import text_or_empty
 from placebook.scratch import materialize
@@ -39,18 +40,18 @@ def rotate_perspectives(
     covers the content and end marker of one assistant message, in code points from 0 and without
     its `stop`. Spans are counted and not searched for, so markers inside a text cannot move them.
 
-    A conversation of more than `max_turns` turns is cut into `part`s, numbered from 0, which are
-    rendered like conversations of their own. No turn is lost, and no task gathers more than a part.
+    Every participant gets every turn. A rendering of more than `max_turns` turns comes in several
+    rows, whose `part`s count from 0, so that no task gathers a whole conversation. Their texts, end
+    to end, are the one rendering, and a span counts from the start of its own row's text.
 
     Turns are ordered by `turn`, null first, then by speaker and text; repeated rows are repeated
     turns. A null text is empty. A null speaker is a user named `unknown` and gets no perspective.
-    A part without participants gives one row with a null perspective and no spans. Rows without a
-    `conv_id` form one conversation. Other columns are ignored.
+    A conversation without participants has a null perspective and no spans. Rows without a
+    `conv_id` form one conversation. An empty table gives no rows. Other columns are ignored.
     """
     turns = turns.select("conv_id", "turn", F.col(speaker).alias("speaker"), text_or_empty())
-    dialogues = _dialogues(turns, max_turns)
-    speakers = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
-    views = dialogues.select("*", F.explode_outer(speakers).alias("perspective"))
+    views = _views(turns, max_turns)
+    lead = F.when(F.col("part") > 0, template.separator).otherwise("")
 
     key = ["conv_id", "part", "perspective"]
     messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective")))
@@ -58,29 +59,39 @@ def rotate_perspectives(
     rendered = F.transform("messages", lambda message: _render(message, template))
     views = views.select(
         "*",
-        F.array_join(rendered, template.separator).alias("text"),
-        once(_loss_spans(F.col("messages"), template)).alias("loss_spans"),
+        F.concat(lead, F.array_join(rendered, template.separator)).alias("text"),
+        once(_loss_spans(F.col("messages"), F.length(lead), template)).alias("loss_spans"),
     )
     loss_chars = F.aggregate("loss_spans", F.lit(0), lambda n, span: n + span.stop - span.start)
     return views.withColumn("loss_chars", loss_chars)
 
 
-def _dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The ordered `turns` of each part. Only long conversations pay for numbering their turns."""
+def _views(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The ordered `turns` of each part, once for each `perspective` of its conversation.
+
+    Only long conversations pay for numbering their turns and for listing their participants.
+    """
     order = ["turn", "speaker", "text"]
     # A struct is never null, so the turns without an id can be joined like any others.
     turns = turns.select(F.struct("conv_id").alias("key"), *order)
     long = materialize(turns.groupBy("key").count().where(F.col("count") > max_turns))
 
-    whole = turns.join(long, "key", "left_anti").withColumn("number", F.lit(1).cast("bigint"))
-    numbered = number_rows(turns.join(long, "key", "left_semi"), ["key"], order, "number")
-    part = F.floor((F.col("number") - 1) / max_turns)
-    return (
-        whole.unionByName(numbered)
-        .groupBy(F.col("key.conv_id").alias("conv_id"), part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+    speakers = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
+    whole = (
+        turns.join(long, "key", "left_anti")
+        .groupBy("key")
+        .agg(F.lit(0).cast("bigint").alias("part"), in_order)
+        .withColumn("perspective", F.explode_outer(speakers))
     )
 
+    numbered = number_rows(turns.join(long, "key", "left_semi"), ["key"], order, "number")
+    part = F.floor((F.col("number") - 1) / max_turns).alias("part")
+    named = numbered.where(F.col("speaker") != SYSTEM).select("key", "speaker")
+    participants = named.distinct().toDF("key", "perspective")
+    sliced = join_skewed(numbered.groupBy("key", part).agg(in_order), participants, ["key"], "left")
+    return whole.unionByName(sliced).select("key.conv_id", "part", "perspective", "turns")
+
 
 def _message(turn: Column, perspective: Column) -> Column:
     role = (
@@ -101,7 +112,7 @@ def _render(message: Column, template: Template) -> Column:
     return F.concat(_header(message, template), message.content, F.lit(template.end))
 
 
-def _loss_spans(messages: Column, template: Template) -> Column:
+def _loss_spans(messages: Column, position: Column, template: Template) -> Column:
     def advance(state: Column, message: Column) -> Column:
         start = state.position + F.length(_header(message, template))
         stop = start + F.length(message.content) + len(template.end)
@@ -112,5 +123,5 @@ def _loss_spans(messages: Column, template: Template) -> Column:
         )
 
     no_spans = F.array().cast("array<struct<start: int, stop: int>>")
-    start = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
+    start = F.struct(position.alias("position"), no_spans.alias("spans"))
     return F.aggregate(messages, start, advance, lambda state: state.spans)

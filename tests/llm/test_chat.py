@@ -1,6 +1,5 @@
 """All dialogues written out here are made up for the tests."""
 
-import itertools
 from collections import defaultdict
 
 from placebook.llm import queries
@@ -27,7 +26,7 @@ def render(turns, perspective):
     return {"messages": messages, "text": text[:-1], "loss_spans": spans, "loss_chars": chars}
 
 
-def expected_views(rows, max_turns=1024):
+def expected_views(rows):
     def order(row):
         return [(row[key] is not None, row[key]) for key in ("turn", "role")], row["text"] or ""
 
@@ -35,13 +34,24 @@ def expected_views(rows, max_turns=1024):
     for row in sorted(rows, key=order):
         conversations[row["conv_id"]].append(row)
     return [
-        {"conv_id": conv_id, "part": part, "perspective": speaker} | render(turns, speaker)
-        for conv_id, whole in conversations.items()
-        for part, turns in enumerate(itertools.batched(whole, max_turns))
+        {"conv_id": conv_id, "part": 0, "perspective": speaker} | render(turns, speaker)
+        for conv_id, turns in conversations.items()
         for speaker in {turn["role"] for turn in turns} - {"system", None} or {None}
     ]
 
 
+def end_to_end(parts):
+    views = {}
+    for part in sorted(parts, key=lambda row: row["part"]):
+        view = views.setdefault((part["conv_id"], part["perspective"]), part)
+        if view is not part:
+            for span in part["loss_spans"]:
+                view["loss_spans"].append({end: at + len(view["text"]) for end, at in span.items()})
+            for column in ("messages", "text", "loss_chars"):
+                view[column] += part[column]
+    return list(views.values())
+
+
 def test_the_stored_conversations_are_rendered_without_python(spark, data_dir):
     views = queries.chat_perspectives(spark, data_dir)
     assert not runs_python(views)
@@ -67,7 +77,16 @@ def test_odd_turns_and_long_conversations_lose_nothing(spark):
     rows += [(long, n // 7, "abc"[n % 3], f"{n % 2}") for long in (4, None) for n in range(500)]
     turns = table(spark, TURNS, rows)
     views = rotate_perspectives(turns, max_turns=32)
-    assert_same_rows(rows_of(views), expected_views(rows_of(turns), 32))
+    assert_same_rows(end_to_end(rows_of(views)), expected_views(rows_of(turns)))
+
+
+def test_every_participant_gets_every_turn_of_a_very_long_dialogue(spark):
+    speakers = ["system", "early", *"ab" * 2500, "late"]
+    rows = [(1, turn, speaker, str(turn)) for turn, speaker in enumerate(speakers)]
+    turns = table(spark, TURNS, [*rows, *((2, turn, "system", "") for turn in range(1025))])
+    parts = rows_of(rotate_perspectives(turns))
+    assert max(len(part["messages"]) for part in parts) == 1024
+    assert_same_rows(end_to_end(parts), expected_views(rows_of(turns)))
 
 
 def test_an_empty_table_has_no_views(spark):
