@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placebook.llm.rows import is_finite, whole_part
 from placebook.scratch import Workspace, materialize
 from placebook.summaries import summary_table
 
@@ -53,18 +54,10 @@ def whole_vectors(
     null, has another number of `dimensions`, or has a null or non-finite component is left out.
     Other columns are ignored.
     """
-
-    def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("double")
-
-    def is_finite(component: Column) -> Column:
-        return F.abs(component.cast("double") * scale) < float("inf")
-
-    vector = F.col(vector_column)
-    return rows.where((F.size(vector) == dimensions) & F.forall(vector, is_finite)).select(
-        F.col(id_column).cast("bigint").alias("id"), F.transform(vector, whole).alias("vector")
-    )
+    scaled = F.transform(vector_column, lambda component: component.cast("double") * scale)
+    is_usable = (F.size(vector_column) == dimensions) & F.forall(scaled, is_finite)
+    vector = F.transform(scaled, whole_part).alias("vector")
+    return rows.where(is_usable).select(F.col(id_column).cast("bigint").alias("id"), vector)
 
 
 def cluster_vectors(

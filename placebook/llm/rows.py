@@ -32,3 +32,12 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 def array_literal(numbers: Iterable[int], kind: str) -> Column:
     """A constant array that is one node of the plan, however many numbers it holds."""
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>")
+
+
+def is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")
+
+
+def whole_part(number: Column) -> Column:
+    """The floor of a double as a double. Spark's own is a bigint, which large ones do not fit."""
+    return F.rint(number) - (F.rint(number) > number).cast("double")

@@ -1,21 +1,24 @@
 """Exact top-k search by inner product with MaxScore (Turtle and Flood, 1995).
 
 Vectors are sparse, with whole-number weights of either sign. The candidates are hashed into shards
-and the queries into blocks, both of bounded size. A task indexes one shard and answers one block
-against it, and the best of all shards are merged.
+of bounded size. A task indexes one shard, once, and answers all queries against it as they stream
+past. Then the best of all shards are merged.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from placebook.algorithms.skew import top_per_group
 from placebook.llm.arrays import offsets_of
-from placebook.scratch import materialize_measured
+from placebook.llm.rows import is_finite, whole_part
+from placebook.scratch import materialize, materialize_measured
 
 _LONG = np.iinfo(np.int64)
 
@@ -23,14 +26,13 @@ _LONG = np.iinfo(np.int64)
 def quantize(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """Dense vectors as rows of `id` and `vector`, a map from position to floor(`scale` * x).
 
-    A vector is left out if it is null, or has a component that is null, not finite, or too large
-    for 64 bits once scaled.
+    The weights are doubles, which hold such a number exactly however large it is. A vector is left
+    out if it is null, or has a component that is null or not finite.
     """
     scaled = F.transform(vector_column, lambda x: x.cast("double") * scale)
-    is_usable = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
     terms = F.transform(vector_column, lambda _, position: position.cast("bigint"))
-    vector = F.map_from_arrays(terms, F.transform(scaled, lambda x: F.floor(x)))
-    return vectors.where(is_usable).select(F.col(id_column).alias("id"), vector.alias("vector"))
+    vector = F.map_from_arrays(terms, F.transform(scaled, whole_part)).alias("vector")
+    return vectors.where(F.forall(scaled, is_finite)).select(F.col(id_column).alias("id"), vector)
 
 
 def top_k(
@@ -50,43 +52,41 @@ def top_k(
     Rows with a null id or vector take no part. Of rows with one id, that with the greatest entries
     counts. With `skip_same_id`, a query does not find the candidate that has its own id.
 
-    A shard and a block each hold about `weights_per_task` weights, which bounds a task's memory.
+    A shard holds about `weights_per_task` weights at most, which bounds a task's memory. If either
+    table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     load = F.zeroifnull(F.sum(F.size("entries") + 1)) / weights_per_task
-    queries, query_load = materialize_measured(_one_per_id(queries), load)
-    candidates, candidate_load = materialize_measured(_one_per_id(candidates), load)
-    shards = max(math.ceil(candidate_load), 1)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(query_load), math.ceil(cores / shards))
-
-    def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        tasks = rows.withColumn("shard", shard).withColumn("block", block)
-        return tasks.repartition(2 * shards * blocks, "shard", "block")
-
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if block.num_rows and shard.num_rows:
-            index = PostingLists(*_entries(shard.sort_by("id")))
-            ids, offsets, terms, weights = _entries(block)
-            for query_id, start, stop in zip(ids, offsets, offsets[1:]):
-                skipped = query_id if skip_same_id else None
-                best, scores = index.search(terms[start:stop], weights[start:stop], k, skipped)
-                found.append(np.stack([np.full_like(best, query_id), best, scores]))
-        return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
-
+    candidates, load = materialize_measured(_one_per_id(candidates), load)
+    shards = max(math.ceil(load), candidates.sparkSession.sparkContext.defaultParallelism)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, index = [], None
+        for batch in batches:
+            if not index:
+                shard.append(batch.filter(pc.invert(batch["is_query"])))
+            block = pa.table(batch.filter(batch["is_query"]))
+            if block.num_rows and shard[0].num_rows:
+                index = index or PostingLists(*_entries(pa.Table.from_batches(shard)))
+                yield answer(block, index)
+
+    def answer(block: pa.Table, index: PostingLists) -> pa.RecordBatch:
+        found, (ids, offsets, terms, weights) = [], _entries(block)
+        for query_id, start, stop in zip(ids, offsets, offsets[1:]):
+            skipped = query_id if skip_same_id else None
+            best, scores = index.search(terms[start:stop], weights[start:stop], k, skipped)
+            found.append(np.stack([np.full_like(best, query_id), best, scores]))
+        return pa.record_batch(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
+
+    own_shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     best = (
-        dealt(queries, every(shards), own(blocks))
-        .groupBy("shard", "block")
-        .cogroup(dealt(candidates, own(shards), every(blocks)).groupBy("shard", "block"))
-        .applyInArrow(search, "query_id bigint, id bigint, score bigint")
+        candidates.select(own_shard, F.lit(False).alias("is_query"), "*")
+        .union(materialize(_one_per_id(queries)).select(every_shard, F.lit(True), "*"))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("is_query", "id")
+        .mapInArrow(search, "query_id bigint, id bigint, score bigint")
     )
     merged = top_per_group(best, ["query_id"], [F.desc("score"), F.asc("id")], k)
     return merged.select("query_id", F.col("place").alias("rank"), "id", "score")
@@ -149,7 +149,8 @@ class PostingLists:
         is_used = np.isin(terms, self._terms) & (weights != 0)
         lists, weights = np.searchsorted(self._terms, terms[is_used]), weights[is_used]
         extremes = np.stack([self._lowest[lists], self._highest[lists]])
-        if np.abs(extremes * weights.astype(float)).sum() >= 2.0**62:
+        is_wide = object in (extremes.dtype, weights.dtype)
+        if is_wide or np.abs(extremes * weights.astype(float)).sum() >= 2.0**62:
             weights = weights.astype(object)
         bounds = (extremes * weights).max(axis=0, initial=0)
         order = np.argsort(-bounds, kind="stable")
@@ -181,7 +182,8 @@ def _times(weights: np.ndarray, factor: int) -> np.ndarray:
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    entries = F.map_entries(F.col("vector").cast("map<bigint, bigint>"))
+    kind = "double" if vectors.schema["vector"].dataType.valueType == DoubleType() else "bigint"
+    entries = F.map_entries(F.col("vector").cast(f"map<bigint, {kind}>"))
     return (
         vectors.where("id IS NOT NULL AND vector IS NOT NULL")
         .groupBy(F.col("id").cast("bigint").alias("id"))
@@ -194,4 +196,12 @@ def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     entries = vectors["entries"].combine_chunks()
     offsets = offsets_of(pc.list_value_length(entries).to_numpy())
     terms, weights = entries.flatten().flatten()
-    return vectors["id"].to_numpy(), offsets, terms.to_numpy(), weights.fill_null(0).to_numpy()
+    return vectors["id"].to_numpy(), offsets, terms.to_numpy(), _integers(weights)
+
+
+def _integers(weights: pa.Array) -> np.ndarray:
+    """Whole numbers in 64 bits if they all fit, and else as Python's integers."""
+    values = weights.fill_null(0).to_numpy()
+    if values.dtype == np.int64 or np.abs(values).max(initial=0) < 2.0**63:
+        return values.astype(np.int64)
+    return np.array([int(value) for value in values], object)
