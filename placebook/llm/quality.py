@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placebook.llm.arrays import binary_array, bytes_of, expand, offsets_of, text_slices
+from placebook.llm.arrays import bytes_of, expand, offsets_of, text_slices
+from placebook.llm.rows import text_or_empty
 
 CHUNK_BYTES = 128
 FILTER_BYTES = 4
@@ -29,14 +30,12 @@ _UNTRAINED_SCORE = 0.9
 
 @dataclass(frozen=True)
 class Training:
-    """The network's size, and the bounds on what it learns from.
+    """The network's size, and the bound on what it learns from.
 
-    At most `max_documents` labelled documents are used, and of each at most `chunks_per_document`
-    chunks, spread evenly over its text. That bounds the sample to 12 MB by default.
+    At most `max_documents` labelled documents are used, each with its whole text.
     """
 
     max_documents: int = 8000
-    chunks_per_document: int = 12
     filters: int = 32
     hidden_units: int = 16
     steps: int = 500
@@ -72,23 +71,16 @@ def train_classifier(
         .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"))
         .limit(training.max_documents)
     )
-
-    def excerpt(texts: pa.Array) -> pa.Array:
-        chunks, counts = cut_into_chunks(texts, training.chunks_per_document)
-        return binary_array(chunks.ravel(), offsets_of(counts * CHUNK_BYTES))
-
     sample = (
-        documents.select("doc_id", "text")
+        documents.select("doc_id", text_or_empty())
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", F.arrow_udf(excerpt, "binary")("text").alias("chunks"))
         .groupBy("doc_id", "label")
-        .agg(F.min("chunks").alias("chunks"))
+        .agg(F.min("text").alias("text"))
         .toArrow()
         .sort_by("doc_id")
     )
-    data, offsets = bytes_of(sample["chunks"].combine_chunks())
-    chunks = data.reshape(-1, CHUNK_BYTES)
-    return fit(chunks, np.diff(offsets) // CHUNK_BYTES, sample["label"].to_numpy(), training)
+    chunks, counts = cut_into_chunks(sample["text"].combine_chunks())
+    return fit(chunks, counts, sample["label"].to_numpy(), training)
 
 
 def quality_score(text: Column, network: Network) -> Column:
@@ -107,12 +99,12 @@ def quality_score(text: Column, network: Network) -> Column:
     return F.arrow_udf(score, "double")(text)
 
 
-def cut_into_chunks(texts: pa.Array, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def cut_into_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A matrix of evenly spaced chunks that cover each text, and how many of them each text has."""
     data, offsets = bytes_of(texts)
     lengths = np.diff(offsets)
     last_starts = np.maximum(lengths - CHUNK_BYTES, 0)
-    counts = np.clip(1 + (last_starts + _STRIDE - 1) // _STRIDE, 1, limit)
+    counts = 1 + (last_starts + _STRIDE - 1) // _STRIDE
     rows, numbers = expand(counts)
     starts = offsets[rows] + last_starts[rows] * numbers // np.maximum(counts[rows] - 1, 1)
     padded = np.concatenate([data, np.zeros(CHUNK_BYTES, np.uint8)])
@@ -161,9 +153,7 @@ def gradients(
     network: Network, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray
 ) -> Network:
     """The slope of the mean cross-entropy along each parameter."""
-    responses = _responses(network, chunks)
-    peaks = responses.argmax(axis=0)
-    pooled = np.take_along_axis(responses, peaks[None], axis=0)[0]
+    pooled, peaks = map(np.concatenate, zip(*(_peaks(network, step) for step in _steps(chunks))))
     described, averaged, probabilities = _head(network, pooled, counts)
 
     errors = (probabilities - labels) / len(labels)
@@ -173,7 +163,8 @@ def gradients(
     at_filters = np.zeros(network.filters.shape)
     for place, slopes in enumerate(at_filters):
         under = np.take_along_axis(chunks, peaks + place, axis=1)
-        np.add.at(slopes, (under, np.arange(pooled.shape[1])), at_pooled)
+        cells = under.astype(np.intp) * pooled.shape[1] + np.arange(pooled.shape[1])
+        slopes.flat = np.bincount(cells.ravel(), at_pooled.ravel(), slopes.size)
     return Network(
         at_filters,
         pooled.T @ at_hidden,
@@ -193,8 +184,20 @@ def _responses(network: Network, chunks: np.ndarray) -> np.ndarray:
 
 
 def _pooled(network: Network, chunks: np.ndarray) -> np.ndarray:
-    steps = np.split(chunks, range(_CHUNKS_PER_STEP, len(chunks), _CHUNKS_PER_STEP))
-    return np.concatenate([_responses(network, step).max(axis=0) for step in steps])
+    return np.concatenate([_responses(network, step).max(axis=0) for step in _steps(chunks)])
+
+
+def _peaks(network: Network, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each chunk, and the first position that has it."""
+    responses = _responses(network, chunks)
+    pooled = responses.max(axis=0)
+    from_end = np.arange(_STRIDE, 0, -1, np.uint8)[:, None, None]
+    return pooled, _STRIDE - ((responses == pooled) * from_end).max(axis=0).astype(np.intp)
+
+
+def _steps(chunks: np.ndarray) -> list[np.ndarray]:
+    """A few chunks at a time, since their responses take over a hundred times their size."""
+    return np.split(chunks, range(_CHUNKS_PER_STEP, len(chunks), _CHUNKS_PER_STEP))
 
 
 def _head(

@@ -74,7 +74,33 @@ def test_chunks_hold_every_run_of_bytes_that_a_filter_could_see():
         chunks, _ = quality.cut_into_chunks(pa.array([text]))
         seen = {bytes(chunk[at : at + 4]) for chunk in chunks for at in range(125)}
         assert {text[at : at + 4] for at in range(len(text) - 3)} <= seen
-    assert quality.cut_into_chunks(pa.array(texts), limit=2)[1].tolist() == [1, 1, 2, 2, 2, 2]
+    assert quality.cut_into_chunks(pa.array(texts))[1].tolist() == [1, 1, 2, 2, 3, 8]
+
+
+def test_training_sees_every_byte_of_a_long_example(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda chunks, *_: chunks)
+    text = " ".join(prose(1, 5000))
+    chunks = quality.train_classifier(documents(spark, [text]), table(spark, LABELS, [(0, 1)]))
+    assert chunks.size >= len(text.encode())
+    assert np.array_equal(chunks, quality.cut_into_chunks(pa.array([text]))[0])
+
+
+def test_scores_equal_those_of_a_plain_forward_pass(spark):
+    random = np.random.default_rng(1)
+    shapes = [(quality.FILTER_BYTES, 256, 3), (3, 2), 2, 2, 1]
+    network = quality.Network(*(random.normal(0, 0.3, shape) for shape in shapes))
+
+    def plain(text):
+        data = text.encode().ljust(128, b"\xff")
+        gaps, described = -(-(len(data) - 128) // 125), []
+        for start in ((len(data) - 128) * number // max(gaps, 1) for number in range(gaps + 1)):
+            windows = (data[at : at + 4] for at in range(start, start + 125))
+            responses = [sum(network.filters[cell] for cell in enumerate(run)) for run in windows]
+            described.append(np.tanh(np.max(responses, 0) @ network.hidden + network.hidden_bias))
+        return 1 / (1 + np.exp(-np.mean(described, 0) @ network.output - network.output_bias[0]))
+
+    texts = [" ".join(prose(count, count)) for count in (0, 3, 20, 90)]
+    assert scores(spark, network, texts) == pytest.approx([plain(text) for text in texts])
 
 
 def test_gradients_match_finite_differences():
