@@ -8,6 +8,12 @@ _TERMS = ", ".join(
     [f"('{term}', NULL)" for term in DEFAULT_VOCABULARY.strict]
     + [f"('{term}', {weight})" for term, weight in DEFAULT_VOCABULARY.soft.items()]
 )
+# The terms of several words, as they stand in an address whose hyphens are doubled.
+_PHRASES = "|".join(
+    term.replace("-", "--")
+    for term in [*DEFAULT_VOCABULARY.strict, *DEFAULT_VOCABULARY.soft]
+    if "-" in term
+)
 
 URL_VERDICTS = rf"""
     WITH rules (verdict, host, path) AS (VALUES {_RULES}),
@@ -22,7 +28,8 @@ URL_VERDICTS = rf"""
             translate(split_part(rest, '/', 1),
                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
             rest[length(split_part(rest, '/', 1)) + 1:] AS path,
-            regexp_replace('-' || lower(url_decode(url)) || '-', '\PL+', '-', 'g') AS words
+            regexp_replace('-' || lower(url_decode(url)) || '-', '\PL+', '-', 'g') AS words,
+            regexp_replace(replace(words, '-', '--'), '-({_PHRASES})-', '', 'g') AS other_words
         FROM rests),
     findings AS (
         SELECT page_id, host, path,
@@ -34,7 +41,8 @@ URL_VERDICTS = rf"""
                 AS strict_terms,
             coalesce(list(term ORDER BY term) FILTER (weight NOT NULL), []) AS soft_terms,
             coalesce(sum(weight), 0)::DOUBLE AS soft_weight
-        FROM parts p LEFT JOIN terms ON contains(words, '-' || term || '-')
+        FROM parts p LEFT JOIN terms
+            ON contains(if(weight IS NULL OR '-' IN term, words, other_words), '-' || term || '-')
         GROUP BY page_id, host, path)
     SELECT page_id, host, path, best.name AS rule,
         coalesce(best.verdict, if(len(strict_terms) > 0

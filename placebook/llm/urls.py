@@ -78,10 +78,12 @@ def judge_urls(
 
     Terms are found by one Aho-Corasick pass over the percent-decoded, lower-cased address, and only
     count between characters that are not letters: `sex` is not in `sussex`. Any run of such
-    characters matches any other, so `free-spins` is in `free_spins`. A term counts once. The
-    findings are in `strict_terms`, `soft_terms` and `soft_weight`.
+    characters matches any other, so `free-spins` is in `free_spins`. A term counts once, and a
+    soft one not where a longer term overlaps it. The findings are in `strict_terms`, `soft_terms`
+    and `soft_weight`.
 
-    Rows are judged one by one, repeated ones alike. Columns with the added names are replaced.
+    Rows are judged one by one, repeated ones alike, so an empty table gives no rows. Columns with
+    the added names are replaced.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.regexp_extract(url, _HOST_AND_PATH, 1)
@@ -130,15 +132,18 @@ def _matches(url: Column, vocabulary: Vocabulary) -> Column:
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
         for pattern, term in patterns.items():
-            automaton.add_word(pattern, term)
+            automaton.add_word(pattern, (term, len(pattern) - 2))
         automaton.make_automaton()
 
         for urls in batches:
             texts = [_spaced(unquote(address)) for address in urls]
             offsets = offsets_of(np.fromiter(map(len, texts), np.int64))
-            terms = [set() for _ in texts]
-            for end, term in automaton.iter("".join(texts)) if len(automaton) else ():
-                terms[offsets.searchsorted(end, "right") - 1].add(term)
+            terms, is_taken = [set() for _ in texts], np.zeros(offsets[-1], bool)
+            hits = automaton.iter("".join(texts)) if len(automaton) else ()
+            for end, (term, length) in sorted(hits, key=lambda hit: -hit[1][1]):
+                if term in strict or not is_taken[end - length : end].any():
+                    is_taken[end - length : end] = True
+                    terms[offsets.searchsorted(end, "right") - 1].add(term)
             soft_terms = [sorted(found - strict) for found in terms]
             yield pd.DataFrame(
                 {

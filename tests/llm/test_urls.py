@@ -34,7 +34,8 @@ BY_VOCABULARY = {
     "http://a.test/poker/poker/poker": "allow",
     "http://poker.test/jackpot7": "block",
     "http://a.test/free-bonus-win": "allow",
-    "http://a.test/free_spins": "block",
+    "http://a.test/free_spins": "allow",
+    "http://a.test/free_spins/free": "block",
     "http://a.test/" + "a/" * 100_000 + "warez": "block",
 }
 
