@@ -8,8 +8,9 @@ links are never looked at:
 2. Every member of a bucket is compared with the bucket's hub only. That joins a family of near
    copies at a cost in proportion to its size.
 3. The members of buckets that still hold several groups are finished exactly, by prefix filtering
-   (Xiao, Wang, Lin and Yu, WWW 2008) between groups. Pages that merely share a template, or that
-   have drifted too far from their family, find no partner there.
+   (Xiao, Wang, Lin and Yu, WWW 2008) between groups. Pages with rare words of their own find no
+   partner there. Where all shingles are common, everyone is everyone's partner, so partners are
+   listed as whole blocks of texts, and two blocks are compared by one matrix product.
 """
 
 import math
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from placebook.algorithms.components import connected_components
 from placebook.algorithms.skew import join_skewed
 from placebook.llm.arrays import combine, expand, list_array, mix, text_slices
+from placebook.llm.tiles import links_within_tiles
 from placebook.llm.words import Bags, Shingling
 from placebook.scratch import Workspace
 
@@ -33,6 +35,9 @@ SIGNATURE_SCHEMA = "digest bigint, bands array<bigint>"
 _SIZE_STEP = 1.04
 # Bounds on sizes are widened by this, so that rounding cannot rule out a pair at the threshold.
 _ROUNDING = 1e-3
+# A block holds about this many shingles. Each text counts for some more, which bounds their number.
+_SHINGLES_PER_BLOCK = 2**18
+_SHINGLES_PER_TEXT = 2**8
 
 
 def signature_columns(bags: Bags, signatures: np.ndarray, bands: int) -> dict[str, pa.Array]:
@@ -87,8 +92,9 @@ def similar_groups(
         unsettled, count = work.measured(_unsettled(members, groups))
         if count:
             texts = unsettled.join(suspects.select("id", "text"), "id")
-            pairs = _remaining_pairs(_prefixes(texts, shingling, threshold, work))
-            links, count = work.measured(_verified(pairs, suspects, shingling, threshold))
+            meetings = _meetings(_prefixes(texts, shingling, threshold, work), work)
+            met = join_skewed(meetings, suspects.select("id", "text"), ["id"])
+            links, count = work.measured(links_within_tiles(met, shingling, threshold))
         if count:
             groups = connected_components(links.union(groups.select("node", "group")))
         return groups
@@ -155,7 +161,7 @@ def _prefixes(
     Bags of sizes a and b with c in common are similar if b <= c * (1 + t) / t - a. Here c is at
     most the weight of that shingle and all commoner ones, which gives the `largest` size of a
     partner. Shingles that only one group has do not count. `is_stray` is false in the group that
-    has the shingle most often.
+    has the shingle most often. Texts that have much in common mostly get the same `label`.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +200,7 @@ def _prefixes(
             "id",
             "group",
             "size",
+            F.min("shingle").over(Window.partitionBy("id")).alias("label"),
             (F.col("group") != F.col("main_group")).alias("is_stray"),
             F.ceil(F.col("size") * threshold - _ROUNDING).alias("smallest"),
             F.floor(largest + _ROUNDING).alias("largest"),
@@ -204,26 +211,38 @@ def _prefixes(
     return prefixes
 
 
-def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
-    """The texts of different groups that meet on a shingle and have sizes that suit each other.
+def _meetings(prefixes: DataFrame, work: Workspace) -> DataFrame:
+    """Each text's `id` and `block`, with every `other` block that may hold a partner for it.
 
-    Only strays look for partners, so a family is never paired with itself. Their range of partner
-    sizes becomes an equi-join on steps of size.
+    Partners are of different groups, meet on a shingle and have sizes that suit each other. Only
+    strays look for them, so a family is never compared with itself. Their range of partner sizes
+    becomes an equi-join on steps of size.
     """
 
     def step(size: str) -> Column:
         return F.floor(F.log1p(size) / math.log(_SIZE_STEP))
 
-    def end(name: str) -> Column:
-        return F.struct("id", "group", "size", "largest", "is_stray").alias(name)
+    def meet(texts: DataFrame, others: DataFrame) -> DataFrame:
+        blocks = others.groupBy("shingle", "step", F.col("block").alias("other")).agg(
+            F.min("size").alias("other_size"),
+            F.max("largest").alias("other_largest"),
+            F.min("group").alias("first_group"),
+            F.max("group").alias("last_group"),
+        )
+        return (
+            join_skewed(texts, blocks, ["shingle", "step"])
+            .where("other_size <= largest AND size <= other_largest")
+            .where("group != first_group OR group != last_group")
+            .select("id", "block", "other")
+        )
+
+    load = F.sum(F.col("size") + _SHINGLES_PER_TEXT) / _SHINGLES_PER_BLOCK
+    texts = prefixes.select("label", "id", "size").distinct()
+    labels = texts.groupBy("label").agg(F.ceil(load).alias("blocks"))
+    block = F.xxhash64("label", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    placed = work.table(join_skewed(prefixes, labels, ["label"]).withColumn("block", block))
 
     steps = F.explode(F.sequence(step("smallest"), step("largest")))
-    seekers = prefixes.where("is_stray").select("shingle", end("a"), steps.alias("step"))
-    partners = prefixes.select("shingle", end("b"), step("size").alias("step"))
-    return (
-        join_skewed(seekers, partners, ["shingle", "step"])
-        .where("a.group != b.group AND b.size <= a.largest AND a.size <= b.largest")
-        .where("a.id < b.id OR NOT b.is_stray")
-        .select(F.least("a.id", "b.id").alias("source"), F.greatest("a.id", "b.id").alias("target"))
-        .distinct()
-    )
+    seekers = placed.where("is_stray").withColumn("step", steps)
+    partners = placed.withColumn("step", step("size"))
+    return meet(seekers, partners).union(meet(partners, seekers)).distinct()

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -23,6 +24,17 @@ def expected_groups(texts):
     return {(doc_id, group, sizes[group], doc_id != group) for doc_id, group in enumerate(groups)}
 
 
+def texts_sent_to_tiles(monkeypatch):
+    counts, compare = [], linking.links_within_tiles
+
+    def counting(met, *arguments):
+        counts.append(met.count())
+        return compare(met, *arguments)
+
+    monkeypatch.setattr(linking, "links_within_tiles", counting)
+    return counts
+
+
 @pytest.mark.parametrize(
     ("first", "second"),
     [
@@ -76,11 +88,32 @@ def test_a_crowded_bucket_loses_no_link_and_is_not_compared_pair_by_pair(spark,
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(linking, "_verified", counting)
+    sent = texts_sent_to_tiles(monkeypatch)
     found = linking.similar_groups(crowded, lambda ids: ids.join(stored, "id"), Shingling(), 0.8)
 
     groups = found.groupBy("group").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in groups.collect()) == [[*range(300)], [400, 600], [500, 601]]
-    assert sum(compared) < 2 * len(texts)
+    assert sum(compared) + sum(sent) < 2 * len(texts)
+
+
+def test_pages_whose_shingles_are_all_common_are_compared_in_tiles(spark, monkeypatch):
+    chance, choices = random.Random(0), list(zip(prose(12, 400), prose(13, 400)))
+    picks = [[chance.randrange(2) * (at % 8 == 4) for at in range(400)] for _ in range(2000)]
+    for page in range(1, 60):
+        picks[page][: 8 * page - 8] = picks[page - 1][: 8 * page - 8]
+    texts = [" ".join(pair[pick] for pair, pick in zip(choices, own)) for own in picks]
+    sent = texts_sent_to_tiles(monkeypatch)
+
+    found = tuples_of(near_duplicate_groups(documents(spark, texts)), "doc_id", "group_id")
+
+    bags = [shingles(text) for text in texts]
+    has = np.array([[shingle in bag for bag in bags] for shingle in set().union(*bags)], float)
+    common, sizes = has.T @ has, has.sum(axis=0)
+    is_linked, groups = common / (sizes + sizes[:, None] - common) >= 0.8, np.arange(len(texts))
+    for _ in range(60):
+        groups = np.where(is_linked, groups, len(texts)).min(axis=1)
+    assert found == set(enumerate(groups.tolist())) and len(set(groups)) < 1990
+    assert 0 < sum(sent) < 20 * len(texts)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
