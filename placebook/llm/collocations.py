@@ -1,15 +1,16 @@
 """Collocations: the phrases whose parts seldom occur without each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed, top_per_group
 from placebook.llm.phrases import PhraseCounter
-from placebook.scratch import materialize
+from placebook.scratch import materialize, temporary_table
 from placebook.session import overridden
 
 PERFECT_SCORE = 1_000_000
 
+_SCORES_PER_BAND = 1000
 # Up to this many rows per group, Spark keeps only each task's best rows before it shuffles them.
 _PARTIAL_RANKING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -43,12 +44,24 @@ def best_collocations(counts: DataFrame, per_language: int, covered_percent: int
     whole = phrases.join(longer, ["lang", "phrase"], "left").where(~is_fragment.eqNullSafe(True))
 
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    ranked = top_per_group(_weakest_cuts(whole, counts), ["lang"], order, per_language)
     sizes = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
     rank = F.col("place").cast("bigint").alias("rank")
-    best = ranked.join(sizes, "lang").select("lang", rank, "phrase", "a", "l", "r", "n", "score")
-    with overridden(counts.sparkSession, {_PARTIAL_RANKING: str(per_language)}):
-        return materialize(best)
+    with (
+        temporary_table(_weakest_cuts(whole, counts)) as scored,
+        overridden(counts.sparkSession, {_PARTIAL_RANKING: str(per_language)}),
+    ):
+        best = top_per_group(_contenders(scored, per_language), ["lang"], order, per_language)
+        best = best.join(sizes, "lang")
+        return materialize(best.select("lang", rank, "phrase", "a", "l", "r", "n", "score"))
+
+
+def _contenders(scored: DataFrame, per_language: int) -> DataFrame:
+    """The phrases in a language's best bands of scores, as many bands as the ranking needs."""
+    banded = scored.withColumn("band", F.floor(F.col("score") / _SCORES_PER_BAND))
+    size, from_best = F.count("*"), Window.partitionBy("lang").orderBy(F.desc("band"))
+    bands = banded.groupBy("lang", "band").agg((F.sum(size).over(from_best) - size).alias("better"))
+    needed = bands.where(F.col("better") < per_language)
+    return join_skewed(banded, needed, ["lang", "band"], "left_semi")
 
 
 def _longer_counts(phrases: DataFrame) -> DataFrame:
@@ -80,7 +93,8 @@ def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     together, apart = PERFECT_SCORE * _wide("a") * _wide("a"), _wide("l") * _wide("r")
     score = F.call_function("div", together, apart).alias("score")
     weakest = F.min(F.struct(score, "cut", "l", "r")).alias("weakest")
-    return cuts.groupBy("lang", "phrase", "a").agg(weakest).select("*", "weakest.*")
+    key = "lang", "phrase", "a"
+    return cuts.groupBy(*key).agg(weakest).select(*key, "weakest.*")
 
 
 def _part(first: Column, length: Column) -> Column:

@@ -1,15 +1,17 @@
 """Texts as blocks of word positions, dealt into sections that can be counted one by one.
 
 A position belongs to the section of the two words that start there. So all occurrences of a phrase
-lie in one section, and together the sections hold every position once.
+lie in one section, and together the sections hold every position once. Blocks are shuffled, stored
+and read several times, so their arrays are compressed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from placebook.llm.arrays import GOLDEN, binary_array, bytes_of, mix, offsets_of, text_slices
 from placebook.llm.words import hash_ranges
@@ -67,14 +69,17 @@ def make_blocks(batch: pa.RecordBatch, sections: int, max_words: int) -> Iterato
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for row in batch.to_pylist():
+            words, ids, reach = (decompress(row[name]) for name in ("words", "ids", "reach"))
+            id_bytes = np.stack(np.frombuffer(ids, np.uint8).reshape(4, -1), axis=1)
             yield Block(
                 row["section"],
                 row["lang"],
-                pc.split_pattern(pa.array([row["words"]]), " ").flatten(),
-                np.frombuffer(row["ids"], np.int32),
-                np.frombuffer(row["reach"], np.uint8),
+                pc.split_pattern(pa.array([words]), " ").flatten(),
+                id_bytes.ravel().view(np.int32),
+                np.frombuffer(reach, np.uint8),
             )
 
 
@@ -116,17 +121,23 @@ def _deal(whole: Block, sections: int) -> pa.RecordBatch:
     word_offsets = np.flatnonzero(np.diff(word_section, prepend=-1, append=sections))
     ids = entries.indices.to_numpy() - word_offsets[:-1].repeat(np.diff(offsets))
     words = pa.ListArray.from_arrays(word_offsets.astype(np.int32), whole.words.take(word))
+    # All the ids' first bytes are stored together, then their second ones, which compresses better.
+    id_bytes = ids.astype(np.int32).view(np.uint8).reshape(-1, 4)
     return pa.record_batch(
         {
             "section": section[offsets[:-1]].astype(np.int32),
             "lang": pa.repeat(whole.lang, len(words)),
-            "words": pc.binary_join(words, b" "),
-            "ids": binary_array(ids.astype(np.int32), offsets),
-            "reach": binary_array(reach, offsets),
+            "words": _compressed(pc.binary_join(words, b" ").to_pylist()),
+            "ids": _compressed(own.T.tobytes() for own in np.split(id_bytes, offsets[1:-1])),
+            "reach": _compressed(own.tobytes() for own in np.split(reach, offsets[1:-1])),
         }
     )
 
 
+def _compressed(values: Iterable[bytes]) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, values), pa.binary())
+
+
 def _halves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers >> 32, numbers & 2**32 - 1
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,9 @@ _COUNT_SCHEMA = "lang string, phrase binary, count bigint"
 _PAGE_BITS = 16
 _PAGE_BYTES = 2**_PAGE_BITS // 8
 _TEXT_PER_BUCKET = 4
+# A task sends a row to each page once it has this many phrases for it, on average.
+_PHRASES_PER_TALLY = 1024
 _FILES_PER_SECTION = 64
-_WALKS_PER_TALLY = 8
 # What a candidate adds to a trie, besides its words.
 _BYTES_PER_CANDIDATE = 32
 
@@ -110,7 +111,7 @@ class PhraseCounter:
             .repartition(shuffle_partitions(spark), "section", "salt")
         )
         writer = blocks.drop("salt").write.option("parquet.enable.dictionary", False)
-        writer.parquet(path, partitionBy="section", compression="zstd")
+        writer.parquet(path, partitionBy="section", compression="none")
         return spark.read.schema(BLOCK_SCHEMA).parquet(path)
 
     def _store_word_counts(self, blocks: DataFrame, path: str) -> None:
@@ -151,8 +152,9 @@ class PhraseCounter:
         count_type = np.min_scalar_type(self.min_count)
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in read_blocks(batches):
-                hashes = np.concatenate([level for _, level in block.phrase_hashes(self.max_words)])
+            levels = (block.phrase_hashes(self.max_words) for block in read_blocks(batches))
+            runs = (hashes for _, hashes in chain.from_iterable(levels))
+            for hashes in _gathered(runs, pages * _PHRASES_PER_TALLY):
                 buckets, counts = np.unique(_buckets(hashes, pages), return_counts=True)
                 offsets = np.flatnonzero(np.diff(buckets >> _PAGE_BITS, prepend=-1, append=pages))
                 columns = [
@@ -218,8 +220,8 @@ class PhraseCounter:
             trie, ids = pickle.loads(shared.read())
             visits = np.zeros(len(trie.check), np.int64)
             walks = (reached_states(trie, block) for block in read_blocks(batches))
-            for states in batched(walks, _WALKS_PER_TALLY):
-                visits += np.bincount(np.concatenate(states), minlength=len(visits))
+            for states in _gathered(walks, len(visits)):
+                visits += np.bincount(states, minlength=len(visits))
             counts = visits[trie.accepting]
             yield pa.record_batch({"id": ids, "count": counts}).filter(counts > 0)
 
@@ -253,5 +255,18 @@ def _paths(candidates: pa.RecordBatch) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths + 1).astype(np.int32), steps)
 
 
+def _gathered(arrays: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """The same numbers in fewer arrays: all but the last have at least `length`."""
+    pending, held = [], 0
+    for array in arrays:
+        pending.append(array)
+        held += len(array)
+        if held >= length:
+            yield np.concatenate(pending)
+            pending, held = [], 0
+    if held:
+        yield np.concatenate(pending)
+
+
 def _buckets(hashes: np.ndarray, pages: int) -> np.ndarray:
     return (hashes % np.uint64(pages << _PAGE_BITS)).view(np.int64)
