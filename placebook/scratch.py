@@ -29,9 +29,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **options) -> DataFrame:
     """Compute `frame` once into a scratch table that lasts until the program ends."""
-    return _write_and_read(frame, scratch_path(frame.sparkSession, "table"))
+    return _write_and_read(frame, scratch_path(frame.sparkSession, "table"), options)
 
 
 def materialize_measured(frame: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
@@ -57,11 +57,11 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         self.discard(*self._removals)
 
-    def table(self, frame: DataFrame) -> DataFrame:
-        """Compute `frame` once and return it as a table."""
+    def table(self, frame: DataFrame, **options) -> DataFrame:
+        """Compute `frame` once and return it as a table. `options` go to the Parquet writer."""
         with ExitStack() as removal:
             folder = removal.enter_context(self._files.staging(self._parent, prefix="work"))
-            table = _write_and_read(frame, f"{folder}/table")
+            table = _write_and_read(frame, f"{folder}/table", options)
             self._removals[table] = removal.pop_all()
         return table
 
@@ -89,7 +89,7 @@ def _observed(frame: DataFrame, measure: Column | None) -> tuple[DataFrame, Obse
     return frame.observe(observation, measure.alias("measure")), observation
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def _write_and_read(frame: DataFrame, path: str, options: dict[str, Any]) -> DataFrame:
     with overridden(frame.sparkSession, _FREE_SHUFFLES):
-        frame.write.parquet(path)
+        frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -16,7 +16,14 @@ from placebook.functions.text import normalize_newlines
 from placebook.scratch import Workspace, materialize
 from placebook.session import shuffle_partitions
 from placebook.sources.answers import ANSWER, CELL, LINE, QUOTED_TEXT, ROW, each_once, is_success
-from placebook.sources.chunks import CHUNK_BYTES, CHUNK_KEY, file_end, joined_in_order, read_chunks
+from placebook.sources.chunks import (
+    CHUNK_BYTES,
+    CHUNK_KEY,
+    LARGE_ROWS,
+    file_end,
+    joined_in_order,
+    read_chunks,
+)
 
 _PART_KEY = [*ANSWER, "place"]
 
@@ -46,7 +53,8 @@ def read_answer_files(spark: SparkSession, folder: str, part_bytes: int = CHUNK_
     only_answers = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
     folders = F.split(decoded("path"), "/")
     with Workspace(spark) as work:
-        chunks = work.table(read_chunks(spark, folder, "\n", part_bytes, **only_answers))
+        chunks = read_chunks(spark, folder, "\n", part_bytes, **only_answers)
+        chunks = work.table(chunks, **LARGE_ROWS)
         sizes = chunks.withColumn("size", F.length("content"))
         lengths = sizes.select(*CHUNK_KEY, file_end(F.col("size"))[0].alias("length"))
         text = F.substring("content", 1, F.col("length")).cast("string")
@@ -71,7 +79,8 @@ def _parts(chunks: DataFrame) -> DataFrame:
                 below_header.alias("text"),
                 F.when(is_first, F.regexp_extract(text, rf"\A{ROW}", 0)).alias("header"),
                 (F.regexp_count(below_header, F.lit(LINE)) - 1).alias("rows"),
-            )
+            ),
+            **LARGE_ROWS,
         )
     earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)
     contexts = parts.select(
@@ -95,7 +104,8 @@ def _whole_rows(chunks: DataFrame, work: Workspace) -> DataFrame:
             _ends_quoted(text).alias("from_outside"),
             _ends_quoted(in_quotes).alias("from_inside"),
             (F.length(F.regexp_extract(in_quotes, rf"\A{ROW}\n?", 0)) - 1).alias("rest_of_row"),
-        )
+        ),
+        **LARGE_ROWS,
     )
     lead, place = F.col("lead"), F.col("place")
     earlier = _in_order().rowsBetween(Window.unboundedPreceding, -1)

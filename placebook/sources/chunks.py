@@ -13,6 +13,16 @@ CHUNK_BYTES = 2**20
 CHUNK_SCHEMA = "path string, file_size bigint, block bigint, number bigint, content binary"
 CHUNK_KEY = ["path", "block", "number"]
 
+# How to store rows of a chunk's size. Spark reads thousands of rows of a row group at once, and
+# deals files to tasks by their size on disk, so the groups are small and not compressed.
+LARGE_ROWS = {
+    "compression": "none",
+    "parquet.block.size": 8 * CHUNK_BYTES,
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
+
 # Spark's text reader passes over these three bytes at the start of a file.
 _BYTE_ORDER_MARK = 3
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from placebook.scratch import Workspace
 from placebook.sources import json_marks
-from placebook.sources.chunks import CHUNK_KEY, file_end, joined_in_order
+from placebook.sources.chunks import CHUNK_KEY, LARGE_ROWS, file_end, joined_in_order
 
 cloudpickle.register_pickle_by_value(json_marks)
 
@@ -93,7 +93,7 @@ def _fragments(chunks: DataFrame, work: Workspace) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     measures = {"size": F.length("content"), "effect": effects("content")}
-    chunks = work.table(chunks.withColumns(measures))
+    chunks = work.table(chunks.withColumns(measures), **LARGE_ROWS)
     # Stored, the states have a known size, and Spark takes them to the chunks if that is small.
     placed = chunks.join(work.table(_start_states(chunks)), CHUNK_KEY).select(
         "path", "place", F.substring("content", 1, F.col("length")), "in_string", "depth"
@@ -101,7 +101,8 @@ def _fragments(chunks: DataFrame, work: Workspace) -> DataFrame:
     fragments = work.table(
         placed.mapInArrow(cut, _FRAGMENT_SCHEMA)
         .withColumns({"size": F.length("content"), "text": F.col("content").cast("string")})
-        .drop("content")
+        .drop("content"),
+        **LARGE_ROWS,
     )
     work.discard(chunks)
     return fragments
@@ -153,7 +154,7 @@ def _stitched(fragments: DataFrame, work: Workspace) -> DataFrame:
         )
         .select("path", F.col("piece").alias("place"), "start_depth", "end_depth", "text")
     )
-    return fragments.where(is_whole).select(*joined.columns).union(work.table(joined))
+    return fragments.where(is_whole).select(joined.columns).union(work.table(joined, **LARGE_ROWS))
 
 
 def _closing(opening: Column) -> Column:
@@ -162,7 +163,6 @@ def _closing(opening: Column) -> Column:
 
 def _has_stray_comma() -> Column:
     """Whether a comma that was cut out had no value beside it, which brackets would now hide."""
-    bare = F.btrim("text", F.lit(" \t\r\n"))
-    lacks_first = (bare == "") | bare.startswith("]") | bare.startswith("}")
-    lacks_last = (bare == "") | bare.endswith("[") | bare.endswith("{")
+    lacks_first = F.col("text").rlike(r"\A\s*+(?:[\]}]|\z)")
+    lacks_last = F.col("text").rlike(r"(?s)\A(?:\s*+\z|(?>.*\S)(?<=[\[{]))")
     return (F.col("start_depth") > 0) & lacks_first | (F.col("end_depth") > 0) & lacks_last
