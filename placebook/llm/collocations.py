@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed, top_per_group
 from placebook.llm.phrases import PhraseCounter
-from placebook.scratch import materialize, temporary_table
+from placebook.scratch import Workspace, materialize
 from placebook.session import overridden
 
 PERFECT_SCORE = 1_000_000
@@ -47,20 +47,20 @@ def best_collocations(counts: DataFrame, per_language: int, covered_percent: int
     sizes = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
     rank = F.col("place").cast("bigint").alias("rank")
     with (
-        temporary_table(_weakest_cuts(whole, counts)) as scored,
+        Workspace(counts.sparkSession) as work,
         overridden(counts.sparkSession, {_PARTIAL_RANKING: str(per_language)}),
     ):
-        best = top_per_group(_contenders(scored, per_language), ["lang"], order, per_language)
-        best = best.join(sizes, "lang")
+        contenders = _contenders(work.table(_weakest_cuts(whole, counts)), per_language, work)
+        best = top_per_group(contenders, ["lang"], order, per_language).join(sizes, "lang")
         return materialize(best.select("lang", rank, "phrase", "a", "l", "r", "n", "score"))
 
 
-def _contenders(scored: DataFrame, per_language: int) -> DataFrame:
+def _contenders(scored: DataFrame, per_language: int, work: Workspace) -> DataFrame:
     """The phrases in a language's best bands of scores, as many bands as the ranking needs."""
     banded = scored.withColumn("band", F.floor(F.col("score") / _SCORES_PER_BAND))
     size, from_best = F.count("*"), Window.partitionBy("lang").orderBy(F.desc("band"))
     bands = banded.groupBy("lang", "band").agg((F.sum(size).over(from_best) - size).alias("better"))
-    needed = bands.where(F.col("better") < per_language)
+    needed = work.table(bands.where(F.col("better") < per_language))
     return join_skewed(banded, needed, ["lang", "band"], "left_semi")
 
 

@@ -1,12 +1,14 @@
 """Texts as blocks of word positions, dealt into sections that can be counted one by one.
 
-A position belongs to the section of the two words that start there. So all occurrences of a phrase
-lie in one section, and together the sections hold every position once. Blocks are shuffled, stored
-and read several times, so their arrays are compressed.
+A position's section follows from its language and the two words that start there. So all
+occurrences of a phrase lie in one section, and together the sections hold every position once.
+Blocks are shuffled, stored and read several times, so their arrays are compressed.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +60,28 @@ class Block:
         return pc.unique(pc.binary_join_element_wise(*words, b" "))
 
 
-def make_blocks(batch: pa.RecordBatch, sections: int, max_words: int) -> Iterator[pa.RecordBatch]:
+class Sections:
+    """The languages of a corpus laid end to end, and cut into `count` equal sections.
+
+    Neighbours in different sections are stored twice, so a language is spread over no more sections
+    than it fills. Languages that `sizes` does not list share what is left of the `total` bytes.
+    """
+
+    def __init__(self, sizes: Mapping[str, int], total: int, section_bytes: int):
+        self.count = math.ceil(total / section_bytes)
+        self.size = total / self.count
+        *stretches, self._rest = pairwise([0, *accumulate(sizes.values()), total])
+        self._stretches = dict(zip(sizes, stretches))
+
+    def of(self, lang: str, hashes: np.ndarray) -> np.ndarray:
+        start, stop = self._stretches.get(lang, self._rest)
+        places = start + hashes * ((stop - start) / 2**64)
+        return np.minimum((places / self.size).astype(np.int64), self.count - 1)
+
+
+def make_blocks(
+    batch: pa.RecordBatch, sections: Sections, max_words: int
+) -> Iterator[pa.RecordBatch]:
     """Rows of BLOCK_SCHEMA for a batch of `lang` and `text`."""
     for lang in pc.unique(batch["lang"]):
         texts = batch["text"].filter(pc.equal(batch["lang"], lang))
@@ -104,21 +127,21 @@ def _split(lang: str, texts: pa.Array, max_words: int) -> Block:
     return Block(0, lang, words.dictionary, words.indices.to_numpy(), reach)
 
 
-def _deal(whole: Block, sections: int) -> pa.RecordBatch:
+def _deal(whole: Block, sections: Sections) -> pa.RecordBatch:
     """One row for each section that has a position of the block."""
     hashes = _hashes(whole.words)[whole.ids]
-    owners = (mix(hashes * GOLDEN + np.roll(hashes, -1)) % np.uint64(sections)).view(np.int64)
+    owners = sections.of(whole.lang, mix(hashes * GOLDEN + np.roll(hashes, -1)))
     cells = owners << 32 | np.arange(len(owners))
     needed = [cells[whole.reach > distance] + distance for distance in range(whole.reach.max())]
     needed = np.sort(np.concatenate(needed))
     section, position = _halves(needed[np.diff(needed, prepend=-1) > 0])
     reach = whole.reach[position] * (owners[position] == section)
-    offsets = np.flatnonzero(np.diff(section, prepend=-1, append=sections))
+    offsets = np.flatnonzero(np.diff(section, prepend=-1, append=sections.count))
 
     # Each section gets a list of only its own words.
     entries = pc.dictionary_encode(section << 32 | whole.ids[position])
     word_section, word = _halves(entries.dictionary.to_numpy())
-    word_offsets = np.flatnonzero(np.diff(word_section, prepend=-1, append=sections))
+    word_offsets = np.flatnonzero(np.diff(word_section, prepend=-1, append=sections.count))
     ids = entries.indices.to_numpy() - word_offsets[:-1].repeat(np.diff(offsets))
     words = pa.ListArray.from_arrays(word_offsets.astype(np.int32), whole.words.take(word))
     # All the ids' first bytes are stored together, then their second ones, which compresses better.

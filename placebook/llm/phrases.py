@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from placebook.files import Files
 from placebook.llm.arrays import binary_array, bytes_of, offsets_of, slices
 from placebook.llm.broadcasts import PIECE_SCHEMA, SharedBytes, in_pieces
-from placebook.llm.phrase_blocks import BLOCK_SCHEMA, Block, make_blocks, read_blocks
+from placebook.llm.phrase_blocks import BLOCK_SCHEMA, Block, Sections, make_blocks, read_blocks
 from placebook.llm.rows import with_row_ids
 from placebook.llm.tries import DEAD, ROOT, PhraseTrie
 from placebook.scratch import Workspace, materialize
@@ -43,6 +43,7 @@ _TEXT_PER_BUCKET = 4
 # A task sends a row to each page once it has this many phrases for it, on average.
 _PHRASES_PER_TALLY = 1024
 _FILES_PER_SECTION = 64
+_LISTED_LANGUAGES = 1000
 # What a candidate adds to a trie, besides its words.
 _BYTES_PER_CANDIDATE = 32
 
@@ -78,9 +79,8 @@ class PhraseCounter:
         """
         spark = documents.sparkSession
         texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        sections = math.ceil(size / self.section_bytes)
-        pages = math.ceil(size / sections / _TEXT_PER_BUCKET / 2**_PAGE_BITS)
+        sections = self._sections(texts)
+        pages = math.ceil(sections.size / _TEXT_PER_BUCKET / 2**_PAGE_BITS)
 
         files = Files(spark, shared_folder(spark))
         with files.staging(shared_folder(spark), prefix="work") as folder:
@@ -99,7 +99,14 @@ class PhraseCounter:
             counts = reader.parquet(f"{folder}/counts")
             return materialize(counts.withColumn("phrase", F.col("phrase").cast("string")))
 
-    def _store_blocks(self, texts: DataFrame, sections: int, path: str) -> DataFrame:
+    def _sections(self, texts: DataFrame) -> Sections:
+        size = F.zeroifnull(F.sum(F.octet_length("text"))).alias("size")
+        largest = texts.rollup("lang").agg(size).orderBy(F.desc("size"), "lang")
+        sizes = dict(largest.take(_LISTED_LANGUAGES))
+        total = sizes.pop(None, 0)
+        return Sections(sizes, max(total, 1), self.section_bytes)
+
+    def _store_blocks(self, texts: DataFrame, sections: Sections, path: str) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from make_blocks(batch, sections, self.max_words)
@@ -233,11 +240,12 @@ class PhraseCounter:
 def reached_states(trie: PhraseTrie, block: Block) -> np.ndarray:
     """The states that the walks from all positions of a block are in after each of their words."""
     language = trie.symbols(pa.array([block.lang.encode()]))
-    symbols = trie.symbols(block.words)[block.ids]
-    starts = np.flatnonzero(block.reach)
-    states = trie.advance(np.array([ROOT], np.int32), language).repeat(len(starts))
-    reached = []
-    for length in range(block.reach.max()):
+    origin, known = trie.advance(np.array([ROOT], np.int32), language), trie.symbols(block.words)
+    symbols, starts = known[block.ids], np.flatnonzero(block.reach)
+    # All walks have the same origin, so those with the same first word take that step together.
+    states = trie.advance(origin.repeat(len(known)), known)[block.ids[starts]]
+    reached = [states]
+    for length in range(1, block.reach.max()):
         goes_on = (states != DEAD) & (block.reach[starts] > length)
         starts = starts[goes_on]
         states = trie.advance(states[goes_on], symbols[starts + length])
