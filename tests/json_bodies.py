@@ -61,7 +61,8 @@ class Bodies:
         def spelt(key):
             return key.replace("i", "\\u0069") if self._chance.random() < 0.1 else key
 
-        return self._listed("{}", [f'"{spelt(key)}"{self._space()}:{text}' for key, text in members])
+        entries = [f'"{spelt(key)}"{self._space()}:{text}' for key, text in members]
+        return self._listed("{}", entries)
 
     def _listed(self, brackets, items):
         spaced = ",".join(self._space() + item + self._space() for item in items)
