@@ -2,11 +2,11 @@
 
 The pieces that the split pattern yields are bucketed by length into padded matrices of token ids.
 In each round every row merges its leftmost pair of lowest rank and closes the gap, and finished
-rows leave the matrix. Pairs are looked up in an open-addressing hash table.
+rows leave the matrix. Pairs are looked up in an open-addressing hash table. A piece that is too
+long for one row is folded over many.
 """
 
 import base64
-import heapq
 import re
 import sys
 from collections.abc import Iterator
@@ -27,8 +27,9 @@ from placebook.llm.word_cache import ENCODING_BYTES, ID_TYPE, WordCache
 _PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# A matrix costs the square of its width. The rare longer pieces are merged through a heap.
+# A row costs the square of its width, so the rare longer pieces are folded.
 _WIDTHS = (4, 8, 12, 16, 32, 64, 256)
+_FOLDED_WIDTH = 64
 _CELLS_PER_MATRIX = 2**17
 _NO_TOKEN = np.iinfo(np.int32).max
 
@@ -68,6 +69,7 @@ class BytePairCodec:
 
         Unlike `decode` after `encode`, this needs one Python worker per task and holds only a slice
         of a batch at a time. Null and repeated ids pass through, and other columns are ignored.
+        Null texts count as empty, and an empty table gives no rows.
         """
         ranks = self._ranks
 
@@ -127,9 +129,11 @@ class PieceEncoder:
 
     def __init__(self, tokens: pa.Array):
         self._tokens = tokens
-        self._ranks = {token: rank for rank, token in enumerate(tokens.to_pylist()) if token}
-        self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._pairs = PairTable(self._ranks)
+        ranks = {token: rank for rank, token in enumerate(tokens.to_pylist()) if token}
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._pairs = PairTable(ranks)
+        # The last size is that of a cell of padding.
+        self._sizes = np.append(pc.binary_length(tokens).fill_null(0).to_numpy(), 1)
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         split = list(map(_split_pattern().findall, words.to_numpy(zero_copy_only=False)))
@@ -159,9 +163,9 @@ class PieceEncoder:
                 for finished, tokens in self._merge_rows(matrix):
                     is_token = tokens != _NO_TOKEN
                     ids[places[finished, : tokens.shape[1]][is_token]] = tokens[is_token]
-        for row in np.flatnonzero(buckets == len(_WIDTHS)):
-            tokens = self._merge_long(pieces[row].as_py())
-            ids[starts[row] : starts[row] + len(tokens)] = tokens
+        if (is_long := buckets == len(_WIDTHS)).any():
+            cells = is_long.repeat(lengths)
+            ids[cells] = self._merge_folded(data[cells], offsets_of(lengths[is_long]))
 
         is_token = ids != _NO_TOKEN
         return binary_array(ids[is_token].astype(ID_TYPE), offsets_of(is_token)[offsets])
@@ -185,28 +189,50 @@ class PieceEncoder:
             ranks[rows, at - 1] = self._pairs.merged(tokens[rows, at - 1], merged)
             ranks[rows, at] = self._pairs.merged(merged, tokens[rows, at + 1])
 
-    def _merge_long(self, piece: bytes) -> list[int]:
-        """The same merges in the same order for one piece, in time n log n."""
-        stop_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {stop: start for start, stop in stop_of.items()}
-        heap = []
-
-        def offer(middle: int) -> None:
-            if middle in start_of and middle in stop_of:
-                start, stop = start_of[middle], stop_of[middle]
-                if (rank := self._ranks.get(piece[start:stop])) is not None:
-                    heapq.heappush(heap, (rank, start, middle, stop))
-
-        for middle in range(1, len(piece)):
-            offer(middle)
-        while heap:
-            _, start, middle, stop = heapq.heappop(heap)
-            if stop_of.get(start) == middle and stop_of.get(middle) == stop:
-                del stop_of[middle], start_of[middle]
-                stop_of[start], start_of[stop] = stop, start
-                offer(start)
-                offer(stop)
-        return [self._ranks[piece[start:stop]] for start, stop in stop_of.items()]
+    def _merge_folded(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte of some long pieces, the token that starts there, or _NO_TOKEN.
+
+        The pieces run on from row to row of one matrix, and a round reads only the rows that hold
+        the lowest rank. It merges that rank's pairs from the left, as single merges would one after
+        another. Nothing moves: a token's id stands in the cells of its first and its last byte.
+        """
+        padding = -(len(data) + len(offsets)) % _FOLDED_WIDTH
+        tokens = np.insert(self._byte_ids[data], np.pad(offsets, (0, padding), "edge"), _NO_TOKEN)
+        is_start = np.ones(len(tokens), bool)
+        ranks = np.full(len(tokens), _NO_TOKEN, np.int32)
+        for first in range(0, len(tokens), _CELLS_PER_MATRIX):
+            run = tokens[first : first + _CELLS_PER_MATRIX + 1]
+            ranks[first : first + len(run) - 1] = self._pairs.merged(run[:-1], run[1:])
+        matrix = ranks.reshape(-1, _FOLDED_WIDTH)
+        lowest = matrix.min(axis=1)
+
+        while (merged := lowest.min()) != _NO_TOKEN:
+            rows = np.flatnonzero(lowest == merged)[: _CELLS_PER_MATRIX // _FOLDED_WIDTH]
+            row, column = np.nonzero(matrix[rows] == merged)
+            size = self._sizes[merged]
+            at = _leftmost_disjoint(rows[row] * _FOLDED_WIDTH + column, size)
+            left = np.where(np.diff(at, prepend=-size) == size, merged, tokens[at - 1])
+            around = np.stack([left, np.full_like(left, merged), tokens[at + size]])
+            opened = self._pairs.merged(around[:-1], around[1:])
+            # A merge that opens a pair of still lower rank ends the round, as that pair is next.
+            if len(sooner := np.flatnonzero(opened.min(axis=0) < merged)):
+                at, left, opened = (part[..., : sooner[0] + 1] for part in (at, left, opened))
+
+            before, middle = at - self._sizes.take(left, mode="clip"), at + self._sizes[tokens[at]]
+            tokens[at] = tokens[at + size - 1] = merged
+            is_start[middle], ranks[middle] = False, _NO_TOKEN
+            ranks[at] = opened[1]
+            ranks[before] = opened[0]
+            touched = np.unique(np.concatenate([before, at, middle]) // _FOLDED_WIDTH)
+            lowest[touched] = matrix[touched].min(axis=1)
+        return np.where(is_start, tokens, _NO_TOKEN)[tokens != _NO_TOKEN]
+
+
+def _leftmost_disjoint(starts: np.ndarray, size: int) -> np.ndarray:
+    """Of each chain of overlapping pairs of `size` bytes, the first, the third and so on."""
+    numbers = np.arange(len(starts))
+    chain_starts = np.maximum.accumulate(numbers * (np.diff(starts, prepend=0) >= size))
+    return starts[(numbers - chain_starts) % 2 == 0]
 
 
 def _without(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:

@@ -1,7 +1,10 @@
 import base64
 import hashlib
 import random
+import string
+import tracemalloc
 import unicodedata
+from collections import Counter
 from functools import cache
 from pathlib import Path
 
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from placebook.llm import queries
 from placebook.llm.byte_pairs import BytePairCodec, PieceEncoder
 from placebook.llm.word_cache import WordCache
-from tests.helpers import rows_of, stored_rows, tuples_of
+from tests.helpers import rows_of, stored_rows, table, tuples_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,3 +87,42 @@ def test_odd_long_and_repeated_texts_make_the_round_trip(spark):
     assert documents(spark, []).select(codec.encode(F.col("text"))).collect() == []
     with pytest.raises(PythonException):
         spark.range(1).select(codec.decode(F.lit(b"\xff" * 4))).collect()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_long_pieces_merge_alike_in_any_order_of_ranks(seed):
+    # A vocabulary made up so that a merge often opens a pair of lower rank.
+    chance = random.Random(seed)
+    merges = dict.fromkeys(bytes(chance.choices(b"ab", k=chance.randint(2, 6))) for _ in range(40))
+    tokens = [*(bytes([byte]) for byte in range(256)), *merges]
+    texts = ["".join(chance.choices("aab", k=chance.randint(257, 700))) for _ in range(5)]
+    texts += ["a" * 500, "b" + "a" * 511, "ab" * 300, "aab" * 200]
+    assert_same_ids(both_encoders({token: rank for rank, token in enumerate(tokens)}), texts)
+
+
+@pytest.mark.parametrize("letters", ["a", string.ascii_lowercase])
+def test_a_piece_of_two_megabytes_needs_little_memory(letters):
+    own, library = encoders_of(queries.BYTE_PAIR_RANKS)
+    text = " " + "".join(random.Random(2).choices(letters, k=2_000_000))
+    tracemalloc.start()
+    try:
+        (ids,) = own.encode(pa.array([text])).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
+def test_the_round_trip_of_a_table_takes_odd_rows_and_clashing_columns(spark):
+    codec = BytePairCodec(queries.tokenizer_path(queries.BYTE_PAIR_RANKS))
+    library = encoders_of(queries.BYTE_PAIR_RANKS)[1]
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, " ".join(prose(1, 1000) * 300))]
+    given = table(spark, "doc_id int, text string, ids int, decoded int", rows)
+    expected = [
+        (n, np.array(library.encode_ordinary(text or ""), "<u4").tobytes(), (text or "").encode())
+        for n, text in rows
+    ]
+    found = (tuple(row.values()) for row in rows_of(codec.round_trip(given)))
+    assert Counter(found) == Counter(expected)
+    assert codec.round_trip(given.limit(0)).collect() == []
