@@ -13,8 +13,9 @@ from placebook.llm.collocations import mine_collocations
 from placebook.llm.near_duplicates import near_duplicate_groups
 from placebook.llm.rows import text_or_empty
 from placebook.llm.shipping import prepare_workers
+from placebook.llm.site_rules import Rule
 from placebook.llm.substrings import repeats_report
-from placebook.llm.urls import Rule, judge_urls
+from placebook.llm.urls import judge_urls
 from placebook.llm.word_cache import ID_TYPE
 from placebook.scratch import materialize, scratch_path
 

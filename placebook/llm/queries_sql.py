@@ -28,22 +28,26 @@ URL_VERDICTS = rf"""
             translate(split_part(rest, '/', 1),
                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
             rest[length(split_part(rest, '/', 1)) + 1:] AS path,
-            regexp_replace('-' || lower(url_decode(url)) || '-', '\PL+', '-', 'g') AS words,
+            regexp_replace('-' || lower(url_decode(url)) || '-', '\d*[^\pL\d]\PL*', '-', 'g')
+                AS words,
             regexp_replace(replace(words, '-', '--'), '-({_PHRASES})-', '', 'g') AS other_words
         FROM rests),
-    findings AS (
-        SELECT page_id, host, path,
+    ruled AS (
+        SELECT *,
             (SELECT arg_max({{name: r.host || r.path, verdict: verdict}}, length(r.host || r.path))
              FROM rules r
              WHERE (p.host = r.host OR ends_with(p.host, '.' || r.host))
-                AND starts_with(p.path, r.path)) AS best,
+                AND starts_with(p.path, r.path)) AS best
+        FROM parts p),
+    findings AS (
+        SELECT page_id, host, path, best,
             coalesce(list(term ORDER BY term) FILTER (term NOT NULL AND weight IS NULL), [])
                 AS strict_terms,
             coalesce(list(term ORDER BY term) FILTER (weight NOT NULL), []) AS soft_terms,
             coalesce(sum(weight), 0)::DOUBLE AS soft_weight
-        FROM parts p LEFT JOIN terms
-            ON contains(if(weight IS NULL OR '-' IN term, words, other_words), '-' || term || '-')
-        GROUP BY page_id, host, path)
+        FROM ruled LEFT JOIN terms ON best IS NULL
+            AND contains(if(weight IS NULL OR '-' IN term, words, other_words), '-' || term || '-')
+        GROUP BY page_id, host, path, best)
     SELECT page_id, host, path, best.name AS rule,
         coalesce(best.verdict, if(len(strict_terms) > 0
             OR soft_weight >= {DEFAULT_VOCABULARY.limit}, 'block', 'allow')) AS verdict,

@@ -1,40 +1,25 @@
 """Judging web addresses by site rules and by a weighted vocabulary of unwanted terms."""
 
 import re
-import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from typing import Self
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placebook.llm.arrays import offsets_of
+from placebook.llm.arrays import bytes_of, offsets_of
+from placebook.llm.site_rules import Rule, lower_ascii, with_deciding_rule
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_MATCH_SCHEMA = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-@dataclass(frozen=True)
-class Rule:
-    """Allows or blocks the addresses on `host` and its subdomains whose path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str
-
-    def __post_init__(self):
-        if self.verdict not in ("allow", "block"):
-            raise ValueError(f"a rule either allows or blocks, not {self.verdict!r}")
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
+_STRAY_PERCENT = r"%(?!\p{XDigit}{2})"
+# A run of characters other than letters, unless it is all digits.
+_WORD_GAP = r"(?<!\d)\d*+[^\p{L}\d]\P{L}*+"
+_NOT_LETTERS = re.compile(r"[\W_]+")
 
 
 @dataclass(frozen=True)
@@ -53,6 +38,22 @@ class Vocabulary:
             if not any(map(str.isalpha, term)) or any(map(str.isdigit, term)):
                 raise ValueError(f"a term is one or more words of letters, not {term!r}")
 
+    @classmethod
+    def from_table(cls, terms: DataFrame, limit: float = 2.0, max_bytes: int = 2**22) -> Self:
+        """The vocabulary in a table of `term` and `weight`. A null weight makes a term strict.
+
+        Rows may repeat, and those without a term are ignored. Every task holds the whole automaton,
+        so a table whose distinct terms take more than `max_bytes` is refused.
+        """
+        weight = F.when(F.every(F.col("weight").isNotNull()), F.max("weight").cast("double"))
+        distinct = terms.where(F.col("term") != "").groupBy("term").agg(weight)
+        (size,) = distinct.agg(F.zeroifnull(F.sum(F.octet_length("term")))).first()
+        if size > max_bytes:
+            raise ValueError(f"the terms take {size} bytes, and max_bytes is {max_bytes}")
+        weights = dict(sorted(distinct.collect()))
+        soft = {term: weight for term, weight in weights.items() if weight is not None}
+        return cls([term for term in weights if term not in soft], soft, limit)
+
 
 # Words that mark adult, gambling and spam sites. Soft ones also have harmless uses.
 DEFAULT_VOCABULARY = Vocabulary(
@@ -67,90 +68,94 @@ DEFAULT_VOCABULARY = Vocabulary(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = DEFAULT_VOCABULARY
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame = (),
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """Add to each row its `url`'s `host`, `path`, deciding `rule`, `verdict` and matched terms.
 
     The host follows the first `://`, with A to Z lower-cased, and the path runs from there to `?`
     or `#`. Both are empty for a null address or one without `://`. The longest rule that fits gives
-    the verdict, `allow` or `block`; of equally long ones, that with the longer host, then one that
-    blocks. Without a rule, the vocabulary decides on the whole address, however long.
+    the verdict, `allow` or `block`; `with_deciding_rule` tells about ties and tables of rules. Only
+    without a rule are terms looked for, in the whole address, however long.
 
     Terms are found by one Aho-Corasick pass over the percent-decoded, lower-cased address, and only
-    count between characters that are not letters: `sex` is not in `sussex`. Any run of such
-    characters matches any other, so `free-spins` is in `free_spins`. A term counts once, and a
-    soft one not where a longer term overlaps it. The findings are in `strict_terms`, `soft_terms`
-    and `soft_weight`.
+    count as whole words: `sex` is not in `sussex`. Any run of characters other than letters parts
+    words, so `free-spins` is in `free_spins7`. Bare digits between letters do not, so `xxx` is not
+    in a key like `a9xxx3f`. A term counts once, and a soft one not where a longer term overlaps it.
+    The findings are in `strict_terms`, `soft_terms` and `soft_weight`.
 
     Rows are judged one by one, repeated ones alike, so an empty table gives no rows. Columns with
     the added names are replaced.
     """
     url = F.coalesce("url", F.lit(""))
-    host = F.regexp_extract(url, _HOST_AND_PATH, 1)
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    pages = pages.withColumns({"host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
-
-    rule = _longest_rule(F.col("host"), F.col("path"), rules)
-    found = _matches(url, vocabulary)
-    is_unwanted = (F.size(found.strict_terms) > 0) | (found.soft_weight >= vocabulary.limit)
-    return pages.withColumns(
-        {
-            "rule": rule["name"],
-            "verdict": F.coalesce(rule.verdict, F.when(is_unwanted, "block").otherwise("allow")),
-            "strict_terms": found.strict_terms,
-            "soft_terms": found.soft_terms,
-            "soft_weight": found.soft_weight,
-        }
+    addresses = pages.select(
+        F.struct("*").alias("row"),
+        "url",
+        lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-
-
-def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    def precedence(rule: Rule) -> tuple[int, int, bool]:
-        return len(rule.name), len(rule.host), rule.verdict == "block"
-
-    dotted = F.concat(F.lit("."), host)
-    choices = [
-        F.when(
-            dotted.endswith(f".{rule.host.translate(_LOWER_CASE)}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=precedence, reverse=True)
-    ]
-    return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
-def _spaced(text: str) -> str:
-    """`text` as lower-case words, each between single spaces."""
-    return f" {_NOT_LETTERS.sub(' ', text.lower()).strip()} "
-
-
-def _matches(url: Column, vocabulary: Vocabulary) -> Column:
-    strict, soft = frozenset(vocabulary.strict), dict(vocabulary.soft)
-    # The spaces around a term are its boundary check. Of two with one pattern, the later stays.
-    patterns = {_spaced(term): term for term in [*sorted(soft, key=soft.get), *vocabulary.strict]}
-
-    def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    words = F.when(F.col("rule").isNull(), _spaced_words(url)).otherwise("")
+    judged = with_deciding_rule(addresses, rules).withColumn("found", _matches(words, vocabulary))
+
+    strict = F.filter("found", lambda hit: hit.weight.isNull())
+    soft = F.filter("found", lambda hit: hit.weight.isNotNull())
+    weight = F.aggregate(soft.weight, F.lit(0.0), lambda total, own: total + own)
+    is_unwanted = (F.size(strict) > 0) | (weight >= vocabulary.limit)
+    added = {
+        "host": F.col("host"),
+        "path": F.col("path"),
+        "rule": F.col("rule.name"),
+        "verdict": F.coalesce("rule.verdict", F.when(is_unwanted, "block").otherwise("allow")),
+        "strict_terms": strict.term,
+        "soft_terms": soft.term,
+        "soft_weight": weight,
+    }
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return judged.select(row.alias("row")).select("row.*")
+
+
+def _spaced_words(url: Column) -> Column:
+    """The words of a percent-decoded address, each between single spaces."""
+    decoded = F.url_decode(F.regexp_replace(url, _STRAY_PERCENT, " "))
+    return F.regexp_replace(F.concat(F.lit(" "), decoded, F.lit(" ")), _WORD_GAP, " ")
+
+
+def _matches(words: Column, vocabulary: Vocabulary) -> Column:
+    """The distinct terms among spaced words, in order, each with its `weight`: null if strict."""
+    by_strength = sorted(vocabulary.soft.items(), key=lambda entry: entry[1])
+    by_strength += dict.fromkeys(vocabulary.strict).items()
+    # Of two terms with one spelling, the later stays.
+    spellings = {_NOT_LETTERS.sub(" ", entry[0].lower()).strip(): entry for entry in by_strength}
+    spellings = dict(sorted(spellings.items(), key=lambda item: item[1][0]))
+
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        entries = pa.array(spellings.values(), pa.struct({"term": "string", "weight": "double"}))
         automaton = ahocorasick.Automaton()
-        for pattern, term in patterns.items():
-            automaton.add_word(pattern, (term, len(pattern) - 2))
+        for number, spelling in enumerate(spellings):
+            # The spaces around a term are its boundary check.
+            automaton.add_word(f" {spelling} ", (number, len(spelling)))
         automaton.make_automaton()
 
-        for urls in batches:
-            texts = [_spaced(unquote(address)) for address in urls]
-            offsets = offsets_of(np.fromiter(map(len, texts), np.int64))
-            terms, is_taken = [set() for _ in texts], np.zeros(offsets[-1], bool)
-            hits = automaton.iter("".join(texts)) if len(automaton) else ()
-            for end, (term, length) in sorted(hits, key=lambda hit: -hit[1][1]):
-                if term in strict or not is_taken[end - length : end].any():
-                    is_taken[end - length : end] = True
-                    terms[offsets.searchsorted(end, "right") - 1].add(term)
-            soft_terms = [sorted(found - strict) for found in terms]
-            yield pd.DataFrame(
-                {
-                    "strict_terms": [sorted(found & strict) for found in terms],
-                    "soft_terms": soft_terms,
-                    "soft_weight": [sum(map(soft.get, found), 0.0) for found in soft_terms],
-                }
-            )
-
-    return F.pandas_udf(match, _MATCH_SCHEMA)(url)
+        for texts in map(pc.utf8_lower, batches):
+            ends, numbers = _counted_hits(automaton, entries, bytes_of(texts)[0].tobytes().decode())
+            rows = offsets_of(pc.utf8_length(texts).to_numpy()).searchsorted(ends, "right") - 1
+            rows, numbers = np.unique(np.stack([rows, numbers]), axis=1)
+            offsets = rows.searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, entries.take(numbers))
+
+    return F.arrow_udf(match, "array<struct<term: string, weight: double>>")(words)
+
+
+def _counted_hits(automaton: ahocorasick.Automaton, entries: pa.Array, text: str) -> np.ndarray:
+    """The ends and term numbers of strict hits, and of soft ones that no longer hit overlaps."""
+    is_strict = entries.field("weight").is_null().to_numpy(zero_copy_only=False)
+    counted, is_taken = [], np.zeros(len(text), bool)
+    hits = automaton.iter(text) if len(automaton) else ()
+    for end, (number, length) in sorted(hits, key=lambda hit: -hit[1][1]):
+        if is_strict[number] or not is_taken[end - length : end].any():
+            is_taken[end - length : end] = True
+            counted.append((end, number))
+    return np.array(counted, np.int64).reshape(-1, 2).T

@@ -1,11 +1,18 @@
 """All addresses here are made up for the tests."""
 
+import random
+import re
+from collections import Counter
+from dataclasses import astuple
+from urllib.parse import unquote
+
 import pyarrow.parquet as pq
 import pytest
 
 from placebook.llm import queries, queries_sql
-from placebook.llm.urls import Rule, Vocabulary, judge_urls
-from tests.helpers import assert_matches_sql, table, tuples_of
+from placebook.llm.site_rules import Rule
+from placebook.llm.urls import Vocabulary, judge_urls
+from tests.helpers import assert_matches_sql, plan_of, rows_of, table, tuples_of
 
 PAGES = "page_id bigint, url string"
 
@@ -33,6 +40,7 @@ BY_VOCABULARY = {
     "http://sussex.test/adulthood/dating": "allow",
     "http://a.test/poker/poker/poker": "allow",
     "http://poker.test/jackpot7": "block",
+    "http://a.test/?s=a9xxx3f": "allow",
     "http://a.test/free-bonus-win": "allow",
     "http://a.test/free_spins": "allow",
     "http://a.test/free_spins/free": "block",
@@ -94,3 +102,71 @@ def test_spellings_of_one_term_count_as_the_strictest_of_them(spark):
 def test_a_rule_fits_whatever_the_case_of_its_host(spark):
     judged = judge_urls(pages(spark, ["x://Shop.test/A"]), [Rule("block", "Shop.TEST", "/A")])
     assert tuples_of(judged, "rule", "verdict") == {("Shop.TEST/A", "block")}
+
+
+def plain_verdict(url, rules, vocabulary):
+    """The deciding rule, verdict and soft terms of an address, for terms of one word."""
+    host, slash, rest = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+    fitting = [
+        (len(rule.name), len(rule.host), rule.verdict, rule.name)
+        for rule in rules
+        if f".{host}".lower().endswith(f".{rule.host}".lower())
+        and (slash + rest).startswith(rule.path)
+    ]
+    if fitting:
+        *_, verdict, name = max(fitting)
+        return name, verdict, []
+    words = {word.strip("0123456789") for word in re.split(r"[\W_]", unquote(url).lower())}
+    soft = sorted(words & vocabulary.soft.keys())
+    is_unwanted = words & {*vocabulary.strict} or sum(map(vocabulary.soft.get, soft)) >= 2
+    return None, "block" if is_unwanted else "allow", soft
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_random_addresses_get_the_verdicts_of_a_plain_version(spark, as_table):
+    chance = random.Random(3)
+    steps = ["/", "/", "x", "7", "-", "%", "%2F", "%ff", "+", "?", "bad", "ÜBEL", "Odd", "%6Fdd"]
+
+    def host(fewest):
+        return ".".join(chance.choices(["a", "A", "b", "ab", "c", ""], k=chance.randint(fewest, 3)))
+
+    paths = ["", "/", "/x", "/x/", "/xx", "//"]
+    rules = [Rule(kind, host(2), chance.choice(paths)) for kind in ["allow", "block"] * 25]
+    urls = [f"x://{host(1)}/{''.join(chance.choices(steps, k=n % 12))}" for n in range(4000)]
+    vocabulary = Vocabulary(["bad"], {"übel": 1.5, "odd": 1.0, "x": 0.5})
+    listed = table(spark, "verdict string, host string, path string", map(astuple, rules * 2))
+    judged = rows_of(judge_urls(pages(spark, urls), listed if as_table else rules, vocabulary))
+    assert Counter(row["url"] for row in judged) == Counter(urls)
+    for row in judged:
+        found = row["rule"], row["verdict"], row["soft_terms"]
+        assert found == plain_verdict(row["url"], rules, vocabulary)
+    assert len({(row["rule"] is None, row["verdict"]) for row in judged}) == 4
+
+
+def test_a_site_may_hold_half_of_many_rules_and_of_the_pages(spark):
+    host, path = "if(id % 2 = 0, 'hot.test', id || '.test')", "'/' || id || '/'"
+    rules = spark.range(100_000).selectExpr("'block' verdict", f"{host} host", f"{path} path")
+    given = spark.range(120_000).selectExpr("id", f"'x://www.' || {host} || {path} || 'a' AS url")
+    judged = judge_urls(given, rules)
+    assert "NestedLoop" not in plan_of(judged) and "Cartesian" not in plan_of(judged)
+    expected = {(n, "block" if n < 100_000 else "allow") for n in range(120_000)}
+    assert tuples_of(judged, "id", "verdict") == expected
+
+
+def test_a_table_of_rules_may_be_empty_or_hold_nulls_but_no_other_verdict(spark):
+    schema = "verdict string, host string, path string, site int"
+    given = pages(spark, [None, "x://" + "a." * 50_000 + "test", "x://b.example/"])
+    rules = table(spark, schema, [("block", "test", None), ("block", None, "/")])
+    assert tuples_of(judge_urls(given, rules).where("verdict = 'block'"), "page_id") == {(1,)}
+    assert judge_urls(given, table(spark, schema, [])).where("verdict = 'allow'").count() == 3
+    with pytest.raises(ValueError, match="2 of the table"):
+        judge_urls(given, table(spark, schema, [("deny", "a", "/"), (None, "a", "/")]))
+
+
+def test_a_vocabulary_comes_from_a_table_of_checked_size(spark):
+    rows = [("bad", None), ("bad", 1.0), ("odd", 0.5), ("odd", 1.5), (None, 1.0), ("", None)]
+    terms = table(spark, "term string, weight double", rows)
+    assert Vocabulary.from_table(terms) == Vocabulary(["bad"], {"odd": 1.5})
+    assert Vocabulary.from_table(terms.limit(0)) == Vocabulary([], {})
+    with pytest.raises(ValueError, match="6 bytes"):
+        Vocabulary.from_table(terms, max_bytes=5)
