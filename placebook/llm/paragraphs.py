@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.algorithms.skew import join_skewed
@@ -18,6 +18,12 @@ from placebook.scratch import Workspace
 
 MAX_HASHES = 128
 
+# Short lines are joined into paragraphs of about this many times the fewest words that count.
+_JOINED_LENGTH = 4
+# A line's checksum is its last few bytes, read as one number, modulo a prime.
+_ENDING_BYTES = 7
+_CHECKSUMS = 251
+
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """The number of bands and of rows in each that find a pair at `threshold` with `recall`.
@@ -39,6 +45,25 @@ def minimum_hashes(bags: Bags, length: int) -> np.ndarray:
     return np.stack(minima, axis=1)
 
 
+def paragraph_edges(
+    lines: pa.Array, numbers: np.ndarray, words: np.ndarray, min_words: int
+) -> np.ndarray:
+    """The offsets of the paragraphs among lines, given each line's number in its text and words.
+
+    A line of `min_words` words is a paragraph of its own. Shorter ones, as in wrapped text or a
+    list, are joined up to a line whose checksum is low. That depends on the line's last bytes
+    alone, so copies of a passage are cut alike wherever they stand and whatever else was edited.
+    """
+    data, offsets = bytes_of(lines)
+    data, endings = np.append(data, np.uint8(0)), np.zeros(len(lines), np.int64)
+    for back in range(_ENDING_BYTES, 0, -1):
+        places = offsets[1:] - back
+        endings = endings << 8 | data[np.where(places >= offsets[:-1], places, -1)]
+    is_long = words >= min_words
+    is_last = is_long | (endings % _CHECKSUMS * _JOINED_LENGTH * min_words < _CHECKSUMS * words)
+    return np.flatnonzero(np.append((numbers == 0) | is_long | np.roll(is_last, 1), True))
+
+
 def repeated_paragraphs(
     texts: DataFrame,
     min_words: int,
@@ -49,23 +74,27 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """The DOCUMENT_KEY, `first_word` and number of `words` of each paragraph to remove.
 
-    A paragraph is a line of at least `min_words` words. Colliding paragraphs are verified by their
-    exact Jaccard similarity and joined into components. The document with the smallest id in a
-    component keeps its paragraphs. `texts` is as `keyed_texts` gives it, and the result is a table
-    of `work`.
+    Texts are cut at `paragraph_edges`, and paragraphs count from `min_words` words. Colliding ones
+    are verified by their exact Jaccard similarity and joined into components. The document with the
+    smallest id in a component keeps its paragraphs. `texts` is as `keyed_texts` gives it, and the
+    result is a table of `work`.
     """
     signed = _signed_paragraphs(texts, min_words, shingling, *tune_bands(threshold, recall))
     paragraphs = work.table(with_row_ids(signed))
 
+    def text_of(row: Column) -> Column:
+        own = F.transform(F.sequence(row.line, row.last_line), lambda line: F.get("lines", line))
+        return F.array_join(own, "\n")
+
     def with_text(rows: DataFrame) -> DataFrame:
-        located = rows.join(paragraphs.select("id", *DOCUMENT_KEY, "line"), "id")
+        located = rows.join(paragraphs.select("id", *DOCUMENT_KEY, "line", "last_line"), "id")
         wanted = located.groupBy(*DOCUMENT_KEY).agg(
-            F.collect_list(F.struct("line", *rows.columns)).alias("wanted")
+            F.collect_list(F.struct("line", "last_line", *rows.columns)).alias("wanted")
         )
         lines = join_skewed(texts, wanted, DOCUMENT_KEY).select(
             "wanted", once(F.split("text", "\n")).alias("lines")
         )
-        found = F.transform("wanted", lambda row: row.withField("text", F.get("lines", row.line)))
+        found = F.transform("wanted", lambda row: row.withField("text", text_of(row)))
         return lines.select(F.inline(found)).dropDuplicates(["id"])
 
     linked = similar_groups(paragraphs, with_text, shingling, threshold)
@@ -91,20 +120,24 @@ def _signed_paragraphs(
                 rows, numbers = expand(pc.list_value_length(split).to_numpy())
                 data, offsets = bytes_of(lines)
                 words_before = np.searchsorted(word_ranges(data, offsets)[0], offsets)
-                words = np.diff(words_before)
+                edges = paragraph_edges(lines, numbers, np.diff(words_before), min_words)
+                words = np.diff(words_before[edges])
                 long = np.flatnonzero(words >= min_words)
                 if not len(long):
                     continue
-                bags = shingling.bags(lines.take(long))
+                own_lines = pa.ListArray.from_arrays(edges.astype(np.int32), lines).take(long)
+                bags = shingling.bags(pc.binary_join(own_lines, pa.scalar("\n", lines.type)))
+                first = edges[long]
                 yield pa.record_batch(
-                    {name: batch[name][span].take(rows[long]) for name in DOCUMENT_KEY}
+                    {name: batch[name][span].take(rows[first]) for name in DOCUMENT_KEY}
                     | {
-                        "line": numbers[long].astype(np.int32),
-                        "first_word": words_before[long] - words_before[long - numbers[long]],
+                        "line": numbers[first].astype(np.int32),
+                        "last_line": numbers[edges[long + 1] - 1].astype(np.int32),
+                        "first_word": words_before[first] - words_before[first - numbers[first]],
                         "words": words[long],
                     }
                     | signature_columns(bags, minimum_hashes(bags, bands * rows_per_band), bands)
                 )
 
-    place = "doc_id bigint, text_hash bigint, line int, first_word bigint, words bigint"
-    return texts.mapInArrow(sign, f"{place}, {SIGNATURE_SCHEMA}")
+    place = "line int, last_line int, first_word bigint, words bigint"
+    return texts.mapInArrow(sign, f"doc_id bigint, text_hash bigint, {place}, {SIGNATURE_SCHEMA}")

@@ -27,17 +27,18 @@ def repeats_report(
 
     Paragraphs of at least `min_words` words are clustered by MinHash banding, with bands tuned to
     find a pair at `threshold` with probability `recall`, and removed from all but the document with
-    the smallest `doc_id` of their cluster. A passage pasted into the middle of a paragraph, or
-    spread over short lines, makes no two paragraphs similar. So an exact check follows, which also
-    removes every run of `min_words` words that an earlier document has. Shorter repeats, such as
-    common phrases, and repeats within one document stay.
+    the smallest `doc_id` of their cluster. A paragraph is a long line or a run of short ones. A
+    passage pasted into the middle of one makes no two paragraphs similar. So an exact check
+    follows, which also removes every run of `min_words` words that an earlier document has. Shorter
+    repeats, such as common phrases, and repeats within one document stay.
 
     `removed_paragraphs` counts the near-duplicate paragraphs and `removed_words` all removed words.
     `removed_spans` lists them as ranges of word numbers from 0, each without its `stop`.
 
     Every row is returned. A text from which nothing is removed is unchanged, null included, and one
     that is repeated throughout becomes empty. Rows with the same id never lose text to each other,
-    so repeated rows get equal results. Rows without an id are not compared with any.
+    so repeated rows get equal results. Rows without an id are not compared with any. An empty table
+    gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

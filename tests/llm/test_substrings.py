@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 
 from placebook.llm import queries
@@ -16,6 +18,19 @@ from tests.llm.corpora import (
 )
 
 
+def paragraphs_of(text):
+    """Long lines alone, and short ones joined up to one whose ending has a low checksum."""
+    found = [""]
+    for line in (text or "").split("\n"):
+        if (count := len(line.split())) >= 50:
+            found += [line, ""]
+        else:
+            found[-1] += f"{line}\n"
+            if int.from_bytes(line.encode()[-7:]) % 251 / 251 < count / 200:
+                found.append("")
+    return found
+
+
 def repeated_words(texts):
     """The numbers of the words to remove from each text, by listing every window and pair."""
     removed, first_seen, paragraphs = [set() for _ in texts], {}, []
@@ -25,9 +40,9 @@ def repeated_words(texts):
             if first_seen.setdefault(" ".join(words[at : at + 50]), doc_id) < doc_id:
                 removed[doc_id].update(range(at, at + 50))
         at = 0
-        for line in (text or "").split("\n"):
-            if (count := len(line.split())) >= 50:
-                paragraphs.append((doc_id, range(at, at + count), shingles(line)))
+        for paragraph in paragraphs_of(text):
+            if (count := len(paragraph.split())) >= 50:
+                paragraphs.append((doc_id, range(at, at + count), shingles(paragraph)))
             at += count
     firsts = smallest_of_groups([bag for _, _, bag in paragraphs])
     for (doc_id, span, _), first in zip(paragraphs, firsts):
@@ -77,6 +92,19 @@ def test_paragraphs_and_passages_go_wherever_they_stand(spark):
     assert [row["removed_words"] for row in rows[2:44]] == [0] + [50] * 40 + [0]
 
 
+def test_an_edited_copy_of_wrapped_text_goes_wherever_it_stands(spark):
+    def wrapped(*parts):
+        return "\n".join(" ".join(line) for words in parts for line in itertools.batched(words, 10))
+
+    passage = prose(14, 3000)
+    # No 50 words of this are a copy, and no line is long enough to be a paragraph.
+    reworded = ["changed" if at % 50 == 25 else word for at, word in enumerate(passage)]
+    texts = [wrapped(prose(15, 333), passage), wrapped(prose(16, 777), reworded, prose(17, 500))]
+    report = repeats_report(documents(spark, texts)).select("row.doc_id", "*")
+    rows = assert_cleaned(report, texts)
+    assert rows[0]["removed_words"] == 0 and 1500 < rows[1]["removed_words"] <= 3000
+
+
 def test_emptied_documents_go_and_other_columns_pass(spark):
     text = " ".join(prose(8, 60))
     longer = f"{text}\nwhat is left"
