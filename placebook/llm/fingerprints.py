@@ -37,7 +37,7 @@ class Fingerprinter:
         """The fingerprint of the set of a whole text's lower-cased word shingles.
 
         A text shorter than a shingle is one shingle of all its words. Null, empty and blank texts
-        have the same fingerprint.
+        have the same fingerprint. It depends on the one text alone, so an empty table has none.
         """
         minima = let(F.sort_array(self._shingle_hashes(text)), self._smallest_of_each_bin)
         return let(let(minima, self._densified), self._packed)

@@ -46,7 +46,8 @@ def near_duplicate_groups(
     A group is named after its smallest `doc_id`; its other documents are duplicates. Null, empty
     and blank texts form one group, and a text shorter than a shingle matches only the same words.
     Repeated rows are one document with one result row. Rows that share an id but not their text are
-    separate documents. Rows without an id are left out, and other columns are ignored.
+    separate documents. Rows without an id are left out, and other columns are ignored. An empty
+    table gives no rows.
     """
     groups = _groups(documents, threshold, Shingling(shingle_words, True), bands, rows_per_band)
     return groups.drop("text_hash")

@@ -41,7 +41,7 @@ def pack_documents(
 
     Every row is a document, repeated rows and rows with a null id included. A null or empty text is
     `end_id` alone, and a long one fills as many sequences as it needs. Documents at the same point
-    of the curve follow each other by id. Other columns are ignored.
+    of the curve follow each other by id. Other columns are ignored. An empty table has no pieces.
     """
     if sequence_length < 1 or not 1 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequences need a length, and the curve 1 to {_KEY_BITS} dimensions")

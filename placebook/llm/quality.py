@@ -86,7 +86,8 @@ def train_classifier(
 def quality_score(text: Column, network: Network) -> Column:
     """The probability that a text is good, from all of its bytes and nothing else.
 
-    Null scores like the empty text, which is one chunk of padding. Equal texts score the same.
+    Null scores like the empty text, which is one chunk of padding. Equal texts score the same,
+    and an empty table has no scores.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -103,7 +103,8 @@ def rebalance(
 def assign_shards(records: DataFrame, key: Column, shard_map: ShardMap) -> DataFrame:
     """Add `virtual_slot` and `shard`, in place of any columns of those names, without a shuffle.
 
-    Every row is kept. Rows with equal or null keys share a shard, whatever else they hold.
+    Every row is kept. Rows with equal or null keys share a shard, whatever else they hold. An empty
+    table gives no rows.
     """
     slot = virtual_slot(key, len(shard_map.shard_of))
     shard = F.get(array_literal(shard_map.shard_of, "int"), slot)

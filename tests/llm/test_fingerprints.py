@@ -39,14 +39,38 @@ def smallest_hashes(text):
     return {value >> 56 ^ 128: value for value in sorted(hashes, reverse=True)}
 
 
-def test_filled_bins_hold_the_low_bits_of_their_smallest_hash_and_lend_them_to_the_rest(spark):
-    texts = documents(spark, [None, *(prose(count, count) for count in (1, 5, 8, 200, 60_000))])
+def murmur(*numbers):
+    """Spark's `hash` of some ints: 32-bit MurmurHash3, each seeded with the hash so far."""
+
+    def turned(value, bits):
+        value %= 2**32
+        return value << bits | value >> 32 - bits
+
+    state = 42
+    for number in numbers:
+        state ^= turned(number * 0xCC9E2D51, 15) * 0x1B873593
+        state = (turned(state, 13) * 5 + 0xE6546B64) % 2**32 ^ 4
+        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def plain_fingerprint(text):
+    filled = smallest_hashes(text)
+
+    def borrowed(own):
+        place = own.to_bytes(4, "little")
+        path = [murmur(own, step) % 256 for step in range(8)]
+        path += sorted(filled, key=lambda at: spark_hash(place, at.to_bytes(4, "little")) ^ 2**63)
+        return spark_hash(as_long(next(filled[at] for at in path if at in filled)), place)
+
+    return "".join(f"{(filled[at] if at in filled else borrowed(at)) % 16:x}" for at in range(256))
+
+
+def test_a_bin_holds_its_smallest_hash_or_borrows_from_the_first_filled_one_on_its_path(spark):
+    texts = documents(spark, [None, *(prose(count, count) for count in (1, 5, 8, 40, 200, 60_000))])
     for row in rows_of(texts.withColumn("print", Fingerprinter().fingerprint(F.col("text")))):
-        filled = smallest_hashes(row["text"])
-        for at, digit in enumerate(row["print"]):
-            place = at.to_bytes(4, "little")
-            borrowed = (spark_hash(as_long(value), place) for value in filled.values())
-            assert int(digit, 16) in {n % 16 for n in ([filled[at]] if at in filled else borrowed)}
+        assert row["print"] == plain_fingerprint(row["text"])
 
 
 @pytest.mark.parametrize(("words", "bits"), [(12, 4), (100, 4), (100, 1), (2000, 8)])

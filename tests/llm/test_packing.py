@@ -1,6 +1,8 @@
 import itertools
+import math
 import random
 import zlib
+from collections import Counter
 from operator import itemgetter
 
 import numpy as np
@@ -49,6 +51,33 @@ def test_the_curve_visits_every_cell_once_in_steps_to_a_neighbour(dimensions, bi
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def split_mix(value):
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_cell(ids):
+    """Where a document's hashed token counts fall in a grid of four dimensions."""
+    counts = Counter(split_mix(token) % 1024 for token in ids)
+    length = math.sqrt(sum(count**2 for count in counts.values())) or 1
+    point = [
+        sum(n if split_mix(4 * bucket + axis << 32) >> 63 else -n for bucket, n in counts.items())
+        for axis in range(4)
+    ]
+    return [int((1 + math.tanh(0.85 * value / length)) * 2**14) for value in point]
+
+
+def test_a_key_is_the_place_of_the_projected_token_counts_on_the_curve(spark, path):
+    texts = [*ODD_TEXTS, *(" ".join(prose(n, 3 * n)) for n in range(60))]
+    encode = Tokenizer.from_file(path).encode
+    cells = [plain_cell(encode(text or "", add_special_tokens=False).ids) for text in texts]
+    firsts = pack_documents(documents(spark, texts), path, 2).where("start = 0")
+    expected = enumerate(hilbert_keys(np.array(cells), 15).tolist())
+    assert tuples_of(firsts, "doc_id", "curve_key") == set(expected)
+
+
 def test_the_stored_documents_are_packed_without_gaps(spark, data_dir, path):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
     assert_packed(rows_of(queries.packed_pieces(spark, data_dir)), texts, path, 4096)

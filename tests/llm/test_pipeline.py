@@ -1,5 +1,7 @@
 """The junk texts here are deliberately corrupted prose, made up for the tests."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -43,6 +45,21 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert tuples_of(corpus_pipeline.run(spark, folder)) == tuples_of(results[4])
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [200, 200, 201, 202, None]),
+        ("near_dedup", [200, None]),
+        ("substring_dedup", [200, 200, 201, 202, None]),
+        ("packing", [200, 200, 201, 202, None]),
+    ],
+)
+def test_what_each_stage_keeps_of_unlabelled_rows_without_words(spark, folder, name, kept):
+    given = table(spark, COLUMNS, [(200, None), (200, None), (201, ""), (202, " \n"), (None, "")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, given, folder)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, COLUMNS, []), folder).collect() == []

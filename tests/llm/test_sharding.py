@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from placebook.llm import queries, sharding
@@ -37,6 +38,20 @@ def test_the_stored_documents_fill_forty_shards_of_nearly_equal_bytes(spark, dat
     assert sizes.max() <= max(1.02 * sizes.mean(), *(row["size"] for row in rows))
 
 
+def test_slots_and_shards_are_those_of_a_plain_hash_and_a_greedy_map(spark, data_dir):
+    slot_of, slot_bytes = {}, Counter()
+    for row in stored_rows(data_dir, "documents"):
+        slot = xxhash.xxh64_intdigest(row["doc_id"].to_bytes(8, "little", signed=True), 42) % 8192
+        slot_of[row["doc_id"]] = slot
+        slot_bytes[slot] += len((row["text"] or "").encode()) + 16
+    shard_of, sizes = {}, [0] * 40
+    for slot in sorted(slot_bytes, key=lambda slot: (-slot_bytes[slot], slot)):
+        shard_of[slot] = sizes.index(min(sizes))
+        sizes[shard_of[slot]] += slot_bytes[slot]
+    found = tuples_of(queries.document_shards(spark, data_dir), "doc_id", "virtual_slot", "shard")
+    assert found == {(doc_id, slot, shard_of[slot]) for doc_id, slot in slot_of.items()}
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS + ["copy"] * 3000], ids=["empty", "odd"])
 def test_odd_tables_are_sharded(spark, tmp_path, texts):
     given = documents(spark, texts)
