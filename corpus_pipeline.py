@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. An empty table gives no rows at any stage.
 """
 
 import argparse
