@@ -1,8 +1,10 @@
 """Cutting large CSV answers at the ends of rows, so that many tasks can parse one answer.
 
-A line break ends a row unless it lies in a quoted cell. Each chunk of lines reports whether it ends
-in such a cell, both for a start outside one and for a start inside. A scan over these reports tells
-every chunk which is the case, and a row that runs on into later chunks is fetched back from them.
+A line break ends a row unless it lies in a quoted cell. An answer in a table is one value, so the
+task that reads it finds the ends of rows in one pass. A file is read in splits instead. Each chunk
+of its lines reports whether it ends in a quoted cell, both for a start outside one and for a start
+inside. A scan over these reports tells every chunk which is the case, and a row that runs on into
+later chunks is fetched back from them.
 
 A part is a small answer of its own, with the header in front. `rows_before` says how many rows the
 whole answer has before it.
@@ -14,8 +16,7 @@ from pyspark.sql import functions as F
 from placebook.functions.naming import decoded
 from placebook.functions.text import normalize_newlines
 from placebook.scratch import Workspace, materialize
-from placebook.session import shuffle_partitions
-from placebook.sources.answers import ANSWER, CELL, LINE, QUOTED_TEXT, ROW, each_once, is_success
+from placebook.sources.answers import ANSWER, CELL, LINE, QUOTED_TEXT, ROW, is_success
 from placebook.sources.chunks import (
     CHUNK_BYTES,
     CHUNK_KEY,
@@ -29,20 +30,41 @@ _PART_KEY = [*ANSWER, "place"]
 
 
 def in_parts(responses: DataFrame, part_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """A batch's successful responses without copies, and the large ones in parts."""
+    """A batch's `cut_answers` without copies. The same shuffle spreads the parsing."""
     if "rows_before" in responses.columns:
         return responses
-    responses = responses.select(*ANSWER, "status", "body")
-    is_large = F.zeroifnull(F.octet_length("body")) > part_bytes
-    small = each_once(responses.where(~is_large)).withColumn("rows_before", F.lit(0))
-    if not responses.where(is_success() & is_large).count():
-        return small
-    lines = F.lit(rf"(?s).{{1,{part_bytes}}}+(?:(?<!\n)[^\n]*+\n?)?")
-    texts = F.regexp_extract_all(normalize_newlines("body"), lines, 0)
-    large = each_once(responses.where(is_large))
-    chunks = large.select(*ANSWER, F.posexplode(texts).alias("place", "text"))
-    spread = chunks.repartition(shuffle_partitions(responses.sparkSession), *_PART_KEY)
-    return small.unionByName(_parts(spread))
+    return cut_answers(responses, part_bytes).dropDuplicates([*ANSWER, "rows_before"])
+
+
+def is_large(part_bytes: int = CHUNK_BYTES) -> Column:
+    """Whether a response's body is more than one part."""
+    return F.zeroifnull(F.octet_length("body")) > part_bytes
+
+
+def cut_answers(responses: DataFrame, part_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The successful responses of a batch or stream, the large ones in parts of equally many rows.
+
+    A part of average rows has about `part_bytes`. Nothing is shuffled, and no state is kept.
+    """
+    body, header, large = F.col("body"), F.col("header"), F.col("is_large")
+    bodies = responses.where(is_success()).withColumn("is_large", is_large(part_bytes))
+    bodies = bodies.withColumn("body", F.when(large, normalize_newlines(body)).otherwise(body))
+    lines_per_byte = (F.regexp_count(body, F.lit(r"\n++")) + 1) / F.octet_length(body)
+    measured = bodies.withColumns(
+        {
+            "header": F.when(large, F.regexp_extract(body, rf"\A{ROW}", 0)),
+            "part_rows": F.when(large, F.ceil(lines_per_byte * part_bytes)).otherwise(0),
+        }
+    )
+    run_of_rows = F.format_string(rf"\G(?:\n++(?!\z){ROW}){{1,%d}}+", "part_rows")
+    runs = F.regexp_extract_all(F.substr(body, F.length(header) + 1), run_of_rows, 0)
+    texts = F.posexplode(F.when(large, runs).otherwise(F.array(body))).alias("place", "text")
+    return measured.select(*ANSWER, "status", "header", "part_rows", texts).select(
+        *ANSWER,
+        "status",
+        F.concat_ws("", header, "text").alias("body"),
+        (F.col("place") * F.col("part_rows")).alias("rows_before"),
+    )
 
 
 def read_answer_files(spark: SparkSession, folder: str, part_bytes: int = CHUNK_BYTES) -> DataFrame:

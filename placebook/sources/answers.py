@@ -27,11 +27,6 @@ ROW = rf"{CELL}(?:,{CELL})*+"
 LINE = rf"(?:\A|(?=[^\n])){ROW}"
 
 
-def each_once(responses: DataFrame) -> DataFrame:
-    """A batch's successful responses without copies. The shuffle also spreads the parsing."""
-    return responses.where(is_success()).dropDuplicates(ANSWER)
-
-
 def is_success() -> Column:
     """Whether a response has a status from 200 to 299; null for a timeout."""
     return F.col("status").between(200, 299)

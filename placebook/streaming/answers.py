@@ -1,11 +1,13 @@
 """Tables that follow a run's raw answers while they arrive, in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placebook.operators.requests import LOOKUP_KEY, REQUEST_COLUMNS, lookup_status
 from placebook.operators.results import gazetteer_from_results
 from placebook.schemas import KEY, RECORD
+from placebook.session import shuffle_partitions
+from placebook.sources.answer_parts import cut_answers, is_large
 from placebook.sources.answers import result_rows
 from placebook.streaming.live_table import LiveTable
 from placebook.streaming.runtime import drop_copies, thin_out_copies
@@ -13,6 +15,19 @@ from placebook.streaming.runtime import drop_copies, thin_out_copies
 _RESPONSE_KEY = ["response_id"]
 
 
+def spread_answers(stream: DataFrame) -> DataFrame:
+    """The successful answers, with the parts of large ones dealt to all tasks.
+
+    Small answers are parsed where they are read. Copies may remain, and are cut in the same places.
+    """
+
+    def parts(chosen: Column) -> DataFrame:
+        return cut_answers(thin_out_copies(stream.where(chosen), _RESPONSE_KEY))
+
+    dealt = parts(is_large()).repartition(shuffle_partitions(stream.sparkSession))
+    return parts(~is_large()).union(dealt)
+
+
 class LiveGazetteer(LiveTable):
     """The gazetteer of the answers so far. A lookup waits in the state until its city arrives."""
 
@@ -20,7 +35,7 @@ class LiveGazetteer(LiveTable):
     key = KEY
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return gazetteer_from_results(result_rows(thin_out_copies(stream, _RESPONSE_KEY)))
+        return gazetteer_from_results(result_rows(spread_answers(stream)))
 
 
 class UnansweredLookups(LiveTable):
@@ -34,7 +49,7 @@ class UnansweredLookups(LiveTable):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         requests = drop_copies(stream.select(*REQUEST_COLUMNS), _RESPONSE_KEY)
-        return lookup_status(requests, thin_out_copies(stream, _RESPONSE_KEY))
+        return lookup_status(requests, spread_answers(stream))
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         asked = changed.where(F.col("attempts") > 0)

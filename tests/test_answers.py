@@ -4,6 +4,7 @@ import logging
 import random
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from placebook.jobs import build
@@ -11,9 +12,14 @@ from placebook.operators import requests, results
 from placebook.plans import results as plans
 from placebook.sources.answer_parts import in_parts, read_answer_files
 from placebook.sources.answers import answer_cells
+from placebook.sources.chunks import CHUNK_BYTES
+from placebook.sources.tables import stream_table
+from placebook.streaming import runtime
+from placebook.streaming.answers import LiveGazetteer, spread_answers
 from tests import brute_force
 from tests.helpers import (
     assert_same_rows,
+    plan_of,
     record,
     rows_of,
     settings,
@@ -89,9 +95,10 @@ def tangled_answers(count):
     return [response(n, chance.choice(headers) + "".join(rest)) for n, rest in enumerate(bodies)]
 
 
-def test_answers_cut_at_every_line_keep_their_rows_and_numbers(spark):
+@pytest.mark.parametrize("part_bytes", [1, 3, 40])
+def test_answers_cut_into_small_parts_keep_their_rows_and_numbers(spark, part_bytes):
     responses = [*tangled_answers(300), response(300, None), response(301, "a\nb", status=500)]
-    parts = in_parts(table(spark, "responses", responses * 2), part_bytes=3)
+    parts = in_parts(table(spark, "responses", responses * 2), part_bytes)
     assert_same_rows(rows_of(answer_cells(parts)), brute_force.answer_cells(responses))
 
 
@@ -109,6 +116,31 @@ def test_one_large_answer_is_parsed_by_several_tasks(spark):
     assert sorted((row["row_no"], row["city"], row["label"]) for row in rows) == expected
 
 
+def test_answers_are_cut_and_freed_of_copies_in_one_scan_and_one_shuffle(spark, data_dir):
+    plan = plan_of(plans.result_csv_scan(spark, data_dir))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
+def test_a_stream_parses_a_large_answer_in_several_tasks_and_keeps_its_order(spark, tmp_path):
+    rows = (f'e/Q{n % 700},"{n}""\r\n,{"é" * 80}",1,{n}\r\n\r\n' for n in range(20_000))
+    responses = [response(1, "city,label,lat,lon\r\n" + "".join(rows)), response(2, None)]
+    responses.append(response(3, "city,label,lat,lon\ne/Q1,Later,3,4"))
+    assert len(responses[0]["body"]) > 2 * CHUNK_BYTES
+    table(spark, "responses", responses).write.parquet(f"{tmp_path}/inbox")
+    stream, cells = stream_table(spark, f"{tmp_path}/inbox", "responses"), []
+
+    traced = answer_cells(spread_answers(stream)).withColumn("task", F.spark_partition_id())
+    writer = traced.writeStream.foreachBatch(lambda batch, _: cells.extend(rows_of(batch)))
+    runtime.start(spark, writer, f"{tmp_path}/checkpoint").awaitTermination()
+    tasks = {(row["response_id"], row.pop("task")) for row in cells}
+    assert sum(response_id == 1 for response_id, _ in tasks) > 1
+    assert_same_rows(cells, brute_force.answer_cells(responses))
+
+    job = LiveGazetteer(spark, f"{tmp_path}/live")
+    job.start(stream).awaitTermination()
+    assert_same_rows(rows_of(job.read()), brute_force.gazetteer_from_responses(responses))
+
+
 def test_answer_files_are_read_in_splits(spark, tmp_path):
     responses = tangled_answers(12)
     responses.append(response(12, "".join(answer["body"] for answer in tangled_answers(100))))
