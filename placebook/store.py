@@ -22,7 +22,8 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
-from itertools import count
+from itertools import count, groupby
+from operator import attrgetter
 from typing import Any, Self
 from urllib.parse import quote
 
@@ -128,8 +129,8 @@ class SnapshotStore:
         return store
 
     @classmethod
-    def _new(cls, spark: SparkSession, root: str) -> Self:
-        store = cls(spark, root)
+    def _new(cls, spark: SparkSession, root: str, shard_records: int = SHARD_RECORDS) -> Self:
+        store = cls(spark, root, shard_records)
         if store._files.names(root):
             raise PlacebookError(f"{root} is not empty")
         return store
@@ -156,8 +157,7 @@ class SnapshotStore:
         Only their files are listed, and later publishing does not change the result. Given a part
         of the store's `log`, the tags go by that part alone.
         """
-        details = F.max("location").alias("location"), F.max("record_count").alias("record_count")
-        entries = collect_summary(tagged_versions(self.log() if log is None else log, *details))
+        entries = _tagged_entries(self.log() if log is None else log)
 
         def having(tag: str) -> DataFrame:
             rows = self._snapshots(entry for entry in entries if entry.tag == tag and tag in tags)
@@ -186,13 +186,9 @@ class SnapshotStore:
     def stage(self, records: DataFrame) -> int:
         """Write `records` as a new version that nobody reads yet, and return its number."""
         heads, records = self._heads(), records.fillna({"language": ""})
-        sizes = collect_summary(records.groupBy("language").count())
-        shards = {language: self._shards_for(size) for language, size in sizes}
-        layout = Layout(self._buckets(self._lists_of(heads.values())), shards)
+        layout = self._layout_for(records, self._lists_of(heads.values()))
         version = self._claim(heads)
-        files = self._versions.write(layout.deal(records), version, layout.buckets) if sizes else {}
-        lists = {name: FileList(layout.buckets, shards[name], files[name]) for name in files}
-        self._write_lists(version, lists)
+        self._write_version(layout.deal(records), version, layout, shared={})
         return version
 
     def stage_merge(self, fresh: DataFrame, values: Mapping[str, Column] | None = None) -> int:
@@ -268,11 +264,31 @@ class SnapshotStore:
     def compact_into(self, root: str) -> Self:
         """A new store with only each language's latest and previous snapshot and their entries.
 
-        This store stays whole, so readers can move over before its owner removes it.
+        Buckets are copied without a shuffle, and one that both snapshots share is copied once.
+        Snapshots that came from a table are dealt into buckets. So the next merge rewrites only
+        what it changes. This store stays whole, and readers can move over before it is removed.
         """
-        log = self.log()
-        kept = log.join(tagged_versions(log), SNAPSHOT, "left_semi")
-        return self.from_tables(self.tagged(log=log), kept, root)
+        store, log = self._new(self._spark, root, self._shard_records), self.log()
+        kept = sorted(_tagged_entries(log), key=attrgetter("version"))
+        originals, copies, sizes = {}, {}, []
+        for version, group in groupby(kept, attrgetter("version")):
+            entries = list(group)
+            if lists := self._lists_of(entries):
+                layout, records, shared = self._plan_copy(lists, originals, copies)
+            else:
+                whole = self._snapshots(entries)
+                layout, shared = self._layout_for(whole, copies), {}
+                records = layout.deal(whole)
+            written = store._write_version(records, version, layout, shared)
+            originals, copies = originals | lists, copies | written
+            for entry in entries:
+                size = written[entry.language].record_count if entry.language in written else 0
+                sizes.append({"language": entry.language, "version": version, "record_count": size})
+
+        counts = summary_table(self._spark, sizes, LOG_SCHEMA).select(*SNAPSHOT, "record_count")
+        counted = log.drop("record_count", "location").join(counts, SNAPSHOT)
+        counted.coalesce(1).write.parquet(store._log)
+        return store
 
     def _publish_all(
         self, stage: Callable[[DataFrame], int], records: DataFrame, run_key: str
@@ -309,6 +325,31 @@ class SnapshotStore:
             sides.append(([*sizes], layout.deal(moved.select(*FIELDS))))
         return _MergePlan(layout, sides, shared)
 
+    def _plan_copy(
+        self,
+        lists: Mapping[str, FileList],
+        originals: Mapping[str, FileList],
+        copies: Mapping[str, FileList],
+    ) -> tuple[Layout, DataFrame, dict[str, dict[str, int]]]:
+        """One version's layout, its records still to be copied, and the copies that it can share.
+
+        `originals` and `copies` list the older snapshots, in this store and in the new one.
+        """
+        paths, shared = [], {}
+        for language, own in lists.items():
+            common = own.files.keys() & (originals[language].files if language in originals else ())
+            paths += own.files.keys() - common
+            if same := set(map(bucket_of, common)):
+                files = copies[language].files.items()
+                shared[language] = {path: n for path, n in files if bucket_of(path) in same}
+        (buckets,) = {own.buckets for own in lists.values()}
+        layout = Layout(buckets, {language: own.shards for language, own in lists.items()})
+        return layout, self._versions.read(paths).withColumn(SHARD, layout.shard()), shared
+
+    def _layout_for(self, records: DataFrame, lists: Mapping[str, FileList]) -> Layout:
+        sizes = collect_summary(records.groupBy("language").count())
+        return Layout(self._buckets(lists), {name: self._shards_for(size) for name, size in sizes})
+
     def _shards_for(self, records: int) -> int:
         return math.ceil(records / self._shard_records)
 
@@ -325,6 +366,18 @@ class SnapshotStore:
             if is_unused and self._files.create_if_absent(f"{self._root}/claims/{version}", b""):
                 return version
 
+    def _write_version(
+        self, dealt: DataFrame, version: int, layout: Layout, shared: Mapping[str, dict[str, int]]
+    ) -> dict[str, FileList]:
+        """Write the languages of `layout`, and list their new files with the `shared` ones."""
+        files = self._versions.write(dealt, version, layout.buckets) if layout.shards else {}
+        lists = {
+            name: FileList(layout.buckets, shards, shared.get(name, {}) | files.get(name, {}))
+            for name, shards in layout.shards.items()
+        }
+        self._write_lists(version, lists)
+        return lists
+
     def _write_lists(self, version: int, lists: Mapping[str, FileList]) -> None:
         content = json.dumps(lists, default=vars).encode()
         self._files.write_bytes(f"{self._root}/lists/{version}.json", content)
@@ -402,6 +455,12 @@ class SnapshotStore:
                 return [entry["language"] for entry in entries]
 
 
+def _tagged_entries(log: DataFrame) -> list[Row]:
+    """The latest and the previous entry of each language."""
+    details = F.max("location").alias("location"), F.max("record_count").alias("record_count")
+    return collect_summary(tagged_versions(log, *details))
+
+
 def _folder(entry: Row) -> str:
     """Where a snapshot lies that was copied from a table."""
     name = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", entry.language)

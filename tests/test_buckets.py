@@ -82,6 +82,37 @@ def test_a_language_is_dealt_anew_when_it_outgrows_its_shards_or_buckets(spark,
     assert_same_rows(rows_of(store.latest()), brute_force.upsert(CITIES, changes))
 
 
+def test_compaction_shuffles_no_record_and_copies_a_shared_bucket_once(spark, store, tmp_path):
+    for number in (1, 2, 3):
+        store.merge(records(spark, record(f"Q{number}", population=7)), f"change {number}")
+
+    with written_plans(spark) as plans:
+        compact = store.compact_into(str(tmp_path / "compact"))
+
+    copies = [plan for plan in plans if "city_id" in plan]
+    assert copies and not any("Exchange" in plan for plan in copies)
+    assert_same_rows(rows_of(compact.tagged()), rows_of(store.tagged()))
+    assert len(files_of(compact.stored())) == len(files_of(store.tagged())) == 4 + 3 + 1
+    assert {entry["record_count"] for entry in rows_of(compact.log())} == {400, 20}
+
+
+@pytest.mark.parametrize("has_buckets", [True, False])
+def test_the_first_merge_after_compaction_rewrites_one_file(spark, store, tmp_path, has_buckets):
+    if not has_buckets:
+        SnapshotStore.from_tables(store.tagged(), store.log(), str(tmp_path / "plain"))
+        store = SnapshotStore(spark, str(tmp_path / "plain"), shard_records=25)
+    compact = store.compact_into(str(tmp_path / "compact"))
+    before, change = files_of(compact.latest()), record("Q1", population=7)
+
+    compact.merge(records(spark, change), "change")
+
+    after = files_of(compact.latest())
+    assert len(before) == 4 + 3 and len(after - before) == len(before - after) == 1
+    assert_same_rows(tagged(compact, "latest"), brute_force.upsert(CITIES, [change]))
+    compact.roll_back(2)
+    assert_same_rows(tagged(compact, "latest"), CITIES)
+
+
 def test_a_lost_file_fails_the_merge_and_does_not_shrink_the_snapshot(spark, store, tmp_path):
     (only,) = files_of(store.latest(["de"]))
     only.rename(tmp_path / "elsewhere")
