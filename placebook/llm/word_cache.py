@@ -1,12 +1,12 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never reach past a word's end."""
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from placebook.llm.arrays import binary_array, bytes_of, text_slices
 from placebook.llm.words import hash_ranges, is_space
@@ -19,6 +19,8 @@ ENCODING_BYTES = 2**21
 
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 256
+# A code point that Unicode keeps out of use, so that hardly any text holds it.
+_WORD_END = "\uffff"
 
 
 class WordCache:
@@ -87,20 +89,35 @@ class WordCache:
 
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> WordCache:
-    """The encoder for the text of a `tokenizers` file. A Python worker keeps it between tasks."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    """The encoder for the text of a `tokenizers` file. A Python worker keeps it between tasks.
+
+    Tracing each token back to its word costs the library more than encoding does. So words are
+    sent as one text, each followed by an added token that is taken out again.
+    """
+    marking, plain = _tokenizer(definition), cache(partial(_tokenizer, definition))
+    marking.add_tokens([AddedToken(_WORD_END, normalized=False)])
+    mark = marking.token_to_id(_WORD_END)
+
+    def encode_some(words: list[str]) -> pa.Array:
+        text = _WORD_END.join([*words, ""])
+        if text.count(_WORD_END) > len(words):
+            singly = (plain().encode(word, add_special_tokens=False).ids for word in words)
+            return pa.array(np.array(ids, ID_TYPE).tobytes() for ids in singly)
+        (encoding,) = marking.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = np.flatnonzero(ids == mark) - np.arange(len(words))
+        return binary_array(ids[ids != mark], np.append(0, ends))
 
     def encode_words(words: pa.Array) -> pa.Array:
         words = words.to_numpy(zero_copy_only=False).tolist()
-        ids, owners = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            chosen = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(chosen, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners.append(np.array(encoding.word_ids, np.int64) + first)
-        offsets = np.searchsorted(np.concatenate(owners), np.arange(len(words) + 1))
-        return binary_array(np.array(ids, ID_TYPE), offsets)
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        return pa.concat_arrays([encode_some(words[at : at + _WORDS_PER_CALL]) for at in firsts])
 
     return WordCache(encode_words)
+
+
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
