@@ -65,10 +65,11 @@ def _export(spark: SparkSession, options: Options) -> None:
 def _update(spark: SparkSession, options: Options) -> None:
     """Merge a fresh build into the store, publish it with a backup, and export the result."""
     store = SnapshotStore(spark, options.store)
-    fresh = _graph(spark, options).records() if _has_graph(options) else _answered(spark, options)
+    fresh = _graph(spark, options) if _has_graph(options) else _answered(spark, options)
     target = options.output, options.languages, options.started_at, options.source
     if options.publish:
-        refresh.update_and_publish(store, fresh, *target)
+        records = fresh.records() if _has_graph(options) else fresh
+        refresh.update_and_publish(store, records, *target)
     else:
         refresh.update_without_publishing(store.latest(), fresh, *target)
 
