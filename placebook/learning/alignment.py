@@ -10,7 +10,8 @@ import pandas as pd
 UNEVEN_COST = 1.0
 UNSEEN_COST = 8.0
 
-_CELLS_PER_BLOCK = 2**22
+# Few enough for the arrays of one step to stay in a processor's cache.
+_CELLS_PER_BLOCK = 2**20
 
 
 def align(sources: Sequence[str], names: Sequence[str], costs: pd.Series) -> list[list[str]]:
@@ -22,51 +23,79 @@ def align(sources: Sequence[str], names: Sequence[str], costs: pd.Series) -> lis
     letters = _code_points(costs.index, 2)
     by_pair = pd.Series(costs.to_numpy(), letters[:, 0] << 32 | letters[:, 1])
     runs = [[] for _ in names]
-    for block in _blocks(np.array([max(map(len, pair)) for pair in zip(sources, names)])):
+    for block in _blocks(_lengths(sources), _lengths(names)):
         both = [sources[at] for at in block], [names[at] for at in block]
-        for at, chosen in zip(block, _cheapest_places(*both, by_pair)):
-            cuts = np.searchsorted(chosen[: len(names[at])], np.arange(len(sources[at]) + 1))
-            runs[at] = [names[at][start:stop] for start, stop in pairwise(cuts.tolist())]
+        for at, source, name, cuts in zip(block, *both, _cheapest_cuts(*both, by_pair).tolist()):
+            runs[at] = [name[start:stop] for start, stop in pairwise(cuts[: len(source) + 1])]
     return runs
 
 
-def _blocks(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The numbers of pairs of about the same length, as many as fit in one table."""
-    widths = 2 ** np.ceil(np.log2(lengths)).astype(int)
+def _blocks(own: np.ndarray, foreign: np.ndarray) -> Iterator[list[int]]:
+    """The numbers of pairs of about the same lengths, as many as fit in one table."""
+    order = np.lexsort([foreign, own])
+    widths = 2 ** np.ceil(np.log2(np.maximum(own, foreign)[order])).astype(int)
     for width in np.unique(widths):
-        members, count = np.flatnonzero(widths == width), max(_CELLS_PER_BLOCK // width**2, 1)
-        yield from np.split(members, range(count, len(members), count))
+        members, count = order[widths == width].tolist(), max(_CELLS_PER_BLOCK // width**2, 1)
+        yield from (members[start : start + count] for start in range(0, len(members), count))
+
+
+def _lengths(texts: Sequence[str]) -> np.ndarray:
+    return np.array([*map(len, texts)], int)
 
 
 def _code_points(texts: Sequence[str], width: int) -> np.ndarray:
     return np.array(texts, f"<U{width}").view("<u4").reshape(-1, width).astype(np.int64)
 
 
-def _cheapest_places(sources: list[str], names: list[str], costs: pd.Series) -> np.ndarray:
-    """For each letter of each name, the source letter that it spells, by Viterbi's algorithm."""
-    ends, lengths = np.array([len(text) - 1 for text in sources]), np.array([*map(len, names)])
-    own, foreign = _code_points(sources, ends.max() + 1), _code_points(names, lengths.max())
+def _step_costs(own: np.ndarray, foreign: np.ndarray, costs: pd.Series) -> Iterator[np.ndarray]:
+    """For each row of `foreign`, what its letters cost beside those of `own` in the same column."""
+
+    def looked_up(pairs: np.ndarray) -> np.ndarray:
+        return costs.reindex(pairs.ravel(), fill_value=UNSEEN_COST).to_numpy().reshape(pairs.shape)
+
+    rows, own_letters = pd.factorize(own.ravel())
+    columns, foreign_letters = pd.factorize(foreign.ravel())
+    # Each pair of letters is looked up once, unless the alphabets make more pairs than the names.
+    if len(own_letters) * len(foreign_letters) > own.size * len(foreign):
+        return (looked_up(own << 32 | letters) for letters in foreign)
+    table = looked_up(own_letters[:, None] << 32 | foreign_letters)
+    starts = rows.reshape(own.shape) * len(foreign_letters)
+    return (table.take(starts + letters) for letters in columns.reshape(foreign.shape))
+
+
+def _running(choose: np.ufunc, rows: np.ndarray) -> np.ndarray:
+    """`choose.accumulate` for a minimum or maximum. It is faster by working on whole rows."""
+    chosen, reach = rows.copy(), 1
+    while reach < len(chosen):
+        chosen[reach:] = choose(chosen[reach:], chosen[:-reach])
+        reach *= 2
+    return chosen
+
+
+def _cheapest_cuts(sources: list[str], names: list[str], costs: pd.Series) -> np.ndarray:
+    """For each name, where the run of each source letter starts, by Viterbi's algorithm."""
+    ends, lengths, pairs = _lengths(sources) - 1, _lengths(names), np.arange(len(names))
+    own, foreign = _code_points(sources, ends.max() + 1).T, _code_points(names, lengths.max()).T
     # State s says that the last letter spelt source letter s - 1, so state 0 is the start.
-    states = np.arange(own.shape[1] + 1, dtype=np.min_scalar_type(own.shape[1]))
-    totals = np.where(states == 0, 0.0, np.inf) * np.ones((len(names), 1))
-    staying = np.where(states[:-1] == ends[:, None], 0, UNEVEN_COST)
+    states = np.arange(len(own) + 1, dtype=np.min_scalar_type(len(own)))[:, None]
+    totals = np.where(states == 0, 0.0, np.inf) * np.ones(len(names))
+    staying, skipping = np.where(states[:-1] == ends, 0, UNEVEN_COST), UNEVEN_COST * states[:-1]
 
     came_from = []
-    for step, letter in enumerate(foreign.T):
+    for step, spelling in enumerate(_step_costs(own, foreign, costs)):
         # Each skipped letter costs the same, so a running minimum finds the best move.
-        discounted = totals - UNEVEN_COST * states
-        lowest = np.minimum.accumulate(discounted, axis=1)
-        best = np.maximum.accumulate(np.where(discounted == lowest, states, 0), axis=1)[:, :-1]
-        moved, stayed = lowest[:, :-1] + UNEVEN_COST * states[:-1], totals[:, 1:] + staying
-        pairs = costs.reindex((own << 32 | letter[:, None]).ravel(), fill_value=UNSEEN_COST)
-        reached = np.minimum(moved, stayed) + pairs.to_numpy().reshape(own.shape)
-        came_from.append(np.where(stayed < moved, states[1:], best))
-        totals[step < lengths] = np.insert(reached, 0, np.inf, axis=1)[step < lengths]
-
-    unspelt = ends[:, None] - states
-    state = np.where(unspelt < -1, np.inf, totals + UNEVEN_COST * unspelt.clip(0)).argmin(axis=1)
-    places = np.empty_like(foreign)
+        discounted = totals[:-1] - skipping
+        lowest = _running(np.minimum, discounted)
+        best = _running(np.maximum, (discounted == lowest) * states[:-1])
+        moved, stayed = lowest + skipping, totals[1:] + staying
+        came_from.append(np.maximum((stayed < moved) * states[1:], best))
+        np.copyto(totals[1:], np.minimum(moved, stayed) + spelling, where=step < lengths)
+        totals[0, step < lengths] = np.inf
+
+    unspelt = ends - states
+    state = np.where(unspelt < -1, np.inf, totals + UNEVEN_COST * unspelt.clip(0)).argmin(axis=0)
+    run_lengths = np.zeros(totals.shape, int)
     for step in reversed(range(len(came_from))):
-        places[:, step] = state - 1
-        state = np.where(step < lengths, came_from[step][np.arange(len(names)), state - 1], state)
-    return places
+        run_lengths[state, pairs] += step < lengths
+        state = np.where(step < lengths, came_from[step][state - 1, pairs], state)
+    return run_lengths.cumsum(axis=0).T

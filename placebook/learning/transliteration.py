@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from placebook import vocabulary as terms
 from placebook.algorithms.skew import join_skewed
+from placebook.functions.evaluation import let
 from placebook.functions.text import non_empty, search_form, text_array
 from placebook.learning import alignment
-from placebook.learning.holdout import TEST, has_role, is_held_out, role
+from placebook.learning.holdout import is_held_out, role
 from placebook.operators import facts
 from placebook.scratch import Workspace, materialize
 from placebook.summaries import languages_of
@@ -34,6 +35,12 @@ cloudpickle.register_pickle_by_value(alignment)
 # Stands for the start and the end of a name. The end is "spelt" by a language's usual ending.
 _EDGE = "\0"
 
+# Fills runs up to a common width. No UTF-8 text holds this byte.
+_FILLER = b"\xff"
+
+# Runs repeat so much that a compressed table of any length would look small enough to broadcast.
+_TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": False}
+
 # A task aligns about this many pairs of one language at a time.
 _PAIRS_PER_LANE = 100_000
 
@@ -63,9 +70,17 @@ def transliterate_names(triples: DataFrame, languages: Sequence[str], drift: int
     learnt = languages_of(rules)
     if unlearnt := set(languages) - {*learnt, terms.FALLBACK_LANGUAGE}:
         logger.warning("no names to learn from in: %s", ", ".join(sorted(unlearnt)))
-    tested = _proposals(cities.where(is_held_out("city_id")), rules, learnt).where(has_role(TEST))
-    _report_accuracy(tested)
-    return _proposals(cities, rules, learnt)
+    contexts = cities.select(F.explode(_contexts("english_name")).alias("context")).distinct()
+    spellings = materialize(_spellings(contexts, rules, learnt), **_TRUE_SIZE)
+
+    listed, held_out = text_array(learnt), is_held_out("city_id")
+    every = F.array_remove(F.sequence(F.lit(-1), F.lit(len(learnt) - 1)), -1)
+    named = F.transform(F.map_keys("names"), lambda tag: F.array_position(listed, tag) - 1)
+    known = F.array_remove(named.cast("array<int>"), -1)
+    tested = cities.where(held_out & (F.size("names") > 0))
+    _report_accuracy(_proposals(tested, spellings, learnt, known))
+    wanted = F.when(held_out, every).otherwise(F.array_except(every, known))
+    return _proposals(cities, spellings, learnt, wanted)
 
 
 def _named_cities(triples: DataFrame, languages: Sequence[str]) -> DataFrame:
@@ -175,7 +190,8 @@ def _winners(tallies: DataFrame) -> DataFrame:
 def _spellings(contexts: DataFrame, rules: DataFrame, languages: Sequence[str]) -> DataFrame:
     """For each `context`, the `runs` that spell its middle letter, in the order of `languages`.
 
-    A capital is spelt with a capital, and a letter without any rule stays as it is.
+    A capital is spelt with a capital, and a letter without any rule stays as it is. The runs travel
+    with every letter of every name, so they are one binary value in which each has `width` bytes.
     """
     before, letter, after = (F.substring("context", place, 1) for place in (1, 2, 3))
     small = [F.substring(F.lower(each), 1, 1) for each in (before, letter, after)]
@@ -193,25 +209,57 @@ def _spellings(contexts: DataFrame, rules: DataFrame, languages: Sequence[str])
     capital = F.concat(F.upper(F.left(run, F.lit(1))), F.substr(run, F.lit(2)))
     cased = F.when(letter == small[1], run).otherwise(capital)
     spelt = F.struct("place", F.coalesce(cased, F.replace(letter, F.lit(_EDGE))).alias("run"))
-    return asked.groupBy("context").agg(F.sort_array(F.collect_list(spelt))["run"].alias("runs"))
 
+    def filled(text: Column) -> Column:
+        return F.rpad(text.cast("binary"), F.col("width"), F.lit(_FILLER)).cast("string")
+
+    return (
+        asked.groupBy("context")
+        .agg(
+            F.sort_array(F.collect_list(spelt))["run"].alias("runs"),
+            F.max(F.octet_length(spelt["run"])).alias("width"),
+        )
+        .withColumn("runs", F.array_join(F.transform("runs", filled), "").cast("binary"))
+    )
+
+
+def _proposals(
+    cities: DataFrame, spellings: DataFrame, languages: Sequence[str], places: Column
+) -> DataFrame:
+    """Spell each city's name in the languages at its `places` in the list, counted from 0.
 
-def _proposals(cities: DataFrame, rules: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Spell the cities' names. Letters are looked up once for all languages."""
+    Letters are looked up once for all languages, and joined to names before the rows multiply.
+    """
     in_context = F.posexplode(_contexts("english_name")).alias("at", "context")
-    letters = cities.select("city_id", in_context)
-    spellings = _spellings(letters.select("context").distinct(), rules, languages)
     spelt = (
-        join_skewed(letters, spellings, ["context"])
+        join_skewed(cities.select("city_id", in_context), spellings, ["context"])
+        # Gathering letters before the shuffle as well would sort them twice and save nothing.
+        .repartition("city_id")
         .groupBy("city_id")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "runs")))["runs"].alias("letters"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "width", "runs"))).alias("letters"))
+    )
+
+    def unpacked(letter: Column) -> Column:
+        # Otherwise the runs would be copied out of the stored row again for each language.
+        return F.struct(letter.width.alias("width"), letter.runs.alias("runs"))
+
+    def proposal(letters: Column, place: Column) -> Column:
+        def run(letter: Column) -> Column:
+            return F.substring(letter.runs, place * letter.width + 1, letter.width).cast("string")
+
+        filled = F.concat_ws("", F.transform(letters, run))
+        return F.struct(place.alias("place"), filled.alias("filled"))
+
+    proposals = let(
+        F.transform("letters", unpacked),
+        lambda letters: F.transform(places, lambda place: proposal(letters, place)),
     )
-    name = F.array_join(F.transform("letters", lambda runs: runs[F.col("place")]), "")
+    name = F.replace("filled", F.lit(_FILLER).cast("string"))
     return (
-        cities.join(spelt, "city_id")
-        .select("*", F.posexplode(text_array(languages)).alias("place", "language"))
+        spelt.join(cities.hint("shuffle_hash"), "city_id")
+        .select(*cities.columns, F.inline(proposals))
+        .withColumn("language", text_array(languages)[F.col("place")])
         .withColumn("known_name", F.col("names")[F.col("language")])
-        .where(is_held_out("city_id") | F.col("known_name").isNull())
         .select(
             "language",
             "city_id",

@@ -155,6 +155,48 @@ def test_spellings_of_letter_pairs_are_learnt(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(proposals))
 
 
+def test_names_are_spelt_before_cities_multiply_by_the_languages(spark):
+    # Made-up scripts whose letters take one to four bytes.
+    scripts = {"l1": "xyz", "l2": "абв", "l3": "東京都", "l4": "𠮷y都"}
+    spelling = {tag: str.maketrans("abc", letters) for tag, letters in scripts.items()}
+    triples = []
+    for number, english in enumerate(map("".join, itertools.product("abc", repeat=2))):
+        names = {tag: english.translate(letters) for tag, letters in spelling.items()}
+        triples += city(f"Q{number}9", en=english, **names)
+    asked = {"Q5": "cab" * 100 + "-ÿ", "Q6": "ab", "Q1": "ca"}
+    for city_id, english in asked.items():
+        triples += city(city_id, en=english, l1={"Q6": "xy", "Q1": "zx"}.get(city_id))
+
+    proposals = transliterate_names(table(spark, "triples", triples), ["la", *scripts, "en"])
+
+    assert tuples_of(proposals, "language", "city_id", "proposed_name") == {
+        (tag, city_id, english.translate(letters))
+        for (city_id, english), (tag, letters) in itertools.product(asked.items(), spelling.items())
+        if (city_id, tag) != ("Q6", "l1")
+    }
+    fan_out = re.search(r"Generate .*", plan_of(proposals))[0]
+    carried = fan_out.rsplit("), [", 1)[1]
+    assert "city_id" in carried and "letters" not in carried
+
+
+def test_no_name_is_proposed_without_any_to_learn_from(spark):
+    triples = table(spark, "triples", city("Q5", en="A") + city("Q1", en="B", de="C"))
+    assert transliterate_names(triples, ["en", "de"]).isEmpty()
+
+
+def test_the_cost_of_two_letters_is_looked_up_once_for_many_names(monkeypatch):
+    reindex, looked_up = pd.Series.reindex, []
+
+    def counting(costs, pairs, **options):
+        looked_up.append(len(pairs))
+        return reindex(costs, pairs, **options)
+
+    monkeypatch.setattr(pd.Series, "reindex", counting)
+    aligned = alignment.align(["abab$"] * 500, ["xyxy"] * 500, pd.Series({"ax": 0.0, "by": 0.0}))
+    assert aligned == [["x", "y", "x", "y", ""]] * 500
+    assert sum(looked_up) == 6
+
+
 def test_a_script_of_very_many_letters_loses_no_rule(spark):
     # Made-up names in which each of 25,000 letters is spelt by a letter of its own.
     spelt = [(chr(0x20000 + number), chr(0x28000 + number)) for number in range(25_000)]
