@@ -13,12 +13,13 @@ from placebook.algorithms.skew import join_skewed, top_per_group
 from placebook.algorithms.traversal import loop_members
 from placebook.errors import PlacebookError
 from placebook.operators import facts
+from placebook.operators.extraction import Gazetteer
 from placebook.plans import documents, extraction, quality, results, snapshots, steps, updates
 from placebook.scratch import materialize, temporary_table
 from placebook.session import CHECKPOINT_SETTING, shared_folder
 from placebook.sinks.tables import read_triples, write_gazetteer, write_triples
 from placebook.summaries import MAX_SUMMARY_ROWS, collect_summary
-from tests.helpers import city, plan_of, record, records, settings, table, written_plans
+from tests.helpers import city, plan_of, record, records, settings, table, tuples_of, written_plans
 
 # Limits scaled down so that a few megabytes count as too large to broadcast or to leave unsplit.
 SMALL_CLUSTER = {
@@ -77,6 +78,24 @@ def test_writers_shuffle_cities_and_not_their_records(spark, data_dir, job):
     assert "Join" in label_maps.partition("partial_max(trim(")[2]
 
 
+def test_extraction_scans_the_graph_once_each_for_cities_rival_links_and_labels(spark, tmp_path):
+    # The greatest label belongs to neither the first nor the last of Q1's regions.
+    regions = [(f"R{n}", "label", label, "en") for n, label in enumerate(["B", "C", "A", None])]
+    links = [("Q1", "P131", f"R{n}") for n in range(4)] * 2 + [("Q2", "P131", "R0")] * 2
+    odd = [("Q1", "P131", None), ("Q3", "P17", None), (None, "P131", "R1"), (None, "P131", "R2")]
+    cities = [fact for name in ("Q1", "Q2", "Q3", None) for fact in city(name, en="Name")]
+    path = str(tmp_path / "triples.parquet")
+    table(spark, "triples", regions + links + odd + cities).write.parquet(path)
+
+    full_paths = {"spark.sql.maxMetadataStringLength": "2000"}
+    with settings(spark, full_paths), written_plans(spark) as plans:
+        found = Gazetteer(spark.read.parquet(path), ["de"]).records()
+
+    expected = {("Q1", "C", None), ("Q2", "B", None), ("Q3", None, None)}
+    assert tuples_of(found, "city_id", "admin_region", "country") == expected
+    assert sum(plan.count(path) for plan in plans) == 3
+
+
 def test_languages_without_fresh_records_are_skipped_at_the_scan(spark, data_dir):
     assert "Exchange" not in plan_of(steps.skip_empty_language(spark, data_dir))
 
