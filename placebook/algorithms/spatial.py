nearest_city: bound each point's search before sending it to the cells around

Symptom: The search shuffled almost six times the size of its input.
Evidence: Each of 153,028 points was sent to eight blocks (54 MB), and then shuffled again once for every occupied cell within 50 km (2,227,351 rows, 100 MB), only to keep 286,365 of those rows.
Fix: A point first takes a bound from the sample cities of its own block, by a join that hot blocks can split, and then goes only to the blocks and cells within that bound. The cells it ends up searching are the same, and there is no broadcast hint.
Effect: at 1 GB of input CPU 452 -> 448 s, shuffle 3.10 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 390 -> 390 MB; at 6 GB of input CPU 2199 -> 1618 s, shuffle 25.32 -> 14.26 GB, spill 0.02 -> 0.03 GB, read 7.31 -> 7.22 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 948 -> 948 MB; with hot keys, at 1 GB of input CPU 458 -> 422 s, shuffle 2.70 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.83 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 321 -> 321 MB.

@@ -104,15 +104,12 @@ def _candidates_by_level(
     at, site_at = F.col("at"), F.col("site_at")
     is_crowded = F.col("sites") > _MAX_CELL_SITES
     side = 2 * reach
-    # Rounding can make the chord between opposite points a hair longer than the diameter.
-    searching = _in_cells_around(probes, at, at, reach, side).select(
-        "probe", "layer", at, "parent", F.lit(reach if reach < 2 else math.inf).alias("bound")
-    )
     searched = sites.withColumn("parent", _cell(site_at, side))
+    searched = searched.withColumn("cell", _cell(site_at, side / _CUTS))
+    cells = work.table(_cells_of(searched))
+    searching = _first_parents(probes, cells, reach, side)
     while True:
-        side /= _CUTS
-        searched = searched.withColumn("cell", _cell(site_at, side))
-        kept, crowded = work.measured(_cut(searching, searched), F.count_if(is_crowded))
+        kept, crowded = work.measured(_cut(searching, cells), F.count_if(is_crowded))
         yield join_skewed(kept.where(~is_crowded), searched, ["layer", "cell"]).select(
             "probe", at, "bound", "site", site_at
         )
@@ -120,16 +117,43 @@ def _candidates_by_level(
             return
         searching = kept.where(is_crowded).drop("sites").withColumnRenamed("cell", "parent")
         parents = searching.select("layer", "parent").distinct()
+        side /= _CUTS
         searched = sites.withColumn("parent", _cell(site_at, side))
         searched = join_skewed(searched, parents, parents.columns, "left_semi")
+        searched = searched.withColumn("cell", _cell(site_at, side / _CUTS))
+        cells = _cells_of(searched)
 
 
-def _cut(searching: DataFrame, sites: DataFrame) -> DataFrame:
-    """Move each probe from its `parent` cells to those cells in them that may hold its site."""
-    at, bound = F.col("at"), F.col("bound")
-    cells = sites.groupBy("layer", "parent", "cell").agg(
+def _cells_of(sites: DataFrame) -> DataFrame:
+    """Each `cell` with its `parent`, its number of `sites` and their bounding box."""
+    return sites.groupBy("layer", "parent", "cell").agg(
         F.count("*").alias("sites"), *_bounding_box(F.col("site_at"))
     )
+
+
+def _first_parents(probes: DataFrame, cells: DataFrame, reach: float, side: float) -> DataFrame:
+    """Each probe with its first `bound`, once for every `parent` that comes within it.
+
+    A probe first looks at the samples in its own parent. One of them is usually much closer than
+    `reach`, which spares it most of the parents and cells around.
+    """
+    at, samples = F.col("at"), cells.select("layer", "parent", "sample")
+    at_home = probes.select("probe", "layer", at, _cell(at, side).alias("parent"))
+    # Rounding can make the chord between opposite points a hair longer than the diameter.
+    farthest = F.lit(reach if reach < 2 else math.inf)
+    bounded = (
+        join_skewed(at_home, samples, ["layer", "parent"], "left")
+        .groupBy("probe", "layer", at)
+        .agg(F.least(F.min(chord(at, F.col("sample"))), farthest).alias("bound"))
+    )
+    # The margin keeps rounding from hiding a site that lies on the very edge of a parent.
+    around = F.least(F.col("bound") + _SAME_PLACE, F.lit(reach))
+    return _in_cells_around(bounded, at, at, around, side)
+
+
+def _cut(searching: DataFrame, cells: DataFrame) -> DataFrame:
+    """Move each probe from its `parent` cells to those `cells` in them that may hold its site."""
+    at, bound = F.col("at"), F.col("bound")
     may_be_nearest = _gap(at, at, F.col("low"), F.col("high")) <= bound
     best_seen = F.min(chord(at, F.col("sample"))).over(Window.partitionBy("probe"))
     return (
@@ -171,7 +195,7 @@ def _cell(at: Column, side: float) -> Column:
 
 
 def _in_cells_around(
-    rows: DataFrame, low: Column, high: Column, reach: float, side: float
+    rows: DataFrame, low: Column, high: Column, reach: Column | float, side: float
 ) -> DataFrame:
     """Repeat each row for every cell, `parent`, that comes within `reach` of its box."""
     for axis in AXES:

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from placebook.algorithms import rollup, similarity, traversal
+from placebook.algorithms import rollup, similarity, spatial, traversal
 from placebook.algorithms.components import connected_components
 from placebook.algorithms.ordering import in_split_ranges, number_rows
 from placebook.algorithms.similarity import similar_texts
@@ -178,6 +178,41 @@ def test_nearest_sites_are_exact(spark, radius_km):
             assert chosen == site or sites[chosen] != sites[site]
 
 
+def test_a_probe_with_a_site_nearby_is_not_sent_to_all_cells_in_reach(spark, monkeypatch):
+    chance, sent = random.Random(8), []
+    probes, sites = (
+        point_table(spark, {n: (chance.uniform(0, 3), chance.uniform(0, 3)) for n in ids}, name)
+        for name, ids in (("probe", map(str, range(500))), ("site", map(str, range(1000))))
+    )
+
+    def counting(searching, cells, cut=spatial._cut):
+        sent.append(searching.count())
+        return cut(searching, cells)
+
+    monkeypatch.setattr(spatial, "_cut", counting)
+    assert nearest_sites(probes, sites, 50).count() == 500
+    assert sum(sent) < 3 * 500
+
+
+def test_nearest_sites_of_null_repeated_and_borderline_probes(spark):
+    def points(id_column, rows):
+        frame = table(spark, f"{id_column} string, latitude double, longitude double", rows)
+        at = unit_vector(F.struct("latitude", "longitude"))
+        return frame.select(id_column, F.when(F.col("latitude").isNotNull(), at).alias("at"))
+
+    # The equator is an edge of cells, so "south" has only the farther site on its own side.
+    sites = [("edge", 0.0, 10.0), ("far", -0.1, 10.0), ("B", 40.0, 5.0), ("A", 40.0, 5.0)]
+    sites = points("site", [*sites, ("nowhere", None, None)])
+    probes = [("south", -0.01, 10.0), ("lonely", 70.0, 70.0), ("nowhere", None, None)]
+    probes += [("twice", 40.1, 5.0)] * 2 + [("moved", 40.2, 5.0), ("moved", -0.11, 10.0)]
+    probes = points("probe", [*probes, (None, 40.0, 5.0)])
+
+    found = tuples_of(nearest_sites(probes, sites, 50), "probe", "site")
+    assert found == {("south", "edge"), ("twice", "A"), ("moved", "far"), (None, "A")}
+    assert nearest_sites(probes, sites.limit(0), 50).isEmpty()
+    assert nearest_sites(probes.limit(0), sites, 50).isEmpty()
+
+
 def test_proximity_links_connect_what_all_close_pairs_connect(spark):
     points = scattered_points(6, 150)
     # Three crowds in a row: the first two just touch, and the third is just out of reach.
