@@ -150,7 +150,7 @@ class PhraseCounter:
             tries, sizes = work.measured(self._tries(candidates, size), sizes)
             for number, size in sizes:
                 with SharedBytes(tries.where(F.col("trie") == number), size) as trie:
-                    found = candidates.join(self._walk(blocks, trie), "id").drop("id")
+                    found = _spelt_out(self._walk(blocks, trie), trie)
                     found.write.parquet(f"{folder}/counts/{section}-{number}")
 
     def _frequent_buckets(self, blocks: DataFrame, pages: int) -> DataFrame:
@@ -196,16 +196,15 @@ class PhraseCounter:
         return blocks.mapInArrow(propose, "lang string, phrase binary").distinct()
 
     def _tries(self, candidates: DataFrame, size: int) -> DataFrame:
-        """The pieces of each `trie`, pickled with the ids of its candidates, and its whole `size`.
+        """The pieces of each pickled `trie`, and its whole `size`.
 
         The first word of every path is the candidate's language.
         """
 
         def build_one(rows: pa.RecordBatch) -> pa.Table:
-            ids = rows["id"].to_numpy()
-            packed = pickle.dumps((PhraseTrie.of(_paths(rows)), ids))
+            packed = pickle.dumps(PhraseTrie.of(_paths(rows)))
             pieces = in_pieces(packed)
-            for name, value in (("trie", ids[0]), ("size", len(packed))):
+            for name, value in (("trie", rows["id"][0].as_py()), ("size", len(packed))):
                 pieces = pieces.append_column(name, pa.repeat(value, len(pieces)))
             return pieces
 
@@ -221,19 +220,20 @@ class PhraseCounter:
         return grouped.groupBy("group").applyInArrow(build, f"{PIECE_SCHEMA}, trie long, size long")
 
     def _walk(self, blocks: DataFrame, shared: SharedBytes) -> DataFrame:
-        """The `id` and `count` of the frequent ones among a trie's candidates."""
+        """The `place` and `count` of the frequent ones among a trie's candidates."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie, ids = pickle.loads(shared.read())
+            trie = pickle.loads(shared.read())
             visits = np.zeros(len(trie.check), np.int64)
             walks = (reached_states(trie, block) for block in read_blocks(batches))
             for states in _gathered(walks, len(visits)):
                 visits += np.bincount(states, minlength=len(visits))
             counts = visits[trie.accepting]
-            yield pa.record_batch({"id": ids, "count": counts}).filter(counts > 0)
+            places = np.flatnonzero(counts)
+            yield pa.record_batch({"place": places, "count": counts[places]})
 
-        tallies = blocks.mapInArrow(tally, "id bigint, count bigint")
-        counts = tallies.groupBy("id").agg(F.sum("count").alias("count"))
+        tallies = blocks.mapInArrow(tally, "place bigint, count bigint")
+        counts = tallies.groupBy("place").agg(F.sum("count").alias("count"))
         return counts.where(F.col("count") >= self.min_count)
 
 
@@ -253,6 +253,20 @@ def reached_states(trie: PhraseTrie, block: Block) -> np.ndarray:
     return np.concatenate(reached)
 
 
+def _spelt_out(counts: DataFrame, shared: SharedBytes) -> DataFrame:
+    """Rows of _COUNT_SCHEMA for the `counts` of a trie's candidates, read off the trie itself."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = pickle.loads(shared.read())
+        for batch in batches:
+            paths = trie.spell(trie.accepting[batch["place"].to_numpy()])
+            lang = pc.list_element(paths, 0).cast(pa.string())
+            phrase = pc.binary_join(pc.list_slice(paths, 1), b" ")
+            yield pa.record_batch({"lang": lang, "phrase": phrase, "count": batch["count"]})
+
+    return counts.mapInArrow(spell, _COUNT_SCHEMA)
+
+
 def _paths(candidates: pa.RecordBatch) -> pa.ListArray:
     """Each candidate's language and then its words."""
     phrases = pc.split_pattern(candidates["phrase"], " ")

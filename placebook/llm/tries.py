@@ -62,6 +62,21 @@ class PhraseTrie:
             states = targets * (self.check.take(targets, mode="clip") == states)
         return states
 
+    def spell(self, states: np.ndarray) -> pa.ListArray:
+        """The words that lead from the root to each of `states`. `check` gives the way back."""
+        rows, levels = np.arange(len(states)), []
+        while not levels or len(rows):
+            symbols = np.zeros(len(rows), np.int32)
+            for shift in reversed(_digit_shifts(self.words)):
+                parents = self.check[states]
+                symbols |= (states - self.base[parents]) << shift
+                states = parents
+            levels.append((rows, symbols))
+            rows, states = rows[states != ROOT], states[states != ROOT]
+        rows, symbols = map(np.concatenate, zip(*reversed(levels)))
+        words = self.words.take(symbols[np.argsort(rows, kind="stable")])
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows)).astype(np.int32), words)
+
     @cached_property
     def _places(self) -> dict[bytes, int]:
         return dict(zip(_as_objects(self.words), count()))

@@ -13,7 +13,7 @@ from placebook.llm import queries, queries_sql
 from placebook.llm.collocations import best_collocations, mine_collocations
 from placebook.llm.phrases import PhraseCounter
 from placebook.llm.tries import DEAD, ROOT, PhraseTrie
-from tests.helpers import assert_matches_sql, table, tuples_of
+from tests.helpers import assert_matches_sql, table, tuples_of, written_plans
 from tests.llm.corpora import ODD_TEXTS
 
 # The further columns clash with those that the operator makes.
@@ -95,6 +95,14 @@ def test_a_trie_accepts_its_phrases_and_no_others(phrases, others):
     assert all(walk(trie, other) == DEAD for other in set(others) - beginnings)
 
 
+@settings(deadline=None)
+@given(st.lists(PHRASES, min_size=1, max_size=60, unique=True))
+def test_a_trie_spells_its_phrases_from_their_states(phrases):
+    trie = PhraseTrie.of(pa.array(phrases, pa.list_(pa.binary())))
+    assert list(map(tuple, trie.spell(trie.accepting).to_pylist())) == phrases
+    assert trie.spell(trie.accepting[:0]).to_pylist() == []
+
+
 def test_a_large_trie_has_few_gaps():
     chance = random.Random(2)
     phrases = {tuple(b"%d" % chance.paretovariate(0.3) for _ in range(3)) for _ in range(50_000)}
@@ -120,6 +128,16 @@ def test_counts_are_exact_on_odd_long_and_repeated_texts(spark, counter):
     assert tuples_of(found) == expected
 
 
+def test_candidates_are_not_joined_again_for_every_trie(spark):
+    rows = [*made_up_texts(3, 60), (None, None), ("", "")] * 2
+    with written_plans(spark) as plans:
+        found = PhraseCounter(min_count=3, trie_bytes=8_000).count(table(spark, TEXTS, rows))
+    counts = plain_counts(rows, 3).items()
+    assert tuples_of(found) == {(*key, a) for key, a in counts if a >= 3 or not key[1]}
+    assert not any("Join" in plan for plan in plans)
+    assert sum("hashpartitioning(place" in plan for plan in plans) > 1
+
+
 def test_ties_cuts_and_fragments_are_settled_as_a_plain_version_does(spark):
     rows, counter = made_up_texts(2, 300), PhraseCounter(min_count=3, max_words=4)
     found = mine_collocations(table(spark, TEXTS, rows), 60, counter)
